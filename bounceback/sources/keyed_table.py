@@ -1,0 +1,89 @@
+"""Upserts on plain Parquet, for clusters that have no table format with MERGE."""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bounceback.sources import files
+from bounceback.sources.schemas import Layout, ddl
+from bounceback.sources.tables import literal_table
+
+MAX_PENDING_CHANGES = 16
+
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+
+
+class KeyedTable:
+    """A table with one row per non-null key, kept as a snapshot plus the changes made since.
+
+    A write costs what it changes, not what the table holds. It goes to a new folder and counts once a marker
+    in `_commits` names it, so a reader sees a complete table whenever a writer stops. There must be one
+    writer at a time. Nothing is removed; `superseded_folders` lists what a retention job may expire.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, keys: Sequence[str]):
+        self.spark, self.path, self.layout, self.keys = spark, path, dict(layout), list(keys)
+
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return bool(self._commits())
+
+    def read(self) -> DataFrame:
+        """The rows as of now. Later writes don't change the returned frame."""
+        snapshot, changes = self._current()
+        if snapshot:
+            rows = self._scan(snapshot, self.layout)
+        else:
+            rows = literal_table(self.spark, [], ddl(self.layout))
+        if not changes:
+            return rows
+        others = [name for name in self.layout if name not in self.keys]
+        latest = (
+            self._scan(changes, self.layout | {"_commit": "bigint", "_deleted": "boolean"})
+            .groupBy(*self.keys)
+            .agg(F.max_by(F.struct(*others, "_deleted"), "_commit").alias("row"))
+            .select(*self.keys, "row.*")
+        )
+        untouched = rows.join(latest, self.keys, "left_anti")
+        return untouched.select(*self.layout).union(latest.where(~F.col("_deleted")).select(*self.layout))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._commit(rows.select(*self._typed_columns()), _SNAPSHOT)
+
+    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
+        """Insert or replace rows by key, in one commit. Those that meet `delete_where` remove their key."""
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        number = F.lit(len(self._commits())).cast("long")
+        self._commit(
+            rows.select(*self._typed_columns(), number.alias("_commit"), deleted.alias("_deleted")), _CHANGES
+        )
+        if len(self._current()[1]) > MAX_PENDING_CHANGES:
+            self.replace(self.read())
+
+    def superseded_folders(self) -> list[str]:
+        """Committed folders that new readers no longer open."""
+        snapshot, changes = self._current()
+        return [f"{self.path}/{name}" for name in self._commits() if name not in snapshot + changes]
+
+    def _typed_columns(self) -> list[Column]:
+        return [F.col(name).cast(data_type) for name, data_type in self.layout.items()]
+
+    def _commits(self) -> list[str]:
+        return files.list_names(self.spark, f"{self.path}/_commits")
+
+    def _current(self) -> tuple[list[str], list[str]]:
+        """The newest snapshot, if there is one, and the changes after it."""
+        commits = self._commits()
+        snapshot = [name for name in commits if name.endswith(_SNAPSHOT)][-1:]
+        return snapshot, [name for name in commits if [name] > snapshot]
+
+    def _scan(self, commits: list[str], layout: Layout) -> DataFrame:
+        return self.spark.read.schema(ddl(layout)).parquet(*[f"{self.path}/{name}" for name in commits])
+
+    def _commit(self, rows: DataFrame, kind: str) -> None:
+        name = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:8]}-{kind}"
+        rows.write.parquet(f"{self.path}/{name}")
+        files.create_marker(self.spark, f"{self.path}/_commits/{name}")

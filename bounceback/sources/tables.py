@@ -1,0 +1,71 @@
+"""Saving results, and keeping intermediate ones where the loss of an executor cannot reach them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from bounceback.sources import files
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="bounceback-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under `spark.checkpoint.dir`, grouped by application so that it is easy to expire."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark)}/bounceback-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds more than an earlier output, since overwriting would wipe it."""
+    foreign = [name for name in files.list_names(spark, path) if not name.startswith(("part-", "_", "."))]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an earlier output")
+
+
+def _write(table: DataFrame, path: str, mode: str) -> DataFrame:
+    table.write.mode(mode).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def save_table(table: DataFrame, path: str) -> DataFrame:
+    """Write Parquet, creating folders and replacing earlier output, and return the saved rows."""
+    ensure_replaceable(table.sparkSession, path)
+    return _write(table, path, "overwrite")
+
+
+def materialize(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table once for several readers, and cut its lineage.
+
+    Unlike a cache, the copy survives lost executors. Unlike `checkpoint`, it is compressed by column, lets
+    each reader prune and filter, and tells the optimizer its true size.
+    """
+    return _write(table, fresh_folder(table.sparkSession, purpose), "error")
+
+
+def fetch_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table of parameters. Fails if there are more than `limit`, so none is ever left out."""
+    rows = table.limit(limit + 1).toArrow().to_pylist()
+    if len(rows) > limit:
+        raise ValueError(f"Expected at most {limit} {what}, but found more")
+    return [Row(**row) for row in rows]
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few parameters or figures as a table whose size Spark knows and that needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
