@@ -32,7 +32,7 @@ class _FeatureSource:
     def __init__(self, records: Records, qualifying: DataFrame):
         stays = qualifying.select("hadm_id")
         results = records.labevents.where(is_listed_item(KEY_LAB_ITEMS))
-        results = results.select("hadm_id", "itemid", "charttime", "valuenum").dropna()
+        results = results.select("hadm_id", "itemid", "charttime", "valuenum").dropna(subset="hadm_id")
         builders = {
             "comorbidities": lambda: comorbidity_features(stays, records),
             "medications": lambda: summarize_medications(stays, records.prescriptions),
