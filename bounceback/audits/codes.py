@@ -12,7 +12,8 @@ from bounceback.functions.numeric import zero_if_null
 from bounceback.operators.skew import join_skewed
 from bounceback.plans.comorbidities import flag_name
 from bounceback.plans.diagnoses import best_translations, crosswalk_candidates, is_native
-from bounceback.sources.tables import literal_table, materialize
+from bounceback.storage.scratch import materialize
+from bounceback.storage.tables import literal_table
 
 
 def untranslated_codes(translated: DataFrame) -> DataFrame:

@@ -5,22 +5,16 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bounceback.concepts import (
-    DIABETES,
-    DIABETES_STRICT,
-    LABEL,
-    SMALL_GROUP_STAYS,
-    SUBGROUP_DIMENSIONS,
-    CohortRules,
-)
-from bounceback.functions.clinical import discharge_conditions, returned_within
-from bounceback.functions.logic import as_rows, named
+from bounceback.concepts import DIABETES, DIABETES_STRICT, LABEL, SMALL_GROUP_STAYS, SUBGROUP_DIMENSIONS, CohortRules
+from bounceback.functions.clinical import discharge_conditions, is_qualifying_code, normalised_code, returned_within
+from bounceback.functions.logic import any_of, as_rows, first_match, named
 from bounceback.functions.numeric import zero_if_null
 from bounceback.functions.times import calendar_days
 from bounceback.operators.ordered import Rows, min_of, ordered_groups
-from bounceback.operators.skew import materialize_if_large
+from bounceback.operators.skew import join_skewed
 from bounceback.plans.cohort import can_return, mark_qualifying, qualifying_stays
 from bounceback.plans.demographics import with_subgroups
+from bounceback.storage.scratch import materialize_if_large
 
 
 def value_counts(table: DataFrame, column: str) -> DataFrame:
@@ -28,6 +22,45 @@ def value_counts(table: DataFrame, column: str) -> DataFrame:
     return table.groupBy(column).agg(F.count("*").alias("n")).orderBy(F.desc("n"), column)
 
 
+def eligibility(admissions: DataFrame, diagnoses: DataFrame, rules: CohortRules = DIABETES) -> DataFrame:
+    """Every admission with the verdict of each cohort rule, and the first rule it fails; null if it is in."""
+    checks = {"diabetic": F.col("qualifies"), **discharge_conditions(rules)}
+    verdicts = {rule: passes.eqNullSafe(True) for rule, passes in checks.items()}
+    return (
+        mark_qualifying(admissions, qualifying_stays(diagnoses, rules))
+        .select("hadm_id", "subject_id", *named(**verdicts))
+        .withColumn("excluded_by", first_match({rule: ~F.col(rule) for rule in verdicts}))
+    )
+
+
+def qualifying_codes(diagnoses: DataFrame, rules: CohortRules = DIABETES) -> DataFrame:
+    """Each code, as billed, that selects a stay for the cohort, or would but for its spelling or version.
+
+    The cohort rules read codes as billed. `n_stays_missed` is what that costs: the stays with this code that
+    no code selects.
+    """
+    code, version, tidy = F.col("icd_code"), F.col("icd_version"), F.col("normalised_code")
+    verdict = first_match(
+        {
+            "qualifies": is_qualifying_code(rules, code, version),
+            "misspelt": is_qualifying_code(rules, tidy, version),
+            "wrong_version": any_of(is_qualifying_code(rules, tidy, F.lit(known)) for known in (9, 10)),
+        }
+    )
+    selected = qualifying_stays(diagnoses, rules).groupBy("hadm_id").agg(F.lit(True).alias("selected"))
+    billed = (
+        diagnoses.withColumn("normalised_code", normalised_code(code))
+        .select("hadm_id", version, code, verdict.alias("verdict"))
+        .dropna(subset="verdict")
+        .distinct()
+    )
+    return (
+        join_skewed(materialize_if_large(billed, "near-codes"), selected, ["hadm_id"], "left")
+        .groupBy(version, code, "verdict")
+        .agg(*named(n_stays=F.count("*"), n_stays_missed=F.count_if(F.col("selected").isNull())))
+    )
+
+
 def attrition(admissions: DataFrame, diagnoses: DataFrame, rules: CohortRules = DIABETES) -> DataFrame:
     """The stays and patients left after each cohort rule in turn, from one pass over the admissions."""
     steps = {"all": F.lit(True), "diabetic": F.col("qualifies"), **discharge_conditions(rules)}

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.logic import as_rows, named
 from bounceback.functions.numeric import zero_if_null
-from bounceback.operators.skew import join_skewed, materialize_if_large
+from bounceback.operators.skew import join_skewed
 from bounceback.operators.stacking import stack
 from bounceback.sources.records import Records
 from bounceback.sources.schemas import TABLES
+from bounceback.storage.scratch import materialize_if_large
 
 _STAY_DETAIL_CHECKS = ("unknown_patient", "unknown_stay", "wrong_patient", "repeated_row")
 

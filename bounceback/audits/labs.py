@@ -9,9 +9,10 @@ from bounceback.concepts import KEY_LAB_ITEMS, KEY_LAB_WORDS
 from bounceback.functions.clinical import analyte_of, is_listed_item
 from bounceback.functions.logic import as_rows, first_match, named
 from bounceback.functions.numeric import finite, is_finite, zero_if_null
+from bounceback.functions.times import elapsed_days
 from bounceback.operators.quantiles import exact_quantiles
 from bounceback.operators.skew import join_skewed
-from bounceback.plans.labs import LabItems
+from bounceback.plans.labs import LabItems, results_by_discharge
 
 PROFILE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -73,6 +74,17 @@ def result_fates(stays: DataFrame, labevents: DataFrame, items: LabItems = KEY_L
     )
 
 
+def last_value_origins(stays: DataFrame, labevents: DataFrame, items: LabItems = KEY_LAB_ITEMS) -> DataFrame:
+    """The result behind each last lab value, with its item, unit and age, for tracing an implausible feature."""
+    result = F.struct("charttime", "valuenum", "labevent_id", "itemid", "valueuom")
+    return (
+        results_by_discharge(stays, labevents, items, keep=["labevent_id", "valueuom"])
+        .groupBy("hadm_id", "analyte", "dischtime")
+        .agg(F.max(result).alias("last"))
+        .select("hadm_id", "analyte", "last.*", elapsed_days("last.charttime", "dischtime").alias("age_days"))
+    )
+
+
 def value_distributions(labevents: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Range and quantiles of every test and unit, to show junk values and unit mix-ups.
 

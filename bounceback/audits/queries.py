@@ -19,6 +19,17 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.attrition(data.admissions, data.diagnoses_icd)
 
 
+def stay_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each admission is, or is not, in the cohort."""
+    data = StudyData.from_parquet(spark, data_dir)
+    return cohort.eligibility(data.admissions, data.diagnoses_icd)
+
+
+def qualifying_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billed codes that select the cohort, and the near misses with the stays they lose."""
+    return cohort.qualifying_codes(StudyData.from_parquet(spark, data_dir).diagnoses_icd)
+
+
 def label_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far four definitions of readmission disagree."""
     data = StudyData.from_parquet(spark, data_dir)
@@ -79,6 +90,12 @@ def lab_timing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return labs.result_fates(data.stays, data.labevents)
 
 
+def last_lab_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lab result behind each of the cohort's last values."""
+    data = StudyData.from_parquet(spark, data_dir)
+    return labs.last_value_origins(data.stays, data.labevents)
+
+
 def approx_lab_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value distribution of every lab test and unit."""
     return labs.value_distributions(StudyData.from_parquet(spark, data_dir).labevents)

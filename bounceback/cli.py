@@ -23,7 +23,8 @@ from bounceback.models.study import run_study
 from bounceback.plans import queries as plan_queries
 from bounceback.plans.study_data import StudyData
 from bounceback.session import build_session
-from bounceback.sources.tables import materialize, save_table
+from bounceback.storage.scratch import materialize
+from bounceback.storage.tables import save_table
 from bounceback.streaming import labels, labs, medications, monitor, scoring
 from bounceback.streaming.feeds import StreamJob, read_feed
 

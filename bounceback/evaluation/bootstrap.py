@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from bounceback.concepts import LABEL
 from bounceback.evaluation.metrics import with_concordant_pairs
 from bounceback.functions.logic import named
+from bounceback.operators.skew import shuffle_partitions
 from bounceback.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -84,9 +85,11 @@ def resampled_metrics(scores: DataFrame, n_resamples: int, seed: int = 0) -> Dat
     """The exact `brier` and `auc` of each model in the original data (resample 0) and in each resample."""
     keys = ["model_name", "resample"]
     amounts = ["positives", "negatives", "untied_surplus", "errors"]
+    patient_seed = F.xxhash64("subject_id", F.lit(seed))
     pieces = (
-        scores.select("model_name", "risk", *named(label=F.col(LABEL), seed=F.xxhash64("subject_id", F.lit(seed))))
-        .orderBy("model_name", "risk", "hadm_id")
+        scores.repartitionByRange(shuffle_partitions(scores.sparkSession), "model_name", "risk", "hadm_id")
+        .sortWithinPartitions("model_name", "risk")
+        .select("model_name", "risk", *named(label=F.col(LABEL), seed=patient_seed))
         .mapInPandas(partial(_condense_partition, n_resamples), _PIECE_SCHEMA)
         .groupBy(*keys, "risk")
         .agg(*[F.sum(name).alias(name) for name in amounts])

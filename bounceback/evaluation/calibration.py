@@ -20,7 +20,8 @@ from bounceback.operators.skew import join_skewed
 from bounceback.operators.stacking import stack
 from bounceback.plans.splits import CALIBRATION, in_split
 from bounceback.session import run_concurrently, ship_with_tasks
-from bounceback.sources.tables import fetch_at_most, literal_table, materialize, save_table
+from bounceback.storage.scratch import materialize
+from bounceback.storage.tables import fetch_at_most, literal_table, save_table
 
 ship_with_tasks(__name__)
 

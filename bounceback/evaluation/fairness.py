@@ -10,8 +10,8 @@ from bounceback.evaluation.metrics import measure, reliability, squared_error
 from bounceback.functions.logic import all_matches, as_rows, named
 from bounceback.functions.numeric import wilson_interval
 from bounceback.operators.ordered import Rows, ordered_groups, sum_of
-from bounceback.operators.skew import materialize_if_large
 from bounceback.plans.features import FLAGS
+from bounceback.storage.scratch import materialize_if_large
 
 _GROUP = ["model_name", "dimension", "subgroup"]
 

@@ -13,7 +13,7 @@ from bounceback.concepts import FLAG_THRESHOLD, LABEL
 from bounceback.functions.logic import named
 from bounceback.functions.numeric import SMALLEST_PROBABILITY, clip
 from bounceback.operators.ordered import Rows, ordered_groups, sum_of
-from bounceback.operators.skew import materialize_if_large
+from bounceback.storage.scratch import materialize_if_large
 
 N_BINS = 10
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from bounceback.functions.logic import named
 from bounceback.functions.times import period_start
 from bounceback.operators.ordered import Rows, count_of, ordered_groups
-from bounceback.operators.skew import materialize_if_large, shuffle_partitions
+from bounceback.operators.skew import spread
+from bounceback.storage.scratch import materialize_if_large
 
 
 def weekly_worklists(scores: DataFrame, one_in: int = 10) -> DataFrame:
@@ -35,7 +36,7 @@ def save_worklists(worklists: DataFrame, path: str) -> None:
     # A long list is spread over several writers; a short one gives one file.
     page = F.floor(F.col("rank") / 1_000_000)
     (
-        worklists.repartition(shuffle_partitions(worklists.sparkSession), "week_start", page)
+        spread(worklists, "week_start", page)
         .write.partitionBy("week_start")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")

@@ -13,7 +13,7 @@ from bounceback.plans.features import attach_blocks, comorbidity_features
 from bounceback.plans.medications import summarize_medications
 from bounceback.plans.splits import TEST, in_split
 from bounceback.plans.study_data import StudyData
-from bounceback.sources.tables import fresh_folder, materialize
+from bounceback.storage.scratch import fresh_folder, materialize
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,11 @@ from bounceback.functions.logic import any_of, column, first_match
 from bounceback.functions.text import contains_any, strip
 
 
-def is_qualifying_code(rules: CohortRules) -> Column:
-    """Whether a diagnosis puts its stay in the cohort. Codes are taken as billed, so `e11.9` does not."""
-    code, version = F.col("icd_code"), F.col("icd_version")
+def is_qualifying_code(rules: CohortRules, code: Column, version: Column) -> Column:
+    """Whether a diagnosis puts its stay in the cohort. The code is taken as it is, so `e11.9` does not."""
     in_icd9 = any_of(code.startswith(prefix) for prefix in rules.icd9_prefixes)
-    # The lower bound needs no substring, and in this form it reaches the Parquet reader.
-    in_icd10 = any_of((code >= low) & (code.substr(1, 3) <= high) for low, high in rules.icd10_stem_ranges)
+    # A substring would keep the whole test from the Parquet reader; comparisons and prefixes reach it.
+    in_icd10 = any_of(code.between(low, high) | code.startswith(high) for low, high in rules.icd10_stem_ranges)
     return ((version == 9) & in_icd9) | ((version == 10) & in_icd10)
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.logic import any_of
 
-# The characters that have the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+# The characters that have the Unicode White_Space property, within ASCII and altogether.
+_ASCII_WHITE_SPACE = "\t\n\v\f\r "
+_WHITE_SPACE = _ASCII_WHITE_SPACE + "".join(
+    map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 # One CSV field, quoted or bare, and the comma after it. Possessive, so long fields need no backtracking.
@@ -19,7 +19,9 @@ _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 def strip(text: Column | str) -> Column:
     """Remove surrounding white space of every kind; `trim` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming takes time for each listed character, so plain ASCII gets the short list.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(_WHITE_SPACE))
 
 
 def fold_name(text: Column | str) -> Column:

@@ -9,9 +9,9 @@ from bounceback.functions.logic import first_match, named
 from bounceback.operators.stacking import stack
 from bounceback.session import run_concurrently
 from bounceback.sources.deliveries import ACCEPTED, accepted_stays, parse_deliveries, refused_lines
-from bounceback.sources.keyed_table import KeyedTable
-from bounceback.sources.schemas import TABLES, ddl
-from bounceback.sources.tables import save_table
+from bounceback.sources.schemas import TABLES
+from bounceback.storage.keyed_table import KeyedTable
+from bounceback.storage.tables import ddl, save_table
 
 _STAY = TABLES["admissions"]
 _STORED = {
@@ -59,24 +59,15 @@ class AdmissionsStore:
         delivered = accepted.groupBy("hadm_id").agg(
             F.max(F.struct("received_at", "line_id", stay.alias("stay"))).alias("new")
         )
-        stored = self.table.read().select(
-            "hadm_id",
-            "received_at",
-            F.col("source_line_id").alias("line_id"),
-            F.when(F.col("source_line_id").isNull(), stay).otherwise(F.col("exported")).alias("exported"),
+        exported = F.when(F.col("source_line_id").isNotNull(), F.col("exported")).when(
+            F.col("change").isNotNull(), stay
         )
-        change = first_match(
-            {"inserted": F.col("exported").isNull(), "unchanged": F.col("exported") == F.col("new.stay")}
-        ).otherwise("updated")
+        change = first_match({"inserted": exported.isNull(), "unchanged": exported == F.col("new.stay")})
+        origin = named(change=change.otherwise("updated"), source_line_id=F.col("new.line_id"), exported=exported)
         # Nulls come first within a struct, so any delivery is newer than an exported or absent row.
-        is_newer = F.struct("new.received_at", "new.line_id") > F.struct("received_at", "line_id")
-        self.table.upsert(
-            delivered.join(stored, "hadm_id", "left")
-            .where(is_newer)
-            .select(
-                "new.stay.*", "new.received_at", "exported", *named(change=change, source_line_id=F.col("new.line_id"))
-            )
-        )
+        stored_arrival = F.struct("received_at", F.col("source_line_id").alias("line_id"))
+        newer = self.table.with_stored(delivered).where(F.struct("new.received_at", "new.line_id") > stored_arrival)
+        self.table.upsert(newer.select("new.stay.*", "new.received_at", *origin))
 
     def read(self) -> DataFrame:
         """Every stay, with its `change` against the export and the `source_line_id` that made it."""

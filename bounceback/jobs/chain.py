@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from bounceback.concepts import LABEL
 from bounceback.jobs.cohort import COHORT_INPUTS, run_cohort_job
 from bounceback.jobs.features import FEATURE_INPUTS, run_feature_job
-from bounceback.sources import files
 from bounceback.sources.export import export_path
-from bounceback.sources.tables import literal_table
+from bounceback.storage import files
+from bounceback.storage.tables import literal_table
 
 _REPORT_SCHEMA = (
     "stage string, action string, n_rows bigint, n_columns int, n_patients bigint, n_readmitted bigint,"

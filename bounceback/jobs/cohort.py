@@ -9,7 +9,7 @@ from bounceback.concepts import DIABETES, DIABETES_STRICT, CohortRules
 from bounceback.plans.cohort import STAY_COLUMNS, build_cohort, in_timeline_order, summarize_cohort
 from bounceback.sources.export import open_export
 from bounceback.sources.records import Records
-from bounceback.sources.tables import save_table
+from bounceback.storage.tables import save_table
 
 log = logging.getLogger(__name__)
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.audits.features import most_missing
 from bounceback.concepts import COMORBIDITIES
-from bounceback.operators.skew import materialize_if_large
 from bounceback.plans.diagnoses import report_unmapped
 from bounceback.plans.features import attach_features, translated_diagnoses
+from bounceback.plans.labs import stay_results
 from bounceback.session import run_concurrently
 from bounceback.sources.export import open_export, read_csv
 from bounceback.sources.records import Records
-from bounceback.sources.tables import save_table
+from bounceback.storage.scratch import materialize_if_large
+from bounceback.storage.tables import save_table
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +32,13 @@ FEATURE_INPUTS = {
 
 
 def _open_inputs(spark: SparkSession, export_dir: str, crosswalk_path: str) -> Records:
-    """The needed columns of each input. A large CSV is parsed once, since the job reads it more often."""
-    export = open_export(spark, export_dir, FEATURE_INPUTS)
+    """The needed part of each input. A large CSV is parsed once, since the job reads it more often."""
+    export, gem = open_export(spark, export_dir, FEATURE_INPUTS), read_csv(spark, crosswalk_path, "gem")
     export.register_views(FEATURE_INPUTS)
-    narrowed = run_concurrently(
-        spark,
-        [partial(materialize_if_large, export[name].select(*used), name) for name, used in FEATURE_INPUTS.items()],
-    )
-    tables = dict(zip(FEATURE_INPUTS, narrowed, strict=True))
-    return Records.from_frames(gem=read_csv(spark, crosswalk_path, "gem"), **tables)
+    needed = {name: export[name].select(*columns) for name, columns in FEATURE_INPUTS.items()}
+    needed["labevents"] = stay_results(needed["labevents"])
+    parsed = run_concurrently(spark, [partial(materialize_if_large, needed[name], name) for name in needed])
+    return Records.from_frames(gem=gem, **dict(zip(needed, parsed, strict=True)))
 
 
 def _log_profile(features: DataFrame, path: str) -> None:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.functions.logic import first_match, named
+from bounceback.functions.logic import named
 from bounceback.plans.labs import reading, results_by_discharge
-from bounceback.sources.keyed_table import KeyedTable
-from bounceback.sources.tables import materialize
+from bounceback.storage.keyed_table import KeyedTable
+from bounceback.storage.scratch import materialize
 
 _STORED = {
     "hadm_id": "bigint",
@@ -56,14 +56,9 @@ class LastValueStore:
         """Apply late results. Only one that was taken after the stored one counts, so repeats do nothing."""
         stored = F.struct("charttime", F.col("value_final").alias("valuenum"))
         change = F.when(F.col("value_at_discharge").isNull(), "inserted").otherwise("updated")
-        self.table.upsert(
-            _last_of(late)
-            .join(self.read(), _KEYS, "left")
-            .where(F.col("new") > stored)
-            .select(
-                *_KEYS, "value_at_discharge", "new.charttime", *named(value_final=F.col("new.valuenum"), change=change)
-            )
-        )
+        newer = self.table.with_stored(_last_of(late)).where(F.col("new") > stored)
+        final = {"charttime": F.col("new.charttime"), "value_final": F.col("new.valuenum"), "change": change}
+        self.table.upsert(newer.withColumns(final))
 
     def read(self) -> DataFrame:
         """The stored rows; `change` says what the late results did to each."""

@@ -15,7 +15,7 @@ from bounceback.plans.cohort import eligible_stays
 from bounceback.plans.study_data import StudyData
 from bounceback.session import run_concurrently
 from bounceback.sources.deliveries import accepted_stays, parse_deliveries
-from bounceback.sources.tables import fresh_folder, materialize
+from bounceback.storage.scratch import fresh_folder, materialize
 
 
 def demo_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

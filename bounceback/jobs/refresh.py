@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from bounceback.concepts import LABEL
 from bounceback.functions.logic import first_match, named
-from bounceback.operators.skew import join_skewed, materialize_if_large
+from bounceback.operators.skew import join_skewed
 from bounceback.plans.cohort import STAY_COLUMNS, label_stays
-from bounceback.sources.keyed_table import KeyedTable
 from bounceback.sources.schemas import COHORT
-from bounceback.sources.tables import materialize
+from bounceback.storage.keyed_table import KeyedTable
+from bounceback.storage.scratch import materialize, materialize_if_large
 
 
 class CohortStore:

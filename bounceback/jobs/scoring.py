@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.models.logistic import LogisticModel
 from bounceback.models.risk_model import RiskModel
-from bounceback.sources.tables import save_table
+from bounceback.storage.tables import save_table
 
 log = logging.getLogger(__name__)
 

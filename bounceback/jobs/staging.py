@@ -13,7 +13,7 @@ from bounceback.session import run_concurrently
 from bounceback.sources.export import open_export, write_export
 from bounceback.sources.records import Records, parquet_path
 from bounceback.sources.schemas import HOSPITAL_TABLES, TABLES
-from bounceback.sources.tables import save_table
+from bounceback.storage.tables import save_table
 
 _ALL_COLUMNS = {table: list(TABLES[table]) for table in HOSPITAL_TABLES}
 

@@ -16,7 +16,8 @@ from bounceback.operators.quantiles import exact_quantiles
 from bounceback.plans.features import FLAGS, NUMBERS, TEXTS
 from bounceback.plans.splits import balancing_weight, label_counts
 from bounceback.session import run_concurrently
-from bounceback.sources.tables import fetch_at_most, materialize
+from bounceback.storage.scratch import materialize
+from bounceback.storage.tables import fetch_at_most
 
 # Scaled numbers are limited to this many interquartile ranges, so that junk values cannot dominate a fit.
 SCALED_LIMIT = 5.0

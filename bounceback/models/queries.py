@@ -18,8 +18,8 @@ from bounceback.operators.stacking import stack
 from bounceback.plans.splits import TEST, TRAIN, in_split, with_split
 from bounceback.plans.study_data import StudyData
 from bounceback.session import run_concurrently
-from bounceback.sources import files
-from bounceback.sources.tables import fresh_folder
+from bounceback.storage import files
+from bounceback.storage.scratch import fresh_folder
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from bounceback.models.logistic import LogisticModel
 from bounceback.models.trees import BoostedModel, ForestModel
 from bounceback.plans.splits import TRAIN, in_split, with_split
 from bounceback.session import run_concurrently
-from bounceback.sources import files
+from bounceback.storage import files
 
 # In the order of preference between equally good ones.
 CLASSIFIERS = {kind.name: kind for kind in (LogisticModel, ForestModel, BoostedModel)}

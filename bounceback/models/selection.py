@@ -20,7 +20,8 @@ from bounceback.operators.stacking import stack
 from bounceback.plans.features import COMORBIDITY_FLAGS, DRUG_FLAGS, LAB_VALUES, UTILIZATION
 from bounceback.plans.splits import N_FOLDS, TEST, TRAIN, in_split, with_split
 from bounceback.session import run_concurrently
-from bounceback.sources.tables import literal_table, materialize, save_table
+from bounceback.storage.scratch import materialize
+from bounceback.storage.tables import literal_table, save_table
 
 FEATURE_BLOCKS = {
     "none": (),

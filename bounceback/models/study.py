@@ -18,7 +18,8 @@ from bounceback.operators.stacking import stack
 from bounceback.plans.demographics import name_subgroups
 from bounceback.plans.splits import TEST, in_split, with_split
 from bounceback.session import run_concurrently
-from bounceback.sources.tables import materialize, save_table
+from bounceback.storage.scratch import materialize
+from bounceback.storage.tables import save_table
 
 # The card's sections, and the columns that say what each of their rows is about.
 SECTIONS = {

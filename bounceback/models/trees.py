@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from bounceback.models.classifier import LOG_ODDS, PROBABILITY
 from bounceback.models.encoding import Encoding, TrainingSet
 from bounceback.models.tree_shap import Node, leaves_of, shap_column
-from bounceback.sources.tables import fresh_folder
+from bounceback.operators.skew import spread
+from bounceback.storage.scratch import fresh_folder
 
 SEED = 30
 
@@ -52,6 +53,7 @@ class TreeModel(ABC):
             training.rows.repartition(training.n_tasks, "hadm_id")
             .sortWithinPartitions("hadm_id")
             .select(_as_vector(F.col("inputs"), training.encoding), "target", "weight")
+            .withMetadata("target", {"ml_attr": {"type": "nominal", "num_vals": 2}})
         )
         estimator = cls.estimator(featuresCol=_VECTOR, labelCol="target", weightCol="weight", **settings)
         return cls(training.encoding, settings, estimator.fit(rows))
@@ -73,7 +75,7 @@ class TreeModel(ABC):
         inputs_by_feature = self.encoding.inputs_by_feature
         owners = [feature for feature, inputs in enumerate(inputs_by_feature.values()) for _ in inputs]
         leaves = [leaf for tree in self.trees(features.sparkSession) for leaf in leaves_of(tree, owners)]
-        return features.withColumns(
+        return spread(features, "hadm_id").withColumns(
             {
                 "contributions": shap_column(leaves, self.encoding.vector, len(inputs_by_feature)),
                 "base_value": F.lit(sum(leaf.expected_value for leaf in leaves)),

@@ -13,7 +13,8 @@ from bounceback.functions.logic import as_rows, named
 from bounceback.functions.numeric import zero_if_null
 from bounceback.operators.asof import fold_as_of
 from bounceback.operators.ordered import Rows, count_of, max_of, min_of, ordered_groups, sum_of
-from bounceback.operators.skew import join_skewed, materialize_if_large
+from bounceback.operators.skew import join_skewed, spread
+from bounceback.storage.scratch import materialize_if_large
 
 # Overlap candidates meet in blocks of 2**7 consecutive endpoints.
 _BLOCK_BITS = 7
@@ -61,7 +62,8 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys, *named(second=interval, position=F.col("opened"), block=first_block)
     )
     return (
-        join_skewed(firsts, seconds, [*keys, "block"])
+        spread(firsts, *keys, "block")
+        .join(seconds, [*keys, "block"])
         .where((F.col("opened") < F.col("position")) & (F.col("position") < F.col("closed")))
         .select(*keys, "first", "second")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.logic import column
 from bounceback.operators.skew import hot_keys, scatter
-from bounceback.sources.tables import materialize
+from bounceback.storage.scratch import materialize
 
 _SLICE, _TIE, _CARRY = "_slice", "_tie", "_carry"
 

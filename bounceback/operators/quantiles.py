@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.operators.ordered import Rows, ordered_groups, sum_of
-from bounceback.operators.skew import materialize_if_large
+from bounceback.storage.scratch import materialize_if_large
 
 
 def exact_quantiles(

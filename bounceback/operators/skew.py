@@ -6,36 +6,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.sources.tables import materialize
+from bounceback.storage.sizes import fits_broadcast, is_small
 
 # A key with fewer rows than this setting is never worth splitting.
 HOT_KEY_ROWS = "spark.bounceback.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 10_000
 
-_SAMPLED_ROWS_PER_HOT_KEY = 200
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 # Pieces are hashed to tasks, so they must be well below a task's share to even out.
 _PIECES_PER_TASK = 4
 _SALT = "_salt"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that the session gives a shuffle, before any are merged."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether everything the table is computed from fits `spark.sql.autoBroadcastJoinThreshold`.
-
-    This looks at file sizes and runs no job. An input of unknown size is not small.
-    """
-    budget = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= budget
-
-
-def materialize_if_large(table: DataFrame, purpose: str) -> DataFrame:
-    """Save a costly table that is about to be searched for hot keys, unless it is too small to be."""
-    return table if is_small(table) else materialize(table, purpose)
+def spread(table: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows to all tasks ahead of costly work per row. Spark sizes tasks by bytes, and would use few."""
+    return table.repartition(shuffle_partitions(table.sparkSession), *keys)
 
 
 def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -81,7 +72,7 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     keys = list(keys)
-    if is_small(lookup):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     hot = hot_keys(facts, keys)
     if not hot:

@@ -8,7 +8,7 @@ from bounceback.functions.clinical import discharge_conditions, is_qualifying_co
 from bounceback.functions.logic import all_of, named
 from bounceback.functions.times import calendar_days
 from bounceback.operators.ordered import Rows, min_of, ordered_groups
-from bounceback.operators.skew import materialize_if_large
+from bounceback.storage.scratch import materialize_if_large
 
 STAY_COLUMNS = ("subject_id", "hadm_id", "admittime", "dischtime", "admission_type", "race", "insurance")
 
@@ -17,7 +17,8 @@ _STAY_KEYS = ["subject_id", "hadm_id"]
 
 def qualifying_stays(diagnoses: DataFrame, rules: CohortRules = DIABETES) -> DataFrame:
     """The distinct pairs of patient and stay that were billed a qualifying code."""
-    return diagnoses.where(is_qualifying_code(rules)).select(*_STAY_KEYS).distinct()
+    qualifies = is_qualifying_code(rules, F.col("icd_code"), F.col("icd_version"))
+    return diagnoses.where(qualifies).select(*_STAY_KEYS).distinct()
 
 
 def mark_qualifying(admissions: DataFrame, qualifying: DataFrame) -> DataFrame:

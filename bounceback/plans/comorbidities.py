@@ -11,7 +11,7 @@ from bounceback.functions.numeric import zero_if_null
 from bounceback.operators.skew import join_skewed
 from bounceback.plans.diagnoses import drop_unmapped
 from bounceback.plans.history import with_prior_stays
-from bounceback.sources.tables import materialize
+from bounceback.storage.scratch import materialize
 
 
 def flag_name(category: str) -> str:

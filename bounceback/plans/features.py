@@ -12,6 +12,7 @@ from bounceback.plans.diagnoses import best_translations, diagnoses_of, with_icd
 from bounceback.plans.history import utilization_features
 from bounceback.plans.labs import last_value_name, last_values
 from bounceback.plans.medications import class_flag_name, summarize_medications
+from bounceback.session import run_concurrently
 from bounceback.sources.records import Records
 
 COMORBIDITY_FLAGS = tuple(map(flag_name, COMORBIDITIES))
@@ -49,13 +50,11 @@ def attach_features(stays: DataFrame, records: Records, categories: Sequence[str
 
     `stays` is read once per block, so pass a saved table. It needs no labels, so new discharges will do.
     """
-    return attach_blocks(
-        stays,
-        [
-            comorbidity_features(stays, records, categories),
-            last_values(stays, records.labevents),
-            summarize_medications(stays, records.prescriptions),
-            utilization_features(stays, records.admissions),
-            demographic_features(stays, records.patients),
-        ],
-    )
+    blocks = [
+        lambda: comorbidity_features(stays, records, categories),
+        lambda: last_values(stays, records.labevents),
+        lambda: summarize_medications(stays, records.prescriptions),
+        lambda: utilization_features(stays, records.admissions),
+        lambda: demographic_features(stays, records.patients),
+    ]
+    return attach_blocks(stays, run_concurrently(stays.sparkSession, blocks))

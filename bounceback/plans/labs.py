@@ -18,8 +18,9 @@ from bounceback.functions.times import earliest_value, elapsed_days, just_after,
 from bounceback.operators.asof import fold_as_of
 from bounceback.operators.intervals import latest_covering
 from bounceback.operators.ordered import max_of
-from bounceback.operators.skew import join_skewed, materialize_if_large
-from bounceback.sources.tables import fetch_at_most
+from bounceback.operators.skew import join_skewed
+from bounceback.storage.scratch import materialize_if_large
+from bounceback.storage.tables import fetch_at_most
 
 LabItems = Mapping[str, Sequence[int]]
 
@@ -31,18 +32,24 @@ def last_value_name(analyte: str) -> str:
     return f"{analyte}_last"
 
 
+def stay_results(labevents: DataFrame, items: LabItems = KEY_LAB_ITEMS, keep: Sequence[str] = ()) -> DataFrame:
+    """The few rows and columns that last values come from: numeric results of `items` that name a stay."""
+    usable = is_listed_item(items) & F.col("hadm_id").isNotNull() & F.col("valuenum").isNotNull()
+    return labevents.where(usable).select("hadm_id", "itemid", "charttime", "valuenum", *keep)
+
+
 def results_by_discharge(
     stays: DataFrame, labevents: DataFrame, items: LabItems = KEY_LAB_ITEMS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The numeric results of `items` that were taken at or before their stay's discharge.
+    """The `stay_results` that were taken at or before their stay's discharge, with their `analyte`.
 
     There is no lower bound: a sample from the emergency room, before admission, belongs to the stay.
     """
-    results = labevents.where(is_listed_item(items) & F.col("valuenum").isNotNull()).select(
-        "hadm_id", analyte_of(items).alias("analyte"), "charttime", "valuenum", *keep
+    return (
+        join_skewed(stay_results(labevents, items, keep), stays.select("hadm_id", "dischtime"), ["hadm_id"])
+        .where(F.col("charttime") <= F.col("dischtime"))
+        .withColumn("analyte", analyte_of(items))
     )
-    joined = join_skewed(results.dropna(subset="hadm_id"), stays.select("hadm_id", "dischtime"), ["hadm_id"])
-    return joined.where(F.col("charttime") <= F.col("dischtime"))
 
 
 def reading() -> Column:
@@ -112,6 +119,7 @@ def latest_patient_result(
     results = labevents.where(F.col("itemid").isin(*items[analyte]) & is_finite("valuenum")).select(
         "subject_id", "charttime", candidate.alias("candidate")
     )
+    results = materialize_if_large(results, "patient-results")
     asked = stays.select("hadm_id", "subject_id", "dischtime")
     best = F.col("best")
     return fold_as_of(

@@ -12,8 +12,9 @@ from bounceback.functions.numeric import zero_if_null
 from bounceback.functions.text import fold_name
 from bounceback.functions.times import earliest_value, latest_value
 from bounceback.operators.ordered import Rows, max_of, ordered_groups
-from bounceback.operators.skew import join_skewed, materialize_if_large
+from bounceback.operators.skew import join_skewed
 from bounceback.plans.labs import summarize_labs
+from bounceback.storage.scratch import materialize_if_large
 
 _PLAIN_NUMBER = r"\A[0-9]+(\.[0-9]+)?\z"
 

@@ -4,11 +4,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from bounceback.operators.skew import materialize_if_large
 from bounceback.plans.cohort import build_cohort, eligible_stays
 from bounceback.plans.features import attach_features
 from bounceback.sources.records import Records
-from bounceback.sources.tables import fresh_folder, materialize, save_table
+from bounceback.storage.scratch import fresh_folder, materialize, materialize_if_large
+from bounceback.storage.tables import save_table
 
 
 class StudyData(Records):

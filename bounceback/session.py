@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -16,6 +17,7 @@ MAX_CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,10 +35,10 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs side by side, so that one's idle executors serve the others.
 
-    Results come in the order of `jobs`, which inherit the caller's job group and tags.
+    Results come in the order of `jobs`, which inherit the caller's job group, tags and scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 
 

@@ -1 +1 @@
-"""Reading and writing: table layouts, CSV exports, Parquet folders and tables that take upserts."""
+"""The hospital's data: table layouts, CSV exports, later deliveries, Parquet folders and catalogs."""

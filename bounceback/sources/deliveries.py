@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.logic import any_of, first_match, named
 from bounceback.functions.text import csv_fields, csv_value
-from bounceback.operators.skew import join_skewed, materialize_if_large
+from bounceback.operators.skew import join_skewed, spread
 from bounceback.sources.schemas import TABLES
-from bounceback.sources.tables import materialize
+from bounceback.storage.scratch import materialize, materialize_if_large
 
 ACCEPTED = "ok"
 REQUIRED = ("hadm_id", "subject_id", "admittime")
@@ -53,8 +53,9 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
             "missing_key": any_of(F.col(name).isNull() for name in REQUIRED),
         }
     ).otherwise(ACCEPTED)
+    with_header = join_skewed(lines, materialize_if_large(_headers(lines), "headers"), ["file_name"])
     parsed = (
-        join_skewed(lines, materialize_if_large(_headers(lines), "headers"), ["file_name"])
+        spread(with_header, "line_id")
         .where(F.col("line_id") != F.col("header_id"))
         .withColumn("fields", csv_fields("line_text"))
         .withColumn("text", F.struct(*text))

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.session import run_concurrently
-from bounceback.sources import files
 from bounceback.sources.records import Records
 from bounceback.sources.schemas import TABLES
-from bounceback.sources.tables import ensure_replaceable
+from bounceback.storage import files
+from bounceback.storage.tables import ensure_replaceable
 
 _READ_OPTIONS = {
     "header": True,

@@ -6,7 +6,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bounceback.sources.schemas import TABLES, ddl
+from bounceback.sources.schemas import TABLES
+from bounceback.storage.tables import ddl
 
 
 def parquet_path(folder: str, table: str) -> str:

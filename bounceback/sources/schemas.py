@@ -1,8 +1,6 @@
 """Declared layouts of the source tables and of the cohort. Nothing is inferred, so codes stay text."""
 
-from collections.abc import Mapping
-
-Layout = Mapping[str, str]
+from bounceback.storage.tables import Layout
 
 TABLES: dict[str, Layout] = {
     "patients": {"subject_id": "bigint", "gender": "string", "anchor_age": "int", "anchor_year": "int"},
@@ -89,8 +87,3 @@ COHORT: Layout = {
     "days_to_next_admission": "bigint",
     "readmitted_30d": "int",
 }
-
-
-def ddl(layout: Layout) -> str:
-    """A layout as the schema text that Spark's readers take."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in layout.items())

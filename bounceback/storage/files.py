@@ -4,24 +4,26 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     return storage.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
-    storage, location = _locate(spark, folder)
+    storage, location = locate(spark, folder)
     if not storage.isDirectory(location):
         return []
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
@@ -36,13 +38,13 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is there or not, never half written, so it can stand for a commit."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     storage.create(location, False).close()
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Save a small document, creating missing folders."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     stream = storage.create(location, True)
     try:
         stream.write(bytearray(json.dumps(document, indent=2), "utf-8"))
@@ -52,7 +54,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a document saved by `write_json`."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     stream = storage.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.sources import files
-from bounceback.sources.schemas import Layout, ddl
-from bounceback.sources.tables import literal_table
+from bounceback.storage import files
+from bounceback.storage.scratch import materialize_if_large
+from bounceback.storage.sizes import narrowed_for
+from bounceback.storage.tables import Layout, ddl, literal_table
 
 MAX_PENDING_CHANGES = 16
 
@@ -49,6 +50,11 @@ class KeyedTable:
         untouched = rows.join(latest, self.keys, "left_anti")
         return untouched.select(*self.layout).union(latest.where(~F.col("_deleted")).select(*self.layout))
 
+    def with_stored(self, incoming: DataFrame) -> DataFrame:
+        """Add the stored columns of each incoming key, or nulls if it is new, to decide what to upsert."""
+        incoming = materialize_if_large(incoming, "incoming")
+        return incoming.join(narrowed_for(self.read(), incoming, self.keys), self.keys, "left")
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._commit(rows.select(*self._typed_columns()), _SNAPSHOT)

@@ -1,32 +1,21 @@
-"""Saving results, and keeping intermediate ones where the loss of an executor cannot reach them."""
+"""Saving a table, and passing the few rows of a model's parameters in and out of Spark."""
 
-import tempfile
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bounceback.sources import files
+from bounceback.storage import files
 
+# Column names with their Spark SQL types.
+Layout = Mapping[str, str]
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bounceback-"))
-    return context.getCheckpointDir()
 
-
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir`, grouped by application so that it is easy to expire."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/bounceback-{application}/{purpose}-{uuid.uuid4().hex}"
+def ddl(layout: Layout) -> str:
+    """A layout as the schema text that Spark's readers take."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in layout.items())
 
 
 def ensure_replaceable(spark: SparkSession, path: str) -> None:
@@ -36,24 +25,11 @@ def ensure_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an earlier output")
 
 
-def _write(table: DataFrame, path: str, mode: str) -> DataFrame:
-    table.write.mode(mode).parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def save_table(table: DataFrame, path: str) -> DataFrame:
     """Write Parquet, creating folders and replacing earlier output, and return the saved rows."""
     ensure_replaceable(table.sparkSession, path)
-    return _write(table, path, "overwrite")
-
-
-def materialize(table: DataFrame, purpose: str) -> DataFrame:
-    """Compute a table once for several readers, and cut its lineage.
-
-    Unlike a cache, the copy survives lost executors. Unlike `checkpoint`, it is compressed by column, lets
-    each reader prune and filter, and tells the optimizer its true size.
-    """
-    return _write(table, fresh_folder(table.sparkSession, purpose), "error")
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def fetch_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep labels, features, scores and monitors current.
 
-Hospital data comes weeks late and more than once, so no job has a watermark and no row is dropped. Each job
+Hospital data comes weeks late and more than once, so no job drops a row for being late. Each job
 upserts values that depend only on the set of rows seen so far. A batch that is replayed after a failure
 therefore writes the same rows again, and the table ends equal to the batch result.
 """

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bounceback.sources.keyed_table import KeyedTable
-from bounceback.sources.schemas import TABLES, ddl
+from bounceback.sources.schemas import TABLES
+from bounceback.storage.keyed_table import KeyedTable
+from bounceback.storage.scratch import scratch_scope
+from bounceback.storage.tables import ddl
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, max_files_per_batch: int = 1000) -> DataFrame:
@@ -32,15 +34,18 @@ class StreamJob:
 
         Progress is kept inside the table's folder, so the two cannot get out of step.
         """
-        apply_batch = self.apply_batch
         return (
             self.stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: apply_batch(batch))
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.table.path}/_progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
         )
 
+    def _run_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(self.table.spark):
+            self.apply_batch(batch)
+
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, and return the table."""
         self.start().awaitTermination()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from bounceback.jobs.refresh import CohortStore
 from bounceback.plans.cohort import keep_eligible, qualifying_stays
-from bounceback.sources.tables import materialize
+from bounceback.storage.scratch import materialize
 from bounceback.streaming.feeds import StreamJob
 
 

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.concepts import KEY_LAB_ITEMS
-from bounceback.functions.clinical import is_listed_item
 from bounceback.functions.logic import named
 from bounceback.functions.numeric import finite
 from bounceback.functions.times import plus_days
-from bounceback.plans.labs import LabItems, last_readings, last_value_name, results_by_discharge
-from bounceback.sources.keyed_table import KeyedTable
+from bounceback.plans.labs import LabItems, last_readings, last_value_name, results_by_discharge, stay_results
+from bounceback.storage.keyed_table import KeyedTable
 from bounceback.streaming.feeds import StreamJob
 
 
@@ -34,22 +33,28 @@ def last_value_job(results: DataFrame, stays: DataFrame, path: str, items: LabIt
 
     def apply_batch(batch: DataFrame) -> None:
         arrived = last_readings(results_by_discharge(stays, batch, items), items)
-        table.upsert(arrived.join(table.read(), "hadm_id", "left").withColumns(merged))
+        table.upsert(table.with_stored(arrived).withColumns(merged))
 
-    wanted = results.where(is_listed_item(items)).select("hadm_id", "itemid", "charttime", "valuenum")
-    return StreamJob(wanted, table, apply_batch)
+    return StreamJob(stay_results(results, items), table, apply_batch)
 
 
-def daily_summary(results: DataFrame) -> DataFrame:
+def _once_each(results: DataFrame, resend_window: str | None) -> DataFrame:
+    if resend_window is None:
+        return results.dropDuplicates(["labevent_id"])
+    # The watermark follows arrival, not chart time, so it expires ids without ever turning a row away.
+    arrivals = results.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", resend_window)
+    return arrivals.dropDuplicatesWithinWatermark(["labevent_id"]).drop("arrived")
+
+
+def daily_summary(results: DataFrame, resend_window: str | None = None) -> DataFrame:
     """Per test and chart date: results, numeric results, results filed over a day late, and the value range.
 
     Takes a table or a stream. A result that is sent again counts once.
     """
     value = finite("valuenum")
+    dated = results.select("labevent_id", "itemid", "charttime", "storetime", "valuenum").dropna(subset="charttime")
     return (
-        results.where(F.col("charttime").isNotNull())
-        .select("labevent_id", "itemid", "charttime", "storetime", "valuenum")
-        .dropDuplicates(["labevent_id"])
+        _once_each(dated, resend_window)
         .groupBy("itemid", F.col("charttime").cast("date").alias("chart_date"))
         .agg(
             *named(
@@ -63,8 +68,12 @@ def daily_summary(results: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary_job(results: DataFrame, path: str) -> StreamJob:
-    """Keep the `daily_summary` current. The state holds every result id, so use the RocksDB state store."""
-    summary = daily_summary(results)
+def daily_summary_job(results: DataFrame, path: str, resend_window: str | None = None) -> StreamJob:
+    """Keep the `daily_summary` current.
+
+    By default the state holds every result id, which calls for the RocksDB state store. If the sender repeats
+    a result only within a known time, such as `60 days`, pass that as `resend_window` to forget older ids.
+    """
+    summary = daily_summary(results, resend_window)
     table = KeyedTable(results.sparkSession, path, dict(summary.dtypes), ["itemid", "chart_date"])
     return StreamJob(summary, table, table.upsert)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from bounceback.plans.medications import count_medications
-from bounceback.sources.keyed_table import KeyedTable
+from bounceback.storage.keyed_table import KeyedTable
 from bounceback.streaming.feeds import StreamJob
 
 

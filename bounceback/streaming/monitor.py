@@ -8,8 +8,8 @@ from bounceback.evaluation.metrics import squared_error
 from bounceback.evaluation.outcomes import final_scores
 from bounceback.functions.logic import named
 from bounceback.functions.times import period_start
-from bounceback.sources.keyed_table import KeyedTable
-from bounceback.sources.tables import materialize
+from bounceback.storage.keyed_table import KeyedTable
+from bounceback.storage.scratch import materialize
 from bounceback.streaming.feeds import StreamJob
 
 _QUARTER = {"model_name": "string", "quarter_start": "date"}

@@ -5,8 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.concepts import KEY_LAB_ITEMS
-from bounceback.functions.clinical import is_listed_item
 from bounceback.functions.logic import first_match
 from bounceback.models.risk_model import RiskModel
 from bounceback.operators.skew import join_skewed
@@ -15,12 +13,13 @@ from bounceback.plans.cohort import STAY_COLUMNS, can_return, mark_qualifying, q
 from bounceback.plans.demographics import demographic_features
 from bounceback.plans.features import attach_blocks, comorbidity_features
 from bounceback.plans.history import utilization_features
-from bounceback.plans.labs import last_values
+from bounceback.plans.labs import last_values, stay_results
 from bounceback.plans.medications import summarize_medications
 from bounceback.session import run_concurrently
-from bounceback.sources.keyed_table import KeyedTable
 from bounceback.sources.records import Records
-from bounceback.sources.tables import materialize
+from bounceback.storage.keyed_table import KeyedTable
+from bounceback.storage.scratch import materialize
+from bounceback.storage.sizes import narrowed_for
 from bounceback.streaming.feeds import StreamJob
 
 _STORED = {"hadm_id": "bigint", "subject_id": "bigint", "status": "string", "risk": "double"}
@@ -31,12 +30,10 @@ class _FeatureSource:
 
     def __init__(self, records: Records, qualifying: DataFrame):
         stays = qualifying.select("hadm_id")
-        results = records.labevents.where(is_listed_item(KEY_LAB_ITEMS))
-        results = results.select("hadm_id", "itemid", "charttime", "valuenum").dropna(subset="hadm_id")
         builders = {
             "comorbidities": lambda: comorbidity_features(stays, records),
             "medications": lambda: summarize_medications(stays, records.prescriptions),
-            "key-results": lambda: join_skewed(results, stays, ["hadm_id"], "left_semi"),
+            "key-results": lambda: join_skewed(stay_results(records.labevents), stays, ["hadm_id"], "left_semi"),
         }
 
         def prepare(name: str) -> DataFrame:
@@ -49,18 +46,17 @@ class _FeatureSource:
 
     def attach(self, stays: DataFrame) -> DataFrame:
         """The stays with the columns that `attach_features` would give them."""
-        discharges = self.records.admissions.select("subject_id", "dischtime")
-        history = join_skewed(discharges, stays.select("subject_id").distinct(), ["subject_id"], "left_semi")
-        return attach_blocks(
-            stays,
-            [
-                self.comorbidities,
-                last_values(stays, self.results),
-                self.medications,
-                utilization_features(stays, history),
-                demographic_features(stays, self.records.patients),
-            ],
+        history, patients = (
+            narrowed_for(self.records[table], stays, ["subject_id"]) for table in ("admissions", "patients")
         )
+        blocks = [
+            narrowed_for(self.comorbidities, stays, ["hadm_id"]),
+            last_values(stays, self.results),
+            narrowed_for(self.medications, stays, ["hadm_id"]),
+            utilization_features(stays, history),
+            demographic_features(stays, patients),
+        ]
+        return attach_blocks(stays, blocks)
 
 
 def scoring_job(discharges: DataFrame, records: Records, model_path: str, path: str) -> StreamJob:

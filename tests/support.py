@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.operators.skew import HOT_KEY_ROWS
-from bounceback.sources.schemas import TABLES, ddl
-from bounceback.sources.tables import literal_table
+from bounceback.sources.schemas import TABLES
+from bounceback.storage.tables import ddl, literal_table
 
 EPOCH = datetime(2150, 1, 1)
 

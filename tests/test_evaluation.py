@@ -9,7 +9,8 @@ from bounceback.evaluation import queries
 from bounceback.evaluation.bootstrap import patient_weights, resampled_metrics
 from bounceback.evaluation.calibration import Isotonic, Platt, calibration_counts
 from bounceback.evaluation.outreach import save_worklists
-from bounceback.sources.tables import literal_table, materialize
+from bounceback.storage.scratch import materialize
+from bounceback.storage.tables import literal_table
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, settings
 

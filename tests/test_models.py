@@ -43,7 +43,8 @@ class ExactModel:
         stays = run_sql(folder, f"SELECT *, {training} AS fitted FROM ({spec_sql('patient_split')})")
         self.stays = stays.to_pandas().set_index("hadm_id").sort_index()
         fitted, label = self.inputs[self.stays.fitted], self.stays[LABEL][self.stays.fitted].to_numpy()
-        *coefficients, intercept = brute_force.logistic_fit(fitted, label, len(label) / 2 / np.bincount(label)[label], 1)
+        weight = len(label) / 2 / np.bincount(label)[label]
+        *coefficients, intercept = brute_force.logistic_fit(fitted, label, weight, penalty=1)
         self.risk = brute_force.sigmoid(self.inputs @ coefficients + intercept)
         self.contributions = ((self.inputs - fitted.mean()) * coefficients).T.groupby(feature_of).sum().T
         held = self.stays.split == "calibration"
@@ -120,7 +121,8 @@ def test_cross_validation_refits_everything_per_fold(spark, awkward_dir):
     for (name, fold), row in found.items():
         exact = exact_model(awkward_dir, training=f"split = 'train' AND fold <> {fold}")
         held_out = exact.stays[LABEL][exact.stays.fold == fold]
-        assert (row.n_fitted, row.n_held_out, row.n_positive) == (exact.stays.fitted.sum(), len(held_out), held_out.sum())
+        assert row.n_fitted == exact.stays.fitted.sum()
+        assert (row.n_held_out, row.n_positive) == (len(held_out), held_out.sum())
         assert 0 <= row.brier <= 1
         if name == "logistic_regression":
             assert (row.auc, row.brier) == pytest.approx(exact.figures(f"fold == {fold}"), abs=1e-6)

@@ -15,8 +15,9 @@ from bounceback.operators.intervals import latest_covering, merge_touching, over
 from bounceback.operators.newton import Problem, fit_logistic
 from bounceback.operators.ordered import Rows, count_of, max_of, min_of, ordered_groups, sum_of
 from bounceback.operators.quantiles import exact_quantiles
-from bounceback.operators.skew import hot_keys, is_small, join_skewed
-from bounceback.sources.tables import literal_table
+from bounceback.operators.skew import hot_keys, join_skewed
+from bounceback.storage.sizes import is_small
+from bounceback.storage.tables import literal_table
 from tests import support
 from tests.support import assert_same_rows, by_key, physical_plan
 

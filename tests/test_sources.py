@@ -9,11 +9,13 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from bounceback.sources import files, keyed_table
+from bounceback.session import run_concurrently
 from bounceback.sources.deliveries import parse_deliveries
 from bounceback.sources.export import ExportError, read_csv, write_csv
-from bounceback.sources.keyed_table import KeyedTable
-from bounceback.sources.tables import fetch_at_most, literal_table, materialize, save_table
+from bounceback.storage import files, keyed_table
+from bounceback.storage.keyed_table import KeyedTable
+from bounceback.storage.scratch import materialize, scratch_scope
+from bounceback.storage.tables import fetch_at_most, literal_table, save_table
 from tests import support
 from tests.support import assert_same_rows, by_key, day, source_table
 
@@ -107,6 +109,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in saved.inputFiles())
 
 
+def test_a_scratch_scope_discards_its_own_tables_only(spark):
+    outside = materialize(spark.range(3), "kept")
+    with scratch_scope(spark):
+        (inside,) = run_concurrently(spark, [lambda: materialize(outside, "discarded")])
+        assert inside.count() == 3
+    assert not any(files.exists(spark, path) for path in inside.inputFiles())
+    assert outside.count() == 3
+
+
 def test_fetching_fails_where_it_would_cut_rows_off(spark):
     assert len(fetch_at_most(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(ValueError, match="at most 3 numbers"):
@@ -151,6 +162,14 @@ def test_keyed_table_ignores_a_write_that_was_not_committed(spark, table, monkey
     assert by_key(table.read(), "key", "value") == {1: "a", 3: "c"}
 
 
+def test_a_small_batch_meets_a_large_keyed_table_at_the_scan(spark, table):
+    table.replace(spark.range(50_000).select(F.col("id").alias("key"), F.hex("id").alias("value")))
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        matched = table.with_stored(literal_table(spark, [(255,), (-1,)], "key int"))
+        assert "LeftSemi, BuildRight" in support.physical_plan(matched)
+        assert by_key(matched, "key", "value") == {255: "FF", -1: None}
+
+
 def test_keyed_table_compacts_its_changes(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PENDING_CHANGES", 2)
     for number in range(4):

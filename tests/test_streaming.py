@@ -66,8 +66,10 @@ def test_last_lab_values(replay, awkward, as_if_large):
     assert stored.where(latest).count() == expected.count()
 
 
-def test_daily_lab_summary(replay, awkward):
-    assert_same_rows(replay("labevents", daily_summary_job), daily_summary(awkward.labevents))
+@pytest.mark.parametrize("resend_window", [None, "1 day"])
+def test_daily_lab_summary(replay, awkward, resend_window):
+    stored = replay("labevents", lambda feed, path: daily_summary_job(feed, path, resend_window))
+    assert_same_rows(stored, daily_summary(awkward.labevents))
 
 
 def test_medication_features(replay, awkward):
