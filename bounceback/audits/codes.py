@@ -9,32 +9,31 @@ from bounceback.concepts import COMORBIDITIES, LABEL
 from bounceback.functions.clinical import normalised_code
 from bounceback.functions.logic import named
 from bounceback.functions.numeric import zero_if_null
-from bounceback.operators.skew import join_skewed
+from bounceback.operators.skew import join_code_list, join_skewed
 from bounceback.plans.comorbidities import flag_name
 from bounceback.plans.diagnoses import best_translations, crosswalk_candidates, is_native
 from bounceback.storage.scratch import materialize
 from bounceback.storage.tables import literal_table
 
 
-def untranslated_codes(translated: DataFrame) -> DataFrame:
+def untranslated_codes(stays: DataFrame, translated: DataFrame) -> DataFrame:
     """Each code without an ICD-10 form, with its rows, its stays, and the stays it leaves with no code."""
-    is_unmapped = F.col("icd10_code").isNull()
     # A stay's mapped rows collapse into one, whose `unmapped` is null.
-    per_stay = materialize(
-        translated.groupBy(
-            "hadm_id", F.when(is_unmapped, F.struct("icd_version", "normalised_code")).alias("unmapped")
-        ).count(),
-        "stay-codes",
+    unmapped = F.when(F.col("icd10_code").isNull(), F.struct("icd_version", "normalised_code"))
+    per_stay = materialize(translated.groupBy("hadm_id", unmapped.alias("unmapped")).count(), "stay-codes")
+    coded = (
+        per_stay.groupBy("hadm_id")
+        .agg(F.bool_or(F.col("unmapped").isNull()).alias("has_codes"))
+        .join(stays, "hadm_id", "left_semi")
     )
-    coded = per_stay.where(F.col("unmapped").isNull()).select("hadm_id", F.lit(True).alias("has_codes"))
     return (
-        join_skewed(per_stay.where(F.col("unmapped").isNotNull()), coded, ["hadm_id"], "left")
+        join_skewed(per_stay.where(F.col("unmapped").isNotNull()), coded, ["hadm_id"])
         .groupBy("unmapped.icd_version", "unmapped.normalised_code")
         .agg(
             *named(
                 n_rows=F.sum("count"),
                 n_stays=F.count("*"),
-                n_stays_without_codes=F.count_if(F.col("has_codes").isNull()),
+                n_stays_without_codes=F.count_if(~F.col("has_codes")),
             )
         )
     )
@@ -59,7 +58,11 @@ def _reachable_categories(gem: DataFrame, code_map: DataFrame) -> DataFrame:
 
 
 def crosswalk_losses(
-    diagnoses: DataFrame, gem: DataFrame, code_map: DataFrame, categories: Sequence[str] = COMORBIDITIES
+    stays: DataFrame,
+    diagnoses: DataFrame,
+    gem: DataFrame,
+    code_map: DataFrame,
+    categories: Sequence[str] = COMORBIDITIES,
 ) -> DataFrame:
     """Per category, the stays that show it and those that would if every candidate translation counted."""
     billed = diagnoses.select("hadm_id", *named(native=is_native(), code=normalised_code("icd_code")))
@@ -73,8 +76,9 @@ def crosswalk_losses(
         "n_source_codes": F.count_distinct(F.when(~present, F.col("code"))),
     }
     counts = (
-        join_skewed(billed, _reachable_categories(gem, code_map), ["native", "code"])
+        join_code_list(billed, _reachable_categories(gem, code_map), ["native", "code"])
         .distinct()
+        .join(stays, "hadm_id", "left_semi")
         .withColumns(
             {"position": F.row_number().over(same_finding), "present": F.first("chosen").over(same_finding)}
         )

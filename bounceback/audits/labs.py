@@ -11,7 +11,7 @@ from bounceback.functions.logic import as_rows, first_match, named
 from bounceback.functions.numeric import finite, is_finite, zero_if_null
 from bounceback.functions.times import elapsed_days
 from bounceback.operators.quantiles import exact_quantiles
-from bounceback.operators.skew import join_skewed
+from bounceback.operators.skew import join_code_list, join_skewed
 from bounceback.plans.labs import LabItems, results_by_discharge
 
 PROFILE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -38,7 +38,7 @@ def candidate_items(
         ),
     ).where(F.col("configured") | F.col("named_alike"))
     results = labevents.select("itemid", "labevent_id", "valueuom", finite("valuenum").alias("value"))
-    results = join_skewed(results, candidates.select("itemid"), ["itemid"], "left_semi").distinct()
+    results = join_code_list(results, candidates.select("itemid"), ["itemid"], "left_semi").distinct()
     spread = {"min_value": 0, "median_value": 0.5, "max_value": 1}
     recorded = exact_quantiles(results, ["itemid", "valueuom"], "value", spread)
     return candidates.join(recorded, "itemid", "left").select(

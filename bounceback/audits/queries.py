@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.audits import codes, cohort, drugs, features, integrity, labs
-from bounceback.plans.diagnoses import diagnoses_of
 from bounceback.plans.features import comorbidity_features, translated_diagnoses
 from bounceback.plans.study_data import StudyData
 
@@ -51,13 +50,13 @@ def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's codes that the crosswalk cannot translate, and the stays that this affects."""
     data = StudyData.from_parquet(spark, data_dir)
-    return codes.untranslated_codes(translated_diagnoses(data.stays, data))
+    return codes.untranslated_codes(data.stays, translated_diagnoses(data))
 
 
 def crosswalk_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comorbidities lost by keeping one translation per code."""
     data = StudyData.from_parquet(spark, data_dir)
-    return codes.crosswalk_losses(diagnoses_of(data.stays, data.diagnoses_icd), data.gem, data.code_map)
+    return codes.crosswalk_losses(data.stays, data.diagnoses_icd, data.gem, data.code_map)
 
 
 def coding_era_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:

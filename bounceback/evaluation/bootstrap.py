@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bounceback.concepts import LABEL
 from bounceback.evaluation.metrics import with_concordant_pairs
 from bounceback.functions.logic import named
-from bounceback.operators.skew import shuffle_partitions
+from bounceback.operators.skew import full_width
 from bounceback.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -87,7 +87,7 @@ def resampled_metrics(scores: DataFrame, n_resamples: int, seed: int = 0) -> Dat
     amounts = ["positives", "negatives", "untied_surplus", "errors"]
     patient_seed = F.xxhash64("subject_id", F.lit(seed))
     pieces = (
-        scores.repartitionByRange(shuffle_partitions(scores.sparkSession), "model_name", "risk", "hadm_id")
+        scores.repartitionByRange(full_width(scores), "model_name", "risk", "hadm_id")
         .sortWithinPartitions("model_name", "risk")
         .select("model_name", "risk", *named(label=F.col(LABEL), seed=patient_seed))
         .mapInPandas(partial(_condense_partition, n_resamples), _PIECE_SCHEMA)

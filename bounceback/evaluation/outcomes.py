@@ -1,9 +1,11 @@
 """Matching logged risk scores with what happened."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.concepts import LABEL, MISSING_SUBGROUP
+from bounceback.concepts import LABEL
 from bounceback.plans.splits import with_split
 
 
@@ -19,9 +21,8 @@ def final_scores(risk_scores: DataFrame) -> DataFrame:
     )
 
 
-def match_outcomes(risk_scores: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The final scores of cohort stays, each with the stay's patient, discharge, label, split and race."""
-    race = F.coalesce("race", F.lit(MISSING_SUBGROUP)).alias("race")
+def match_outcomes(risk_scores: DataFrame, cohort: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """The final scores of cohort stays, with the stay's patient, discharge, label, split and columns to `keep`."""
     return with_split(final_scores(risk_scores).join(cohort, "hadm_id")).select(
-        "model_name", "hadm_id", "subject_id", "dischtime", "risk", LABEL, "split", race
+        "model_name", "hadm_id", "subject_id", "dischtime", "risk", LABEL, "split", *keep
     )

@@ -5,10 +5,11 @@ Queries that save something put it in `output_dir`, or else in a new folder unde
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bounceback.concepts import SUBGROUP_DIMENSIONS
 from bounceback.evaluation import bootstrap, calibration, fairness, metrics, outreach
 from bounceback.evaluation.outcomes import match_outcomes
 from bounceback.plans.comorbidities import score_comorbidities
-from bounceback.plans.demographics import with_subgroups
+from bounceback.plans.demographics import subgroup, with_subgroups
 from bounceback.plans.features import attach_blocks, comorbidity_features
 from bounceback.plans.medications import summarize_medications
 from bounceback.plans.splits import TEST, in_split
@@ -24,7 +25,7 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's final risk for each cohort stay, with the outcome, split and subgroups."""
     data = StudyData.from_parquet(spark, data_dir)
-    return with_subgroups(match_outcomes(data.risk_scores, data.cohort), data.patients)
+    return match_outcomes(data.risk_scores, with_subgroups(data.cohort, data.patients), SUBGROUP_DIMENSIONS)
 
 
 def reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def illness_at_equal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmissions and comorbidities by race within each decile of predicted risk."""
     data = StudyData.from_parquet(spark, data_dir)
     illness = score_comorbidities(comorbidity_features(data.cohort, data), data.comorbidity_rules)
-    return fairness.illness_by_decile(match_outcomes(data.risk_scores, data.cohort), illness)
+    return fairness.illness_by_decile(match_outcomes(data.risk_scores, data.cohort, [subgroup("race")]), illness)
 
 
 def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def run_feature_job(
         spark,
         [
             lambda: save_table(attach_features(cohort, records, categories), output_path),
-            lambda: report_unmapped(translated_diagnoses(cohort, records)),
+            lambda: report_unmapped(cohort, translated_diagnoses(records)),
         ],
     )
     _log_profile(features, output_path)

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.storage.sizes import fits_broadcast, is_small
+from bounceback.storage.sizes import fits_broadcast, input_bytes, is_small
 
 # A key with fewer rows than this setting is never worth splitting.
 HOT_KEY_ROWS = "spark.bounceback.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
+MAX_CODE_LIST_BYTES = 8 * 2**20
+
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Pieces are hashed to tasks, so they must be well below a task's share to even out.
 _PIECES_PER_TASK = 4
@@ -24,9 +26,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def full_width(table: DataFrame) -> int:
+    """How many tasks costly work per row deserves. Spark sizes tasks by bytes, and would use too few."""
+    spark = table.sparkSession
+    return spark.sparkContext.defaultParallelism if is_small(table) else shuffle_partitions(spark)
+
+
 def spread(table: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows to all tasks ahead of costly work per row. Spark sizes tasks by bytes, and would use few."""
-    return table.repartition(shuffle_partitions(table.sparkSession), *keys)
+    """Deal the rows by key to `full_width` tasks."""
+    return table.repartition(full_width(table), *keys)
 
 
 def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -84,3 +92,13 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     lookup = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def join_code_list(facts: DataFrame, codes: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Look codes up in a list that does not grow with the data, and so is worth broadcasting in any session.
+
+    A list beyond `MAX_CODE_LIST_BYTES` is joined like any other table.
+    """
+    if input_bytes(codes) <= MAX_CODE_LIST_BYTES:
+        return facts.join(F.broadcast(codes), list(keys), how)
+    return join_skewed(facts, codes, keys, how)

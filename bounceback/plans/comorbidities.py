@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bounceback.concepts import COMORBIDITIES
 from bounceback.functions.logic import all_matches, named
 from bounceback.functions.numeric import zero_if_null
-from bounceback.operators.skew import join_skewed
+from bounceback.operators.skew import join_code_list
 from bounceback.plans.diagnoses import drop_unmapped
 from bounceback.plans.history import with_prior_stays
 from bounceback.storage.scratch import materialize
@@ -40,7 +40,7 @@ def flag_comorbidities(
         present, overridden = (F.bool_or(F.col(c).eqNullSafe(category)) for c in ("category", "overrides"))
         return (present & ~overridden).alias(flag_name(category))
 
-    return join_skewed(codes, effects, ["icd10_code"], "left").groupBy("hadm_id").agg(*map(flag, categories))
+    return join_code_list(codes, effects, ["icd10_code"], "left").groupBy("hadm_id").agg(*map(flag, categories))
 
 
 def score_comorbidities(
@@ -49,7 +49,7 @@ def score_comorbidities(
     """Condense each stay's flags into their number and the sum of their readmission weights."""
     flagged = flags.select("hadm_id", F.explode_outer(flagged_categories(categories)).alias("category"))
     return (
-        join_skewed(flagged, rules.select("category", "readmit_weight"), ["category"], "left")
+        join_code_list(flagged, rules.select("category", "readmit_weight"), ["category"], "left")
         .groupBy("hadm_id")
         .agg(*named(n_comorbidities=F.count("category"), readmit_index=zero_if_null(F.sum("readmit_weight"))))
     )
@@ -64,7 +64,7 @@ def known_comorbidities(
     admissions, not only `stays`.
     """
     categories = (
-        join_skewed(translated.select("hadm_id", "icd10_code"), code_map, ["icd10_code"])
+        join_code_list(translated.select("hadm_id", "icd10_code"), code_map, ["icd10_code"])
         .select("hadm_id", "category")
         .distinct()
     )

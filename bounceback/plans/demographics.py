@@ -1,9 +1,9 @@
 """Who the patient of a stay is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.concepts import MISSING_SUBGROUP, OLDEST_REPORTED_AGE
+from bounceback.concepts import MISSING_SUBGROUP, OLDEST_REPORTED_AGE, SUBGROUP_DIMENSIONS
 from bounceback.functions.clinical import age_band
 from bounceback.operators.skew import join_skewed
 
@@ -29,12 +29,15 @@ def ages_at_admission(stays: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
+def subgroup(dimension: str) -> Column:
+    """A stay's never-null subgroup in one of the fairness audits' dimensions."""
+    value = age_band("anchor_age") if dimension == "age_band" else F.col(dimension)
+    return F.coalesce(value, F.lit(MISSING_SUBGROUP)).alias(dimension)
+
+
 def name_subgroups(stays: DataFrame) -> DataFrame:
-    """Turn `race`, `gender` and `anchor_age` into the never-null subgroups of the fairness audits."""
-    values = {"race": F.col("race"), "gender": F.col("gender"), "age_band": age_band("anchor_age")}
-    return stays.withColumns(
-        {dimension: F.coalesce(value, F.lit(MISSING_SUBGROUP)) for dimension, value in values.items()}
-    ).drop("anchor_age")
+    """Turn `race`, `gender` and `anchor_age` into subgroups."""
+    return stays.withColumns({dimension: subgroup(dimension) for dimension in SUBGROUP_DIMENSIONS}).drop("anchor_age")
 
 
 def with_subgroups(stays: DataFrame, patients: DataFrame) -> DataFrame:

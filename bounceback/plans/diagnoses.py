@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from bounceback.concepts import DIAGNOSIS_GROUPS, OTHER_DIAGNOSES
 from bounceback.functions.clinical import diagnosis_group, normalised_code
 from bounceback.functions.logic import named
+from bounceback.functions.numeric import zero_if_null
 from bounceback.functions.text import strip
-from bounceback.operators.skew import join_skewed
+from bounceback.operators.skew import join_code_list, join_skewed
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ def with_icd10(diagnoses: DataFrame, crosswalk: DataFrame) -> DataFrame:
     keyed = diagnoses.withColumn("normalised_code", normalised_code("icd_code")).withColumn(
         "icd9cm", F.when(~is_native(), code)
     )
-    return join_skewed(keyed, crosswalk.select("icd9cm", "icd10cm"), ["icd9cm"], "left").select(
+    return join_code_list(keyed, crosswalk.select("icd9cm", "icd10cm"), ["icd9cm"], "left").select(
         *diagnoses.columns, code, F.when(is_native(), code).otherwise(F.col("icd10cm")).alias("icd10_code")
     )
 
@@ -54,9 +55,10 @@ def drop_unmapped(translated: DataFrame) -> DataFrame:
     return translated.where(F.col("icd10_code").isNotNull())
 
 
-def report_unmapped(translated: DataFrame) -> int:
-    """Count the rows that `drop_unmapped` loses, and warn if there are any."""
-    n_unmapped = translated.where(F.col("icd10_code").isNull()).count()
+def report_unmapped(stays: DataFrame, translated: DataFrame) -> int:
+    """Count the stays' rows that `drop_unmapped` loses, and warn if there are any."""
+    per_stay = translated.where(F.col("icd10_code").isNull()).groupBy("hadm_id").count()
+    (n_unmapped,) = per_stay.join(stays, "hadm_id", "left_semi").agg(zero_if_null(F.sum("count"))).first()
     if n_unmapped:
         log.warning("Dropped %d diagnosis rows that the crosswalk cannot translate", n_unmapped)
     return n_unmapped

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from bounceback.concepts import COMORBIDITIES, DRUG_CLASSES, KEY_LAB_ITEMS
 from bounceback.plans.comorbidities import flag_comorbidities, flag_name
 from bounceback.plans.demographics import demographic_features
-from bounceback.plans.diagnoses import best_translations, diagnoses_of, with_icd10
+from bounceback.plans.diagnoses import best_translations, with_icd10
 from bounceback.plans.history import utilization_features
 from bounceback.plans.labs import last_value_name, last_values
 from bounceback.plans.medications import class_flag_name, summarize_medications
@@ -26,17 +26,18 @@ NUMBERS = (*LAB_VALUES, "n_distinct_medications", *UTILIZATION, "anchor_age")
 TEXTS = ("admission_type", "race", "insurance", "gender")
 
 
-def translated_diagnoses(stays: DataFrame, records: Records) -> DataFrame:
-    """The stays' diagnosis rows with their ICD-10 codes, unmapped rows included."""
-    return with_icd10(diagnoses_of(stays, records.diagnoses_icd), best_translations(records.gem))
+def translated_diagnoses(records: Records) -> DataFrame:
+    """All diagnosis rows with their ICD-10 codes, unmapped rows included."""
+    return with_icd10(records.diagnoses_icd, best_translations(records.gem))
 
 
-def comorbidity_features(
-    stays: DataFrame, records: Records, categories: Sequence[str] = COMORBIDITIES
-) -> DataFrame:
-    """The comorbidity flags of the stays that have a mapped diagnosis."""
-    translated = translated_diagnoses(stays, records)
-    return flag_comorbidities(translated, records.code_map, records.comorbidity_rules, categories)
+def comorbidity_features(stays: DataFrame, records: Records, categories: Sequence[str] = COMORBIDITIES) -> DataFrame:
+    """The comorbidity flags of the stays that have a mapped diagnosis.
+
+    The stays are picked last, so that flags are shuffled, not codes. If they fit a broadcast, Spark picks them first.
+    """
+    flags = flag_comorbidities(translated_diagnoses(records), records.code_map, records.comorbidity_rules, categories)
+    return flags.join(stays, "hadm_id", "left_semi")
 
 
 def attach_blocks(stays: DataFrame, blocks: Iterable[DataFrame]) -> DataFrame:

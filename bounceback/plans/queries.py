@@ -28,8 +28,9 @@ def code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 def translate_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's diagnoses as ICD-10 codes. Logs how many rows had none."""
     data = StudyData.from_parquet(spark, data_dir)
-    translated = features.translated_diagnoses(data.stays, data)
-    diagnoses.report_unmapped(translated)
+    diagnoses.report_unmapped(data.stays, features.translated_diagnoses(data))
+    billed = diagnoses.diagnoses_of(data.stays, data.diagnoses_icd)
+    translated = diagnoses.with_icd10(billed, diagnoses.best_translations(data.gem))
     return diagnoses.drop_unmapped(translated).drop("normalised_code")
 
 
@@ -55,7 +56,7 @@ def comorbidity_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def preexisting_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of a cohort stay's comorbidities were known from earlier stays."""
     data = StudyData.from_parquet(spark, data_dir)
-    translated = diagnoses.with_icd10(data.diagnoses_icd, diagnoses.best_translations(data.gem))
+    translated = features.translated_diagnoses(data)
     return comorbidities.known_comorbidities(data.stays, data.admissions, translated, data.code_map)
 
 

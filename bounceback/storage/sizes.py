@@ -10,10 +10,15 @@ def _limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether all files that the table is computed from fit the limit. Inputs of unknown size do not."""
+def input_bytes(table: DataFrame) -> int:
+    """The size of all files that the table is computed from. An input of unknown size counts as huge."""
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= _limit(table)
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the table's inputs fit the limit."""
+    return input_bytes(table) <= _limit(table)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
+from bounceback.operators import skew
 from bounceback.plans.cohort import qualifying_stays
-from bounceback.plans.features import attach_features
+from bounceback.plans.features import attach_features, comorbidity_features
 from bounceback.plans.labs import last_values
 from bounceback.plans.medications import summarize_medications
 from bounceback.storage.scratch import materialize
-from tests.support import physical_plan, settings
+from tests.support import assert_same_rows, physical_plan, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -29,9 +30,20 @@ def test_features_run_in_the_jvm_and_join_by_keys(cohort, data, either_size):
     assert not re.search("Python|InPandas|InArrow|NestedLoop|Cartesian|SinglePartition", plan)
 
 
-def test_no_table_is_broadcast_unless_its_size_allows_it(spark, cohort, data):
+def test_no_table_is_broadcast_unless_its_size_allows_it(spark, cohort, data, monkeypatch):
+    expected = data.features
+    monkeypatch.setattr(skew, "MAX_CODE_LIST_BYTES", 0)
     with settings(spark, NO_BROADCASTS):
-        assert "Broadcast" not in physical_plan(attach_features(cohort, data))
+        features = attach_features(cohort, data)
+        assert "Broadcast" not in physical_plan(features)
+        assert_same_rows(features, expected)
+
+
+def test_diagnoses_are_reduced_to_flags_before_any_shuffle(spark, cohort, data):
+    with settings(spark, NO_BROADCASTS):
+        above_scan = physical_plan(comorbidity_features(cohort, data)).split("FileScan")[0]
+    assert above_scan.count("Exchange") == 1
+    assert "partial_max" in above_scan.split("Exchange")[1]
 
 
 def test_last_values_scan_four_filtered_columns_once(cohort, data):
