@@ -122,7 +122,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
         case "last-labs":
             return labs.last_value_job(feed, materialize(data.stays, "stays"), args.out)
         case "daily-labs":
-            return labs.daily_summary_job(feed, args.out)
+            return labs.daily_summary_job(feed, args.out, args.resend_window)
         case "medications":
             return medications.medication_job(feed, materialize(data.stays, "stays"), args.out)
         case "scoring":
@@ -133,7 +133,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current from a feed."""
-    _stream_job(spark, args).start(args.interval).awaitTermination()
+    _stream_job(spark, args).start(args.interval, args.partitions).awaitTermination()
 
 
 def build_parser() -> ArgumentParser:
@@ -180,6 +180,8 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("name", choices=list(FEEDS))
     stream.add_argument("--model", help=f"{_PATHS['model']}; needed for scoring")
     stream.add_argument("--interval", help="time between batches, such as '5 minutes'; else catch up and stop")
+    stream.add_argument("--partitions", type=int, help="partitions of the stream's state; fixed by the first run")
+    stream.add_argument("--resend-window", help="for daily-labs: how long to remember result ids, such as '60 days'")
     return parser
 
 

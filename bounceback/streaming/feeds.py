@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bounceback.session import temporary_settings
 from bounceback.sources.schemas import TABLES
 from bounceback.storage.keyed_table import KeyedTable
 from bounceback.storage.scratch import scratch_scope
@@ -29,24 +30,27 @@ class StreamJob:
     table: KeyedTable
     apply_batch: Callable[[DataFrame], object]
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
+    def start(self, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Run a batch every `interval`, such as `5 minutes`; without one, catch up and stop.
 
-        Progress is kept inside the table's folder, so the two cannot get out of step.
+        `partitions` replaces the session's shuffle partitions, which suit whole tables better than batches. The first
+        run fixes it for good. Progress is kept inside the table's folder, so the two cannot get out of step.
         """
-        return (
+        writer = (
             self.stream.writeStream.outputMode("update")
             .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.table.path}/_progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
         )
+        width = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with temporary_settings(self.stream.sparkSession, width):
+            return writer.start()
+
+    def catch_up(self, partitions: int | None = None) -> DataFrame:
+        """Process all that has arrived since the last run, and return the table."""
+        self.start(partitions=partitions).awaitTermination()
+        return self.table.read()
 
     def _run_batch(self, batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(self.table.spark):
             self.apply_batch(batch)
-
-    def catch_up(self) -> DataFrame:
-        """Process all that has arrived since the last run, and return the table."""
-        self.start().awaitTermination()
-        return self.table.read()

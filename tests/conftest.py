@@ -5,9 +5,9 @@ import os
 import pytest
 
 from bounceback.plans.study_data import StudyData
-from bounceback.session import build_session
+from bounceback.session import build_session, temporary_settings
 from tests import hospital
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -60,11 +60,11 @@ def awkward(spark, awkward_dir):
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture(params=["small", "large"])
 def either_size(request, spark):
-    with settings(spark, AS_IF_LARGE if request.param == "large" else {}):
+    with temporary_settings(spark, AS_IF_LARGE if request.param == "large" else {}):
         yield

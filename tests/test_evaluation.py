@@ -9,10 +9,11 @@ from bounceback.evaluation import queries
 from bounceback.evaluation.bootstrap import patient_weights, resampled_metrics
 from bounceback.evaluation.calibration import Isotonic, Platt, calibration_counts
 from bounceback.evaluation.outreach import save_worklists
+from bounceback.session import temporary_settings
 from bounceback.storage.scratch import materialize
 from bounceback.storage.tables import literal_table
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, settings
+from tests.support import assert_same_rows, by_key
 
 TINY_BATCHES = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
@@ -58,7 +59,7 @@ def test_isotonic_pools_interpolates_and_holds_its_ends(spark, tmp_path):
 
 def test_isotonic_does_not_depend_on_how_the_risks_are_cut(spark, data_dir):
     counts = calibration_counts(queries.scored_outcomes(spark, data_dir))
-    with settings(spark, TINY_BATCHES):
+    with temporary_settings(spark, TINY_BATCHES):
         in_pieces = Isotonic.fit(counts)
     assert_same_rows(in_pieces.blocks, Isotonic.fit(counts).blocks)
 
@@ -78,7 +79,7 @@ def test_calibration_comparison_measures_the_test_rows(spark, folder):
 
 def test_each_resample_is_exact_even_when_ties_span_batches(spark, awkward_dir, either_size):
     scores = materialize(queries.scored_outcomes(spark, awkward_dir), "scores")
-    with settings(spark, TINY_BATCHES):
+    with temporary_settings(spark, TINY_BATCHES):
         found = {(row.model_name, row.resample): row for row in resampled_metrics(scores, 5, seed=3).collect()}
 
     for name, model in scores.withColumn("seed", F.xxhash64("subject_id", F.lit(3))).toPandas().groupby("model_name"):

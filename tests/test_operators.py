@@ -16,9 +16,9 @@ from bounceback.operators.newton import Problem, fit_logistic
 from bounceback.operators.ordered import Rows, count_of, max_of, min_of, ordered_groups, sum_of
 from bounceback.operators.quantiles import exact_quantiles
 from bounceback.operators.skew import hot_keys, join_skewed
+from bounceback.session import temporary_settings
 from bounceback.storage.sizes import is_small
 from bounceback.storage.tables import literal_table
-from tests import support
 from tests.support import assert_same_rows, by_key, physical_plan
 
 INTERVALS = "key int, id int, start int, end int"
@@ -97,7 +97,7 @@ def test_skewed_join_equals_plain_join(spark, either_size, how):
 
 def test_skewed_join_spreads_a_hot_key_of_identical_rows(spark, as_if_large):
     facts = spark.range(0, 64_000, 1, 64).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("id"))
-    with support.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         tasks = join_skewed(facts, spark.range(64_000), ["id"]).select(F.spark_partition_id().alias("task"))
         loads = Counter(tasks.toArrow()["task"].to_pylist())
     assert loads.total() == 64_000

@@ -9,8 +9,9 @@ from bounceback.plans.cohort import qualifying_stays
 from bounceback.plans.features import attach_features, comorbidity_features
 from bounceback.plans.labs import last_values
 from bounceback.plans.medications import summarize_medications
+from bounceback.session import temporary_settings
 from bounceback.storage.scratch import materialize
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.support import assert_same_rows, physical_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -21,7 +22,7 @@ def cohort(data):
 
 
 def scans(table, source):
-    with settings(table.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+    with temporary_settings(table.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         return re.findall(rf"FileScan .*/{source}\.parquet.*", physical_plan(table))
 
 
@@ -33,14 +34,14 @@ def test_features_run_in_the_jvm_and_join_by_keys(cohort, data, either_size):
 def test_no_table_is_broadcast_unless_its_size_allows_it(spark, cohort, data, monkeypatch):
     expected = data.features
     monkeypatch.setattr(skew, "MAX_CODE_LIST_BYTES", 0)
-    with settings(spark, NO_BROADCASTS):
+    with temporary_settings(spark, NO_BROADCASTS):
         features = attach_features(cohort, data)
         assert "Broadcast" not in physical_plan(features)
         assert_same_rows(features, expected)
 
 
 def test_diagnoses_are_reduced_to_flags_before_any_shuffle(spark, cohort, data):
-    with settings(spark, NO_BROADCASTS):
+    with temporary_settings(spark, NO_BROADCASTS):
         above_scan = physical_plan(comorbidity_features(cohort, data)).split("FileScan")[0]
     assert above_scan.count("Exchange") == 1
     assert "partial_max" in above_scan.split("Exchange")[1]
@@ -58,7 +59,7 @@ def test_the_code_filter_reaches_the_scan(data):
 
 
 def test_orders_of_ordinary_stays_are_shuffled_once(spark, cohort, data):
-    with settings(spark, NO_BROADCASTS):
+    with temporary_settings(spark, NO_BROADCASTS):
         assert physical_plan(summarize_medications(cohort, data.prescriptions)).count("Exchange") == 2
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from bounceback.session import run_concurrently
+from bounceback.session import run_concurrently, temporary_settings
 from bounceback.sources.deliveries import parse_deliveries
 from bounceback.sources.export import ExportError, read_csv, write_csv
 from bounceback.storage import files, keyed_table
@@ -57,7 +57,7 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 
 def test_a_bad_number_fails_the_read_even_without_ansi_mode(spark, tmp_path):
     (tmp_path / "patients.csv").write_text("subject_id,anchor_age\n1,old\n")
-    with support.settings(spark, {"spark.sql.ansi.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": "false"}):
         with pytest.raises(PySparkException, match="patients.anchor_age"):
             read_csv(spark, f"{tmp_path}/patients.csv", "patients", ["subject_id"]).collect()
 
@@ -164,7 +164,7 @@ def test_keyed_table_ignores_a_write_that_was_not_committed(spark, table, monkey
 
 def test_a_small_batch_meets_a_large_keyed_table_at_the_scan(spark, table):
     table.replace(spark.range(50_000).select(F.col("id").alias("key"), F.hex("id").alias("value")))
-    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         matched = table.with_stored(literal_table(spark, [(255,), (-1,)], "key int"))
         assert "LeftSemi, BuildRight" in support.physical_plan(matched)
         assert by_key(matched, "key", "value") == {255: "FF", -1: None}
