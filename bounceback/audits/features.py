@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bounceback.concepts import LABEL
 from bounceback.functions.logic import named
-from bounceback.functions.numeric import finite
+from bounceback.functions.numeric import finite_values
 from bounceback.plans.features import FLAGS, NUMBERS
 
 MEASURABLE = (*FLAGS, *NUMBERS)
@@ -44,9 +44,9 @@ def most_missing(table: DataFrame, top: int = 10) -> DataFrame:
     return null_rates(table).where(F.col("rank") <= top)
 
 
-def _finite_values(features: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+def _as_arrays(features: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """The columns as one array `values`, plus a row of nulls that keeps every column in an empty report."""
-    rows = features.select(F.array(*map(finite, columns)).alias("values"), *keep)
+    rows = features.select(finite_values(columns).alias("values"), *keep)
     nulls = features.sparkSession.range(1, numPartitions=1).select(
         F.array_repeat(F.lit(None).cast("double"), len(columns)).alias("values")
     )
@@ -70,8 +70,8 @@ def contrast_outcomes(features: DataFrame, columns: Sequence[str] = MEASURABLE)
         }
     pooled = F.sqrt((F.col("sd_1") ** 2 + F.col("sd_0") ** 2) / 2)
     return (
-        _finite_values(features, columns, LABEL)
-        .select(LABEL, F.posexplode("values").alias("index", "value"))
+        _as_arrays(features, columns, LABEL)
+        .select(LABEL, F.posexplode_outer("values").alias("index", "value"))
         .groupBy("index")
         .agg(*named(**statistics))
         .select(
@@ -93,8 +93,8 @@ def correlations(features: DataFrame, columns: Sequence[str] = (*MEASURABLE, LAB
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     both_known = a.isNotNull() & b.isNotNull()
     return (
-        _finite_values(features, columns)
-        .select("values", F.posexplode("values").alias("index_b", "b"))
+        _as_arrays(features, columns)
+        .select("values", F.posexplode_outer("values").alias("index_b", "b"))
         .select("index_b", "b", F.posexplode(F.slice("values", 1, F.col("index_b"))).alias("index_a", "a"))
         .withColumns({"a": F.when(both_known, a), "b": F.when(both_known, b)})
         .groupBy("index_a", "index_b")

@@ -1,5 +1,7 @@
 """Expressions on numbers and probabilities."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ SMALLEST_PROBABILITY = 1e-6
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
-    return F.abs(value) < float("inf")
+    return F.abs(column(value).cast("double")) < float("inf")
 
 
 def finite(value: Column | str) -> Column:
@@ -20,6 +22,11 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(number), number)
 
 
+def finite_values(names: Iterable[str]) -> Column:
+    """An array with the `finite` value of each column."""
+    return F.transform(F.array(*[F.col(name).cast("double") for name in names]), finite)
+
+
 def zero_if_null(count: Column | str) -> Column:
     """A count that is 0 where nothing was counted."""
     return F.coalesce(count, F.lit(0)).cast("long")

@@ -14,9 +14,10 @@ def _feature_names(classifier: Classifier) -> Column:
 
 def attribute(classifier: Classifier, features: DataFrame) -> DataFrame:
     """One row per stay and feature. `base_value` and a stay's contributions add up to its `risk`."""
+    # A plain explode would make Spark filter out empty arrays first, computing all contributions twice.
     return (
         classifier.explain(classifier.score(features))
-        .select("hadm_id", F.posexplode("contributions").alias("feature", "contribution"), "base_value", "risk")
+        .select("hadm_id", F.posexplode_outer("contributions").alias("feature", "contribution"), "base_value", "risk")
         .withColumn("feature", _feature_names(classifier)[F.col("feature")])
     )
 
@@ -41,12 +42,10 @@ def top_reasons(model: RiskModel, features: DataFrame, top: int = 3) -> DataFram
         _feature_names(model.classifier),
         lambda contribution, feature: F.struct(*named(negated=-contribution, feature=feature)),
     )
+    ranked = named(rank=F.col("pos") + 1, feature=F.col("col.feature"), contribution=-F.col("col.negated"))
     return (
         model.classifier.explain(model.score(features))
-        .select("hadm_id", "risk", F.posexplode(F.slice(F.sort_array(reasons), 1, top)))
-        .select(
-            "hadm_id",
-            *named(rank=F.col("pos") + 1, feature=F.col("col.feature"), contribution=-F.col("col.negated")),
-            "risk",
-        )
+        .select("hadm_id", "risk", F.slice(F.sort_array(reasons), 1, top).alias("reasons"))
+        .select("hadm_id", "risk", F.posexplode_outer("reasons"))
+        .select("hadm_id", *ranked, "risk")
     )

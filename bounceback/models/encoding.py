@@ -1,7 +1,7 @@
 """Turning features into numeric model inputs, by rules learned from training stays only."""
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Self
@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.concepts import LABEL
-from bounceback.functions.logic import as_rows
-from bounceback.functions.numeric import clip, finite
+from bounceback.functions.numeric import finite_values, is_finite
 from bounceback.operators.quantiles import exact_quantiles
 from bounceback.plans.features import FLAGS, NUMBERS, TEXTS
 from bounceback.plans.splits import balancing_weight, label_counts
@@ -36,10 +35,10 @@ class Scale:
 
 
 def _fit_scales(training: DataFrame, numbers: Sequence[str]) -> dict[str, Scale | None]:
-    values = training.select(as_rows({"feature": F.lit(name), "value": finite(name)} for name in numbers))
+    values = training.select(F.posexplode(finite_values(numbers)).alias("feature", "value"))
     quartiles = exact_quantiles(values.dropna(), ["feature"], "value", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
     fitted = {row.feature: Scale(row.q2, (row.q3 - row.q1) or 1.0) for row in quartiles.collect()}
-    return {name: fitted.get(name) for name in numbers}
+    return {name: fitted.get(position) for position, name in enumerate(numbers)}
 
 
 def _fit_categories(training: DataFrame, texts: Sequence[str]) -> dict[str, list[str]]:
@@ -103,45 +102,56 @@ class Encoding:
         """Which inputs remain when some features are left out."""
         return [feature not in features for feature, names in self.inputs_by_feature.items() for _ in names]
 
-    @cached_property
-    def dense_inputs(self) -> dict[str, Column]:
-        """The inputs of the flags and numbers, which every stay has."""
-        inputs = {name: F.when(F.col(name), 1.0).otherwise(0.0) for name in self.flags}
-        for name, scale in self.scales.items():
-            value, inputs[name] = finite(name), F.lit(0.0)
-            if scale:
-                scaled = clip((value - scale.median) / scale.spread, -SCALED_LIMIT, SCALED_LIMIT)
-                inputs[name] = F.coalesce(scaled, inputs[name])
-            inputs[f"{name}_missing"] = value.isNull().cast("double")
-        return inputs
-
-    def category_position(self, feature: str) -> Column:
+    def _scaled(self, name: str) -> Column:
+        """A number's input, provided that the number is finite."""
+        scale = self.scales[name]
+        if scale is None:
+            return F.lit(0.0)
+        scaled = (F.col(name) - scale.median) / scale.spread
+        return F.least(F.greatest(scaled, F.lit(-SCALED_LIMIT)), F.lit(SCALED_LIMIT))
+
+    def _position(self, name: str) -> Column:
         """The position of a stay's text among the feature's categories, from 1; 0 if it is none of them."""
-        known = F.lit(self.categories[feature]).cast("array<string>")
-        return F.coalesce(F.array_position(known, F.col(feature)), F.lit(0)).cast("int")
+        known = F.lit(self.categories[name]).cast("array<string>")
+        return F.coalesce(F.array_position(known, F.col(name)), F.lit(0))
 
     @cached_property
     def vector(self) -> Column:
         """All inputs of a stay as an array, in the order of `input_names`."""
-
-        def indicators(feature: str, size: int) -> Column:
-            with_spare = F.array_insert(F.array_repeat(F.lit(0.0), size), self.category_position(feature) + 1, 1.0)
-            return F.slice(with_spare, 2, size)
-
-        one_hot = [indicators(feature, len(texts)) for feature, texts in self.categories.items()]
-        return F.concat(F.array(*self.dense_inputs.values()), *one_hot)
+        inputs = [F.when(F.col(name), 1.0).otherwise(0.0) for name in self.flags]
+        for name in self.scales:
+            known = is_finite(name)
+            inputs += [F.when(known, self._scaled(name)).otherwise(0.0), F.when(known, 0.0).otherwise(1.0)]
+
+        def indicators(name: str, size: int) -> Column:
+            """A window that slides over a lone 1 among zeros."""
+            zeros = F.array_repeat(F.lit(0.0), size)
+            return F.slice(F.concat(zeros, F.lit([1.0]), zeros), size + 2 - self._position(name), size)
+
+        return F.concat(F.array(*inputs), *[indicators(name, len(texts)) for name, texts in self.categories.items()])
+
+    def weighted_sums(self, weights: Mapping[str, float]) -> dict[str, Column]:
+        """For each feature, the sum of its inputs times their `weights`.
+
+        The inputs themselves are never built, which keeps the generated code short enough for the JVM to compile.
+        """
+        sums = {name: F.when(F.col(name), weights[name]).otherwise(0.0) for name in self.flags}
+        for name in self.scales:
+            if_known, if_missing = (weights[input_name] for input_name in self.inputs_by_feature[name])
+            sums[name] = F.when(is_finite(name), self._scaled(name) * if_known).otherwise(if_missing)
+        for name in self.categories:
+            by_position = F.lit([0.0, *[weights[input_name] for input_name in self.inputs_by_feature[name]]])
+            sums[name] = by_position[self._position(name)]
+        return sums
 
     def long_inputs(self, features: DataFrame) -> DataFrame:
         """One row per stay and input, leaving out the indicators that are 0."""
-        dense = [{"input_name": F.lit(name), "value": value} for name, value in self.dense_inputs.items()]
-        indicators = [
-            {
-                "input_name": F.when(self.category_position(name) > 0, F.concat(F.lit(f"{name}="), name)),
-                "value": F.lit(1.0),
-            }
-            for name in self.categories
-        ]
-        return features.select("hadm_id", as_rows(dense + indicators)).where(F.col("input_name").isNotNull())
+        first_indicator = len(self.input_names) - sum(map(len, self.categories.values()))
+        return (
+            features.select("hadm_id", F.posexplode(self.vector).alias("position", "value"))
+            .where((F.col("position") < first_indicator) | (F.col("value") == 1))
+            .select("hadm_id", F.lit(self.input_names)[F.col("position")].alias("input_name"), "value")
+        )
 
 
 @dataclass(frozen=True)

@@ -64,14 +64,7 @@ class LogisticModel:
     @cached_property
     def _terms(self) -> dict[str, Column]:
         """Each feature's share of the log-odds."""
-
-        def term(feature: str, inputs: list[str]) -> Column:
-            if feature in self.encoding.categories:
-                by_position = F.lit([0.0, *[self.coefficients[name] for name in inputs]])
-                return by_position[self.encoding.category_position(feature)]
-            return sum(self.encoding.dense_inputs[name] * self.coefficients[name] for name in inputs)
-
-        return {feature: term(feature, inputs) for feature, inputs in self.encoding.inputs_by_feature.items()}
+        return self.encoding.weighted_sums(self.coefficients)
 
     def score(self, features: DataFrame) -> DataFrame:
         return features.withColumn("risk", sigmoid(sum(self._terms.values(), F.lit(self.intercept))))

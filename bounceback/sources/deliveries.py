@@ -29,13 +29,17 @@ def _headers(lines: DataFrame) -> DataFrame:
         "file_name",
         *named(header_id=F.col("line.line_id"), names=F.transform(csv_fields("line.line_text"), csv_value)),
     )
-    positions = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in _LAYOUT]
-    return names.select("file_name", "header_id", *named(width=F.size("names"), position=F.struct(*positions)))
+    positions = F.transform(F.lit(list(_LAYOUT)), lambda name: (F.array_position("names", name) - 1).cast("int"))
+    return names.select("file_name", "header_id", *named(width=F.size("names"), positions=positions))
+
+
+def _text(name: str) -> Column:
+    return F.col("texts")[list(_LAYOUT).index(name)]
 
 
 def _parsed(name: str) -> Column:
     """A field as its declared type, or null if it is not written in that type's one accepted form."""
-    text, data_type = F.col("text")[name], _LAYOUT[name]
+    text, data_type = _text(name), _LAYOUT[name]
     return text if data_type == "string" else F.when(text.rlike(_FORMATS[data_type]), text.try_cast(data_type))
 
 
@@ -45,11 +49,10 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     A line is refused as `bad_shape`, `bad_value` or `missing_key`; none fails the job. The result is saved,
     since Spark would otherwise repeat the parsing inside each filter on the status.
     """
-    text = [csv_value(F.get("fields", F.col("position")[name])).alias(name) for name in _LAYOUT]
     status = first_match(
         {
             "bad_shape": F.size("fields") != F.col("width"),
-            "bad_value": any_of(F.col("text")[name].isNotNull() & F.col(name).isNull() for name in _LAYOUT),
+            "bad_value": any_of(_text(name).isNotNull() & F.col(name).isNull() for name in _LAYOUT),
             "missing_key": any_of(F.col(name).isNull() for name in REQUIRED),
         }
     ).otherwise(ACCEPTED)
@@ -58,7 +61,7 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
         spread(with_header, "line_id")
         .where(F.col("line_id") != F.col("header_id"))
         .withColumn("fields", csv_fields("line_text"))
-        .withColumn("text", F.struct(*text))
+        .withColumn("texts", F.transform("positions", lambda position: csv_value(F.get("fields", position))))
         .withColumns({name: _parsed(name) for name in _LAYOUT})
         .withColumn("status", status)
         .select(*lines.columns, "status", *[F.when(is_accepted(), F.col(name)).alias(name) for name in _LAYOUT])

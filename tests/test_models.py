@@ -24,7 +24,7 @@ from bounceback.plans.splits import TEST, TRAIN, in_split, with_split
 from bounceback.plans.study_data import StudyData
 from bounceback.specs import spec_sql
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, run_sql
+from tests.support import assert_same_rows, by_key, physical_plan, run_sql
 
 LEAKING = [LABEL, "next_admittime", "days_to_next_admission"]
 
@@ -197,8 +197,10 @@ def test_tree_shap_equals_the_average_over_all_feature_orders(depth):
         assert found == pytest.approx([gains[feature] / math.factorial(4) for feature in range(4)])
 
 
-def test_tree_attributions_cover_every_stay_and_feature(spark, awkward, awkward_dir):
-    counts = queries.tree_attributions(spark, awkward_dir).dropna().groupBy("model_name").count()
+def test_tree_attributions_are_computed_once_for_every_stay_and_feature(spark, awkward, awkward_dir):
+    attributions = queries.tree_attributions(spark, awkward_dir)
+    assert physical_plan(attributions).count("ArrowEvalPython") == 2
+    counts = attributions.dropna().groupBy("model_name").count()
     n_rows = awkward.cohort.count() * 23
     assert by_key(counts, "model_name", "count") == {"random_forest": n_rows, "gradient_boosting": n_rows}
 
