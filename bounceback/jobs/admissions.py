@@ -59,9 +59,8 @@ class AdmissionsStore:
         delivered = accepted.groupBy("hadm_id").agg(
             F.max(F.struct("received_at", "line_id", stay.alias("stay"))).alias("new")
         )
-        exported = F.when(F.col("source_line_id").isNotNull(), F.col("exported")).when(
-            F.col("change").isNotNull(), stay
-        )
+        is_stored, was_delivered = F.col("change").isNotNull(), F.col("source_line_id").isNotNull()
+        exported = F.when(was_delivered, F.col("exported")).when(is_stored, stay)
         change = first_match({"inserted": exported.isNull(), "unchanged": exported == F.col("new.stay")})
         origin = named(change=change.otherwise("updated"), source_line_id=F.col("new.line_id"), exported=exported)
         # Nulls come first within a struct, so any delivery is newer than an exported or absent row.

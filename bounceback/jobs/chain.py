@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bounceback.concepts import LABEL
 from bounceback.jobs.cohort import COHORT_INPUTS, run_cohort_job
-from bounceback.jobs.features import FEATURE_INPUTS, run_feature_job
+from bounceback.jobs.features import feature_input_paths, run_feature_job
 from bounceback.sources.export import export_path
 from bounceback.storage import files
 from bounceback.storage.tables import literal_table
@@ -57,7 +57,7 @@ def run_chain(
     if not stop_after_cohort:
         feature_report = _run_stage(
             spark,
-            [cohort, crosswalk_path, *[export_path(export_dir, table) for table in FEATURE_INPUTS]],
+            [cohort, *feature_input_paths(spark, export_dir, crosswalk_path).values()],
             features,
             lambda: run_feature_job(spark, export_dir, cohort, crosswalk_path, features),
         )

@@ -1,7 +1,8 @@
 """The feature job: from the export, the crosswalk and the saved cohort to the modelling table."""
 
 import logging
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,33 +13,42 @@ from bounceback.plans.diagnoses import report_unmapped
 from bounceback.plans.features import attach_features, translated_diagnoses
 from bounceback.plans.labs import stay_results
 from bounceback.session import run_concurrently
-from bounceback.sources.export import open_export, read_csv
+from bounceback.sources.export import export_path, open_csv_tables
 from bounceback.sources.records import Records
+from bounceback.sources.schemas import TABLES
+from bounceback.storage import files
 from bounceback.storage.scratch import materialize_if_large
 from bounceback.storage.tables import save_table
 
 log = logging.getLogger(__name__)
 
-# The columns that the export must have. The two category tables lie beside the hospital's.
+# The columns that the export must have.
 FEATURE_INPUTS = {
     "patients": ("subject_id", "gender", "anchor_age"),
     "admissions": ("subject_id", "dischtime"),
     "diagnoses_icd": ("hadm_id", "icd_code", "icd_version"),
     "labevents": ("hadm_id", "itemid", "charttime", "valuenum"),
     "prescriptions": ("hadm_id", "drug"),
-    "code_map": ("icd10_code", "category"),
-    "comorbidity_rules": ("category", "suppressed_by"),
 }
 
 
-def _open_inputs(spark: SparkSession, export_dir: str, crosswalk_path: str) -> Records:
+def feature_input_paths(spark: SparkSession, export_dir: str, crosswalk_path: str) -> dict[str, str]:
+    """Where each input table lies. The two category tables are CSV files, plain or gzip, beside the crosswalk."""
+    paths = {table: export_path(export_dir, table) for table in FEATURE_INPUTS} | {"gem": crosswalk_path}
+    for table in ("code_map", "comorbidity_rules"):
+        plain = posixpath.join(posixpath.dirname(crosswalk_path.rstrip("/")), f"{table}.csv")
+        paths[table] = f"{plain}.gz" if files.exists(spark, f"{plain}.gz") else plain
+    return paths
+
+
+def _open_inputs(spark: SparkSession, paths: Mapping[str, str]) -> Records:
     """The needed part of each input. A large CSV is parsed once, since the job reads it more often."""
-    export, gem = open_export(spark, export_dir, FEATURE_INPUTS), read_csv(spark, crosswalk_path, "gem")
-    export.register_views(FEATURE_INPUTS)
-    needed = {name: export[name].select(*columns) for name, columns in FEATURE_INPUTS.items()}
+    opened = open_csv_tables(spark, paths, FEATURE_INPUTS)
+    opened.register_views(FEATURE_INPUTS)
+    needed = {name: opened[name].select(*FEATURE_INPUTS.get(name, TABLES[name])) for name in paths}
     needed["labevents"] = stay_results(needed["labevents"])
     parsed = run_concurrently(spark, [partial(materialize_if_large, needed[name], name) for name in needed])
-    return Records.from_frames(gem=gem, **dict(zip(needed, parsed, strict=True)))
+    return Records.from_frames(**dict(zip(needed, parsed, strict=True)))
 
 
 def _log_profile(features: DataFrame, path: str) -> None:
@@ -61,7 +71,7 @@ def run_feature_job(
     Logs the unmapped diagnoses and the most often missing columns. The inputs and `cohort` are left queryable
     by name.
     """
-    records = _open_inputs(spark, export_dir, crosswalk_path)
+    records = _open_inputs(spark, feature_input_paths(spark, export_dir, crosswalk_path))
     cohort = spark.read.parquet(cohort_path)
     cohort.createOrReplaceTempView("cohort")
     features, _ = run_concurrently(

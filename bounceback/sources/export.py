@@ -66,10 +66,15 @@ def read_csv(spark: SparkSession, path: str, table: str, required: Collection[st
     return text.select(*[_typed(table, name) for name in TABLES[table] if name in text.columns])
 
 
+def open_csv_tables(spark: SparkSession, paths: Mapping[str, str], required: Mapping[str, Collection[str]]) -> Records:
+    """Open each table at its path and check all headers, before any real work starts."""
+    reads = [partial(read_csv, spark, path, table, required.get(table)) for table, path in paths.items()]
+    return Records.from_frames(**dict(zip(paths, run_concurrently(spark, reads), strict=True)))
+
+
 def open_export(spark: SparkSession, export_dir: str, required: Mapping[str, Collection[str]]) -> Records:
-    """Open the tables that `required` names and check their headers, before any real work starts."""
-    reads = [partial(read_csv, spark, export_path(export_dir, name), name, required[name]) for name in required]
-    return Records.from_frames(**dict(zip(required, run_concurrently(spark, reads), strict=True)))
+    """Open the tables of an export for which `required` lists columns."""
+    return open_csv_tables(spark, {table: export_path(export_dir, table) for table in required}, required)
 
 
 def write_csv(table: DataFrame, path: str) -> None:

@@ -84,7 +84,8 @@ class KeyedTable:
         """The newest snapshot, if there is one, and the changes after it."""
         commits = self._commits()
         snapshot = [name for name in commits if name.endswith(_SNAPSHOT)][-1:]
-        return snapshot, [name for name in commits if [name] > snapshot]
+        first_change = commits.index(snapshot[0]) + 1 if snapshot else 0
+        return snapshot, commits[first_change:]
 
     def _scan(self, commits: list[str], layout: Layout) -> DataFrame:
         return self.spark.read.schema(ddl(layout)).parquet(*[f"{self.path}/{name}" for name in commits])

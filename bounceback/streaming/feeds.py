@@ -1,8 +1,9 @@
 """Reading a table as a stream, and running a stream into a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +23,19 @@ def read_feed(spark: SparkSession, table: str, folder: str, max_files_per_batch:
     return reader.parquet(folder)
 
 
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop repeated rows within each Arrow batch, ahead of a stream's `dropDuplicates`.
+
+    On a stream that operator combines nothing before its shuffle, so a flood of copies would all reach one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema) if stream.isStreaming else stream
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, the table that it keeps current, and how one of its batches gets there."""

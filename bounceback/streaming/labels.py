@@ -15,4 +15,8 @@ def label_job(admissions: DataFrame, diagnoses: DataFrame, path: str) -> StreamJ
     """
     store = CohortStore(admissions.sparkSession, path)
     qualifying = materialize(qualifying_stays(diagnoses), "qualifying-stays")
-    return StreamJob(admissions, store.table, lambda batch: store.refresh(batch, keep_eligible(batch, qualifying)))
+
+    def apply_batch(batch: DataFrame) -> None:
+        store.refresh(batch, keep_eligible(batch, qualifying).dropDuplicates(["hadm_id"]))
+
+    return StreamJob(admissions, store.table, apply_batch)

@@ -9,7 +9,7 @@ from bounceback.functions.numeric import finite
 from bounceback.functions.times import plus_days
 from bounceback.plans.labs import LabItems, last_readings, last_value_name, results_by_discharge, stay_results
 from bounceback.storage.keyed_table import KeyedTable
-from bounceback.streaming.feeds import StreamJob
+from bounceback.streaming.feeds import StreamJob, thin_copies
 
 
 def last_value_job(results: DataFrame, stays: DataFrame, path: str, items: LabItems = KEY_LAB_ITEMS) -> StreamJob:
@@ -54,7 +54,7 @@ def daily_summary(results: DataFrame, resend_window: str | None = None) -> DataF
     value = finite("valuenum")
     dated = results.select("labevent_id", "itemid", "charttime", "storetime", "valuenum").dropna(subset="charttime")
     return (
-        _once_each(dated, resend_window)
+        _once_each(thin_copies(dated), resend_window)
         .groupBy("itemid", F.col("charttime").cast("date").alias("chart_date"))
         .agg(
             *named(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from bounceback.plans.medications import count_medications
 from bounceback.storage.keyed_table import KeyedTable
-from bounceback.streaming.feeds import StreamJob
+from bounceback.streaming.feeds import StreamJob, thin_copies
 
 
 def medication_job(orders: DataFrame, stays: DataFrame, path: str) -> StreamJob:
@@ -13,7 +13,7 @@ def medication_job(orders: DataFrame, stays: DataFrame, path: str) -> StreamJob:
     The names seen are state under their own keys, not one growing set per stay, and only a name's first order
     goes on to the join and the count.
     """
-    new_names = orders.select("hadm_id", "drug").dropDuplicates()
+    new_names = thin_copies(orders.select("hadm_id", "drug")).dropDuplicates()
     features = count_medications(new_names.join(stays.select("hadm_id"), "hadm_id"))
     table = KeyedTable(orders.sparkSession, path, dict(features.dtypes), ["hadm_id"])
     return StreamJob(features, table, table.upsert)

@@ -46,9 +46,11 @@ class _FeatureSource:
 
     def attach(self, stays: DataFrame) -> DataFrame:
         """The stays with the columns that `attach_features` would give them."""
-        history, patients = (
+        admissions, patients = (
             narrowed_for(self.records[table], stays, ["subject_id"]) for table in ("admissions", "patients")
         )
+        # The history must hold the stays as they arrived, whatever the admissions table knows of them yet.
+        history = stack([admissions.join(stays, "hadm_id", "left_anti"), stays])
         blocks = [
             narrowed_for(self.comorbidities, stays, ["hadm_id"]),
             last_values(stays, self.results),

@@ -11,9 +11,11 @@ from bounceback.cli import main
 from bounceback.jobs import chain, queries
 from bounceback.jobs.admissions import AdmissionsStore
 from bounceback.jobs.cohort import discharge_locations, run_cohort_job, warehouse_cohort
+from bounceback.jobs.features import run_feature_job
 from bounceback.jobs.refresh import CohortStore
 from bounceback.jobs.staging import stage_export, write_sample_export
 from bounceback.plans.cohort import build_cohort, eligible_stays
+from bounceback.plans.study_data import StudyData
 from bounceback.sources.deliveries import accepted_stays, parse_deliveries
 from bounceback.sources.export import export_path, read_csv
 from bounceback.sources.schemas import HOSPITAL_TABLES, TABLES
@@ -105,7 +107,7 @@ def test_staging_keeps_every_row_and_value(spark, export_dir, awkward, awkward_d
         assert_same_rows(spark.table(table), awkward[table])
 
 
-def test_sample_export_holds_whole_patients_and_feeds_the_cohort_job(spark, awkward, tmp_path):
+def test_sample_export_holds_whole_patients_and_feeds_both_jobs(spark, awkward, export_dir, tmp_path):
     export = f"{tmp_path}/sample"
     write_sample_export(spark, awkward, export, n_patients=30)
     patients = list(by_key(write_sample_export(spark, awkward, export, n_patients=10), "subject_id"))
@@ -115,6 +117,9 @@ def test_sample_export_holds_whole_patients_and_feeds_the_cohort_job(spark, awkw
     for table in HOSPITAL_TABLES:
         assert_same_rows(read_csv(spark, export_path(export, table), table), awkward[table].where(is_sampled))
     assert_same_rows(run_cohort_job(spark, export, f"{tmp_path}/cohort"), awkward.cohort.where(is_sampled))
+    features = run_feature_job(spark, export, f"{tmp_path}/cohort", export_path(export_dir, "gem"), f"{tmp_path}/out")
+    sampled = StudyData(lambda table: awkward[table].where(is_sampled) if table in HOSPITAL_TABLES else awkward[table])
+    assert_same_rows(features, sampled.features)
 
 
 def test_ingest_quarantines_refused_lines_with_their_text(spark, awkward, awkward_dir, tmp_path):

@@ -19,7 +19,7 @@ from bounceback.streaming.medications import medication_job
 from bounceback.streaming.monitor import calibration_job
 from bounceback.streaming.scoring import scoring_job
 from tests import hospital
-from tests.support import assert_same_rows, by_key, run_sql
+from tests.support import assert_same_rows, by_key, day, run_sql
 
 
 @pytest.fixture
@@ -104,6 +104,20 @@ def test_calibration_monitor(replay, awkward, awkward_dir):
         assert found[key] == pytest.approx((len(stays), risk.mean(), label.mean(), ((risk - label) ** 2).mean()))
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    copies = [{"labevent_id": 1, "itemid": 1, "charttime": day(0)}] * 50_000
+    (tmp_path / "feed").mkdir()
+    pq.write_table(hospital.arrow_table("labevents", copies), tmp_path / "feed" / "flood.parquet")
+    job = daily_summary_job(read_feed(spark, "labevents", f"{tmp_path}/feed"), f"{tmp_path}/table")
+    query = job.start(partitions=2)
+    query.awaitTermination()
+
+    (seen_ids,) = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert seen_ids.customMetrics["numDroppedDuplicateRows"] < 20
+    assert seen_ids.numShufflePartitions == 2
+    assert by_key(job.table.read(), "itemid", "n_results") == {1: 1}
+
+
 def test_stream_command_catches_up_and_stops(spark, awkward, awkward_dir, tmp_path):
     feed, out = f"{tmp_path}/feed", f"{tmp_path}/table"
     awkward.prescriptions.write.parquet(feed)
