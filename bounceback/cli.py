@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from bounceback.models.study import run_study
 from bounceback.plans import queries as plan_queries
 from bounceback.plans.study_data import StudyData
 from bounceback.session import build_session
+from bounceback.sources.export import ExportError
 from bounceback.storage.scratch import materialize
 from bounceback.storage.tables import save_table
 from bounceback.streaming import labels, labs, medications, monitor, scoring
@@ -173,7 +174,9 @@ def build_parser() -> ArgumentParser:
     command("study", _study, "features", "out")
 
     query = command("query", _query, "data-dir")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:30} {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of those listed below")
     query.add_argument("--out", help=_PATHS["out"])
 
     stream = command("stream", _stream, "data-dir", "feed", "out")
@@ -193,4 +196,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("stream scoring needs --model")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("bounceback").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (ExportError, FileExistsError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")

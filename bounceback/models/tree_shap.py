@@ -76,11 +76,12 @@ def shap_values(leaves: Sequence[Leaf], inputs: np.ndarray, n_features: int) ->
     columns = np.ascontiguousarray(inputs.T)
     totals = np.zeros((n_features, len(inputs)))
     for leaf in leaves:
-        pattern = np.zeros(len(inputs), dtype=np.intp)
+        pattern = np.zeros(len(inputs), dtype=np.min_scalar_type(leaf.table.shape[1]))
         for position, threshold, goes_left, bit in leaf.tests:
-            pattern |= ((columns[position] <= threshold) != goes_left) * bit
-        for feature, by_pattern in zip(leaf.features, leaf.table, strict=True):
-            totals[feature] += by_pattern[pattern]
+            fails = columns[position] > threshold if goes_left else columns[position] <= threshold
+            pattern |= fails * pattern.dtype.type(bit)
+        for feature, contributions in zip(leaf.features, leaf.table.take(pattern, axis=1), strict=True):
+            totals[feature] += contributions
     return totals.T
 
 

@@ -173,3 +173,10 @@ def test_query_command_saves_a_report(spark, awkward_dir, tmp_path, capsys):
     main(["query", "cohort_attrition", "--data-dir", awkward_dir, "--out", str(tmp_path)])
     assert "no_death_time" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path)).count() == 5
+
+
+def test_a_missing_table_ends_the_command_with_its_name(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["stage", "--export-dir", str(tmp_path), "--data-dir", f"{tmp_path}/tables"])
+    assert "Table patients is missing" in capsys.readouterr().err
+    assert not (tmp_path / "tables").exists()
