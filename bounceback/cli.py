@@ -111,7 +111,8 @@ def _study(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Show or save one of the named tables and reports."""
-    result = QUERIES[args.name](spark, args.data_dir)
+    options = {"output_dir": args.keep_in} if args.keep_in else {}
+    result = QUERIES[args.name](spark, args.data_dir, **options)
     _show(save_table(result, args.out) if args.out else result)
 
 
@@ -177,7 +178,8 @@ def build_parser() -> ArgumentParser:
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:30} {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of those listed below")
-    query.add_argument("--out", help=_PATHS["out"])
+    query.add_argument("--out", help="where to write the result")
+    query.add_argument("--keep-in", help="folder for the models or stored tables that the query saves")
 
     stream = command("stream", _stream, "data-dir", "feed", "out")
     stream.add_argument("name", choices=list(FEEDS))
@@ -194,6 +196,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.run is _stream and args.name == "scoring" and not args.model:
         parser.error("stream scoring needs --model")
+    if args.run is _query and args.keep_in and "output_dir" not in inspect.signature(QUERIES[args.name]).parameters:
+        parser.error(f"{args.name} saves nothing of its own, so --keep-in does not apply")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("bounceback").setLevel(logging.INFO)
     try:

@@ -180,3 +180,10 @@ def test_a_missing_table_ends_the_command_with_its_name(spark, tmp_path, capsys)
         main(["stage", "--export-dir", str(tmp_path), "--data-dir", f"{tmp_path}/tables"])
     assert "Table patients is missing" in capsys.readouterr().err
     assert not (tmp_path / "tables").exists()
+
+
+def test_query_command_keeps_stored_tables_where_it_is_told(spark, awkward_dir, tmp_path):
+    main(["query", "upsert_admissions", "--data-dir", awkward_dir, "--keep-in", str(tmp_path)])
+    assert AdmissionsStore(spark, f"{tmp_path}/admissions").table.exists()
+    with pytest.raises(SystemExit):
+        main(["query", "cohort_summary", "--data-dir", awkward_dir, "--keep-in", str(tmp_path)])
