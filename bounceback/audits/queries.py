@@ -107,14 +107,14 @@ def approx_lab_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the modelling table and its ten most often missing columns."""
-    return features.most_missing(StudyData.from_parquet(spark, data_dir).features)
+    return features.most_missing(StudyData.from_parquet(spark, data_dir).build_features())
 
 
 def feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric feature and flag, compared between readmitted and other stays."""
-    return features.contrast_outcomes(StudyData.from_parquet(spark, data_dir).features)
+    return features.contrast_outcomes(StudyData.from_parquet(spark, data_dir).build_features())
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the numeric features, the flags and the label."""
-    return features.correlations(StudyData.from_parquet(spark, data_dir).features)
+    return features.correlations(StudyData.from_parquet(spark, data_dir).build_features())

@@ -16,6 +16,7 @@ from bounceback.plans.study_data import StudyData
 from bounceback.session import run_concurrently
 from bounceback.sources.deliveries import accepted_stays, parse_deliveries
 from bounceback.storage.scratch import fresh_folder, materialize
+from bounceback.storage.tables import save_table
 
 
 def demo_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,6 +67,6 @@ def batch_risk_scoring(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Save the modelling table and a calibrated logistic model, then score every stay from the saved copies."""
     folder = output_dir or fresh_folder(spark, "scoring")
     features, model, risks = (f"{folder}/{name}" for name in ("features", "model", "risks"))
-    StudyData.from_parquet(spark, data_dir).save_features(features)
+    save_table(StudyData.from_parquet(spark, data_dir).build_features(), features)
     run_training_job(spark, features, model)
     return run_scoring_job(spark, model, features, risks)

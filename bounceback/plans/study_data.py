@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from bounceback.plans.cohort import build_cohort, eligible_stays
 from bounceback.plans.features import attach_features
 from bounceback.sources.records import Records
-from bounceback.storage.scratch import fresh_folder, materialize, materialize_if_large
-from bounceback.storage.tables import save_table
+from bounceback.storage.scratch import materialize, materialize_if_large
 
 
 class StudyData(Records):
@@ -26,10 +25,9 @@ class StudyData(Records):
 
     @cached_property
     def features(self) -> DataFrame:
-        """The modelling table, saved, since its readers make several passes."""
-        return self.save_features(fresh_folder(self.admissions.sparkSession, "features"))
+        """The modelling table, saved for readers that make several passes."""
+        return materialize(self.build_features(), "features")
 
-    def save_features(self, path: str) -> DataFrame:
-        """Build the modelling table, save it at `path` and return the saved rows."""
-        cohort = materialize(build_cohort(self.admissions, self.diagnoses_icd), "cohort")
-        return save_table(attach_features(cohort, self), path)
+    def build_features(self) -> DataFrame:
+        """The modelling table for a single pass. Only the cohort, which every block reads, is saved."""
+        return attach_features(materialize(build_cohort(self.admissions, self.diagnoses_icd), "cohort"), self)
