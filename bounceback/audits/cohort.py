@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bounceback.concepts import DIABETES, DIABETES_STRICT, LABEL, SMALL_GROUP_STAYS, SUBGROUP_DIMENSIONS, CohortRules
@@ -109,7 +109,7 @@ def compare_label_rules(admissions: DataFrame, diagnoses: DataFrame) -> DataFram
         next_of_any_kind=min_of("admittime", Rows.AFTER),
     )
 
-    def label(next_admittime: str, horizon_days: int = DIABETES.horizon_days):
+    def label(next_admittime: str, horizon_days: int = DIABETES.horizon_days) -> Column:
         return returned_within(calendar_days("dischtime", next_admittime), horizon_days)
 
     labels = named(

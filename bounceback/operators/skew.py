@@ -86,7 +86,8 @@ def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if not hot:
         return facts.join(lookup, keys, how)
     pieces_by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    pieces = F.coalesce(F.try_element_at(pieces_by_key, F.xxhash64(*keys)), F.lit(1))
+    key_hash = F.xxhash64(*keys)
+    pieces = F.when(key_hash.isin(list(hot)), pieces_by_key[key_hash]).otherwise(1)
     salted = facts.withColumn(_SALT, F.pmod(scatter(facts), pieces).cast("int"))
     # Equal values of different types hash differently.
     lookup = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})

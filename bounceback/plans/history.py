@@ -6,7 +6,7 @@ must hold the asked stays too, as `admissions` does.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.functions.logic import as_rows, named
@@ -89,7 +89,7 @@ def recent_utilization(stays: DataFrame, history: DataFrame) -> DataFrame:
         {name: sum_of(f"{name}_step") for name in measures},
     )
 
-    def without_own(name: str):
+    def without_own(name: str) -> Column:
         days, amount = measures[name]
         meets_itself = F.col("admittime").between(F.col("dischtime"), plus_days("dischtime", days))
         return (zero_if_null(name) - F.when(meets_itself, amount).otherwise(0)).alias(name)

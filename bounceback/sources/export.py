@@ -18,6 +18,8 @@ from bounceback.storage.tables import ensure_replaceable
 _READ_OPTIONS = {
     "header": True,
     "escape": '"',
+    # The default is the NUL character, which would then vanish in front of a quote.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "mode": "FAILFAST",
     # Checks every part's header, where the default would bind later parts by position.

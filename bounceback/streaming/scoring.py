@@ -29,7 +29,7 @@ class _FeatureSource:
     """The features of arriving stays. What needs no discharge is worked out once, not in every batch."""
 
     def __init__(self, records: Records, qualifying: DataFrame):
-        stays = qualifying.select("hadm_id")
+        stays = qualifying.select("hadm_id").distinct()
         builders = {
             "comorbidities": lambda: comorbidity_features(stays, records),
             "medications": lambda: summarize_medications(stays, records.prescriptions),

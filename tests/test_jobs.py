@@ -60,7 +60,7 @@ def test_discharge_location_check_lists_the_most_frequent_first(spark, export_di
     assert "Home Hospice" in capsys.readouterr().out
 
 
-def test_warehouse_cohort_reads_a_catalog_schema(spark, awkward, awkward_dir):
+def test_warehouse_cohort_reads_a_catalog_schema(spark, awkward, awkward_dir, tmp_path):
     spark.sql("CREATE SCHEMA ward")
     for table in ("admissions", "diagnoses_icd"):
         awkward[table].write.saveAsTable(f"ward.{table}")
@@ -69,6 +69,8 @@ def test_warehouse_cohort_reads_a_catalog_schema(spark, awkward, awkward_dir):
     assert_same_rows(cohort, run_sql(awkward_dir, spec_sql("readmission_cohort_strict")))
     order = [(row.subject_id, row.admittime) for row in cohort.collect()]
     assert order == sorted(order)
+    main(["warehouse-cohort", "--schema", "ward", "--out", str(tmp_path)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)), cohort)
 
 
 def test_chain_resumes_after_a_crash_and_rebuilds_for_new_input(spark, awkward, tmp_path, monkeypatch):

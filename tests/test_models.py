@@ -212,6 +212,19 @@ def test_the_forest_depends_on_the_training_stays_alone(spark, data, data_dir):
     assert_same_rows(refitted.select(*risks.columns), risks)
 
 
+def test_train_command_saves_the_model_that_the_query_fits(spark, awkward, awkward_dir, tmp_path):
+    features, model = f"{tmp_path}/features", f"{tmp_path}/model"
+    awkward.features.write.parquet(features)
+    choice = ["--classifier", "gradient_boosting", "--calibration", "isotonic"]
+    main(["train", "--features", features, "--model", model, *choice])
+
+    scored = RiskModel.load(spark, model).score(with_split(awkward.features))
+    uncalibrated = by_key(queries.train_gradient_boosting(spark, awkward_dir), "hadm_id", "risk")
+    assert by_key(scored, "hadm_id", "raw_risk") == pytest.approx(uncalibrated)
+    mean_risk, observed_rate = scored.where("split = 'calibration'").agg(F.avg("risk"), F.avg(LABEL)).first()
+    assert mean_risk == pytest.approx(observed_rate)
+
+
 def test_study_writes_a_complete_model_card(spark, awkward, awkward_dir, tmp_path):
     card = queries.risk_model_study(spark, awkward_dir, str(tmp_path)).toPandas()
     figures = card.set_index(["section", "figure", "subject"], verify_integrity=True).value.sort_index()

@@ -15,7 +15,7 @@ from bounceback.operators.intervals import latest_covering, merge_touching, over
 from bounceback.operators.newton import Problem, fit_logistic
 from bounceback.operators.ordered import Rows, count_of, max_of, min_of, ordered_groups, sum_of
 from bounceback.operators.quantiles import exact_quantiles
-from bounceback.operators.skew import hot_keys, join_skewed
+from bounceback.operators.skew import hot_keys, join_skewed, scatter
 from bounceback.session import temporary_settings
 from bounceback.storage.sizes import is_small
 from bounceback.storage.tables import literal_table
@@ -104,6 +104,12 @@ def test_skewed_join_spreads_a_hot_key_of_identical_rows(spark, as_if_large):
     assert max(loads.values()) < 64_000 / 4
 
 
+def test_a_rerun_task_salts_its_rows_alike_in_whatever_order_they_come(spark):
+    first_attempt = spark.range(0, 1000, 1, 4)
+    second_attempt = first_attempt.sortWithinPartitions(F.desc("id"))
+    assert_same_rows(*[rows.withColumn("salt", scatter(rows)) for rows in (first_attempt, second_attempt)])
+
+
 def test_skewed_join_refuses_joins_that_keep_lookup_rows(spark):
     with pytest.raises(ValueError, match="full"):
         join_skewed(spark.range(1), spark.range(1), ["id"], "full")

@@ -1,6 +1,7 @@
 """CSV exports, saved tables and keyed tables. The texts here are made up to be hard to write and parse."""
 
 import gzip
+import itertools
 from datetime import datetime
 
 import pytest
@@ -20,11 +21,13 @@ from tests import support
 from tests.support import assert_same_rows, by_key, day, source_table
 
 HARD_TEXTS = [None, "", " ", "0389", '"', '""', "\\", '\\"', "a,b", "\r", "\r\n", "a\nb", "#x", "\0", "null"]
+SHORT_MIXTURES = ["".join(text) for size in range(5) for text in itertools.product('\0"\n\r,\\ a', repeat=size)]
 
 
 @settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.none() | st.text() | st.text(',"\\\r\n\t a'), min_size=20, max_size=60))
 @example(HARD_TEXTS)
+@example(SHORT_MIXTURES)
 def test_any_text_survives_the_export(spark, tmp_path, texts):
     table = source_table(spark, "gem", [{"icd9cm": t, "icd10cm": t, "approximate": t} for t in texts]).coalesce(1)
     write_csv(table, f"{tmp_path}/gem.csv.gz")

@@ -5,12 +5,14 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from bounceback.cli import main
+from bounceback.cli import FEEDS, main
 from bounceback.models.risk_model import RiskModel
 from bounceback.plans.cohort import qualifying_stays
 from bounceback.plans.labs import last_values
 from bounceback.plans.medications import summarize_medications
+from bounceback.sources.records import Records
 from bounceback.specs import spec_sql
 from bounceback.streaming.feeds import read_feed
 from bounceback.streaming.labels import label_job
@@ -53,6 +55,13 @@ def replay(spark, tmp_path):
     return run
 
 
+@pytest.fixture(scope="module")
+def model_path(spark, awkward, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("model"))
+    RiskModel.fit(awkward.features).save(spark, path)
+    return path
+
+
 def test_labels(replay, awkward):
     labels = replay("admissions", lambda feed, path: label_job(feed, awkward.diagnoses_icd, path))
     assert_same_rows(labels, awkward.cohort)
@@ -77,10 +86,9 @@ def test_medication_features(replay, awkward):
     assert_same_rows(stored, summarize_medications(awkward.stays, awkward.prescriptions))
 
 
-def test_discharge_scoring(spark, replay, awkward, tmp_path):
-    model = RiskModel.fit(awkward.features)
-    model.save(spark, f"{tmp_path}/model")
-    stored = replay("admissions", lambda feed, path: scoring_job(feed, awkward, f"{tmp_path}/model", path))
+def test_discharge_scoring(spark, replay, awkward, model_path):
+    model = RiskModel.load(spark, model_path)
+    stored = replay("admissions", lambda feed, path: scoring_job(feed, awkward, model_path, path))
 
     risks = by_key(model.score(awkward.features), "hadm_id", "risk")
     diabetic = set(map(tuple, qualifying_stays(awkward.diagnoses_icd).collect()))
@@ -118,9 +126,24 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
     assert by_key(job.table.read(), "itemid", "n_results") == {1: 1}
 
 
-def test_stream_command_catches_up_and_stops(spark, awkward, awkward_dir, tmp_path):
+def test_a_discharge_that_the_history_lacks_is_scored_as_if_it_had_it(spark, awkward, model_path, tmp_path):
+    inverted = awkward.cohort.where("dischtime < admittime").orderBy("hadm_id").first().hadm_id
+    is_new = F.col("hadm_id") == inverted
+    awkward.admissions.where(is_new).write.parquet(f"{tmp_path}/feed")
+    earlier = Records(lambda table: awkward[table].where(~is_new) if table == "admissions" else awkward[table])
+
+    job = scoring_job(read_feed(spark, "admissions", f"{tmp_path}/feed"), earlier, model_path, f"{tmp_path}/table")
+    expected = RiskModel.load(spark, model_path).score(awkward.features.where(is_new))
+    assert_same_rows(job.catch_up().select("hadm_id", "risk"), expected.select("hadm_id", "risk"))
+
+
+@pytest.mark.parametrize("name", FEEDS)
+def test_stream_command_catches_up_and_stops(spark, awkward, awkward_dir, model_path, tmp_path, name):
     feed, out = f"{tmp_path}/feed", f"{tmp_path}/table"
-    awkward.prescriptions.write.parquet(feed)
-    main(["stream", "medications", "--data-dir", awkward_dir, "--feed", feed, "--out", out])
-    stored = medication_job(read_feed(spark, "prescriptions", feed), awkward.stays, out).table.read()
-    assert_same_rows(stored, summarize_medications(awkward.stays, awkward.prescriptions))
+    awkward[FEEDS[name]].write.parquet(feed)
+    main(["stream", name, "--data-dir", awkward_dir, "--feed", feed, "--out", out, "--model", model_path])
+
+    stored = spark.read.parquet(f"{out}/*-changes").drop("_commit", "_deleted")
+    assert not stored.isEmpty()
+    if name == "medications":
+        assert_same_rows(stored, summarize_medications(awkward.stays, awkward.prescriptions))
