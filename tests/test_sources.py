@@ -3,6 +3,7 @@
 import gzip
 import itertools
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import HealthCheck, example, given, settings
@@ -15,7 +16,7 @@ from bounceback.sources.deliveries import parse_deliveries
 from bounceback.sources.export import ExportError, read_csv, write_csv
 from bounceback.storage import files, keyed_table
 from bounceback.storage.keyed_table import KeyedTable
-from bounceback.storage.scratch import materialize, scratch_scope
+from bounceback.storage.scratch import fresh_folder, materialize, scratch_scope
 from bounceback.storage.tables import fetch_at_most, literal_table, save_table
 from tests import support
 from tests.support import assert_same_rows, by_key, day, source_table
@@ -48,6 +49,19 @@ def test_columns_bind_by_name_in_a_plain_windows_file(spark, tmp_path):
     assert read_csv(spark, f"{tmp_path}/gem.csv", "gem").collect() == [("0389", 'A"1', "0")]
 
 
+@pytest.mark.parametrize("header", ["icd9cm,icd10cm,approximate", '"icd9cm","icd10cm","approximate"'])
+def test_a_byte_order_mark_does_not_hide_the_first_column(spark, tmp_path, header):
+    (tmp_path / "gem.csv").write_text(f"{header}\n0389,A1,0\n", encoding="utf-8-sig")
+    assert read_csv(spark, f"{tmp_path}/gem.csv", "gem").collect() == [("0389", "A1", "0")]
+
+
+def test_a_cut_off_file_fails_the_read(spark, tmp_path):
+    whole = gzip.compress(b"icd9cm,icd10cm,approximate\n" + b"".join(b"%d,A1,0\n" % n for n in range(300_000)))
+    (tmp_path / "gem.csv.gz").write_bytes(whole[: len(whole) * 3 // 4])
+    with pytest.raises(Exception, match="end of input"):
+        read_csv(spark, f"{tmp_path}/gem.csv.gz", "gem").count()
+
+
 def test_missing_tables_and_columns_are_named(spark, tmp_path):
     path = tmp_path / "patients.csv.gz"
     with pytest.raises(ExportError, match="patients is missing"):
@@ -112,6 +126,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in saved.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", applicationId="made-up", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        fresh_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
 def test_a_scratch_scope_discards_its_own_tables_only(spark):
     outside = materialize(spark.range(3), "kept")
     with scratch_scope(spark):
