@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from bounceback.concepts import LABEL
 from bounceback.functions.logic import named
 from bounceback.functions.numeric import finite_values
-from bounceback.plans.features import FLAGS, NUMBERS
-
-MEASURABLE = (*FLAGS, *NUMBERS)
+from bounceback.plans.features import NUMBERS, flag_columns
 
 
 def null_rates(table: DataFrame) -> DataFrame:
@@ -58,9 +56,9 @@ def _varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
-def contrast_outcomes(features: DataFrame, columns: Sequence[str] = MEASURABLE) -> DataFrame:
+def contrast_outcomes(features: DataFrame) -> DataFrame:
     """Each feature's mean and spread among readmitted and other stays, and their standardised difference."""
-    statistics = {}
+    columns, statistics = [*flag_columns(features), *NUMBERS], {}
     for label in (1, 0):
         value = F.when(F.col(LABEL) == label, F.col("value"))
         statistics |= {
@@ -82,13 +80,13 @@ def contrast_outcomes(features: DataFrame, columns: Sequence[str] = MEASURABLE)
     )
 
 
-def correlations(features: DataFrame, columns: Sequence[str] = (*MEASURABLE, LABEL)) -> DataFrame:
-    """The Pearson correlation of each two columns, over the stays that have both.
+def correlations(features: DataFrame) -> DataFrame:
+    """The Pearson correlation of each two flags, numbers and the label, over the stays that have both.
 
     The column pairs of a row exist only inside the scan's generated code; one running summary per pair is all
     that a task shuffles.
     """
-    columns = sorted(columns)
+    columns = sorted([*flag_columns(features), *NUMBERS, LABEL])
     a, b = F.col("a"), F.col("b")
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     both_known = a.isNotNull() & b.isNotNull()

@@ -81,7 +81,8 @@ def _warehouse_cohort(spark: SparkSession, args: Namespace) -> None:
 
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Attach all features to a saved cohort."""
-    run_feature_job(spark, args.export_dir, args.cohort, args.gem, args.out, args.categories)
+    categories = None if args.all_categories else args.categories
+    run_feature_job(spark, args.export_dir, args.cohort, args.gem, args.out, categories)
 
 
 def _chain(spark: SparkSession, args: Namespace) -> None:
@@ -160,7 +161,9 @@ def build_parser() -> ArgumentParser:
     command("warehouse-cohort", _warehouse_cohort, "schema", "out")
 
     features = command("features", _features, "export-dir", "cohort", "gem", "out")
-    features.add_argument("--categories", nargs="+", default=COMORBIDITIES, help="comorbidities to flag")
+    flagged = features.add_mutually_exclusive_group()
+    flagged.add_argument("--categories", nargs="+", default=COMORBIDITIES, help="comorbidities to flag")
+    flagged.add_argument("--all-categories", action="store_true", help="flag all that the rules table lists")
 
     chain = command("chain", _chain, "export-dir", "gem", "out")
     chain.add_argument("--stop-after-cohort", action="store_true", help="leave the features to a later run")

@@ -1,7 +1,5 @@
 """Where a model fails: by demographic subgroup, at equal risk, and by condition and medication."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from bounceback.evaluation.metrics import measure, reliability, squared_error
 from bounceback.functions.logic import all_matches, as_rows, named
 from bounceback.functions.numeric import wilson_interval
 from bounceback.operators.ordered import Rows, ordered_groups, sum_of
-from bounceback.plans.features import FLAGS
+from bounceback.plans.features import flag_columns
 from bounceback.storage.scratch import materialize_if_large
 
 _GROUP = ["model_name", "dimension", "subgroup"]
@@ -84,10 +82,8 @@ def illness_by_decile(scores: DataFrame, comorbidity_counts: DataFrame) -> DataF
     )
 
 
-def errors_by_slice(
-    scores: DataFrame, flags: Sequence[str] = FLAGS, threshold: float = FLAG_THRESHOLD
-) -> DataFrame:
-    """Each model's error among the stays with each of the `flags`, and with each two of them.
+def errors_by_slice(scores: DataFrame, threshold: float = FLAG_THRESHOLD) -> DataFrame:
+    """Each model's error among the stays with each comorbidity or drug flag in `scores`, and with each two.
 
     Stays are first reduced to one row per pattern of flags, at most 2**len(flags) for a model. Only those rows
     are spread over the slices.
@@ -99,7 +95,7 @@ def errors_by_slice(
         "errors": F.sum(squared_error()),
         "n_missed": F.count_if((F.col(LABEL) == 1) & (F.col("risk") < threshold)),
     }
-    model = Window.partitionBy("model_name")
+    flags, model = flag_columns(scores), Window.partitionBy("model_name")
     pattern = all_matches({flag: F.col(flag) for flag in sorted(flags)})
     later_flags_or_none = F.array_append(F.slice("pattern", F.col("position") + 2, len(flags)), None)
     brier = F.sum("errors") / F.sum("n_stays")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.audits.features import most_missing
 from bounceback.concepts import COMORBIDITIES
+from bounceback.plans.comorbidities import listed_categories
 from bounceback.plans.diagnoses import report_unmapped
 from bounceback.plans.features import attach_features, translated_diagnoses
 from bounceback.plans.labs import stay_results
@@ -64,14 +65,15 @@ def run_feature_job(
     cohort_path: str,
     crosswalk_path: str,
     output_path: str,
-    categories: Sequence[str] = COMORBIDITIES,
+    categories: Sequence[str] | None = COMORBIDITIES,
 ) -> DataFrame:
     """Attach all features to a saved cohort, save the table and return the saved rows.
 
-    Logs the unmapped diagnoses and the most often missing columns. The inputs and `cohort` are left queryable
-    by name.
+    `categories=None` flags every category in the rules table. Logs the unmapped diagnoses and the most often
+    missing columns. The inputs and `cohort` are left queryable by name.
     """
     records = _open_inputs(spark, feature_input_paths(spark, export_dir, crosswalk_path))
+    categories = categories or listed_categories(records.comorbidity_rules)
     cohort = spark.read.parquet(cohort_path)
     cohort.createOrReplaceTempView("cohort")
     features, _ = run_concurrently(

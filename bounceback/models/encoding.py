@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bounceback.concepts import LABEL
 from bounceback.functions.numeric import finite_values, is_finite
 from bounceback.operators.quantiles import exact_quantiles
-from bounceback.plans.features import FLAGS, NUMBERS, TEXTS
+from bounceback.plans.features import NUMBERS, TEXTS, flag_columns
 from bounceback.plans.splits import balancing_weight, label_counts
 from bounceback.session import run_concurrently
 from bounceback.storage.scratch import materialize
@@ -60,19 +60,13 @@ class Encoding:
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(
-        cls,
-        training: DataFrame,
-        flags: Sequence[str] = FLAGS,
-        numbers: Sequence[str] = NUMBERS,
-        texts: Sequence[str] = TEXTS,
-    ) -> Self:
+    def fit(cls, training: DataFrame, numbers: Sequence[str] = NUMBERS, texts: Sequence[str] = TEXTS) -> Self:
         """Learn exact quartiles and the categories from the training stays."""
         scales, categories = run_concurrently(
             training.sparkSession,
             [lambda: _fit_scales(training, numbers), lambda: _fit_categories(training, texts)],
         )
-        return cls(list(flags), scales, categories)
+        return cls(flag_columns(training), scales, categories)
 
     @classmethod
     def from_document(cls, document: dict) -> Self:

@@ -1,7 +1,7 @@
 """Choosing between classifiers, calibrations and feature blocks, always on identical patient-level splits."""
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, fields
 from functools import partial
 from itertools import product
@@ -17,20 +17,23 @@ from bounceback.models.encoding import TrainingSet
 from bounceback.models.logistic import LogisticModel
 from bounceback.models.risk_model import CLASSIFIERS, RiskModel, fit_all_classifiers, named_scores
 from bounceback.operators.stacking import stack
-from bounceback.plans.features import COMORBIDITY_FLAGS, DRUG_FLAGS, LAB_VALUES, UTILIZATION
+from bounceback.plans.features import LAB_VALUES, UTILIZATION, comorbidity_columns, drug_class_columns
 from bounceback.plans.splits import N_FOLDS, TEST, TRAIN, in_split, with_split
 from bounceback.session import run_concurrently
 from bounceback.storage.scratch import materialize
 from bounceback.storage.tables import literal_table, save_table
 
-FEATURE_BLOCKS = {
-    "none": (),
-    "comorbidities": COMORBIDITY_FLAGS,
-    "labs": LAB_VALUES,
-    "medications": ("n_distinct_medications", *DRUG_FLAGS),
-    "utilization": UTILIZATION,
-    "demographics": ("gender", "anchor_age", "race", "insurance"),
-}
+
+def feature_blocks(features: DataFrame) -> dict[str, tuple[str, ...]]:
+    """The columns that an ablation leaves out together, by block."""
+    return {
+        "none": (),
+        "comorbidities": tuple(comorbidity_columns(features)),
+        "labs": LAB_VALUES,
+        "medications": ("n_distinct_medications", *drug_class_columns(features)),
+        "utilization": UTILIZATION,
+        "demographics": ("gender", "anchor_age", "race", "insurance"),
+    }
 
 
 @dataclass(frozen=True)
@@ -81,9 +84,9 @@ def cross_validate(features: DataFrame) -> DataFrame:
     )
 
 
-def ablate(features: DataFrame, blocks: Mapping[str, Collection[str]] = FEATURE_BLOCKS) -> DataFrame:
+def ablate(features: DataFrame) -> DataFrame:
     """The logistic model's test AUC and Brier score when it is refitted without each block of features."""
-    stays = with_split(features)
+    stays, blocks = with_split(features), feature_blocks(features)
     training = TrainingSet.prepare(in_split(stays, TRAIN))
     if training.has_both_labels:
         models = LogisticModel.fit_without(training, list(blocks.values()))

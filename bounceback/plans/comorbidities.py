@@ -12,6 +12,9 @@ from bounceback.operators.skew import join_code_list
 from bounceback.plans.diagnoses import drop_unmapped
 from bounceback.plans.history import with_prior_stays
 from bounceback.storage.scratch import materialize
+from bounceback.storage.tables import fetch_at_most
+
+MAX_FLAG_COLUMNS = 1000
 
 
 def flag_name(category: str) -> str:
@@ -19,6 +22,11 @@ def flag_name(category: str) -> str:
     return f"elix_{category.lower()}"
 
 
+def listed_categories(rules: DataFrame) -> list[str]:
+    """All categories that the rules know, sorted. Each will be a column, which bounds their number."""
+    return sorted(row.category for row in fetch_at_most(rules.select("category"), MAX_FLAG_COLUMNS, "categories"))
+
+
 def flagged_categories(categories: Sequence[str] = COMORBIDITIES) -> Column:
     """An array of the categories whose flag is true."""
     return all_matches({category: F.col(flag_name(category)) for category in categories})

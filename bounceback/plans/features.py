@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from bounceback.concepts import COMORBIDITIES, DRUG_CLASSES, KEY_LAB_ITEMS
+from bounceback.concepts import COMORBIDITIES, KEY_LAB_ITEMS
 from bounceback.plans.comorbidities import flag_comorbidities, flag_name
 from bounceback.plans.demographics import demographic_features
 from bounceback.plans.diagnoses import best_translations, with_icd10
@@ -15,17 +15,29 @@ from bounceback.plans.medications import class_flag_name, summarize_medications
 from bounceback.session import run_concurrently
 from bounceback.sources.records import Records
 
-COMORBIDITY_FLAGS = tuple(map(flag_name, COMORBIDITIES))
-DRUG_FLAGS = tuple(map(class_flag_name, DRUG_CLASSES))
 LAB_VALUES = tuple(map(last_value_name, KEY_LAB_ITEMS))
 UTILIZATION = ("prior_admission_count", "days_since_last_discharge")
 
-# The columns that a model may see. The next admission's time and gap are not among them: they are the label.
-FLAGS = (*COMORBIDITY_FLAGS, *DRUG_FLAGS)
+# A model sees these columns and the flags. The next admission's time and gap are left out: they are the label.
 NUMBERS = (*LAB_VALUES, "n_distinct_medications", *UTILIZATION, "anchor_age")
 TEXTS = ("admission_type", "race", "insurance", "gender")
 
 
+def comorbidity_columns(features: DataFrame) -> list[str]:
+    """The table's comorbidity flags, whichever categories it was built with."""
+    return [name for name in features.columns if name.startswith(flag_name(""))]
+
+
+def drug_class_columns(features: DataFrame) -> list[str]:
+    """The table's drug class flags."""
+    return [name for name in features.columns if name.startswith(class_flag_name(""))]
+
+
+def flag_columns(features: DataFrame) -> list[str]:
+    """All flags of the table."""
+    return comorbidity_columns(features) + drug_class_columns(features)
+
+
 def translated_diagnoses(records: Records) -> DataFrame:
     """All diagnosis rows with their ICD-10 codes, unmapped rows included."""
     return with_icd10(records.diagnoses_icd, best_translations(records.gem))

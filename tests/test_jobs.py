@@ -14,6 +14,7 @@ from bounceback.jobs.cohort import discharge_locations, run_cohort_job, warehous
 from bounceback.jobs.features import run_feature_job
 from bounceback.jobs.refresh import CohortStore
 from bounceback.jobs.staging import stage_export, write_sample_export
+from bounceback.models.risk_model import RiskModel
 from bounceback.plans.cohort import build_cohort, eligible_stays
 from bounceback.plans.study_data import StudyData
 from bounceback.sources.deliveries import accepted_stays, parse_deliveries
@@ -50,6 +51,16 @@ def test_cohort_and_feature_commands(spark, export_dir, awkward_dir, tmp_path, c
         assert report in caplog.text
 
 
+def test_the_rules_table_can_choose_the_flags_and_models_follow(spark, export_dir, awkward, tmp_path):
+    cohort, out, gem = f"{tmp_path}/cohort", f"{tmp_path}/features", export_path(export_dir, "gem")
+    awkward.cohort.write.parquet(cohort)
+    main(["features", "--export-dir", export_dir, "--cohort", cohort, "--gem", gem, "--out", out, "--all-categories"])
+
+    inputs = RiskModel.fit(spark.read.parquet(out), method="none").classifier.coefficients
+    flags = [name.removeprefix("elix_") for name in inputs if name.startswith("elix_")]
+    assert flags == ["chf", "dm", "dmcx", "htn_c", "mets", "tumor"]
+
+
 def test_discharge_location_check_lists_the_most_frequent_first(spark, export_dir, awkward_dir, capsys):
     locations = discharge_locations(spark, export_dir)
     assert_same_rows(locations, run_sql(awkward_dir, spec_sql("discharge_location_counts")))

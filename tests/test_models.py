@@ -16,7 +16,7 @@ from bounceback.models import queries
 from bounceback.models.attributions import attribute, rank_features, top_reasons
 from bounceback.models.encoding import TrainingSet
 from bounceback.models.risk_model import RiskModel, fit_all_classifiers
-from bounceback.models.selection import FEATURE_BLOCKS, ablate, cross_validate
+from bounceback.models.selection import ablate, cross_validate, feature_blocks
 from bounceback.models.study import SECTIONS, run_study
 from bounceback.models.tree_shap import Node, leaves_of, shap_values
 from bounceback.models.trees import ForestModel
@@ -108,9 +108,11 @@ def test_ranking_and_reasons_follow_the_attributions(data, data_dir):
     assert reasons.feature[1].to_dict() == exact.contributions.idxmax(axis=1).to_dict()
 
 
-def test_ablation_refits_without_each_block(spark, data_dir):
+def test_ablation_refits_without_each_block(spark, data, data_dir):
     found = by_key(queries.feature_block_ablation(spark, data_dir), "dropped_block", "n_inputs", "auc", "brier")
-    for block, features in FEATURE_BLOCKS.items():
+    blocks = feature_blocks(data.features)
+    assert [len(features) for features in blocks.values()] == [0, 9, 3, 4, 2, 4]
+    for block, features in blocks.items():
         exact = exact_model(data_dir, features)
         assert found[block] == pytest.approx((exact.inputs.shape[1], *exact.figures("split == 'test'")), abs=1e-6)
 
