@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a plain file is there."""
+    storage, location = locate(spark, path)
+    return storage.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     storage, location = locate(spark, folder)

@@ -20,6 +20,8 @@ def ddl(layout: Layout) -> str:
 
 def ensure_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds more than an earlier output, since overwriting would wipe it."""
+    if files.is_file(spark, path):
+        raise FileExistsError(f"{path} is a file, and so no earlier output: those are folders")
     foreign = [name for name in files.list_names(spark, path) if not name.startswith(("part-", "_", "."))]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an earlier output")

@@ -117,6 +117,10 @@ def test_saving_replaces_earlier_output_but_nothing_else(spark, tmp_path):
     assert save_table(spark.range(2), f"{tmp_path}/new/table").count() == 2
     with pytest.raises(FileExistsError, match="table"):
         save_table(spark.range(2), f"{tmp_path}/new")
+    (tmp_path / "patients.csv.gz").write_text("delivered")
+    with pytest.raises(FileExistsError, match="is a file"):
+        write_csv(spark.range(2), f"{tmp_path}/patients.csv.gz")
+    assert (tmp_path / "patients.csv.gz").read_text() == "delivered"
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
