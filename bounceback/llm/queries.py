@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.llm.corpus import whole_text
+from bounceback.llm.decontamination import find_leaks
 from bounceback.llm.exact_dedup import group_exact_copies
+from bounceback.llm.language_id import fit_languages, identify_languages
 from bounceback.llm.packing import pack_pieces
+from bounceback.llm.pii import KINDS, find_pii, fit_tagger
+from bounceback.llm.secret_scan import RULES, bootstrap_samples, fit_secret_model, scan_secrets
 from bounceback.llm.sharding import write_shards
 from bounceback.llm.simhash import group_near_copies
+from bounceback.llm.spans import summarize_spans
+from bounceback.llm.suffix_dedup import remove_repeats
 from bounceback.llm.tokens import tokenize_pieces
 from bounceback.llm.toxicity import fit_toxicity, score_toxicity
 from bounceback.storage.scratch import fresh_folder
@@ -25,6 +31,54 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: those of known shapes, and tokens that look random."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = scan_secrets(docs, fit_secret_model(bootstrap_samples(docs)))
+    return scanned.select("doc_id", *summarize_spans(F.col("secrets"), list(RULES)))
+
+
+def pii_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, by the patterns and by a tagger trained on their matches."""
+    docs = read_table(spark, data_dir, "documents")
+    tagger = fit_tagger(find_pii(docs, None))
+    return find_pii(docs, tagger).select("doc_id", *summarize_spans(F.col("pii"), KINDS))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its spans, from a model that never saw the held-out quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span["lang"], span["start"], span["end"]))
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.array_join(spans, ",").alias("spans")
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes or more, and the digest of what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the strongest evidence."""
+    found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    evidence = ("cosine", "lcs_share", "answer_share")
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join("leaks.item_id", ",").alias("items"),
+        *(F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in evidence),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a classifier that never saw the labels of the held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
