@@ -1,6 +1,7 @@
 """Column expressions and table helpers that the corpus operators share."""
 
 import pickle
+import zlib
 from collections.abc import Mapping
 from typing import Generic, TypeVar
 
@@ -20,19 +21,23 @@ _FRUGAL_WITH_DISK = {
 
 
 class Shared(Generic[Value]):
-    """A broadcast of one of this package's objects, which executors can read without having it installed."""
+    """A compressed broadcast of one of this package's objects, which executors can read without the package."""
 
     def __init__(self, spark: SparkSession, value: Value):
-        self._broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+        self._broadcast = spark.sparkContext.broadcast({"packed": zlib.compress(cloudpickle.dumps(value), 1)})
 
     @property
     def value(self) -> Value:
         """The object. A Python worker unpacks it once and keeps it between tasks."""
         holder = self._broadcast.value
-        if "pickled" in holder:
-            holder["value"] = pickle.loads(holder.pop("pickled"))
+        if "packed" in holder:
+            holder["value"] = pickle.loads(zlib.decompress(holder.pop("packed")))
         return holder["value"]
 
+    def release(self) -> None:
+        """Free all copies, once no table that is still to be computed needs them."""
+        self._broadcast.destroy()
+
 
 def whole_text() -> Column:
     """The `text` column, with null read as empty."""

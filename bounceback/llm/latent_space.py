@@ -139,6 +139,7 @@ def _gram_product(passages: DataFrame, space: LatentSpace) -> np.ndarray:
 
     layout = "block long, values binary"
     blocks = passages.mapInArrow(multiply, layout).repartition("block").mapInArrow(add, layout).toArrow()
+    shared.release()
     packed = b"".join(blocks.sort_by("block")["values"].to_pylist())
     return np.frombuffer(packed, np.float32).reshape(space.basis.shape)
 

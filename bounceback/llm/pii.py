@@ -7,6 +7,7 @@ address written with "[at]".
 
 import random
 import re
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,11 +40,17 @@ _RESPELLINGS = {
     "phone": [(r"^\+[0-9]+ ", ""), (r"^\+[0-9]+ \(([0-9]+)\) ", r"\1-"), (r"[ ()-]+", "."), (r"[ ()-]+", " ")],
 }
 
+# What a span of the tagger must hold at the least, so that no plain word or small number is reported.
+_ESSENTIALS = {
+    "email": r"(@|\Wat\W)[^.]*\.",
+    "ip": r"[0-9](\D+[0-9]+){3}",
+    "card": r"([0-9]\D*){12}",
+    "phone": r"([0-9]\D*){7}",
+}
+
 _DIGIT = re.compile("[0-9]")
 _UNUSUAL = re.compile(r"[!-+\-/-@\[-`{-~]")
 _TRAINING_WINDOW = 64
-# The tagger's spans must be at least as long as the shortest address.
-_MIN_SPAN = 7
 _CHUNK_BYTES = 2**20
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_()})
 
@@ -93,10 +100,11 @@ def _tagger_spans(weights: Weights, texts: pa.Array, known: list[list[Span]]) ->
     edges = np.flatnonzero(changes(tags))
     for run in np.flatnonzero(tags[edges]):
         start, end = edges[run], edges[run + 1]
-        if end - start >= _MIN_SPAN and not covered[start:end].any():
+        kind, value = KINDS[tags[start] - 1], characters.codes[start:end].tobytes().decode("utf-32-le")
+        if not covered[start:end].any() and re.search(_ESSENTIALS[kind], value):
             text = np.searchsorted(characters.offsets, start, "right") - 1
             origin = characters.offsets[text]
-            yield text, Span(KINDS[tags[start] - 1], int(start - origin), int(end - origin), by_rule=False)
+            yield text, Span(kind, int(start - origin), int(end - origin), by_rule=False)
 
 
 def find_pii(docs: DataFrame, tagger: Weights | None) -> DataFrame:
@@ -126,6 +134,11 @@ def _decoy(chance: random.Random) -> str:
     return chance.choice([*shapes, "9,999,999", "999.99", "$9,999.99", "9.99.9", "v9.9.99", "9.99999", "(9999)", "99%"])
 
 
+def _renamed(value: str, chance: random.Random) -> str:
+    """The value with other letters for its first word, if it has one, so that the tagger learns no names."""
+    return re.sub("[A-Za-z]+", "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))), value, count=1)
+
+
 def _window(text: str, tags: np.ndarray, first: int) -> tuple[bytes, bytes]:
     """The symbols and tags of a training window, padded with line breaks where it reaches beyond the text."""
     start, end = max(first, 0), first + _TRAINING_WINDOW
@@ -159,8 +172,10 @@ def _training_windows(text: str, spans: list[dict]) -> Iterator[tuple[str, bytes
     for span in spans:
         value, tag = text[span.start : span.end], KINDS.index(span.kind) + 1
         yield span.kind, *around(span, value, tag)
-        yield span.kind, *around(span, re.sub(*chance.choice(_RESPELLINGS[span.kind]), value), tag)
-        yield "decoy", *around(span, _decoy(chance), 0)
+        for respelling in _RESPELLINGS[span.kind]:
+            yield span.kind, *around(span, _renamed(value, chance), tag)
+            yield span.kind, *around(span, re.sub(*respelling, _renamed(value, chance)), tag)
+            yield "decoy", *around(span, _decoy(chance), 0)
     place = chance.randrange(len(text) + 1)
     yield "anywhere", *_window(text, tags, place - _TRAINING_WINDOW // 2)
     if unusual := _UNUSUAL.search(text, place):
@@ -191,4 +206,8 @@ def fit_tagger(labelled: DataFrame, windows_per_group: int = 1_000, settings: Tr
         np.frombuffer(b"".join(chosen[name].to_pylist()), np.uint8).reshape(-1, _TRAINING_WINDOW).T
         for name in ("symbols", "tags")
     )
-    return train(symbols, tags, len(KINDS) + 1, settings) if tags.any() else None
+    if not tags.any():
+        return None
+    # Every group is drawn from equally often, however rare its kind.
+    _, groups, sizes = np.unique(chosen["group"].to_numpy(), return_inverse=True, return_counts=True)
+    return train(symbols, tags, 1 / len(sizes) / sizes[groups], len(KINDS) + 1, settings)

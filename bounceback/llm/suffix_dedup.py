@@ -61,6 +61,11 @@ class _Routing:
     def anchor_lengths(self) -> tuple[int, int, int]:
         return min(32, self.depth // 4 + 1), self.depth - self.depth // 8, self.depth
 
+    def is_frequent(self, level: int, anchors: np.ndarray) -> np.ndarray:
+        if level >= len(self.frequent):
+            return np.zeros(len(anchors), bool)
+        return self.frequent[level].take(np.searchsorted(self.frequent[level], anchors), mode="clip") == anchors
+
 
 def _joined(segments: pa.Table) -> tuple[bytes, np.ndarray]:
     return b"".join(segments["data"].to_pylist()), offsets_of(_sizes(segments))
@@ -115,15 +120,14 @@ def _route(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[tup
         return sent[level, data] > 2
 
     def deal(segments: pa.Table, level: int) -> Iterator[tuple[pa.Table, bool]]:
+        is_last = level == len(routing.anchor_lengths) - 1
         for cut in _cut(segments, routing.depth, routing.anchor_lengths[level]):
-            if level < len(routing.frequent):
-                anchors, frequent = cut["anchor"].to_numpy(), routing.frequent[level]
-                is_hot = frequent.take(np.searchsorted(frequent, anchors), mode="clip") == anchors
-                if is_hot.any():
-                    hot, cut = cut.filter(is_hot), cut.filter(~is_hot)
-                    surplus = np.array([is_surplus(level, data) for data in hot["data"].to_pylist()])
-                    yield hot.filter(surplus), True
-                    yield from deal(hot.filter(~surplus), level + 1)
+            is_hot = routing.is_frequent(level, cut["anchor"].to_numpy()) | is_last
+            if is_hot.any():
+                hot, cut = cut.filter(is_hot), cut.filter(~is_hot)
+                surplus = np.array([is_surplus(level, data) for data in hot["data"].to_pylist()])
+                yield hot.filter(surplus), True
+                yield from [(hot.filter(~surplus), False)] if is_last else deal(hot.filter(~surplus), level + 1)
             yield cut, False
 
     for batch in batches:

@@ -163,13 +163,15 @@ class Training:
     rate: float = 0.04
 
 
-def train(symbols: np.ndarray, tags: np.ndarray, n_tags: int, settings: Training = Training()) -> Weights:
-    """Fit a network to tagged windows, shaped (time, window), by Adam with a rate that falls to zero."""
+def train(
+    symbols: np.ndarray, tags: np.ndarray, chances: np.ndarray, n_tags: int, settings: Training = Training()
+) -> Weights:
+    """Fit a network by Adam to tagged windows, shaped (time, window), which are drawn with the given chances."""
     random = np.random.default_rng(0)
     weights = Weights.initial(n_tags, settings.embedding, settings.hidden, random)
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
     for step in range(1, settings.steps + 1):
-        chosen = random.integers(symbols.shape[1], size=settings.batch)
+        chosen = random.choice(len(chances), settings.batch, p=chances)
         _, gradient = loss_and_gradient(weights, symbols[:, chosen], tags[:, chosen])
         clipping = 1 / max(settings.batch, np.sqrt(sum((part**2).sum() for part in gradient)))
         rate = settings.rate * min(1, 2 - 2 * step / settings.steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)

@@ -21,6 +21,7 @@ _HASH_BITS = 22
 _CHUNK_BYTES = 2**16
 # The G statistic beyond which an n-gram's two rates differ at the 0.1% level.
 _SIGNIFICANT = 10.83
+_STEP_SIZE = 2.0
 
 
 def _ngram_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -80,7 +81,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     examples_per_class: int = 10_000,
-    max_features: int = 2_048,
+    max_features: int = 8_192,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Train on the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks.
@@ -188,7 +189,7 @@ def _fit_logistic(
         # The n-grams share one step size; sizes of their own would undo the scaling by ratios.
         squares[:-1] += gradient[:-1] @ gradient[:-1]
         squares[-1] += gradient[-1] ** 2
-        weights -= 0.5 * gradient / np.sqrt(squares + 1e-12)
+        weights -= _STEP_SIZE * gradient / np.sqrt(squares + 1e-12)
         if step >= steps // 2:
             average += weights / (steps - steps // 2)
     return average[:-1], float(average[-1])
