@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bounceback.llm.arrays import Characters, changes, character_table, chunks, expand, offsets_of
 from bounceback.llm.corpus import Shared

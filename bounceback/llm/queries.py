@@ -83,8 +83,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a classifier that never saw the labels of the held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,9 @@ def _running_totals(values: Column) -> Column:
     """The running totals of an array. Appending copies the array, so a long one is summed in blocks."""
 
     def from_start(values: Column, start: Column) -> Column:
-        return F.aggregate(values, F.array(start), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))
+        return F.aggregate(
+            values, F.array(start), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value)
+        )
 
     def by_blocks(blocks: Column) -> Column:
         sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, value: total + value))

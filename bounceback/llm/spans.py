@@ -1,5 +1,7 @@
-"""Summaries of the spans that the scanners find. A span has a `kind`, a `start` and an exclusive `end` in code
-points, and says whether it was found `by_rule` or by a trained model."""
+"""Summaries of the spans that the scanners find.
+
+A span has a `kind`, a `start` and an exclusive `end` in code points, and was found `by_rule` or by a model.
+"""
 
 from collections.abc import Sequence
 
@@ -10,7 +12,8 @@ SPANS = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
 
 
 def _as_text(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(texts, ",")
 
 
 def summarize_spans(spans: Column, kinds: Sequence[str]) -> list[Column]:

@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import regex
@@ -61,7 +60,8 @@ def test_the_randomised_svd_captures_as_much_as_the_exact_one(spark):
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
     np.testing.assert_allclose(space.project(terms), dense @ space.basis, atol=1e-5)
     weighted = dense * np.sqrt(weights)[:, None]
-    np.testing.assert_allclose(np.linalg.norm(weighted @ space.basis, axis=0), np.linalg.svd(weighted)[1][:8], rtol=0.01)
+    captured = np.linalg.norm(weighted @ space.basis, axis=0)
+    np.testing.assert_allclose(captured, np.linalg.svdvals(weighted)[:8], rtol=0.01)
 
 
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, data_dir, sample_texts):

@@ -64,7 +64,7 @@ def test_a_row_repeated_very_often_stays_once(spark):
 def test_frequent_copies_are_removed_before_the_shuffle(spark):
     docs = spark.range(100).selectExpr("id AS doc_id", "string(id % 2) AS text")
     plan = physical_plan(drop_exact_copies(docs))
-    assert re.search(r"Exchange hashpartitioning\(_digest.*Filter \(isnull\(_keep_id.*BroadcastHashJoin", plan, re.DOTALL)
+    assert re.search(r"(?s)Exchange hashpartitioning\(_digest.*Filter \(isnull\(_keep_id.*BroadcastHashJoin", plan)
 
 
 def test_odd_rows(odd):

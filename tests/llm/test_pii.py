@@ -38,7 +38,10 @@ RULES = {
 
 def plain_spans(text):
     spans = [
-        (kind, *match.span()) for kind, (rule, check) in RULES.items() for match in re.finditer(rule, text) if check(match[0])
+        (kind, *match.span())
+        for kind, (rule, check) in RULES.items()
+        for match in re.finditer(rule, text)
+        if check(match[0])
     ]
     return sorted(spans, key=lambda span: span[1])
 

@@ -55,7 +55,8 @@ def test_rule_spans_on_a_soup_of_fragments(spark, model):
     fragments = ["token", "PassWd", "api_key", "APIKEY", "ſecret", "=", ":", " ", '"', "'", "\n", "AKIA", "😀", "é"]
     fragments += ["token=", "abcde", "0123456789ab", "QRSTUVWX", "x", "."]
     texts = ["".join(chance.choices(fragments, k=n % 80)) for n in range(1_500)]
-    texts += ["token=token = abcdefgh", "AKIA" + "A" * 15, "AKIA" + "A" * 16, "f" * 23, "f" * 24, "token=123456 " * 20_000]
+    texts += ["token=token = abcdefgh", "AKIA" + "A" * 15, "AKIA" + "A" * 16, "f" * 23, "f" * 24]
+    texts.append("token=123456 " * 20_000)
     found = [[span[:3] for span in spans if span.by_rule] for spans in scan(spark, model, texts)]
     assert found == list(map(plain_spans, texts))
 

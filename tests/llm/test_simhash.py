@@ -77,7 +77,8 @@ def test_links_across_shard_boundaries_are_kept(spark, as_if_large):
     table = literal_table(spark, [(point,) for point in signed], "fingerprint bigint").repartition(3)
     labels = by_key(link_fingerprints(table, shard_size=60), "fingerprint", "label")
     firsts = {}
-    assert [firsts.setdefault(labels[point], n) for n, point in enumerate(signed)] == plain_components(points, 4).tolist()
+    found = [firsts.setdefault(labels[point], n) for n, point in enumerate(signed)]
+    assert found == plain_components(points, 4).tolist()
 
 
 def test_a_chain_and_a_star_merge_although_no_task_holds_them(spark):
