@@ -45,10 +45,10 @@ def control_totals(name: str, table: DataFrame) -> DataFrame:
 def stage_export(spark: SparkSession, export_dir: str, data_dir: str) -> DataFrame:
     """Load the export into typed Parquet tables, queryable by name, and return their `control_totals`.
 
-    A gzip file can only be read from its start, so each file is one task. Staging pays that price once; the
-    staged tables split freely, and `Records.from_parquet` opens them.
+    A gzip file can only be read from its start, so one task parses it, and all share the casts and the write.
+    Staging pays that price once; the staged tables split freely, and `Records.from_parquet` opens them.
     """
-    export = open_export(spark, export_dir, _ALL_COLUMNS)
+    export = open_export(spark, export_dir, _ALL_COLUMNS, spread=True)
     run_concurrently(
         spark, [partial(save_table, export[table], parquet_path(data_dir, table)) for table in HOSPITAL_TABLES]
     )

@@ -3,17 +3,24 @@
 Inner quotes are doubled, null is an empty field and empty text is a quoted empty field.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bounceback.operators.skew import full_width
+from bounceback.operators.stacking import stack
 from bounceback.session import run_concurrently
+from bounceback.sources.headers import Header, read_header
 from bounceback.sources.records import Records
 from bounceback.sources.schemas import TABLES
 from bounceback.storage import files
-from bounceback.storage.tables import ensure_replaceable
+from bounceback.storage.sizes import is_small
+from bounceback.storage.tables import ddl, ensure_replaceable
 
 _READ_OPTIONS = {
     "header": True,
@@ -22,8 +29,6 @@ _READ_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "mode": "FAILFAST",
-    # Checks every part's header, where the default would bind later parts by position.
-    "enforceSchema": False,
     # By default a quoted empty field is null too. A marker of noncharacters leaves that to bare empty fields.
     "nullValue": "\uffff\ufffenull\ufffe\uffff",
 }
@@ -38,7 +43,7 @@ _WRITE_OPTIONS = {
 
 
 class ExportError(ValueError):
-    """The export lacks a table or a column."""
+    """The export lacks a table or a column, or names a column twice."""
 
 
 def export_path(export_dir: str, table: str) -> str:
@@ -55,28 +60,60 @@ def _typed(table: str, name: str) -> Column:
     return F.when(text != "", F.coalesce(text.try_cast(data_type), failure)).alias(name)
 
 
-def read_csv(spark: SparkSession, path: str, table: str, required: Collection[str] | None = None) -> DataFrame:
-    """Read a table's declared columns by header name, and ignore any others.
+def _parts_by_header(spark: SparkSession, path: str) -> dict[Header, list[str]]:
+    """The files at a path, grouped by their header. Empty files are left out."""
+    parts = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    groups = defaultdict(list)
+    headers = run_concurrently(spark, [partial(read_header, spark, part) for part in parts])
+    for part, header in zip(parts, headers, strict=True):
+        if header.names:
+            groups[header].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part))
+    return groups
 
-    Fails if the file lacks a `required` column; by default all declared ones are.
+
+def _read_fields(spark: SparkSession, parts: list[str], header: Header, table: str) -> DataFrame:
+    """The declared columns, as text, of files that share a header."""
+    names = [name if name in TABLES[table] else f"_extra{position}" for position, name in enumerate(header.names)]
+    reader = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**_READ_OPTIONS, lineSep=header.line_end)
+    return reader.csv(parts).select(*[name for name in names if name in TABLES[table]])
+
+
+def read_csv(
+    spark: SparkSession, path: str, table: str, required: Collection[str] | None = None, spread: bool = False
+) -> DataFrame:
+    """Read a table's declared columns by header name, and ignore any others. Each part has its own layout.
+
+    Fails if a part lacks a `required` column; by default all declared ones are. A file is parsed by one task. With
+    `spread`, the rows of a large table in few files are then dealt to all tasks, ahead of the casts.
     """
     if not files.exists(spark, path):
         raise ExportError(f"Table {table} is missing: nothing at {path}")
-    text = spark.read.options(**_READ_OPTIONS).csv(path)
-    if missing := [name for name in required or TABLES[table] if name not in text.columns]:
-        raise ExportError(f"Table {table} at {path} lacks the columns {', '.join(missing)}")
+    groups = _parts_by_header(spark, path)
+    for names in [header.names for header in groups] or [()]:
+        if missing := [name for name in required or TABLES[table] if name not in names]:
+            raise ExportError(f"Table {table} at {path} lacks the columns {', '.join(missing)}")
+        if repeated := [name for name in TABLES[table] if names.count(name) > 1]:
+            raise ExportError(f"Table {table} at {path} has more than one column {', '.join(repeated)}")
+    text = stack(_read_fields(spark, parts, header, table) for header, parts in groups.items())
+    if spread and not is_small(text) and sum(map(len, groups.values())) < full_width(text):
+        # A row's place in its file is the same on every attempt, and unlike round robin it needs no sort.
+        text = text.repartition(full_width(text), F.monotonically_increasing_id())
     return text.select(*[_typed(table, name) for name in TABLES[table] if name in text.columns])
 
 
-def open_csv_tables(spark: SparkSession, paths: Mapping[str, str], required: Mapping[str, Collection[str]]) -> Records:
+def open_csv_tables(
+    spark: SparkSession, paths: Mapping[str, str], required: Mapping[str, Collection[str]], spread: bool = False
+) -> Records:
     """Open each table at its path and check all headers, before any real work starts."""
-    reads = [partial(read_csv, spark, path, table, required.get(table)) for table, path in paths.items()]
+    reads = [partial(read_csv, spark, path, table, required.get(table), spread) for table, path in paths.items()]
     return Records.from_frames(**dict(zip(paths, run_concurrently(spark, reads), strict=True)))
 
 
-def open_export(spark: SparkSession, export_dir: str, required: Mapping[str, Collection[str]]) -> Records:
+def open_export(
+    spark: SparkSession, export_dir: str, required: Mapping[str, Collection[str]], spread: bool = False
+) -> Records:
     """Open the tables of an export for which `required` lists columns."""
-    return open_csv_tables(spark, {table: export_path(export_dir, table) for table in required}, required)
+    return open_csv_tables(spark, {table: export_path(export_dir, table) for table in required}, required, spread)
 
 
 def write_csv(table: DataFrame, path: str) -> None:

@@ -35,6 +35,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    storage, location = locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, unpacked if its name says that it is compressed."""
+    storage, location = locate(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(storage.getConf()).getCodec(location)
+    stream = storage.open(location)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A hash of the names, sizes and times of the data files at the paths. Their content is not read."""
     listing = spark.read.format("binaryFile").load(list(paths))
