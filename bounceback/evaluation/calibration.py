@@ -1,6 +1,5 @@
 """Corrections that make risks mean what they say, fitted per `model_name` on the calibration patients."""
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,21 +12,18 @@ from pyspark.sql import functions as F
 
 from bounceback.concepts import LABEL
 from bounceback.evaluation.metrics import risk_counts, squared_error
+from bounceback.evaluation.platt import fit_lines
 from bounceback.functions.logic import named
 from bounceback.functions.numeric import log_odds, sigmoid
-from bounceback.operators.newton import Problem, fit_logistic
-from bounceback.operators.skew import join_skewed
+from bounceback.operators.skew import join_code_list, join_skewed
 from bounceback.operators.stacking import stack
 from bounceback.plans.splits import CALIBRATION, in_split
 from bounceback.session import run_concurrently, ship_with_tasks
 from bounceback.storage.scratch import materialize
-from bounceback.storage.tables import fetch_at_most, literal_table, save_table
+from bounceback.storage.tables import save_table
 
 ship_with_tasks(__name__)
 
-# Platt's parameters are fetched and become literals; a log with more model names than this is corrupt.
-MAX_MODELS = 10_000
-
 _PLATT_SCHEMA = "model_name string, slope double, intercept double"
 _BLOCK_SCHEMA = "model_name string, risk_low double, risk_high double, positives bigint, stays bigint"
 _LOOKUP_CELLS = 4096
@@ -84,54 +80,23 @@ class Platt:
     """A straight line in log-odds, fitted to smoothed targets so that separable data gives a finite slope."""
 
     method: ClassVar[str] = "platt"
-    lines: dict[str, tuple[float, float]]
+    lines: DataFrame
 
     @classmethod
     def fit(cls, counts: DataFrame) -> Self:
-        positives, negatives, x = F.col("positives"), F.col("negatives"), log_odds("risk")
-        n_positive, n_negative = F.sum(positives), F.sum(negatives)
-        high, low = (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2)
-        summary = named(
-            high=high,
-            low=low,
-            mean_target=(n_positive * high + n_negative * low) / (n_positive + n_negative),
-            varies=F.min(x) < F.max(x),
-        )
-        models = fetch_at_most(counts.groupBy("model_name").agg(*summary), MAX_MODELS, "models")
-        targets = literal_table(
-            counts.sparkSession, [model[:3] for model in models], "model_name string, high double, low double"
-        )
-        rows = counts.join(F.broadcast(targets), "model_name").select(
-            *named(
-                group=F.col("model_name"),
-                inputs=F.array(x),
-                target=(positives * F.col("high") + negatives * F.col("low")) / (positives + negatives),
-                weight=(positives + negatives).cast("double"),
-            )
-        )
-        problems = [
-            Problem(model.model_name, [model.varies], math.log(model.mean_target / (1 - model.mean_target)))
-            for model in models
-        ]
-        fits = zip(problems, fit_logistic(rows, problems, penalty=0.0), strict=True)
-        return cls({problem.group: (slope, intercept) for problem, ([slope], intercept) in fits})
+        return cls(fit_lines(counts))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        lines = fetch_at_most(spark.read.schema(_PLATT_SCHEMA).parquet(path), MAX_MODELS, "models")
-        return cls({name: (slope, intercept) for name, slope, intercept in lines})
+        return cls(spark.read.schema(_PLATT_SCHEMA).parquet(path))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        lines = [(name, *line) for name, line in self.lines.items()]
-        save_table(literal_table(spark, lines, _PLATT_SCHEMA), path)
+        save_table(self.lines, path)
 
     def apply(self, scores: DataFrame) -> DataFrame:
-        lines = F.map_from_arrays(
-            F.lit(list(self.lines)).cast("array<string>"),
-            F.lit([list(line) for line in self.lines.values()]).cast("array<array<double>>"),
-        )
-        line = F.try_element_at(lines, F.col("model_name"))
-        return scores.withColumn("calibrated_risk", sigmoid(line[0] * log_odds("risk") + line[1]))
+        lines = self.lines.withColumnsRenamed({"slope": "_slope", "intercept": "_intercept"})
+        calibrated = sigmoid(F.col("_slope") * log_odds("risk") + F.col("_intercept")).alias("calibrated_risk")
+        return join_code_list(scores, lines, ["model_name"], "left").select(*scores.columns, calibrated)
 
 
 def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:

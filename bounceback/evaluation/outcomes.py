@@ -9,18 +9,23 @@ from bounceback.concepts import LABEL
 from bounceback.plans.splits import with_split
 
 
-def final_scores(risk_scores: DataFrame) -> DataFrame:
-    """Each model's last valid risk for each stay, from a log that is a table or a stream.
+def final_entries(risk_scores: DataFrame) -> DataFrame:
+    """Each model's last valid log `entry` for each stay, as a struct that orders entries by time.
 
     Entries outside 0 to 1, such as percentages, are ignored, not repaired, and hide no earlier valid one.
     """
     return (
         risk_scores.where(F.col("risk").between(0.0, 1.0))
         .groupBy("model_name", "hadm_id")
-        .agg(F.max(F.struct("scored_at", "score_id", "risk"))["risk"].alias("risk"))
+        .agg(F.max(F.struct("scored_at", "score_id", "risk")).alias("entry"))
     )
 
 
+def final_scores(risk_scores: DataFrame) -> DataFrame:
+    """The `risk` of each of the `final_entries`."""
+    return final_entries(risk_scores).select("model_name", "hadm_id", "entry.risk")
+
+
 def match_outcomes(risk_scores: DataFrame, cohort: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """The final scores of cohort stays, with the stay's patient, discharge, label, split and columns to `keep`."""
     return with_split(final_scores(risk_scores).join(cohort, "hadm_id")).select(

@@ -6,12 +6,13 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bounceback.audits.features import most_missing
 from bounceback.concepts import COMORBIDITIES
 from bounceback.plans.comorbidities import listed_categories
-from bounceback.plans.diagnoses import report_unmapped
-from bounceback.plans.features import attach_features, translated_diagnoses
+from bounceback.plans.diagnoses import unmapped_reported
+from bounceback.plans.features import attach_features
 from bounceback.plans.labs import stay_results
 from bounceback.session import run_concurrently
 from bounceback.sources.export import export_path, open_csv_tables
@@ -76,12 +77,8 @@ def run_feature_job(
     categories = categories or listed_categories(records.comorbidity_rules)
     cohort = spark.read.parquet(cohort_path)
     cohort.createOrReplaceTempView("cohort")
-    features, _ = run_concurrently(
-        spark,
-        [
-            lambda: save_table(attach_features(cohort, records, categories), output_path),
-            lambda: report_unmapped(cohort, translated_diagnoses(records)),
-        ],
-    )
+    built = attach_features(cohort, records, categories, with_unmapped=True)
+    with unmapped_reported(built, F.sum("n_unmapped")) as counted:
+        features = save_table(counted.drop("n_unmapped"), output_path)
     _log_profile(features, output_path)
     return features

@@ -9,7 +9,7 @@ from bounceback.models.risk_model import RiskModel
 
 
 def _feature_names(classifier: Classifier) -> Column:
-    return F.lit(list(classifier.encoding.inputs_by_feature))
+    return F.lit(classifier.encoding.features)
 
 
 def attribute(classifier: Classifier, features: DataFrame) -> DataFrame:

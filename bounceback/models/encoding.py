@@ -1,28 +1,33 @@
 """Turning features into numeric model inputs, by rules learned from training stays only."""
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.concepts import LABEL
+from bounceback.functions.logic import as_rows, named
 from bounceback.functions.numeric import finite_values, is_finite
+from bounceback.operators.ordered import count_of, ordered_groups
 from bounceback.operators.quantiles import exact_quantiles
-from bounceback.plans.features import NUMBERS, TEXTS, flag_columns
+from bounceback.operators.skew import join_code_list
+from bounceback.plans.comorbidities import flagged_category
+from bounceback.plans.features import NUMBERS, TEXTS, comorbidity_columns, flag_columns
 from bounceback.plans.splits import balancing_weight, label_counts
 from bounceback.session import run_concurrently
+from bounceback.storage import files
 from bounceback.storage.scratch import materialize
-from bounceback.storage.tables import fetch_at_most
+from bounceback.storage.tables import literal_table, save_table
 
 # Scaled numbers are limited to this many interquartile ranges, so that junk values cannot dominate a fit.
 SCALED_LIMIT = 5.0
-# Every category becomes a model parameter. More than this many means that a column holds free text.
-MAX_CATEGORIES = 4_000
 
+_INPUTS = "position int, input_name string"
 _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 2_000, 250_000
 
 
@@ -41,60 +46,93 @@ def _fit_scales(training: DataFrame, numbers: Sequence[str]) -> dict[str, Scale
     return {name: fitted.get(position) for position, name in enumerate(numbers)}
 
 
-def _fit_categories(training: DataFrame, texts: Sequence[str]) -> dict[str, list[str]]:
-    values = training.unpivot([], list(texts), "feature", "text").dropna().distinct()
-    seen = fetch_at_most(values, MAX_CATEGORIES, f"categories in {list(texts)}")
-    return {name: sorted(text for feature, text in seen if feature == name) for name in texts}
+def _category_name(feature: Column, text: Column) -> Column:
+    return F.concat(feature, F.lit("="), text)
 
 
-@dataclass(frozen=True)
+def _fit_categories(training: DataFrame, texts: Sequence[str], first: int) -> tuple[dict[str, int], DataFrame]:
+    """The number of each feature's texts, and their inputs, numbered from `first` by feature and then by text."""
+    seen = materialize(training.unpivot([], list(texts), "feature", "text").dropna().distinct(), "texts")
+    sizes = dict.fromkeys(texts, 0) | dict(seen.groupBy("feature").count().collect())
+    before = np.cumsum([first - 1, *sizes.values()])[:-1].tolist()
+    position = F.map_from_arrays(F.lit(list(sizes)), F.lit(before))[F.col("feature")] + F.col("rank")
+    ranked = ordered_groups(seen, ["feature"], ["text"]).fold(rank=count_of()).rows()
+    inputs = named(position=position.cast("int"), input_name=_category_name(F.col("feature"), F.col("text")))
+    return sizes, materialize(ranked.select(*inputs), "categories")
+
+
+@dataclass(frozen=True, eq=False)
 class Encoding:
-    """How each feature becomes inputs.
+    """How each feature becomes inputs. No other column is ever read.
 
-    A flag gives 1 or 0. A number gives its scaled value and `<name>_missing`. A text gives one `<name>=<text>`
-    indicator per text seen in training, so an unseen text sets none. No other column is ever read.
+    A flag gives 1 or 0, and a number its scaled value and `<name>_missing`; together these are a stay's *numbers*.
+    After them comes one input `<name>=<text>` per text seen in training, of which a stay sets one per feature at
+    most. These *categories* are a table, and a stay's inputs name only those that it sets.
     """
 
     flags: list[str]
+    comorbidities: list[str]
     scales: dict[str, Scale | None]
-    categories: dict[str, list[str]]
+    n_categories: dict[str, int]
+    categories: DataFrame
 
     @classmethod
     def fit(cls, training: DataFrame, numbers: Sequence[str] = NUMBERS, texts: Sequence[str] = TEXTS) -> Self:
         """Learn exact quartiles and the categories from the training stays."""
-        scales, categories = run_concurrently(
+        flags = flag_columns(training)
+        scales, (sizes, categories) = run_concurrently(
             training.sparkSession,
-            [lambda: _fit_scales(training, numbers), lambda: _fit_categories(training, texts)],
+            [
+                lambda: _fit_scales(training, numbers),
+                lambda: _fit_categories(training, texts, len(flags) + 2 * len(numbers)),
+            ],
         )
-        return cls(flag_columns(training), scales, categories)
+        comorbidities = [flagged_category(training.schema[name]) for name in comorbidity_columns(training)]
+        return cls(flags, comorbidities, scales, sizes, categories)
 
     @classmethod
-    def from_document(cls, document: dict) -> Self:
-        """The inverse of `to_document`."""
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The inverse of `save`."""
+        document = files.read_json(spark, f"{folder}/encoding.json")
         scales = {name: scale and Scale(**scale) for name, scale in document["scales"].items()}
-        return cls(document["flags"], scales, document["categories"])
+        categories = spark.read.schema(_INPUTS).parquet(f"{folder}/categories")
+        return cls(**document | {"scales": scales, "categories": categories})
+
+    def save(self, folder: str) -> None:
+        """Write the table `categories`, and all else as `encoding.json`."""
+        save_table(self.categories, f"{folder}/categories")
+        document = {name: getattr(self, name) for name in ("flags", "comorbidities", "n_categories")}
+        scales = {name: scale and asdict(scale) for name, scale in self.scales.items()}
+        files.write_json(self.categories.sparkSession, f"{folder}/encoding.json", document | {"scales": scales})
 
-    def to_document(self) -> dict:
-        """The encoding in a form that can be saved as JSON."""
-        return asdict(self)
+    @property
+    def features(self) -> list[str]:
+        """The encoded columns, in the order of their inputs."""
+        return [*self.flags, *self.scales, *self.n_categories]
 
     @cached_property
-    def inputs_by_feature(self) -> dict[str, list[str]]:
-        """The names of each feature's inputs, in vector order."""
-        return (
-            {name: [name] for name in self.flags}
-            | {name: [name, f"{name}_missing"] for name in self.scales}
-            | {name: [f"{name}={text}" for text in texts] for name, texts in self.categories.items()}
-        )
+    def owners(self) -> np.ndarray:
+        """For each input, the place of its feature in `features`."""
+        sizes = [1] * len(self.flags) + [2] * len(self.scales) + list(self.n_categories.values())
+        return np.repeat(np.arange(len(sizes)), sizes)
+
+    @property
+    def n_numbers(self) -> int:
+        """How many inputs come before the categories."""
+        return len(self._number_names)
 
     @cached_property
-    def input_names(self) -> list[str]:
-        """All inputs, in vector order."""
-        return [name for names in self.inputs_by_feature.values() for name in names]
+    def _number_names(self) -> list[str]:
+        return self.flags + [input_name for name in self.scales for input_name in (name, f"{name}_missing")]
 
-    def inputs_without(self, features: Collection[str]) -> list[bool]:
+    def inputs(self) -> DataFrame:
+        """The `position` and `input_name` of every input."""
+        numbers = literal_table(self.categories.sparkSession, enumerate(self._number_names), _INPUTS)
+        return numbers.union(self.categories)
+
+    def inputs_without(self, features: Collection[str]) -> np.ndarray:
         """Which inputs remain when some features are left out."""
-        return [feature not in features for feature, names in self.inputs_by_feature.items() for _ in names]
+        return np.array([feature not in features for feature in self.features])[self.owners]
 
     def _scaled(self, name: str) -> Column:
         """A number's input, provided that the number is finite."""
@@ -104,48 +142,51 @@ class Encoding:
         scaled = (F.col(name) - scale.median) / scale.spread
         return F.least(F.greatest(scaled, F.lit(-SCALED_LIMIT)), F.lit(SCALED_LIMIT))
 
-    def _position(self, name: str) -> Column:
-        """The position of a stay's text among the feature's categories, from 1; 0 if it is none of them."""
-        known = F.lit(self.categories[name]).cast("array<string>")
-        return F.coalesce(F.array_position(known, F.col(name)), F.lit(0))
-
     @cached_property
-    def vector(self) -> Column:
-        """All inputs of a stay as an array, in the order of `input_names`."""
+    def numbers(self) -> Column:
+        """A stay's numbers as an array."""
         inputs = [F.when(F.col(name), 1.0).otherwise(0.0) for name in self.flags]
         for name in self.scales:
             known = is_finite(name)
             inputs += [F.when(known, self._scaled(name)).otherwise(0.0), F.when(known, 0.0).otherwise(1.0)]
+        return F.array(*inputs)
 
-        def indicators(name: str, size: int) -> Column:
-            """A window that slides over a lone 1 among zeros."""
-            zeros = F.array_repeat(F.lit(0.0), size)
-            return F.slice(F.concat(zeros, F.lit([1.0]), zeros), size + 2 - self._position(name), size)
+    def weighted_numbers(self, weights: np.ndarray) -> list[Column]:
+        """For each flag and number, the sum of its inputs times their `weights`.
 
-        return F.concat(F.array(*inputs), *[indicators(name, len(texts)) for name, texts in self.categories.items()])
+        The inputs themselves are never built, which keeps the generated code short enough for the JVM to compile.
+        """
+        weight = dict(zip(self._number_names, weights[: self.n_numbers].tolist(), strict=True))
+        return [F.when(F.col(name), weight[name]).otherwise(0.0) for name in self.flags] + [
+            F.when(is_finite(name), self._scaled(name) * weight[name]).otherwise(weight[f"{name}_missing"])
+            for name in self.scales
+        ]
 
-    def weighted_sums(self, weights: Mapping[str, float]) -> dict[str, Column]:
-        """For each feature, the sum of its inputs times their `weights`.
+    def look_up(self, features: DataFrame, table: DataFrame, column: str) -> tuple[DataFrame, list[Column]]:
+        """Join a table with a row per category to each text of the stays.
 
-        The inputs themselves are never built, which keeps the generated code short enough for the JVM to compile.
+        Returns the joined stays and, for each text feature, its `column`, which is null for an unseen text.
         """
-        sums = {name: F.when(F.col(name), weights[name]).otherwise(0.0) for name in self.flags}
-        for name in self.scales:
-            if_known, if_missing = (weights[input_name] for input_name in self.inputs_by_feature[name])
-            sums[name] = F.when(is_finite(name), self._scaled(name) * if_known).otherwise(if_missing)
-        for name in self.categories:
-            by_position = F.lit([0.0, *[weights[input_name] for input_name in self.inputs_by_feature[name]]])
-            sums[name] = by_position[self._position(name)]
-        return sums
+        for name in self.n_categories:
+            values = table.select(F.col("input_name").alias("_input_name"), F.col(column).alias(f"_{name}"))
+            keyed = features.withColumn("_input_name", _category_name(F.lit(name), F.col(name)))
+            features = join_code_list(keyed, values, ["_input_name"], "left")
+        return features, [F.col(f"_{name}") for name in self.n_categories]
+
+    def with_inputs(self, features: DataFrame) -> DataFrame:
+        """Add the array `numbers`, and `categories` with the position of each text's input, or null."""
+        stays, positions = self.look_up(features, self.categories, "position")
+        return stays.select(*features.columns, *named(numbers=self.numbers, categories=F.array(*positions)))
 
     def long_inputs(self, features: DataFrame) -> DataFrame:
-        """One row per stay and input, leaving out the indicators that are 0."""
-        first_indicator = len(self.input_names) - sum(map(len, self.categories.values()))
-        return (
-            features.select("hadm_id", F.posexplode(self.vector).alias("position", "value"))
-            .where((F.col("position") < first_indicator) | (F.col("value") == 1))
-            .select("hadm_id", F.lit(self.input_names)[F.col("position")].alias("input_name"), "value")
+        """One row per stay and input, leaving out the categories that are 0."""
+        numbers = features.select("hadm_id", F.posexplode(self.numbers).alias("position", "value"))
+        numbers = numbers.select("hadm_id", F.lit(self._number_names)[F.col("position")].alias("input_name"), "value")
+        texts = as_rows(
+            {"input_name": _category_name(F.lit(name), F.col(name)), "value": F.lit(1.0)} for name in self.n_categories
         )
+        seen = join_code_list(features.select("hadm_id", texts), self.categories, ["input_name"], "left_semi")
+        return numbers.unionByName(seen)
 
 
 @dataclass(frozen=True)
@@ -162,14 +203,18 @@ class TrainingSet:
         encoding, counts = run_concurrently(
             training.sparkSession, [lambda: Encoding.fit(training), lambda: label_counts(training)]
         )
-        rows = training.select(
-            "hadm_id",
-            encoding.vector.alias("inputs"),
-            F.col(LABEL).cast("double").alias("target"),
-            balancing_weight(counts),
+        rows = encoding.with_inputs(training).select(
+            "hadm_id", "numbers", "categories", F.col(LABEL).cast("double").alias("target"), balancing_weight(counts)
         )
         return cls(encoding, counts, materialize(rows, "training-set"))
 
+    def input_means(self) -> np.ndarray:
+        """The unweighted mean of each input."""
+        numbers = self.rows.select(F.posexplode("numbers").alias("position", "value"))
+        inputs = numbers.union(self.rows.select(F.explode("categories"), F.lit(1.0))).dropna()
+        positions, totals = inputs.groupBy("position").sum("value").toArrow().columns
+        return np.bincount(positions.to_numpy(), totals.to_numpy(), len(self.encoding.owners)) / self.n_stays
+
     @property
     def n_stays(self) -> int:
         """The number of rows."""

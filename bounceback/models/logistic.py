@@ -1,38 +1,38 @@
-"""Class-weighted logistic regression. Once fitted, it scores and explains with column expressions alone."""
+"""Class-weighted logistic regression. Once fitted, it scores and explains with joins and column expressions."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.numeric import sigmoid
 from bounceback.models.classifier import LOG_ODDS
 from bounceback.models.encoding import Encoding, TrainingSet
-from bounceback.operators.newton import Problem, fit_logistic
-from bounceback.session import run_concurrently
+from bounceback.operators.newton import fit_logistic
+from bounceback.operators.skew import join_code_list
+from bounceback.storage.tables import save_table
 
 L2_PENALTY = 1.0
 
+_COEFFICIENTS = "position int, input_name string, coefficient double, mean double"
 
-def _input_means(training: TrainingSet) -> dict[str, float]:
-    means = training.rows.select(F.posexplode("inputs")).groupBy("pos").avg("col").collect()
-    return {training.encoding.input_names[position]: mean for position, mean in sorted(means)}
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LogisticModel:
-    """Coefficients and unweighted training means by input name, and the intercept."""
+    """The coefficient and the unweighted training mean of each input, in the encoding's order, and the intercept."""
 
     name: ClassVar[str] = "logistic_regression"
     explanation_scale: ClassVar[str] = LOG_ODDS
 
     encoding: Encoding
-    coefficients: Mapping[str, float]
+    coefficients: np.ndarray
     intercept: float
-    input_means: Mapping[str, float]
+    input_means: np.ndarray
 
     @classmethod
     def fit(cls, training: TrainingSet) -> Self:
@@ -42,42 +42,47 @@ class LogisticModel:
     @classmethod
     def fit_without(cls, training: TrainingSet, left_out: Sequence[Collection[str]]) -> list[Self]:
         """Fit one model for each set of features to leave out, all in the same passes over the stays."""
-        encoding = training.encoding
-        rows = training.rows.select(F.lit("").alias("group"), "inputs", "target", "weight")
-        problems = [Problem("", encoding.inputs_without(features)) for features in left_out]
-        fits, means = run_concurrently(
-            rows.sparkSession, [lambda: fit_logistic(rows, problems, L2_PENALTY), lambda: _input_means(training)]
-        )
-        return [
-            cls(encoding, dict(zip(encoding.input_names, coefficients, strict=True)), intercept, means)
-            for coefficients, intercept in fits
-        ]
+        encoding, means = training.encoding, training.input_means()
+        selections = [encoding.inputs_without(features) for features in left_out]
+        fits = fit_logistic(training.rows, encoding.n_numbers, means[encoding.n_numbers :], selections, L2_PENALTY)
+        return [cls(encoding, coefficients, intercept, means) for coefficients, intercept in fits]
 
     @classmethod
     def load_parts(cls, spark: SparkSession, folder: str, encoding: Encoding, document: dict) -> Self:
         """The inverse of `save_parts`."""
-        return cls(encoding, document["coefficients"], document["intercept"], document["input_means"])
+        saved = spark.read.schema(_COEFFICIENTS).parquet(folder).drop("input_name").toArrow().sort_by("position")
+        return cls(encoding, saved["coefficient"].to_numpy(), document["intercept"], saved["mean"].to_numpy())
 
     def save_parts(self, spark: SparkSession, folder: str) -> dict:
-        return {"coefficients": self.coefficients, "intercept": self.intercept, "input_means": self.input_means}
+        save_table(self.named_coefficients(), folder)
+        return {"intercept": self.intercept}
+
+    def named_coefficients(self) -> DataFrame:
+        """Each input's `position`, `input_name`, `coefficient` and training `mean`."""
+        return self._with_parameters(self.encoding.inputs())
+
+    def _with_parameters(self, inputs: DataFrame) -> DataFrame:
+        positions = np.arange(len(self.coefficients), dtype=np.int32)
+        parameters = pa.table({"position": positions, "coefficient": self.coefficients, "mean": self.input_means})
+        return join_code_list(inputs, inputs.sparkSession.createDataFrame(parameters), ["position"])
 
     @cached_property
-    def _terms(self) -> dict[str, Column]:
-        """Each feature's share of the log-odds."""
-        return self.encoding.weighted_sums(self.coefficients)
+    def _number_terms(self) -> list[Column]:
+        return self.encoding.weighted_numbers(self.coefficients)
+
+    def _with_terms(self, features: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The stays, ready for the expressions of each feature's share of the log-odds."""
+        stays, texts = self.encoding.look_up(features, self._with_parameters(self.encoding.categories), "coefficient")
+        return stays, self._number_terms + [F.coalesce(term, F.lit(0.0)) for term in texts]
 
     def score(self, features: DataFrame) -> DataFrame:
-        return features.withColumn("risk", sigmoid(sum(self._terms.values(), F.lit(self.intercept))))
+        stays, terms = self._with_terms(features)
+        return stays.select(*features.drop("risk").columns, sigmoid(sum(terms, F.lit(self.intercept))).alias("risk"))
 
     def explain(self, features: DataFrame) -> DataFrame:
         """Exact SHAP values: each feature's term, less that term's mean over the training stays."""
-        mean_terms = {
-            feature: sum(self.coefficients[name] * self.input_means[name] for name in inputs)
-            for feature, inputs in self.encoding.inputs_by_feature.items()
-        }
-        return features.withColumns(
-            {
-                "contributions": F.array(*[self._terms[feature] - mean for feature, mean in mean_terms.items()]),
-                "base_value": F.lit(self.intercept + sum(mean_terms.values())),
-            }
-        )
+        stays, terms = self._with_terms(features)
+        means = np.bincount(self.encoding.owners, self.coefficients * self.input_means, len(terms)).tolist()
+        contributions = F.array(*[term - mean for term, mean in zip(terms, means, strict=True)])
+        base_value = F.lit(self.intercept + sum(means))
+        return stays.select(*features.columns, contributions.alias("contributions"), base_value.alias("base_value"))

@@ -18,7 +18,6 @@ from bounceback.operators.stacking import stack
 from bounceback.plans.splits import TEST, TRAIN, in_split, with_split
 from bounceback.plans.study_data import StudyData
 from bounceback.session import run_concurrently
-from bounceback.storage import files
 from bounceback.storage.scratch import fresh_folder
 
 
@@ -27,11 +26,10 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every stay's numeric model inputs. Saves the medians, ranges and categories as `encoding.json`."""
+    """Every stay's numeric model inputs. Saves the medians, ranges and categories."""
     features = _features(spark, data_dir)
     encoding = Encoding.fit(in_split(features, TRAIN))
-    folder = output_dir or fresh_folder(spark, "encoding")
-    files.write_json(spark, f"{folder}/encoding.json", encoding.to_document())
+    encoding.save(output_dir or fresh_folder(spark, "encoding"))
     return encoding.long_inputs(features)
 
 

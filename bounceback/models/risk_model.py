@@ -58,7 +58,7 @@ class RiskModel:
         """The inverse of `save`."""
         document = files.read_json(spark, f"{path}/model.json")
         name, parts = document["classifier"], f"{path}/{document['parts']}"
-        encoding = Encoding.from_document(document["encoding"])
+        encoding = Encoding.load(spark, parts)
         if document["parameters"]:
             classifier = CLASSIFIERS[name].load_parts(spark, f"{parts}/{name}", encoding, document["parameters"])
         else:
@@ -68,14 +68,17 @@ class RiskModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write `model.json` and its parts. Parts go to a new folder first, so two models never mix."""
         name, parts = self.classifier.name, f"parts-{uuid.uuid4().hex}"
-        parameters = self.classifier.save_parts(spark, f"{path}/{parts}/{name}")
-        self.calibration.save(spark, f"{path}/{parts}/calibration")
+        writes = [
+            partial(self.classifier.save_parts, spark, f"{path}/{parts}/{name}"),
+            partial(self.classifier.encoding.save, f"{path}/{parts}"),
+            partial(self.calibration.save, spark, f"{path}/{parts}/calibration"),
+        ]
+        parameters, *_ = run_concurrently(spark, writes)
         document = {
             "classifier": name,
             "calibration": self.calibration.method,
             "parts": parts,
             "parameters": parameters,
-            "encoding": self.classifier.encoding.to_document(),
         }
         files.write_json(spark, f"{path}/model.json", document)
 

@@ -99,7 +99,7 @@ def ablate(features: DataFrame) -> DataFrame:
     figures = _figures(scores, ["block"])
     rows = []
     for block, dropped in blocks.items():
-        result, n_inputs = figures[(block,)], sum(training.encoding.inputs_without(dropped))
+        result, n_inputs = figures[(block,)], int(training.encoding.inputs_without(dropped).sum())
         rows.append((block, n_inputs, result.n_stays, result.auc, result.brier))
     schema = "dropped_block string, n_inputs bigint, n_test bigint, auc double, brier double"
     return literal_table(features.sparkSession, rows, schema)

@@ -2,7 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any, ClassVar, Self
 
 from pyspark.ml import Estimator, Model
@@ -12,6 +13,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +22,43 @@ from bounceback.models.classifier import LOG_ODDS, PROBABILITY
 from bounceback.models.encoding import Encoding, TrainingSet
 from bounceback.models.tree_shap import Node, leaves_of, shap_column
 from bounceback.operators.skew import spread
-from bounceback.storage.scratch import fresh_folder
+from bounceback.storage.scratch import scratch_folder, scratch_scope
 
 SEED = 30
 
 _VECTOR = "_inputs"
 
 
-def _as_vector(inputs: Column, encoding: Encoding) -> Column:
-    """The inputs as MLlib's vector, with its size declared so that no job has to look it up."""
-    return array_to_vector(inputs).alias(_VECTOR, metadata={"ml_attr": {"num_attrs": len(encoding.input_names)}})
+def _with_vector(encoded: DataFrame, encoding: Encoding) -> DataFrame:
+    """Add MLlib's sparse vector of the inputs. All sizes are declared, so that no job has to look them up."""
+
+    def sized(vector: Column, name: str, size: int) -> Column:
+        return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})
+
+    indexes, first = {}, encoding.n_numbers
+    for text, size in enumerate(encoding.n_categories.values()):
+        if size:
+            # An unseen text takes the last value, for which the encoder sets nothing.
+            index, name = F.coalesce(F.col("categories")[text] - first, F.lit(size)), f"_index{text}"
+            indexes[name] = index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+            first += size
+    numbers = sized(array_to_vector(F.col("numbers")), "_numbers", encoding.n_numbers)
+    parts = encoded.select("*", numbers, *indexes.values())
+    indicators = [f"{name}_set" for name in indexes]
+    if indexes:
+        parts = OneHotEncoder(inputCols=list(indexes), outputCols=indicators).fit(parts).transform(parts)
+    assembled = VectorAssembler(inputCols=["_numbers", *indicators], outputCol=_VECTOR).transform(parts)
+    return assembled.select(*encoded.columns, sized(F.col(_VECTOR), _VECTOR, len(encoding.owners)))
+
+
+def _chosen_inputs(positions: list[int], encoding: Encoding) -> Column:
+    """An array of the inputs at some positions."""
+
+    def value(position: Column) -> Column:
+        is_set = F.array_contains("categories", position).eqNullSafe(True).cast("double")
+        return F.when(position < encoding.n_numbers, F.col("numbers")[position]).otherwise(is_set)
+
+    return F.transform(F.lit(positions), value)
 
 
 @dataclass(frozen=True)
@@ -49,12 +78,9 @@ class TreeModel(ABC):
         """Fit with `default_settings`, overridden by `settings` under MLlib's parameter names."""
         settings = cls.default_settings | settings
         # MLlib draws its samples by position. A fixed layout makes the fit repeatable, also for retried tasks.
-        rows = (
-            training.rows.repartition(training.n_tasks, "hadm_id")
-            .sortWithinPartitions("hadm_id")
-            .select(_as_vector(F.col("inputs"), training.encoding), "target", "weight")
-            .withMetadata("target", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-        )
+        rows = training.rows.repartition(training.n_tasks, "hadm_id").sortWithinPartitions("hadm_id")
+        rows = _with_vector(rows, training.encoding).select(_VECTOR, "target", "weight")
+        rows = rows.withMetadata("target", {"ml_attr": {"type": "nominal", "num_vals": 2}})
         estimator = cls.estimator(featuresCol=_VECTOR, labelCol="target", weightCol="weight", **settings)
         return cls(training.encoding, settings, estimator.fit(rows))
 
@@ -68,27 +94,31 @@ class TreeModel(ABC):
         return {"settings": self.settings}
 
     def score(self, features: DataFrame) -> DataFrame:
-        scored = self.ensemble.transform(features.select("*", _as_vector(self.encoding.vector, self.encoding)))
+        scored = self.ensemble.transform(_with_vector(self.encoding.with_inputs(features), self.encoding))
         return scored.select(*features.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
     def explain(self, features: DataFrame) -> DataFrame:
-        inputs_by_feature = self.encoding.inputs_by_feature
-        owners = [feature for feature, inputs in enumerate(inputs_by_feature.values()) for _ in inputs]
-        leaves = [leaf for tree in self.trees(features.sparkSession) for leaf in leaves_of(tree, owners)]
-        return spread(features, "hadm_id").withColumns(
-            {
-                "contributions": shap_column(leaves, self.encoding.vector, len(inputs_by_feature)),
-                "base_value": F.lit(sum(leaf.expected_value for leaf in leaves)),
-            }
+        """Only the inputs that some tree splits on are passed to the SHAP kernel."""
+        trees = self.trees(features.sparkSession)
+        used = sorted({max(node.input, 0) for tree in trees for node in tree.values()})
+        places, owners = {position: place for place, position in enumerate(used)}, self.encoding.owners[used].tolist()
+        trees = [{n: replace(node, input=places.get(node.input, -1)) for n, node in tree.items()} for tree in trees]
+        leaves = [leaf for tree in trees for leaf in leaves_of(tree, owners)]
+        contributions = shap_column(leaves, _chosen_inputs(used, self.encoding), len(self.encoding.features))
+        return spread(self.encoding.with_inputs(features), "hadm_id").select(
+            *features.columns,
+            contributions.alias("contributions"),
+            F.lit(sum(leaf.expected_value for leaf in leaves)).alias("base_value"),
         )
 
     def trees(self, spark: SparkSession) -> list[dict[int, Node]]:
         """The nodes of each tree, whose number the settings bound. MLlib shows them only in saved form."""
-        folder = fresh_folder(spark, "trees")
-        self.save_parts(spark, folder)
+        with scratch_scope(spark):
+            folder = scratch_folder(spark, "trees", partial(self.save_parts, spark))
+            nodes = spark.read.parquet(f"{folder}/data").collect()
         weights = self.ensemble.treeWeights
         trees = defaultdict(dict)
-        for tree, node in spark.read.parquet(f"{folder}/data").collect():
+        for tree, node in nodes:
             split = ()
             if node.leftChild >= 0:
                 (threshold,) = node.split.leftCategoriesOrThreshold

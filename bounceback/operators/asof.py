@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.operators.ordered import Fold, ordered_groups
+from bounceback.operators.skew import HotKeys
 
 _TIME, _IS_PROBE = "_time", "_is_probe"
 
@@ -17,6 +18,7 @@ def fold_as_of(
     probe_time: str,
     event_time: str,
     *passes: Mapping[str, Fold],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each probe row aggregates over the events with its key and a time at or before its own.
 
@@ -32,7 +34,7 @@ def fold_as_of(
         ),
         allowMissingColumns=True,
     )
-    groups = ordered_groups(timeline, keys, [_TIME, _IS_PROBE])
+    groups = ordered_groups(timeline, keys, [_TIME, _IS_PROBE], hot)
     for folds in passes:
         groups = groups.fold(**folds)
     added = [name for folds in passes for name in folds]

@@ -1,14 +1,13 @@
-"""Logistic fits by Newton's method, any number of them in the same passes over the data.
+"""Logistic fits on sparse inputs by Newton's method, any number of them in the same passes over the data.
 
-MLlib's `LogisticRegression` takes neither the fractional targets of Platt scaling nor several problems at
-once, and on unscaled inputs it needs 50 to 90 passes where Newton's method needs about five. In each pass
-the tasks sum their rows' gradients and Hessians, a shuffle adds these up, and only the totals are fetched.
+A Newton step is solved by conjugate gradients, for which the tasks multiply their rows' Hessian with a vector.
+The preconditioner holds the Hessian's rows for a fixed number of *leading* inputs and a diagonal for the others,
+so all state is linear in the inputs. It misses only pairs of other inputs that meet in a row. These are rare
+categories, so a step takes few passes, and none beyond the first where no row has two of them.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,97 +18,173 @@ from bounceback.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_PASSES = 100
+MAX_STEPS = 100
+# The intercept, all numbers and this many of the most common categories lead.
+LEADING_CATEGORIES = 64
 # Convergence is quadratic, so the error left after a step this small is about its square.
 _LAST_STEP = 1e-5
 _LOSS_NOISE = 1e-12
+_SOLVED = 1e-4
 
 
 @dataclass(frozen=True)
-class Problem:
-    """One fit: the `group` of rows it learns from, and the inputs that get a coefficient other than 0."""
-
-    group: str
-    uses_input: Sequence[bool]
-    initial_intercept: float = 0.0
-
-
-def _loss_terms(inputs: np.ndarray, target: np.ndarray, weight: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """The weighted log loss at `point`, then its gradient, then its flattened Hessian."""
-    margin = inputs @ point
-    softplus = np.logaddexp(0.0, margin)
-    risk = np.exp(margin - softplus)
-    gradient = inputs.T @ (weight * (risk - target))
-    hessian = inputs.T @ (inputs * (weight * risk * (1.0 - risk))[:, None])
-    return np.concatenate([[weight @ (softplus - target * margin)], gradient, hessian.ravel()])
-
-
-def _partition_terms(
-    points: dict[str, dict[int, np.ndarray]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(float)
-    for batch in filter(len, batches):
-        inputs = batch["inputs"].flatten().to_numpy().reshape(len(batch), -1)
-        columns = (np.c_[inputs, np.ones(len(batch))], batch["target"].to_numpy(), batch["weight"].to_numpy())
-        groups = batch["group"].dictionary_encode()
-        for code, group in enumerate(groups.dictionary.to_pylist()):
-            members = groups.indices.to_numpy() == code
-            rows = [column[members] for column in columns]
-            for problem, point in points.get(group, {}).items():
-                totals[problem] += _loss_terms(*rows, point)
-    for problem, terms in totals.items():
-        yield pa.record_batch({"slot": problem * terms.size + np.arange(terms.size), "term": terms})
+class _Layout:
+    """The order of the coordinates: the intercept, the numbers, then the categories by falling frequency."""
+
+    coordinate_of_input: np.ndarray
+    n_numbers: int
+    n_leading: int
+
+    @property
+    def size(self) -> int:
+        return len(self.coordinate_of_input) + 1
+
+
+class _Rows:
+    """A batch as a dense matrix of its leading inputs, and the row and coordinate of each other input that is 1."""
+
+    def __init__(self, batch: pa.RecordBatch, layout: _Layout):
+        self.size, self.target, self.weight = layout.size, batch["target"].to_numpy(), batch["weight"].to_numpy()
+        self.leading = np.zeros((len(batch), layout.n_leading))
+        self.leading[:, 0] = 1
+        self.leading[:, 1 : layout.n_numbers + 1] = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1)
+        rows = batch["categories"].value_parent_indices().to_numpy()
+        coordinates = layout.coordinate_of_input[batch["categories"].flatten().to_numpy()]
+        leads = coordinates < layout.n_leading
+        self.leading[rows[leads], coordinates[leads]] = 1
+        self.rows, self.coordinates = rows[~leads], coordinates[~leads]
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        others = np.bincount(self.rows, vector[self.coordinates], len(self.leading))
+        return self.leading @ vector[: self.leading.shape[1]] + others
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        totals = np.bincount(self.coordinates, values[self.rows], self.size)
+        return np.concatenate([values @ self.leading, totals[self.leading.shape[1] :]])
+
+    def curvature(self, point: np.ndarray) -> np.ndarray:
+        margin = self.times(point)
+        return self.weight * np.exp(margin - 2 * np.logaddexp(0.0, margin))
+
+
+def _add_loss_terms(rows: _Rows, totals: np.ndarray, point: np.ndarray) -> None:
+    """Add a row with the loss and the number of pairs left out, then the gradient, diagonal and leading rows."""
+    margin, curvature, n_leading = rows.times(point), rows.curvature(point), rows.leading.shape[1]
+    softplus, n_others = np.logaddexp(0.0, margin), np.bincount(rows.rows, minlength=len(margin))
+    totals[0, :2] += rows.weight @ (softplus - rows.target * margin), n_others @ (n_others - 1)
+    totals[1] += rows.transposed_times(rows.weight * (np.exp(margin - softplus) - rows.target))
+    # Scaling the diagonal makes up for the pairs left out, and keeps the matrix positive definite.
+    totals[2] += np.bincount(rows.coordinates, (curvature * n_others)[rows.rows], rows.size)
+    weighted = rows.leading * curvature[:, None]
+    totals[3:, :n_leading] += rows.leading.T @ weighted
+    np.add.at(totals[3:].T, rows.coordinates, weighted[rows.rows])
+
+
+def _add_hessian_product(rows: _Rows, totals: np.ndarray, point: np.ndarray, vector: np.ndarray) -> None:
+    totals[0] += rows.transposed_times(rows.curvature(point) * rows.times(vector))
+
+
+def _sum_over(table: DataFrame, layout: _Layout, add: Callable, height: int, calls: list[tuple]) -> np.ndarray:
+    """For each call's arguments, the totals that `add` makes of all rows. This is one pass over the table."""
+    shape = (len(calls), height, layout.size)
+
+    def partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in filter(len, batches):
+            rows = _Rows(batch, layout)
+            for own, arguments in zip(totals, calls, strict=True):
+                add(rows, own, *arguments)
+        slots = np.flatnonzero(totals)
+        yield pa.record_batch({"slot": slots, "term": totals.flat[slots]})
+
+    terms = table.mapInArrow(partition_totals, "slot bigint, term double")
+    sums, totals = terms.groupBy("slot").agg(F.sum("term").alias("term")).toArrow(), np.zeros(shape)
+    totals.flat[sums["slot"].to_numpy()] = sums["term"].to_numpy()
+    return totals
+
+
+class _Step:
+    """The conjugate-gradient iteration for one Newton step."""
+
+    def __init__(self, totals: np.ndarray, gradient: np.ndarray, penalty: np.ndarray, free: np.ndarray):
+        n_leading = len(totals) - 3
+        hessian_rows = totals[3:] * free * free[:n_leading, None]
+        self._border, self._diagonal = hessian_rows[:, n_leading:], (totals[2] + penalty)[n_leading:]
+        corner = hessian_rows[:, :n_leading] + np.diag(penalty[:n_leading])
+        self._inverse = np.linalg.pinv(corner - self._border / self._diagonal @ self._border.T, hermitian=True)
+        self._residual, self.direction = gradient, self._precondition(gradient)
+        self._error = self._first_error = gradient @ self.direction
+        self.solved = totals[0, 1] == 0 or self._error <= 0
+        self.value = self.direction if self.solved else np.zeros_like(gradient)
+
+    def _precondition(self, vector: np.ndarray) -> np.ndarray:
+        leading, others = np.split(vector, [len(self._inverse)])
+        leading = self._inverse @ (leading - self._border @ (others / self._diagonal))
+        return np.concatenate([leading, (others - leading @ self._border) / self._diagonal])
+
+    def refine(self, product: np.ndarray) -> None:
+        """Advance, given the Hessian times `direction`."""
+        length = self._error / (self.direction @ product)
+        self.value, self._residual = self.value + length * self.direction, self._residual - length * product
+        correction = self._precondition(self._residual)
+        error = self._residual @ correction
+        self.direction, self._error = correction + error / self._error * self.direction, error
+        # Far from the optimum, a rough step does as well as an exact one.
+        self.solved = error <= np.clip(self._first_error, _SOLVED**2, 1e-2) * self._first_error
 
 
 class _Search:
-    """The state of one problem's damped Newton iteration. The intercept is the last coordinate."""
-
-    def __init__(self, problem: Problem, penalty: float):
-        self.group = problem.group
-        self.free = np.flatnonzero([*problem.uses_input, True])
-        self.penalty = np.append(np.full(len(problem.uses_input), penalty), 0.0)
-        self.point = np.append(np.zeros(len(problem.uses_input)), problem.initial_intercept)
-        self.best_point, self.best_loss = self.point, np.inf
+    """The state of one fit's damped Newton iteration."""
+
+    def __init__(self, layout: _Layout, uses_input: Sequence[bool], penalty: float):
+        self.free = np.ones(layout.size, bool)
+        self.free[layout.coordinate_of_input] = uses_input
+        self.penalty = np.append(0.0, np.full(layout.size - 1, penalty))
+        self.point = self._best_point = np.zeros(layout.size)
+        self._best_loss, self._gradient = np.inf, np.zeros(layout.size)
         self.converged = False
 
-    def advance(self, terms: np.ndarray) -> None:
-        """Take a Newton step from the evaluated point, or go halfway back if the last step overshot."""
-        size = self.point.size
-        loss = terms[0] + self.penalty @ self.point**2 / 2
-        if loss > self.best_loss * (1 + _LOSS_NOISE):
-            self.point = (self.point + self.best_point) / 2
-            return
-        gradient = terms[1 : size + 1] + self.penalty * self.point
-        hessian = terms[size + 1 :].reshape(size, size) + np.diag(self.penalty)
-        step = np.zeros(size)
-        step[self.free] = np.linalg.lstsq(hessian[np.ix_(self.free, self.free)], gradient[self.free], None)[0]
-        self.converged = np.abs(step).max() < _LAST_STEP or gradient @ step < loss * _LOSS_NOISE
-        self.best_point, self.best_loss, self.point = self.point, loss, self.point - step
-
-
-def fit_logistic(rows: DataFrame, problems: Sequence[Problem], penalty: float) -> list[tuple[list[float], float]]:
-    """The coefficients and intercept that minimise each problem's weighted log loss plus the L2 penalty.
-
-    `rows` is a saved table of non-null `group`, `inputs` (an array), `target` (from 0 to 1) and `weight`. The
-    penalty term is `penalty` times half the sum of squared coefficients; the intercept is free.
+    def begin_step(self, totals: np.ndarray) -> _Step | None:
+        """The step from the evaluated point. There is none if the last one overshot: the point goes halfway back."""
+        loss = totals[0, 0] + self.penalty @ self.point**2 / 2
+        if loss > self._best_loss * (1 + _LOSS_NOISE):
+            self.point = (self.point + self._best_point) / 2
+            return None
+        self._best_point, self._best_loss = self.point, loss
+        self._gradient = (totals[1] + self.penalty * self.point) * self.free
+        return _Step(totals, self._gradient, self.penalty, self.free)
+
+    def take(self, step: np.ndarray) -> None:
+        """Move by a solved step."""
+        self.converged = np.abs(step).max() < _LAST_STEP or self._gradient @ step < self._best_loss * _LOSS_NOISE
+        self.point = self.point - step
+
+
+def fit_logistic(
+    rows: DataFrame, n_numbers: int, category_shares: np.ndarray, selections: Sequence[Sequence[bool]], penalty: float
+) -> list[tuple[np.ndarray, float]]:
+    """For each selection of inputs, the coefficients and intercept that minimise the penalised, weighted log loss.
+
+    `rows` is a saved table of `numbers` (the first inputs), `categories` (the positions of those further
+    inputs that are 1), `target` and `weight`. `category_shares` tells how common each further input is. The
+    penalty term is `penalty`, above 0, times half the sum of squared coefficients; the intercept is free.
     """
-    searches = [_Search(problem, penalty) for problem in problems]
-    for _ in range(MAX_PASSES):
-        running = {number: search for number, search in enumerate(searches) if not search.converged}
-        if not running:
-            return [(search.point[:-1].tolist(), float(search.point[-1])) for search in searches]
-        points = defaultdict(dict)
-        for number, search in running.items():
-            points[search.group][number] = search.point
-        sums = (
-            rows.mapInArrow(partial(_partition_terms, points), "slot bigint, term double")
-            .groupBy("slot")
-            .agg(F.sum("term").alias("term"))
-            .toArrow()
-        )
-        size = searches[0].point.size
-        terms = np.zeros((len(searches), 1 + size + size * size))
-        terms.flat[sums["slot"].to_numpy()] = sums["term"].to_numpy()
-        for number, search in running.items():
-            search.advance(terms[number])
-    raise RuntimeError(f"The logistic fit did not converge in {MAX_PASSES} passes")
+    ranks = np.argsort(np.argsort(-category_shares, kind="stable"))
+    coordinates = 1 + np.concatenate([np.arange(n_numbers), n_numbers + ranks])
+    layout = _Layout(coordinates, n_numbers, 1 + n_numbers + min(len(ranks), LEADING_CATEGORIES))
+    searches = [_Search(layout, uses_input, penalty) for uses_input in selections]
+    rows = rows.select("numbers", F.array_compact("categories").alias("categories"), "target", "weight")
+    for _ in range(MAX_STEPS):
+        if not (running := [search for search in searches if not search.converged]):
+            return [(search.point[coordinates], float(search.point[0])) for search in searches]
+        totals = _sum_over(rows, layout, _add_loss_terms, 3 + layout.n_leading, [(each.point,) for each in running])
+        evaluated = zip(running, totals, strict=True)
+        steps = [(search, step) for search, own in evaluated if (step := search.begin_step(own))]
+        while unsolved := [(search, step) for search, step in steps if not step.solved]:
+            calls = [(search.point, step.direction) for search, step in unsolved]
+            products = _sum_over(rows, layout, _add_hessian_product, 1, calls)
+            for (search, step), (product,) in zip(unsolved, products, strict=True):
+                step.refine((product + search.penalty * step.direction) * search.free)
+        for search, step in steps:
+            search.take(step.value)
+    raise RuntimeError(f"The logistic fit did not converge in {MAX_STEPS} steps")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bounceback.functions.logic import column
-from bounceback.operators.skew import hot_keys, scatter
+from bounceback.operators.skew import HotKeys, hot_keys, scatter
 from bounceback.storage.scratch import materialize
 
 _SLICE, _TIE, _CARRY = "_slice", "_tie", "_carry"
@@ -115,10 +115,15 @@ class OrderedGroups:
         return self.sliced.join(carried, _SLICE).withColumns(results).drop(_CARRY)
 
 
-def ordered_groups(table: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-    """Group a table by `keys` and order each group ascending, nulls first. Ties come in no set order."""
+def ordered_groups(
+    table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], hot: HotKeys | None = None
+) -> OrderedGroups:
+    """Group a table by `keys` and order each group ascending, nulls first. Ties come in no set order.
+
+    Pass `hot` if the `hot_keys` are known, which saves a scan.
+    """
     ordering = [column(key) for key in order]
-    hot = hot_keys(table, keys)
+    hot = hot_keys(table, keys) if hot is None else hot
     if not hot:
         return OrderedGroups(keys, ordering, table, None)
     is_hot = F.xxhash64(*keys).isin(list(hot))

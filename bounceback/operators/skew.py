@@ -1,7 +1,7 @@
 """Finding hot keys, and joining without sending one to a single task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 
 MAX_CODE_LIST_BYTES = 8 * 2**20
 
+# The `xxhash64` of each hot key, with the number of pieces to cut it into.
+HotKeys = Mapping[int, int]
+
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Pieces are hashed to tasks, so they must be well below a task's share to even out.
 _PIECES_PER_TASK = 4
@@ -37,8 +40,8 @@ def spread(table: DataFrame, *keys: Column | str) -> DataFrame:
     return table.repartition(full_width(table), *keys)
 
 
-def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the `xxhash64` of each hot key, null included, to the number of pieces to cut it into.
+def hot_keys(table: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys of a table, null included. They also serve for any table made from a part of its rows.
 
     A key is hot if it alone exceeds a task's fair share of the rows, so there are fewer hot keys than shuffle
     partitions. Sizes are estimated from a sample. They steer only where rows go, never what is computed.
@@ -70,19 +73,22 @@ def scatter(table: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *table.columns)
 
 
-def join_skewed(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_skewed(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Equi-join a table that may have hot keys to one that has few rows per key.
 
     A small `lookup` is broadcast. Otherwise both sides are shuffled: the facts of each hot key are salted over
     many tasks, and only that key's lookup rows are copied to them. `how` is `inner`, `left`, `left_semi` or
-    `left_anti`. Select the needed columns of `facts` first, since salting reads them all.
+    `left_anti`. Select the needed columns of `facts` first, since salting reads them all. Pass `hot` if the
+    `hot_keys` are known, which saves a scan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = hot_keys(facts, keys)
+    hot = hot_keys(facts, keys) if hot is None else hot
     if not hot:
         return facts.join(lookup, keys, how)
     pieces_by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))

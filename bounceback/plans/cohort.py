@@ -8,6 +8,7 @@ from bounceback.functions.clinical import discharge_conditions, is_qualifying_co
 from bounceback.functions.logic import all_of, named
 from bounceback.functions.times import calendar_days
 from bounceback.operators.ordered import Rows, min_of, ordered_groups
+from bounceback.operators.skew import HotKeys
 from bounceback.storage.scratch import materialize_if_large
 
 STAY_COLUMNS = ("subject_id", "hadm_id", "admittime", "dischtime", "admission_type", "race", "insurance")
@@ -48,19 +49,24 @@ def _with_outcome(stays: DataFrame, rules: CohortRules) -> DataFrame:
     return stays.withColumns({"days_to_next_admission": gap, rules.label: label})
 
 
-def label_stays(stays: DataFrame, rules: CohortRules = DIABETES) -> DataFrame:
+def label_stays(stays: DataFrame, rules: CohortRules = DIABETES, hot_patients: HotKeys | None = None) -> DataFrame:
     """Label each stay by the patient's next stay among `stays`.
 
     A return that is not among them, such as one that ended in death, is no readmission. A patient's last
-    stay is labelled 0, however short the follow-up.
+    stay is labelled 0, however short the follow-up. The stays are saved first unless no patient is hot, in
+    which case they are read just once.
     """
-    timelines = ordered_groups(materialize_if_large(stays, "stays"), ["subject_id"], ["admittime", "hadm_id"])
+    if hot_patients is None or hot_patients:
+        stays = materialize_if_large(stays, "stays")
+    timelines = ordered_groups(stays, ["subject_id"], ["admittime", "hadm_id"], hot_patients)
     return _with_outcome(timelines.fold(next_admittime=min_of("admittime", Rows.AFTER)).rows(), rules)
 
 
-def build_cohort(admissions: DataFrame, diagnoses: DataFrame, rules: CohortRules = DIABETES) -> DataFrame:
+def build_cohort(
+    admissions: DataFrame, diagnoses: DataFrame, rules: CohortRules = DIABETES, hot_patients: HotKeys | None = None
+) -> DataFrame:
     """One labelled row per eligible stay, in no set order."""
-    return label_stays(eligible_stays(admissions, diagnoses, rules), rules)
+    return label_stays(eligible_stays(admissions, diagnoses, rules), rules, hot_patients)
 
 
 def in_timeline_order(cohort: DataFrame) -> DataFrame:

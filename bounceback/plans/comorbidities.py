@@ -4,17 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from bounceback.concepts import COMORBIDITIES
 from bounceback.functions.logic import all_matches, named
 from bounceback.functions.numeric import zero_if_null
 from bounceback.operators.skew import join_code_list
-from bounceback.plans.diagnoses import drop_unmapped
+from bounceback.plans.diagnoses import count_unmapped
 from bounceback.plans.history import with_prior_stays
 from bounceback.storage.scratch import materialize
-from bounceback.storage.tables import fetch_at_most
-
-MAX_FLAG_COLUMNS = 1000
 
 
 def flag_name(category: str) -> str:
@@ -22,9 +20,14 @@ def flag_name(category: str) -> str:
     return f"elix_{category.lower()}"
 
 
+def flagged_category(flag: StructField) -> str:
+    """The category that a column flags, spelt as in the category tables if the column still records that."""
+    return flag.metadata.get("category") or flag.name.removeprefix(flag_name("")).upper()
+
+
 def listed_categories(rules: DataFrame) -> list[str]:
-    """All categories that the rules know, sorted. Each will be a column, which bounds their number."""
-    return sorted(row.category for row in fetch_at_most(rules.select("category"), MAX_FLAG_COLUMNS, "categories"))
+    """All categories that the rules know, sorted, for a caller who wants a column for each."""
+    return sorted(row.category for row in rules.select("category").dropna().distinct().collect())
 
 
 def flagged_categories(categories: Sequence[str] = COMORBIDITIES) -> Column:
@@ -32,23 +35,34 @@ def flagged_categories(categories: Sequence[str] = COMORBIDITIES) -> Column:
     return all_matches({category: F.col(flag_name(category)) for category in categories})
 
 
-def flag_comorbidities(
+def summarize_codes(
     translated: DataFrame, code_map: DataFrame, rules: DataFrame, categories: Sequence[str] = COMORBIDITIES
 ) -> DataFrame:
-    """One flag per category for each stay that has a mapped code.
+    """Per stay with diagnoses: a flag per category, null unless it `has_codes` that map, and its `n_unmapped` rows.
 
     A flag is true if the category is present and the more severe one that `rules` names for it is not. Each
     code is first told which categories it shows and which it overrides, so one aggregation settles both.
     """
     overrides = rules.select(*named(category=F.col("suppressed_by"), overrides=F.col("category")))
     effects = code_map.join(overrides, "category", "left")
-    codes = drop_unmapped(translated).select("hadm_id", "icd10_code")
+    has_codes = F.count("icd10_code") > 0
 
     def flag(category: str) -> Column:
         present, overridden = (F.bool_or(F.col(c).eqNullSafe(category)) for c in ("category", "overrides"))
-        return (present & ~overridden).alias(flag_name(category))
+        return F.when(has_codes, present & ~overridden).alias(flag_name(category), metadata={"category": category})
+
+    return (
+        join_code_list(translated.select("hadm_id", "icd10_code"), effects, ["icd10_code"], "left")
+        .groupBy("hadm_id")
+        .agg(*map(flag, categories), *named(has_codes=has_codes, n_unmapped=count_unmapped()))
+    )
+
 
-    return join_code_list(codes, effects, ["icd10_code"], "left").groupBy("hadm_id").agg(*map(flag, categories))
+def flag_comorbidities(
+    translated: DataFrame, code_map: DataFrame, rules: DataFrame, categories: Sequence[str] = COMORBIDITIES
+) -> DataFrame:
+    """The flags of `summarize_codes` for each stay that has a mapped code."""
+    return summarize_codes(translated, code_map, rules, categories).where("has_codes").drop("has_codes", "n_unmapped")
 
 
 def score_comorbidities(

@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from bounceback.concepts import MISSING_SUBGROUP, OLDEST_REPORTED_AGE, SUBGROUP_DIMENSIONS
 from bounceback.functions.clinical import age_band
-from bounceback.operators.skew import join_skewed
+from bounceback.operators.skew import HotKeys, join_skewed
 
 
-def demographic_features(stays: DataFrame, patients: DataFrame) -> DataFrame:
+def demographic_features(stays: DataFrame, patients: DataFrame, hot_patients: HotKeys | None = None) -> DataFrame:
     """Gender and anchor age for each stay whose patient is known."""
-    return join_skewed(
-        stays.select("hadm_id", "subject_id"),
-        patients.select("subject_id", "gender", "anchor_age"),
-        ["subject_id"],
-    ).drop("subject_id")
+    asked, known = stays.select("hadm_id", "subject_id"), patients.select("subject_id", "gender", "anchor_age")
+    return join_skewed(asked, known, ["subject_id"], hot=hot_patients).drop("subject_id")
 
 
 def ages_at_admission(stays: DataFrame, patients: DataFrame) -> DataFrame:

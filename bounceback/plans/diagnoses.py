@@ -1,14 +1,15 @@
 """Bringing the diagnoses of both coding eras onto common ground."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from bounceback.concepts import DIAGNOSIS_GROUPS, OTHER_DIAGNOSES
 from bounceback.functions.clinical import diagnosis_group, normalised_code
 from bounceback.functions.logic import named
-from bounceback.functions.numeric import zero_if_null
 from bounceback.functions.text import strip
 from bounceback.operators.skew import join_code_list, join_skewed
 
@@ -55,13 +56,18 @@ def drop_unmapped(translated: DataFrame) -> DataFrame:
     return translated.where(F.col("icd10_code").isNotNull())
 
 
-def report_unmapped(stays: DataFrame, translated: DataFrame) -> int:
-    """Count the stays' rows that `drop_unmapped` loses, and warn if there are any."""
-    per_stay = translated.where(F.col("icd10_code").isNull()).groupBy("hadm_id").count()
-    (n_unmapped,) = per_stay.join(stays, "hadm_id", "left_semi").agg(zero_if_null(F.sum("count"))).first()
-    if n_unmapped:
+def count_unmapped() -> Column:
+    """An aggregate that counts the rows which `drop_unmapped` loses."""
+    return F.count_if(F.col("icd10_code").isNull())
+
+
+@contextmanager
+def unmapped_reported(table: DataFrame, total: Column) -> Iterator[DataFrame]:
+    """Yield the table, which the block must compute; then warn if the aggregate `total` counted unmapped rows."""
+    counts = Observation()
+    yield table.observe(counts, total.alias("unmapped"))
+    if n_unmapped := counts.get.get("unmapped"):
         log.warning("Dropped %d diagnosis rows that the crosswalk cannot translate", n_unmapped)
-    return n_unmapped
 
 
 def group_diagnoses(diagnoses: DataFrame) -> DataFrame:

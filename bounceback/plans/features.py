@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from bounceback.concepts import COMORBIDITIES, KEY_LAB_ITEMS
-from bounceback.plans.comorbidities import flag_comorbidities, flag_name
+from bounceback.operators.skew import HotKeys, hot_keys
+from bounceback.plans.comorbidities import flag_comorbidities, flag_name, summarize_codes
 from bounceback.plans.demographics import demographic_features
 from bounceback.plans.diagnoses import best_translations, with_icd10
 from bounceback.plans.history import utilization_features
@@ -58,16 +59,32 @@ def attach_blocks(stays: DataFrame, blocks: Iterable[DataFrame]) -> DataFrame:
     return joined.select(*stays.columns, *joined.columns[len(stays.columns) :])
 
 
-def attach_features(stays: DataFrame, records: Records, categories: Sequence[str] = COMORBIDITIES) -> DataFrame:
+def attach_features(
+    stays: DataFrame,
+    records: Records,
+    categories: Sequence[str] = COMORBIDITIES,
+    hot_patients: HotKeys | None = None,
+    with_unmapped: bool = False,
+) -> DataFrame:
     """Add comorbidities, last lab values, medications, utilization and demographics to the stays.
 
     `stays` is read once per block, so pass a saved table. It needs no labels, so new discharges will do.
+    `hot_patients` are the `hot_keys` of the admissions, if known already. `with_unmapped` adds `n_unmapped`, the
+    stay's diagnosis rows without a translation.
     """
+    if hot_patients is None:
+        hot_patients = hot_keys(records.admissions, ["subject_id"])
+
+    def comorbidities() -> DataFrame:
+        codes = summarize_codes(translated_diagnoses(records), records.code_map, records.comorbidity_rules, categories)
+        return codes.join(stays, "hadm_id", "left_semi").drop("has_codes")
+
     blocks = [
-        lambda: comorbidity_features(stays, records, categories),
+        comorbidities,
         lambda: last_values(stays, records.labevents),
         lambda: summarize_medications(stays, records.prescriptions),
-        lambda: utilization_features(stays, records.admissions),
-        lambda: demographic_features(stays, records.patients),
+        lambda: utilization_features(stays, records.admissions, hot_patients),
+        lambda: demographic_features(stays, records.patients, hot_patients),
     ]
-    return attach_blocks(stays, run_concurrently(stays.sparkSession, blocks))
+    features = attach_blocks(stays, run_concurrently(stays.sparkSession, blocks))
+    return features if with_unmapped else features.drop("n_unmapped")

@@ -14,9 +14,12 @@ from bounceback.functions.numeric import zero_if_null
 from bounceback.functions.times import calendar_days, elapsed_days, just_after, plus_days
 from bounceback.operators.asof import fold_as_of
 from bounceback.operators.ordered import Rows, max_of, min_of, sum_of
+from bounceback.operators.skew import HotKeys
 
 
-def with_prior_stays(stays: DataFrame, history: DataFrame, keys: Sequence[str] = ("subject_id",)) -> DataFrame:
+def with_prior_stays(
+    stays: DataFrame, history: DataFrame, keys: Sequence[str] = ("subject_id",), hot: HotKeys | None = None
+) -> DataFrame:
     """Add `n_prior_stays` and the `first_discharge` and `last_discharge` among them.
 
     A stay recorded as ending at or before its own admission meets its own discharge on the timeline. The
@@ -39,6 +42,7 @@ def with_prior_stays(stays: DataFrame, history: DataFrame, keys: Sequence[str] =
             "second_earliest": min_of(F.when(F.col("n_ended") > 1, ended)),
             "second_latest": max_of(F.when(is_discharge, F.col("latest"))),
         },
+        hot=hot,
     )
     n_prior = F.col("n_ended") - F.when(F.col("dischtime") <= F.col("admittime"), 1).otherwise(0)
     first, last = (
@@ -50,10 +54,10 @@ def with_prior_stays(stays: DataFrame, history: DataFrame, keys: Sequence[str] =
     )
 
 
-def utilization_features(stays: DataFrame, history: DataFrame) -> DataFrame:
+def utilization_features(stays: DataFrame, history: DataFrame, hot_patients: HotKeys | None = None) -> DataFrame:
     """Per stay, the number of prior stays and the whole days since the latest of them."""
     asked = stays.select("hadm_id", "subject_id", "admittime", "dischtime")
-    return with_prior_stays(asked, history).select(
+    return with_prior_stays(asked, history, hot=hot_patients).select(
         "hadm_id",
         F.col("n_prior_stays").alias("prior_admission_count"),
         elapsed_days("last_discharge", "admittime").alias("days_since_last_discharge"),

@@ -18,13 +18,13 @@ from bounceback.functions.times import earliest_value, elapsed_days, just_after,
 from bounceback.operators.asof import fold_as_of
 from bounceback.operators.intervals import latest_covering
 from bounceback.operators.ordered import max_of
-from bounceback.operators.skew import join_skewed
+from bounceback.operators.skew import join_code_list, join_skewed
 from bounceback.storage.scratch import materialize_if_large
-from bounceback.storage.tables import fetch_at_most
+from bounceback.storage.tables import literal_table
 
 LabItems = Mapping[str, Sequence[int]]
 
-MAX_NAMED_ITEMS = 100_000
+_SUMMARIZED = ("hadm_id", "labevent_id", "charttime", "valuenum")
 
 
 def last_value_name(analyte: str) -> str:
@@ -70,22 +70,26 @@ def last_values(stays: DataFrame, labevents: DataFrame, items: LabItems = KEY_LA
     return readings.select("hadm_id", *[F.col(name)["valuenum"].alias(last_value_name(name)) for name in items])
 
 
-def summary_items(dictionary: DataFrame, labels: Mapping[str, str] = BLOOD_LAB_LABELS) -> LabItems:
-    """The key analytes' items, and those that the dictionary lists for blood under the further `labels`.
+def listed_results(labevents: DataFrame, items: LabItems) -> DataFrame:
+    """The results of some items, with their `analyte`."""
+    return labevents.where(is_listed_item(items)).withColumn("analyte", analyte_of(items))
 
-    The ids are fetched so that they can filter the scan of the results.
-    """
+
+def summary_results(
+    labevents: DataFrame, dictionary: DataFrame, labels: Mapping[str, str] = BLOOD_LAB_LABELS
+) -> DataFrame:
+    """As `listed_results`, for the key items and those that the dictionary lists for blood under further `labels`."""
+    key_items = [(item, analyte) for analyte, items in KEY_LAB_ITEMS.items() for item in items]
     analyte = first_match({name: fold_name("label") == label for name, label in labels.items()})
-    blood = dictionary.where((fold_name("fluid") == "blood") & ~is_listed_item(KEY_LAB_ITEMS))
-    found = fetch_at_most(blood.select(analyte.alias("analyte"), "itemid").dropna(), MAX_NAMED_ITEMS, "items")
-    return KEY_LAB_ITEMS | {name: sorted(item for owner, item in found if owner == name) for name in labels}
+    blood = dictionary.where((fold_name("fluid") == "blood") & ~is_listed_item(KEY_LAB_ITEMS) & analyte.isNotNull())
+    named_items = blood.groupBy("itemid").agg(F.min(analyte))
+    items = literal_table(dictionary.sparkSession, key_items, "itemid bigint, analyte string").union(named_items)
+    return join_code_list(labevents.select("itemid", *_SUMMARIZED), items, ["itemid"])
 
 
-def summarize_labs(stays: DataFrame, labevents: DataFrame, items: LabItems) -> DataFrame:
-    """The course of each analyte from admission to discharge: first, last, range, mean, worst and change."""
-    results = labevents.where(is_listed_item(items) & is_finite("valuenum")).select(
-        "hadm_id", "labevent_id", analyte_of(items).alias("analyte"), "charttime", "valuenum"
-    )
+def summarize_labs(stays: DataFrame, results: DataFrame) -> DataFrame:
+    """The course of each `analyte` from admission to discharge: first, last, range, mean, worst and change."""
+    results = results.where(is_finite("valuenum")).select("analyte", *_SUMMARIZED)
     times = stays.select("hadm_id", "admittime", "dischtime")
     summary = (
         join_skewed(results.dropna(subset="hadm_id"), times, ["hadm_id"])

@@ -13,7 +13,7 @@ from bounceback.functions.text import fold_name
 from bounceback.functions.times import earliest_value, latest_value
 from bounceback.operators.ordered import Rows, max_of, ordered_groups
 from bounceback.operators.skew import join_skewed
-from bounceback.plans.labs import summarize_labs
+from bounceback.plans.labs import listed_results, summarize_labs
 from bounceback.storage.scratch import materialize_if_large
 
 _PLAIN_NUMBER = r"\A[0-9]+(\.[0-9]+)?\z"
@@ -104,9 +104,8 @@ def steady_insulin_with_rising_creatinine(
     stays: DataFrame, prescriptions: DataFrame, labevents: DataFrame
 ) -> DataFrame:
     """Flag stays that ended on an unchanged insulin dose although kidney function worsened."""
-    creatinine = summarize_labs(stays, labevents, {"creatinine": KEY_LAB_ITEMS["creatinine"]}).select(
-        "hadm_id", F.col("value_change").alias("creatinine_change")
-    )
+    results = listed_results(labevents, {"creatinine": KEY_LAB_ITEMS["creatinine"]})
+    creatinine = summarize_labs(stays, results).select("hadm_id", F.col("value_change").alias("creatinine_change"))
     flagged = (F.col("dose_change") == "steady") & (F.col("creatinine_change") > 0)
     return (
         insulin_doses(stays, prescriptions)

@@ -7,6 +7,7 @@ from bounceback.plans import cohort, comorbidities, diagnoses, features, history
 from bounceback.plans.demographics import ages_at_admission
 from bounceback.plans.splits import TRAIN, balancing_weight, in_split, label_counts, with_split
 from bounceback.plans.study_data import StudyData
+from bounceback.storage.scratch import materialize
 
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +29,10 @@ def code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 def translate_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's diagnoses as ICD-10 codes. Logs how many rows had none."""
     data = StudyData.from_parquet(spark, data_dir)
-    diagnoses.report_unmapped(data.stays, features.translated_diagnoses(data))
     billed = diagnoses.diagnoses_of(data.stays, data.diagnoses_icd)
     translated = diagnoses.with_icd10(billed, diagnoses.best_translations(data.gem))
-    return diagnoses.drop_unmapped(translated).drop("normalised_code")
+    with diagnoses.unmapped_reported(translated.drop("normalised_code"), diagnoses.count_unmapped()) as counted:
+        return materialize(diagnoses.drop_unmapped(counted), "translated-diagnoses")
 
 
 def diagnosis_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def last_lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The course of seven analytes over each cohort stay."""
     data = StudyData.from_parquet(spark, data_dir)
-    return labs.summarize_labs(data.stays, data.labevents, labs.summary_items(data.d_labitems))
+    return labs.summarize_labs(data.stays, labs.summary_results(data.labevents, data.d_labitems))
 
 
 def latest_patient_hba1c(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from bounceback.operators.skew import HotKeys, hot_keys
 from bounceback.plans.cohort import build_cohort, eligible_stays
 from bounceback.plans.features import attach_features
 from bounceback.sources.records import Records
@@ -13,6 +14,11 @@ from bounceback.storage.scratch import materialize, materialize_if_large
 class StudyData(Records):
     """`Records` that also derive the default cohort and its features, each at most once per instance."""
 
+    @cached_property
+    def hot_patients(self) -> HotKeys:
+        """The patients with too many stays for one task, for every step that groups stays by patient."""
+        return hot_keys(self.admissions, ["subject_id"])
+
     @cached_property
     def stays(self) -> DataFrame:
         """The cohort without labels, which spares the sort of every patient's timeline."""
@@ -21,7 +27,7 @@ class StudyData(Records):
     @cached_property
     def cohort(self) -> DataFrame:
         """The labelled cohort."""
-        return materialize_if_large(build_cohort(self.admissions, self.diagnoses_icd), "cohort")
+        return materialize_if_large(self._build_cohort(), "cohort")
 
     @cached_property
     def features(self) -> DataFrame:
@@ -30,4 +36,7 @@ class StudyData(Records):
 
     def build_features(self) -> DataFrame:
         """The modelling table for a single pass. Only the cohort, which every block reads, is saved."""
-        return attach_features(materialize(build_cohort(self.admissions, self.diagnoses_icd), "cohort"), self)
+        return attach_features(materialize(self._build_cohort(), "cohort"), self, hot_patients=self.hot_patients)
+
+    def _build_cohort(self) -> DataFrame:
+        return build_cohort(self.admissions, self.diagnoses_icd, hot_patients=self.hot_patients)

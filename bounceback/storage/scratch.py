@@ -1,10 +1,12 @@
 """Intermediate tables, kept under `spark.checkpoint.dir` where the loss of an executor cannot reach them."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +16,19 @@ from bounceback.storage.sizes import is_small
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
+@cache
+def _local_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="bounceback-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bounceback-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,21 +37,26 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/bounceback-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame, purpose: str) -> DataFrame:
-    """Compute a table once for several readers, and cut its lineage.
-
-    Unlike a cache, the copy survives lost executors. Unlike `checkpoint`, it is compressed by column, lets
-    each reader prune and filter, and tells the optimizer its true size. Its folder, which this call creates,
-    goes away with the enclosing `scratch_scope`, or else when the application ends.
-    """
-    spark = table.sparkSession
+def scratch_folder(spark: SparkSession, purpose: str, write: Callable[[str], object]) -> str:
+    """Have `write` fill a new folder. It goes away with the enclosing `scratch_scope`, or else with the application."""
     folder = fresh_folder(spark, purpose)
-    table.write.mode("errorifexists").parquet(folder)
+    write(folder)
     if (made := _made_in_scope.get()) is None:
         storage, location = files.locate(spark, folder)
         storage.deleteOnExit(location)
     else:
         made.append(folder)
+    return folder
+
+
+def materialize(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table once for several readers, and cut its lineage.
+
+    Unlike a cache, the copy survives lost executors. Unlike `checkpoint`, it is compressed by column, lets
+    each reader prune and filter, and tells the optimizer its true size. It lies in a `scratch_folder`.
+    """
+    spark = table.sparkSession
+    folder = scratch_folder(spark, purpose, table.write.mode("errorifexists").parquet)
     return spark.read.schema(table.schema).parquet(folder)
 
 

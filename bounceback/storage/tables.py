@@ -1,9 +1,9 @@
-"""Saving a table, and passing the few rows of a model's parameters in and out of Spark."""
+"""Saving a table, and passing a few rows of parameters or figures to Spark."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,14 +34,6 @@ def save_table(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def fetch_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table of parameters. Fails if there are more than `limit`, so none is ever left out."""
-    rows = table.limit(limit + 1).toArrow().to_pylist()
-    if len(rows) > limit:
-        raise ValueError(f"Expected at most {limit} {what}, but found more")
-    return [Row(**row) for row in rows]
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few parameters or figures as a table whose size Spark knows and that needs no Python worker."""
     fields = StructType.fromDDL(schema)

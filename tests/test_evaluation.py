@@ -49,6 +49,18 @@ def test_platt_reaches_its_targets_on_separable_risks_of_zero_and_one(spark):
     assert by_key(calibrated, "risk", "calibrated_risk") == pytest.approx({0.0: 0.001, 1.0: 0.9}, abs=1e-8)
 
 
+def test_platt_fits_any_number_of_models(spark):
+    scores = spark.range(10_001 * 3).selectExpr(
+        "string(id div 3) AS model_name",
+        "'calibration' AS split",
+        "if(id % 3 = 0, 0.5 + id / 1e5, 0.1D) AS risk",
+        f"int(id % 3 = 0) AS {LABEL}",
+    )
+    calibrated = Platt.fit(calibration_counts(scores)).apply(scores)
+    counts = calibrated.groupBy(F.round("calibrated_risk", 7).alias("risk")).count()
+    assert by_key(counts, "risk", "count") == {0.6666667: 10_001, 0.25: 20_002}
+
+
 def test_isotonic_pools_interpolates_and_holds_its_ends(spark, tmp_path):
     held = calibration_rows(spark, [(0.1, 0), (0.2, 1), (0.3, 0), (0.5, 1)])
     Isotonic.fit(calibration_counts(held)).save(spark, str(tmp_path))

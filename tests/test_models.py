@@ -15,14 +15,19 @@ from bounceback.jobs.queries import batch_risk_scoring
 from bounceback.models import queries
 from bounceback.models.attributions import attribute, rank_features, top_reasons
 from bounceback.models.encoding import TrainingSet
+from bounceback.models.logistic import LogisticModel
 from bounceback.models.risk_model import RiskModel, fit_all_classifiers
 from bounceback.models.selection import ablate, cross_validate, feature_blocks
 from bounceback.models.study import SECTIONS, run_study
 from bounceback.models.tree_shap import Node, leaves_of, shap_values
-from bounceback.models.trees import ForestModel
+from bounceback.models.trees import BoostedModel, ForestModel
+from bounceback.operators import newton
+from bounceback.plans.features import NUMBERS
 from bounceback.plans.splits import TEST, TRAIN, in_split, with_split
 from bounceback.plans.study_data import StudyData
 from bounceback.specs import spec_sql
+from bounceback.storage import files
+from bounceback.storage.scratch import fresh_folder
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, physical_plan, run_sql
 
@@ -45,6 +50,7 @@ class ExactModel:
         fitted, label = self.inputs[self.stays.fitted], self.stays[LABEL][self.stays.fitted].to_numpy()
         weight = len(label) / 2 / np.bincount(label)[label]
         *coefficients, intercept = brute_force.logistic_fit(fitted, label, weight, penalty=1)
+        self.coefficients = dict(zip(self.inputs, coefficients, strict=True))
         self.risk = brute_force.sigmoid(self.inputs @ coefficients + intercept)
         self.contributions = ((self.inputs - fitted.mean()) * coefficients).T.groupby(feature_of).sum().T
         held = self.stays.split == "calibration"
@@ -72,7 +78,49 @@ def classifiers(larger_features):
 def test_logistic_regression_is_the_penalised_optimum(spark, data_dir, tmp_path):
     risks = queries.train_logistic_regression(spark, data_dir, str(tmp_path))
     assert by_key(risks, "hadm_id", "risk") == pytest.approx(exact_model(data_dir).risk.to_dict(), abs=1e-8)
-    assert set(RiskModel.load(spark, str(tmp_path)).classifier.coefficients) == set(exact_model(data_dir).inputs)
+    saved = RiskModel.load(spark, str(tmp_path)).classifier.named_coefficients()
+    assert by_key(saved, "input_name", "coefficient") == pytest.approx(exact_model(data_dir).coefficients, abs=1e-7)
+
+
+def test_the_optimum_does_not_depend_on_which_inputs_lead(data, data_dir, monkeypatch):
+    monkeypatch.setattr(newton, "LEADING_CATEGORIES", 8)
+    risks = by_key(RiskModel.fit(data.features, method="none").score(data.features), "hadm_id", "risk")
+    assert risks == pytest.approx(exact_model(data_dir).risk.to_dict(), abs=1e-8)
+
+
+@pytest.fixture(scope="module")
+def many_categories(spark):
+    """Made-up stays with 5,000 texts: 4,900 races, 97 insurers, two genders and one admission type."""
+    texts = "string(id % 4900) AS race", "string(id % 97) AS insurance", "string(id % 2) AS gender", "'' admission_type"
+    label = f"int(pmod(hash(id), 100) < 10 + 60 * int(id % 97 = 5) + 30 * (id % 2)) AS {LABEL}"
+    numbers = [f"double(pmod(hash(id, '{name}'), 50)) AS {name}" for name in NUMBERS]
+    stays = spark.range(7_000).selectExpr("id AS hadm_id", *texts, label, *numbers)
+    return stays, TrainingSet.prepare(stays)
+
+
+def test_five_thousand_categories_are_encoded_and_fitted_to_the_optimum(many_categories):
+    stays, training = many_categories
+    model = LogisticModel.fit(training)
+    inputs = training.encoding.long_inputs(stays).toPandas()
+    coefficients = model.named_coefficients().toPandas().set_index("input_name").coefficient
+    assert (len(coefficients), len(inputs)) == (14 + 5_000, (14 + 4) * 7_000)
+
+    # The loss is convex, so a point where its gradient vanishes is the optimum.
+    margins = (inputs.value * inputs.input_name.map(coefficients)).groupby(inputs.hadm_id).sum() + model.intercept
+    scored = model.score(stays).toPandas().set_index("hadm_id").sort_index()
+    errors = (scored.risk - scored[LABEL]) * 3_500 / scored.groupby(LABEL).risk.transform("size")
+    gradient = (inputs.value * inputs.hadm_id.map(errors)).groupby(inputs.input_name).sum() + coefficients
+    np.testing.assert_allclose(scored.risk, brute_force.sigmoid(margins), atol=1e-12)
+    assert max(gradient.abs().max(skipna=False), abs(errors.sum())) < 1e-6
+
+
+def test_trees_split_on_and_explain_one_of_five_thousand_categories(spark, many_categories):
+    stays, training = many_categories
+    model = BoostedModel.fit(training, maxIter=1)
+    explained = attribute(model, stays.where("insurance = '5'")).toPandas()
+    assert explained.groupby("feature").contribution.mean().idxmax() == "insurance"
+    scratch = fresh_folder(spark, "any").rpartition("/")[0]
+    assert not [name for name in files.list_names(spark, scratch) if name.startswith("trees-")]
 
 
 def test_batch_scoring_gives_calibrated_risks_and_needs_no_label(spark, awkward_dir, awkward, tmp_path):
