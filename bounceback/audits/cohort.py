@@ -17,9 +17,14 @@ from bounceback.plans.demographics import with_subgroups
 from bounceback.storage.scratch import materialize_if_large
 
 
+def most_frequent_first(counts: DataFrame) -> DataFrame:
+    """Sort a table of values and their numbers of rows `n`."""
+    return counts.orderBy(F.desc("n"), *counts.drop("n").columns)
+
+
 def value_counts(table: DataFrame, column: str) -> DataFrame:
     """Each value of a column, null included, with its number of rows `n`; the most frequent comes first."""
-    return table.groupBy(column).agg(F.count("*").alias("n")).orderBy(F.desc("n"), column)
+    return most_frequent_first(table.groupBy(column).agg(F.count("*").alias("n")))
 
 
 def eligibility(admissions: DataFrame, diagnoses: DataFrame, rules: CohortRules = DIABETES) -> DataFrame:

@@ -1,6 +1,7 @@
 """The command line: `python -m bounceback <command>`, or `spark-submit bounceback/__main__.py <command>`."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
@@ -8,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.audits import queries as audit_queries
+from bounceback.audits.cohort import most_frequent_first
 from bounceback.concepts import COMORBIDITIES, DIABETES, CohortRules
 from bounceback.evaluation import queries as evaluation_queries
 from bounceback.evaluation.calibration import CALIBRATIONS
@@ -24,12 +26,11 @@ from bounceback.plans import queries as plan_queries
 from bounceback.plans.study_data import StudyData
 from bounceback.session import build_session
 from bounceback.sources.export import ExportError
-from bounceback.storage.scratch import materialize
 from bounceback.storage.tables import save_table
 from bounceback.streaming import labels, labs, medications, monitor, scoring
 from bounceback.streaming.feeds import StreamJob, read_feed
 
-SHOWN_ROWS = 100
+PREVIEW_ROWS = 20
 
 QUERIES = {
     name: function
@@ -61,14 +62,18 @@ _PATHS = {
 }
 
 
-def _show(table: DataFrame) -> None:
-    table.show(SHOWN_ROWS, truncate=False)
+def _print_all(table: DataFrame) -> None:
+    """Print every row, a partition at a time. Text is quoted, which shows padding and tells empty from null."""
+    print(*table.columns, sep="\t")
+    for row in table.toLocalIterator(prefetchPartitions=True):
+        print(*[json.dumps(value, ensure_ascii=False, default=str) for value in row], sep="\t")
 
 
 def _cohort(spark: SparkSession, args: Namespace) -> None:
     """Build the labelled cohort from a CSV export."""
     if args.check_discharge_locations:
-        _show(discharge_locations(spark, args.export_dir))
+        locations = discharge_locations(spark, args.export_dir)
+        _print_all(most_frequent_first(save_table(locations, args.out)) if args.out else locations)
     else:
         rules = CohortRules(keep_unknown_location=not args.strict, horizon_days=args.horizon_days)
         run_cohort_job(spark, args.export_dir, args.out, rules)
@@ -81,18 +86,17 @@ def _warehouse_cohort(spark: SparkSession, args: Namespace) -> None:
 
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Attach all features to a saved cohort."""
-    categories = None if args.all_categories else args.categories
-    run_feature_job(spark, args.export_dir, args.cohort, args.gem, args.out, categories)
+    run_feature_job(spark, args.export_dir, args.cohort, args.gem, args.out, args.categories)
 
 
 def _chain(spark: SparkSession, args: Namespace) -> None:
     """Build the cohort and then the features, resuming an earlier run."""
-    _show(run_chain(spark, args.export_dir, args.gem, args.out, args.stop_after_cohort))
+    _print_all(run_chain(spark, args.export_dir, args.gem, args.out, args.stop_after_cohort, args.categories))
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Load a CSV export into Parquet tables and show control totals."""
-    _show(stage_export(spark, args.export_dir, args.data_dir))
+    _print_all(stage_export(spark, args.export_dir, args.data_dir))
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -107,14 +111,19 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _study(spark: SparkSession, args: Namespace) -> None:
     """Choose the best-calibrated model and write its model card."""
-    _show(run_study(spark.read.parquet(args.features), args.out))
+    _print_all(run_study(spark.read.parquet(args.features), args.out))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Show or save one of the named tables and reports."""
     options = {"output_dir": args.keep_in} if args.keep_in else {}
     result = QUERIES[args.name](spark, args.data_dir, **options)
-    _show(save_table(result, args.out) if args.out else result)
+    if args.out:
+        saved = save_table(result, args.out)
+        print(f"Saved all {saved.count()} rows to {args.out}")
+        saved.show(PREVIEW_ROWS, truncate=False)
+    else:
+        _print_all(result)
 
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
@@ -123,15 +132,15 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
         case "labels":
             return labels.label_job(feed, data.diagnoses_icd, args.out)
         case "last-labs":
-            return labs.last_value_job(feed, materialize(data.stays, "stays"), args.out)
+            return labs.last_value_job(feed, data.stays, args.out)
         case "daily-labs":
-            return labs.daily_summary_job(feed, args.out, args.resend_window)
+            return labs.daily_summary_job(feed, args.out)
         case "medications":
-            return medications.medication_job(feed, materialize(data.stays, "stays"), args.out)
+            return medications.medication_job(feed, data.stays, args.out)
         case "scoring":
             return scoring.scoring_job(feed, data, args.model, args.out)
         case _:
-            return monitor.calibration_job(feed, materialize(data.cohort, "cohort"), args.out)
+            return monitor.calibration_job(feed, data.cohort, args.out)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -152,21 +161,22 @@ def build_parser() -> ArgumentParser:
         return options
 
     cohort = command("cohort", _cohort, "export-dir")
-    goal = cohort.add_mutually_exclusive_group(required=True)
-    goal.add_argument("--out", help=_PATHS["out"])
-    goal.add_argument("--check-discharge-locations", action="store_true", help="only list the locations")
+    cohort.add_argument("--out", help="where to write the cohort, or the list of locations")
+    cohort.add_argument("--check-discharge-locations", action="store_true", help="only list the locations")
     cohort.add_argument("--strict", action="store_true", help="drop stays without a discharge location")
     cohort.add_argument("--horizon-days", type=int, default=DIABETES.horizon_days)
 
     command("warehouse-cohort", _warehouse_cohort, "schema", "out")
 
     features = command("features", _features, "export-dir", "cohort", "gem", "out")
-    flagged = features.add_mutually_exclusive_group()
-    flagged.add_argument("--categories", nargs="+", default=COMORBIDITIES, help="comorbidities to flag")
-    flagged.add_argument("--all-categories", action="store_true", help="flag all that the rules table lists")
-
     chain = command("chain", _chain, "export-dir", "gem", "out")
     chain.add_argument("--stop-after-cohort", action="store_true", help="leave the features to a later run")
+    for options in (features, chain):
+        flagged = options.add_mutually_exclusive_group()
+        flagged.add_argument("--categories", nargs="+", default=COMORBIDITIES, help="comorbidities to flag")
+        flagged.add_argument(
+            "--all-categories", dest="categories", action="store_const", help="flag all that the rules table lists"
+        )
 
     command("stage", _stage, "export-dir", "data-dir")
 
@@ -189,7 +199,6 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--model", help=f"{_PATHS['model']}; needed for scoring")
     stream.add_argument("--interval", help="time between batches, such as '5 minutes'; else catch up and stop")
     stream.add_argument("--partitions", type=int, help="partitions of the stream's state; fixed by the first run")
-    stream.add_argument("--resend-window", help="for daily-labs: how long to remember result ids, such as '60 days'")
     return parser
 
 
@@ -197,6 +206,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = build_parser()
     args = parser.parse_args(argv)
+    if args.run is _cohort and not (args.out or args.check_discharge_locations):
+        parser.error("cohort needs --out or --check-discharge-locations")
     if args.run is _stream and args.name == "scoring" and not args.model:
         parser.error("stream scoring needs --model")
     if args.run is _query and args.keep_in and "output_dir" not in inspect.signature(QUERIES[args.name]).parameters:

@@ -1,11 +1,13 @@
 """The cohort and feature jobs as one run that can be stopped and resumed."""
 
+import hashlib
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.concepts import LABEL
+from bounceback.concepts import COMORBIDITIES, LABEL
 from bounceback.jobs.cohort import COHORT_INPUTS, run_cohort_job
 from bounceback.jobs.features import feature_input_paths, run_feature_job
 from bounceback.sources.export import export_path
@@ -18,12 +20,15 @@ _REPORT_SCHEMA = (
 )
 
 
-def _run_stage(spark: SparkSession, inputs: Sequence[str], output: str, build: Callable[[], DataFrame]) -> tuple:
+def _run_stage(
+    spark: SparkSession, inputs: Sequence[str], output: str, build: Callable[[], DataFrame], settings: object = None
+) -> tuple:
     """Build the output unless it was finished from these very inputs. Returns the action and its figures.
 
-    The marker is written last and names the inputs, so neither unfinished nor stale output is ever reused.
+    The marker is written last and names the inputs and settings, so neither unfinished nor stale output is reused.
     """
-    marker = f"{output}/_FINISHED-{files.fingerprint(spark, inputs)}"
+    digest = hashlib.sha256(json.dumps(settings).encode()).hexdigest()[:16]
+    marker = f"{output}/_FINISHED-{files.fingerprint(spark, inputs)}-{digest}"
     if files.exists(spark, marker):
         action, table = "reused", spark.read.parquet(output)
     else:
@@ -40,11 +45,17 @@ def _run_stage(spark: SparkSession, inputs: Sequence[str], output: str, build: C
 
 
 def run_chain(
-    spark: SparkSession, export_dir: str, crosswalk_path: str, output_dir: str, stop_after_cohort: bool = False
+    spark: SparkSession,
+    export_dir: str,
+    crosswalk_path: str,
+    output_dir: str,
+    stop_after_cohort: bool = False,
+    categories: Sequence[str] | None = COMORBIDITIES,
 ) -> DataFrame:
     """Save `cohort` and then `features` under `output_dir`, skipping what an earlier run has finished.
 
     Returns one row per stage: whether it was `built`, `reused` or `stopped`, and a summary of its table.
+    `categories` are the comorbidities to flag, as in `run_feature_job`.
     """
     cohort, features = f"{output_dir}/cohort", f"{output_dir}/features"
     cohort_report = _run_stage(
@@ -59,6 +70,7 @@ def run_chain(
             spark,
             [cohort, *feature_input_paths(spark, export_dir, crosswalk_path).values()],
             features,
-            lambda: run_feature_job(spark, export_dir, cohort, crosswalk_path, features),
+            lambda: run_feature_job(spark, export_dir, cohort, crosswalk_path, features, categories),
+            categories,
         )
     return literal_table(spark, [("cohort", *cohort_report), ("features", *feature_report)], _REPORT_SCHEMA)

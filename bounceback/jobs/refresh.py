@@ -6,21 +6,30 @@ from pyspark.sql import functions as F
 from bounceback.concepts import LABEL
 from bounceback.functions.logic import first_match, named
 from bounceback.operators.skew import join_skewed
+from bounceback.operators.stacking import stack
 from bounceback.plans.cohort import STAY_COLUMNS, label_stays
 from bounceback.sources.schemas import COHORT
 from bounceback.storage.keyed_table import KeyedTable
-from bounceback.storage.scratch import materialize, materialize_if_large
+from bounceback.storage.scratch import materialize
+
+_OWNERS = {"hadm_id": "bigint", "subject_id": "bigint"}
 
 
 class CohortStore:
-    """The labelled cohort as a table that takes new, corrected and late stays."""
+    """The labelled cohort as a table that takes new, corrected and late stays.
+
+    It is partitioned by patient. An index under `_owners`, partitioned by stay, lists every patient that a stay
+    was ever stored under. The index is written first, so it can list too much but never too little.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, COHORT, ["hadm_id"])
+        self.table = KeyedTable(spark, path, COHORT, ["subject_id", "hadm_id"], spread_by=["subject_id"])
+        self._owners = KeyedTable(spark, f"{path}/_owners", _OWNERS, list(_OWNERS), spread_by=["hadm_id"])
 
     def initialize(self, cohort: DataFrame) -> None:
         """Store a first cohort, unless the table is there already."""
         if not self.table.exists():
+            self._owners.replace(cohort)
             self.table.replace(cohort)
 
     def read(self) -> DataFrame:
@@ -34,11 +43,11 @@ class CohortStore:
         its old and its new patient are both labelled again. Only rows that differ are written, in one commit.
         Returns them with the `change` and both labels.
         """
-        stored = self.read()
-        former = stored.join(changed, "hadm_id", "left_semi")
-        patients = former.select("subject_id").union(changed.select("subject_id")).distinct()
-        patients = materialize_if_large(patients, "changed-patients")
-        before = materialize(join_skewed(stored, patients, ["subject_id"], "left_semi"), "stored-timelines")
+        changed = materialize(changed.select(*_OWNERS).distinct(), "changed-stays")
+        owners = self._owners.matching(changed).join(changed, "hadm_id", "left_semi")
+        patients = materialize(owners.unionByName(changed).select("subject_id").distinct(), "changed-patients")
+        stored = join_skewed(self.table.matching(patients), patients, ["subject_id"], "left_semi")
+        before = materialize(stored, "stored-timelines")
         kept = before.join(changed, "hadm_id", "left_anti").select(*STAY_COLUMNS)
         after = label_stays(kept.unionByName(eligible))
 
@@ -46,18 +55,14 @@ class CohortStore:
         differences = materialize(
             before.select("hadm_id", F.struct(*COHORT).alias("old"))
             .join(after.select("hadm_id", F.struct(*COHORT).alias("new")), "hadm_id", "full")
-            .where(~old.eqNullSafe(new))
-            .select(
-                *named(
-                    row=F.coalesce(new, old),
-                    change=first_match({"inserted": old.isNull(), "deleted": new.isNull()}).otherwise("updated"),
-                    old_label=old[LABEL],
-                    new_label=new[LABEL],
-                )
-            ),
+            .where(~old.eqNullSafe(new)),
             "cohort-changes",
-        ).select("row.*", "change", "old_label", "new_label")
-        self.table.upsert(differences, delete_where=F.col("change") == "deleted")
-        return differences.select(
-            "hadm_id", "change", "subject_id", "next_admittime", "days_to_next_admission", "old_label", "new_label"
         )
+        moved = differences.where(~old["subject_id"].eqNullSafe(new["subject_id"]))
+        self._owners.upsert(moved.where(new.isNotNull()).select("new.*"))
+        gone = moved.where(old.isNotNull()).select("old.*", F.lit(True).alias("gone"))
+        self.table.upsert(stack([differences.where(new.isNotNull()).select("new.*"), gone]), F.col("gone"))
+        change = first_match({"inserted": old.isNull(), "deleted": new.isNull()}).otherwise("updated")
+        row = F.coalesce(new, old)
+        shown = {name: row[name] for name in ("subject_id", "next_admittime", "days_to_next_admission")}
+        return differences.select("hadm_id", *named(change=change, **shown, old_label=old[LABEL], new_label=new[LABEL]))

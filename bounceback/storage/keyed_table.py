@@ -1,96 +1,162 @@
 """Upserts on plain Parquet, for clusters that have no table format with MERGE."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.storage import files
-from bounceback.storage.scratch import materialize_if_large
+from bounceback.storage.scratch import materialize
 from bounceback.storage.sizes import narrowed_for
 from bounceback.storage.tables import Layout, ddl, literal_table
 
+# A partition with more sets of changes is compacted. Its snapshot is rewritten only for changes of this
+# share of its size; smaller ones are merged among themselves.
 MAX_PENDING_CHANGES = 16
+REWRITE_SHARE = 0.25
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_PARTITION = "_partition"
+_CHANGE_COLUMNS = {"_commit": "bigint", "_deleted": "boolean"}
 
 
 class KeyedTable:
-    """A table with one row per non-null key, kept as a snapshot plus the changes made since.
+    """A table with one row per non-null key, each partition kept as a snapshot plus the changes made since.
 
-    A write costs what it changes, not what the table holds. It goes to a new folder and counts once a marker
-    in `_commits` names it, so a reader sees a complete table whenever a writer stops. There must be one
-    writer at a time. Nothing is removed; `superseded_folders` lists what a retention job may expire.
+    Rows are partitioned by a hash of `spread_by`, by default all keys, or else by `partition`, an integer that
+    follows from the keys, such as a month. Reads, writes and compaction touch only the partitions they concern.
+
+    A write goes to a new folder and counts once its numbered marker is in `_commits`, so a reader sees a complete
+    table whenever a writer stops. There must be one writer at a time. Nothing is removed; `superseded_folders`
+    lists what a retention job may expire.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        keys: Sequence[str],
+        spread_by: Sequence[str] = (),
+        partition: Column | None = None,
+    ):
         self.spark, self.path, self.layout, self.keys = spark, path, dict(layout), list(keys)
+        self._spread_by, self._given_partition = list(spread_by or keys), partition
+        self._known = {"commits": 0, "width": spark.sparkContext.defaultParallelism, "partitions": {}}
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return bool(self._commits())
-
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't change the returned frame."""
-        snapshot, changes = self._current()
-        if snapshot:
-            rows = self._scan(snapshot, self.layout)
-        else:
-            rows = literal_table(self.spark, [], ddl(self.layout))
+        return self._state()["commits"] > 0
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong to, stored or not."""
+        numbers = rows.select(self._partition(self._state())).dropna().distinct()
+        return [str(number) for (number,) in numbers.collect()]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as of now, of all partitions or of some. Later writes don't change the returned frame."""
+        stored = self._state()["partitions"]
+        wanted = stored if partitions is None else partitions
+        folders = [folder for number in wanted for folder in stored.get(number, ())]
+        rows, changes = self._scan(_of_kind(folders, _SNAPSHOT), self.layout), _of_kind(folders, _CHANGES)
         if not changes:
             return rows
-        others = [name for name in self.layout if name not in self.keys]
-        latest = (
-            self._scan(changes, self.layout | {"_commit": "bigint", "_deleted": "boolean"})
-            .groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*others, "_deleted"), "_commit").alias("row"))
-            .select(*self.keys, "row.*")
-        )
+        latest = self._latest(changes)
         untouched = rows.join(latest, self.keys, "left_anti")
         return untouched.select(*self.layout).union(latest.where(~F.col("_deleted")).select(*self.layout))
 
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """At least the stored rows that share their `spread_by` columns with a saved batch, and few others."""
+        return narrowed_for(self.read(self.partitions_of(wanted)), wanted, self._spread_by)
+
     def with_stored(self, incoming: DataFrame) -> DataFrame:
         """Add the stored columns of each incoming key, or nulls if it is new, to decide what to upsert."""
-        incoming = materialize_if_large(incoming, "incoming")
-        return incoming.join(narrowed_for(self.read(), incoming, self.keys), self.keys, "left")
+        incoming = materialize(incoming, "incoming")
+        return incoming.join(self.matching(incoming), self.keys, "left")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows.select(*self._typed_columns()), _SNAPSHOT)
+        everything = [folder for folders in self._state()["partitions"].values() for folder in folders]
+        self._commit(rows.select(*self._typed_columns()), _SNAPSHOT, everything)
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or replace rows by key, in one commit. Those that meet `delete_where` remove their key."""
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        number = F.lit(len(self._commits())).cast("long")
-        self._commit(
-            rows.select(*self._typed_columns(), number.alias("_commit"), deleted.alias("_deleted")), _CHANGES
-        )
-        if len(self._current()[1]) > MAX_PENDING_CHANGES:
-            self.replace(self.read())
+        number = F.lit(self._state()["commits"]).cast("long")
+        self._commit(rows.select(*self._typed_columns(), number.alias("_commit"), deleted.alias("_deleted")), _CHANGES)
+        self._compact()
 
     def superseded_folders(self) -> list[str]:
         """Committed folders that new readers no longer open."""
-        snapshot, changes = self._current()
-        return [f"{self.path}/{name}" for name in self._commits() if name not in snapshot + changes]
+        commits = (files.read_json(self.spark, f"{self._marker(n)}.json") for n in range(self._state()["commits"]))
+        return [f"{self.path}/{folder}" for commit in commits for folder in commit["superseded"]]
+
+    def _compact(self) -> None:
+        rewritten, merged = {}, []
+        for number, folders in self._known["partitions"].items():
+            if len(changes := _of_kind(folders, _CHANGES)) > MAX_PENDING_CHANGES:
+                if self._bytes(changes) >= REWRITE_SHARE * self._bytes(_of_kind(folders, _SNAPSHOT)):
+                    rewritten[number] = folders
+                else:
+                    merged += changes
+        if rewritten:
+            self._commit(self.read(rewritten), _SNAPSHOT, [name for names in rewritten.values() for name in names])
+        if merged:
+            self._commit(self._latest(merged), _CHANGES, merged)
+
+    def _bytes(self, folders: list[str]) -> int:
+        return sum(files.total_bytes(self.spark, f"{self.path}/{folder}") for folder in folders)
 
     def _typed_columns(self) -> list[Column]:
         return [F.col(name).cast(data_type) for name, data_type in self.layout.items()]
 
-    def _commits(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/_commits")
-
-    def _current(self) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if there is one, and the changes after it."""
-        commits = self._commits()
-        snapshot = [name for name in commits if name.endswith(_SNAPSHOT)][-1:]
-        first_change = commits.index(snapshot[0]) + 1 if snapshot else 0
-        return snapshot, commits[first_change:]
-
-    def _scan(self, commits: list[str], layout: Layout) -> DataFrame:
-        return self.spark.read.schema(ddl(layout)).parquet(*[f"{self.path}/{name}" for name in commits])
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        name = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:8]}-{kind}"
-        rows.write.parquet(f"{self.path}/{name}")
-        files.create_marker(self.spark, f"{self.path}/_commits/{name}")
+    def _partition(self, state: dict) -> Column:
+        if self._given_partition is not None:
+            return self._given_partition
+        return F.pmod(F.hash(*[F.col(key).cast(self.layout[key]) for key in self._spread_by]), F.lit(state["width"]))
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}"
+
+    def _state(self) -> dict:
+        """The newest commit's document, found by probing for markers in doubling steps instead of listing them."""
+        commits, step = self._known["commits"], 1
+        while step:
+            found = files.exists(self.spark, self._marker(commits + step - 1))
+            commits, step = (commits + step, step * 2) if found else (commits, step // 2)
+        if commits > self._known["commits"]:
+            self._known = files.read_json(self.spark, f"{self._marker(commits - 1)}.json")
+        return self._known
+
+    def _scan(self, folders: list[str], layout: Layout) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], ddl(layout))
+        return self.spark.read.schema(ddl(layout)).parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def _latest(self, changes: list[str]) -> DataFrame:
+        layout = self.layout | _CHANGE_COLUMNS
+        newest = F.max_by(F.struct(*[name for name in layout if name not in self.keys]), "_commit")
+        return self._scan(changes, layout).groupBy(*self.keys).agg(newest.alias("row")).select(*self.keys, "row.*")
+
+    def _commit(self, rows: DataFrame, kind: str, superseded: Iterable[str] = ()) -> None:
+        state, superseded = self._state(), set(superseded)
+        name, marker = f"{state['commits']:010d}-{uuid.uuid4().hex[:8]}-{kind}", self._marker(state["commits"])
+        # Sorted files let a lookup of few keys skip most of their pages.
+        placed = rows.withColumn(_PARTITION, self._partition(state)).hint("rebalance", _PARTITION)
+        placed.sortWithinPartitions(_PARTITION, *self.keys).write.partitionBy(_PARTITION).parquet(f"{self.path}/{name}")
+        partitions = {
+            number: [folder for folder in folders if folder not in superseded]
+            for number, folders in state["partitions"].items()
+        }
+        for written in files.list_names(self.spark, f"{self.path}/{name}"):
+            if written.startswith(f"{_PARTITION}="):
+                partitions.setdefault(written.partition("=")[2], []).append(f"{name}/{written}")
+        state = state | {"commits": state["commits"] + 1, "partitions": partitions, "superseded": sorted(superseded)}
+        files.write_json(self.spark, f"{marker}.json", state)
+        files.create_marker(self.spark, marker)
+        self._known = state
+
+
+def _of_kind(folders: list[str], kind: str) -> list[str]:
+    return [folder for folder in folders if f"-{kind}/" in folder]

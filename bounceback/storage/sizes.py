@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_LISTED_KEYS = 500
+
 
 def _limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -29,11 +31,18 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def narrowed_for(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least those rows of a large table that match a batch, ready to be joined to it.
+    """At least those rows of a large table that match a saved batch, ready to be joined to it.
 
-    If the batch's keys fit a broadcast, the other rows are dropped at the scan and are never shuffled.
+    If the batch's keys fit a broadcast, the other rows are dropped at the scan and are never shuffled. The first
+    key also filters the files, by its values or else their range, so a table sorted by it is mostly not read.
     """
     wanted = batch.select(*keys)
     if is_small(table) or not fits_broadcast(wanted):
         return table
-    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    key = F.col(keys[0])
+    values = wanted.select(key).dropna().distinct().toArrow()[0].sort()
+    if len(values) <= _MOST_LISTED_KEYS:
+        in_batch = key.isin(values.to_pylist())
+    else:
+        in_batch = key.between(values[0].as_py(), values[-1].as_py())
+    return table.where(in_batch).join(F.broadcast(wanted), list(keys), "left_semi")

@@ -5,14 +5,23 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bounceback.session import temporary_settings
 from bounceback.sources.schemas import TABLES
 from bounceback.storage.keyed_table import KeyedTable
-from bounceback.storage.scratch import scratch_scope
+from bounceback.storage.scratch import materialize, scratch_scope
 from bounceback.storage.tables import ddl
 
+# Exact results need state that grows with the feed, so it is kept on disk and only its changes are checkpointed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, table: str, folder: str, max_files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that arrive in a folder as rows of a source table.
@@ -23,6 +32,11 @@ def read_feed(spark: SparkSession, table: str, folder: str, max_files_per_batch:
     return reader.parquet(folder)
 
 
+def lookup_table(table: DataFrame, key: str) -> DataFrame:
+    """Save a fixed table in the order of a key, so that `narrowed_for` reads only the pages that a batch needs."""
+    return materialize(table.orderBy(key, F.xxhash64(*table.columns)), f"by-{key}")
+
+
 def thin_copies(stream: DataFrame) -> DataFrame:
     """Drop repeated rows within each Arrow batch, ahead of a stream's `dropDuplicates`.
 
@@ -57,7 +71,7 @@ class StreamJob:
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         width = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-        with temporary_settings(self.stream.sparkSession, width):
+        with temporary_settings(self.stream.sparkSession, _STATE_ON_DISK | width):
             return writer.start()
 
     def catch_up(self, partitions: int | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from bounceback.jobs.refresh import CohortStore
 from bounceback.plans.cohort import keep_eligible, qualifying_stays
 from bounceback.storage.scratch import materialize
-from bounceback.streaming.feeds import StreamJob
+from bounceback.storage.sizes import narrowed_for
+from bounceback.streaming.feeds import StreamJob, lookup_table
 
 
 def label_job(admissions: DataFrame, diagnoses: DataFrame, path: str) -> StreamJob:
@@ -14,9 +15,11 @@ def label_job(admissions: DataFrame, diagnoses: DataFrame, path: str) -> StreamJ
     The stored cohort is the only state. A state store would hold a patient's whole timeline as one value.
     """
     store = CohortStore(admissions.sparkSession, path)
-    qualifying = materialize(qualifying_stays(diagnoses), "qualifying-stays")
+    qualifying = lookup_table(qualifying_stays(diagnoses), "hadm_id")
 
     def apply_batch(batch: DataFrame) -> None:
-        store.refresh(batch, keep_eligible(batch, qualifying).dropDuplicates(["hadm_id"]))
+        arrived = materialize(batch, "admissions")
+        eligible = keep_eligible(arrived, narrowed_for(qualifying, arrived, ["hadm_id"]))
+        store.refresh(arrived, eligible.dropDuplicates(["hadm_id"]))
 
     return StreamJob(admissions, store.table, apply_batch)

@@ -9,11 +9,13 @@ from bounceback.functions.numeric import finite
 from bounceback.functions.times import plus_days
 from bounceback.plans.labs import LabItems, last_readings, last_value_name, results_by_discharge, stay_results
 from bounceback.storage.keyed_table import KeyedTable
-from bounceback.streaming.feeds import StreamJob, thin_copies
+from bounceback.storage.scratch import materialize
+from bounceback.storage.sizes import narrowed_for
+from bounceback.streaming.feeds import StreamJob, lookup_table, thin_copies
 
 
 def last_value_job(results: DataFrame, stays: DataFrame, path: str, items: LabItems = KEY_LAB_ITEMS) -> StreamJob:
-    """Keep each stay's last value of each analyte, with its chart time. `stays` should be a saved table.
+    """Keep each stay's last value of each analyte, with its chart time.
 
     Each batch is reduced as a table would be, so a stay that floods the feed is split across tasks. Its
     readings then meet the stored ones, and the later chart time wins whichever arrived first.
@@ -21,6 +23,7 @@ def last_value_job(results: DataFrame, stays: DataFrame, path: str, items: LabIt
     layout = {"hadm_id": "bigint"} | dict.fromkeys(map(last_value_name, items), "double")
     layout |= {f"{name}_charttime": "timestamp_ntz" for name in ("latest", *items)}
     table = KeyedTable(results.sparkSession, path, layout, ["hadm_id"])
+    stays = lookup_table(stays.select("hadm_id", "dischtime"), "hadm_id")
 
     def later_reading(analyte: str) -> Column:
         stored = named(charttime=F.col(f"{analyte}_charttime"), valuenum=F.col(last_value_name(analyte)))
@@ -32,21 +35,15 @@ def last_value_job(results: DataFrame, stays: DataFrame, path: str, items: LabIt
     merged |= times | {"latest_charttime": F.array_max(F.array(*times.values()))}
 
     def apply_batch(batch: DataFrame) -> None:
-        arrived = last_readings(results_by_discharge(stays, batch, items), items)
+        named_stays = materialize(batch.select("hadm_id").distinct(), "named-stays")
+        timely = results_by_discharge(narrowed_for(stays, named_stays, ["hadm_id"]), batch, items)
+        arrived = last_readings(timely, items)
         table.upsert(table.with_stored(arrived).withColumns(merged))
 
     return StreamJob(stay_results(results, items), table, apply_batch)
 
 
-def _once_each(results: DataFrame, resend_window: str | None) -> DataFrame:
-    if resend_window is None:
-        return results.dropDuplicates(["labevent_id"])
-    # The watermark follows arrival, not chart time, so it expires ids without ever turning a row away.
-    arrivals = results.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", resend_window)
-    return arrivals.dropDuplicatesWithinWatermark(["labevent_id"]).drop("arrived")
-
-
-def daily_summary(results: DataFrame, resend_window: str | None = None) -> DataFrame:
+def daily_summary(results: DataFrame) -> DataFrame:
     """Per test and chart date: results, numeric results, results filed over a day late, and the value range.
 
     Takes a table or a stream. A result that is sent again counts once.
@@ -54,7 +51,8 @@ def daily_summary(results: DataFrame, resend_window: str | None = None) -> DataF
     value = finite("valuenum")
     dated = results.select("labevent_id", "itemid", "charttime", "storetime", "valuenum").dropna(subset="charttime")
     return (
-        _once_each(thin_copies(dated), resend_window)
+        thin_copies(dated)
+        .dropDuplicates(["labevent_id"])
         .groupBy("itemid", F.col("charttime").cast("date").alias("chart_date"))
         .agg(
             *named(
@@ -68,12 +66,8 @@ def daily_summary(results: DataFrame, resend_window: str | None = None) -> DataF
     )
 
 
-def daily_summary_job(results: DataFrame, path: str, resend_window: str | None = None) -> StreamJob:
-    """Keep the `daily_summary` current.
-
-    By default the state holds every result id, which calls for the RocksDB state store. If the sender repeats
-    a result only within a known time, such as `60 days`, pass that as `resend_window` to forget older ids.
-    """
-    summary = daily_summary(results, resend_window)
-    table = KeyedTable(results.sparkSession, path, dict(summary.dtypes), ["itemid", "chart_date"])
+def daily_summary_job(results: DataFrame, path: str) -> StreamJob:
+    """Keep the `daily_summary` current, stored by year. The state holds every result id, so no resend counts twice."""
+    summary, keys = daily_summary(results), ["itemid", "chart_date"]
+    table = KeyedTable(results.sparkSession, path, dict(summary.dtypes), keys, partition=F.year("chart_date"))
     return StreamJob(summary, table, table.upsert)

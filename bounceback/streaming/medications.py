@@ -4,16 +4,23 @@ from pyspark.sql import DataFrame
 
 from bounceback.plans.medications import count_medications
 from bounceback.storage.keyed_table import KeyedTable
-from bounceback.streaming.feeds import StreamJob, thin_copies
+from bounceback.storage.scratch import materialize
+from bounceback.storage.sizes import narrowed_for
+from bounceback.streaming.feeds import StreamJob, lookup_table, thin_copies
 
 
 def medication_job(orders: DataFrame, stays: DataFrame, path: str) -> StreamJob:
-    """Keep each stay's number of drugs and class flags current. `stays` should be a saved table.
+    """Keep each stay's number of drugs and class flags current.
 
-    The names seen are state under their own keys, not one growing set per stay, and only a name's first order
-    goes on to the join and the count.
+    The names seen are state under their own keys, not one growing set per stay. They are counted where they lie,
+    so only one row per stay goes on to meet the cohort, however many names the stay has.
     """
-    new_names = thin_copies(orders.select("hadm_id", "drug")).dropDuplicates()
-    features = count_medications(new_names.join(stays.select("hadm_id"), "hadm_id"))
+    features = count_medications(thin_copies(orders.select("hadm_id", "drug")).dropDuplicates())
     table = KeyedTable(orders.sparkSession, path, dict(features.dtypes), ["hadm_id"])
-    return StreamJob(features, table, table.upsert)
+    stays = lookup_table(stays.select("hadm_id"), "hadm_id")
+
+    def apply_batch(batch: DataFrame) -> None:
+        changed = materialize(batch, "changed-features")
+        table.upsert(changed.join(narrowed_for(stays, changed, ["hadm_id"]), "hadm_id", "left_semi"))
+
+    return StreamJob(features, table, apply_batch)

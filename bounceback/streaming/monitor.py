@@ -5,39 +5,43 @@ from pyspark.sql import functions as F
 
 from bounceback.concepts import LABEL
 from bounceback.evaluation.metrics import squared_error
-from bounceback.evaluation.outcomes import final_scores
+from bounceback.evaluation.outcomes import final_entries
 from bounceback.functions.logic import named
 from bounceback.functions.times import period_start
 from bounceback.storage.keyed_table import KeyedTable
 from bounceback.storage.scratch import materialize
-from bounceback.streaming.feeds import StreamJob
+from bounceback.storage.sizes import narrowed_for
+from bounceback.streaming.feeds import StreamJob, lookup_table
 
 _QUARTER = {"model_name": "string", "quarter_start": "date"}
-_SCORES = _QUARTER | {"hadm_id": "bigint", "risk": "double", LABEL: "int"}
+_ENTRY = {"scored_at": "timestamp_ntz", "score_id": "bigint", "risk": "double"}
+_SCORES = {"hadm_id": "bigint"} | _QUARTER | _ENTRY | {LABEL: "int"}
 _FIGURES = _QUARTER | {"n_stays": "bigint", "mean_risk": "double", "observed_rate": "double", "brier": "double"}
 
 
 def calibration_job(risk_scores: DataFrame, cohort: DataFrame, path: str) -> StreamJob:
     """Keep mean risk, observed rate and Brier score per model and discharge quarter.
 
-    The stream's state picks each stay's final score. Scores that changed are stored under `_scores`, and their
-    quarters are summed afresh from there: running totals would be corrupted by a replayed batch.
+    The only state is the final score of each cohort stay, stored by quarter under `_scores`. A batch's quarters,
+    and no others, are summed afresh from there: running totals would be corrupted by a replayed batch.
     """
-    spark = risk_scores.sparkSession
-    quarters = KeyedTable(spark, path, _FIGURES, list(_QUARTER))
-    scores = KeyedTable(spark, f"{path}/_scores", _SCORES, [*_QUARTER, "hadm_id"])
+    spark, year = risk_scores.sparkSession, F.year("quarter_start")
+    quarters = KeyedTable(spark, path, _FIGURES, list(_QUARTER), partition=year)
+    keys = ["hadm_id", *_QUARTER]
+    scores = KeyedTable(spark, f"{path}/_scores", _SCORES, keys, partition=10 * year + F.quarter("quarter_start"))
     outcomes = cohort.where(F.col("dischtime").isNotNull()).select(
-        "hadm_id", LABEL, period_start("dischtime", "quarter").alias("quarter_start")
+        "hadm_id", *named(outcome=F.col(LABEL), quarter_start=period_start("dischtime", "quarter"))
     )
+    outcomes = lookup_table(outcomes, "hadm_id")
     figures = named(
         n_stays=F.count("*"), mean_risk=F.avg("risk"), observed_rate=F.avg(LABEL), brier=F.avg(squared_error())
     )
 
     def apply_batch(batch: DataFrame) -> None:
-        changed = materialize(batch, "changed-scores")
-        scores.upsert(changed)
-        first, last = changed.agg(F.min("quarter_start"), F.max("quarter_start")).first()
-        affected = scores.read().where(F.col("quarter_start").between(first, last))
-        quarters.upsert(affected.groupBy(*_QUARTER).agg(*figures))
+        entries = materialize(final_entries(batch), "final-entries")
+        arrived = materialize(entries.join(narrowed_for(outcomes, entries, ["hadm_id"]), "hadm_id"), "cohort-entries")
+        newer = arrived.join(scores.matching(arrived), keys, "left").where(F.col("entry") > F.struct(*_ENTRY))
+        scores.upsert(newer.select(*keys, "entry.*", F.col("outcome").alias(LABEL)))
+        quarters.upsert(scores.read(scores.partitions_of(arrived)).groupBy(*_QUARTER).agg(*figures))
 
-    return StreamJob(final_scores(risk_scores).join(outcomes, "hadm_id"), quarters, apply_batch)
+    return StreamJob(risk_scores, quarters, apply_batch)

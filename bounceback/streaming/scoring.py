@@ -1,5 +1,6 @@
 """Scoring discharges as they happen."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,43 +21,48 @@ from bounceback.sources.records import Records
 from bounceback.storage.keyed_table import KeyedTable
 from bounceback.storage.scratch import materialize
 from bounceback.storage.sizes import narrowed_for
-from bounceback.streaming.feeds import StreamJob
+from bounceback.streaming.feeds import StreamJob, lookup_table
 
 _STORED = {"hadm_id": "bigint", "subject_id": "bigint", "status": "string", "risk": "double"}
+_LOOKUP_KEYS = {
+    "comorbidities": "hadm_id",
+    "medications": "hadm_id",
+    "results": "hadm_id",
+    "admissions": "subject_id",
+    "patients": "subject_id",
+}
 
 
 class _FeatureSource:
     """The features of arriving stays. What needs no discharge is worked out once, not in every batch."""
 
-    def __init__(self, records: Records, qualifying: DataFrame):
+    def __init__(self, records: Records, qualifying: DataFrame, categories: Sequence[str]):
         stays = qualifying.select("hadm_id").distinct()
         builders = {
-            "comorbidities": lambda: comorbidity_features(stays, records),
+            "comorbidities": lambda: comorbidity_features(stays, records, categories),
             "medications": lambda: summarize_medications(stays, records.prescriptions),
-            "key-results": lambda: join_skewed(stay_results(records.labevents), stays, ["hadm_id"], "left_semi"),
+            "results": lambda: join_skewed(stay_results(records.labevents), stays, ["hadm_id"], "left_semi"),
+            "admissions": lambda: records.admissions.select("subject_id", "hadm_id", "dischtime"),
+            "patients": lambda: records.patients.select("subject_id", "gender", "anchor_age"),
         }
 
         def prepare(name: str) -> DataFrame:
-            return materialize(builders[name](), name)
+            return lookup_table(builders[name](), _LOOKUP_KEYS[name])
 
-        self.records = records
-        self.comorbidities, self.medications, self.results = run_concurrently(
-            qualifying.sparkSession, [partial(prepare, name) for name in builders]
-        )
+        prepared = run_concurrently(qualifying.sparkSession, [partial(prepare, name) for name in builders])
+        self._tables = dict(zip(builders, prepared, strict=True))
 
     def attach(self, stays: DataFrame) -> DataFrame:
         """The stays with the columns that `attach_features` would give them."""
-        admissions, patients = (
-            narrowed_for(self.records[table], stays, ["subject_id"]) for table in ("admissions", "patients")
-        )
+        rows = {name: narrowed_for(table, stays, [_LOOKUP_KEYS[name]]) for name, table in self._tables.items()}
         # The history must hold the stays as they arrived, whatever the admissions table knows of them yet.
-        history = stack([admissions.join(stays, "hadm_id", "left_anti"), stays])
+        history = stack([rows["admissions"].join(stays, "hadm_id", "left_anti"), stays])
         blocks = [
-            narrowed_for(self.comorbidities, stays, ["hadm_id"]),
-            last_values(stays, self.results),
-            narrowed_for(self.medications, stays, ["hadm_id"]),
+            rows["comorbidities"],
+            last_values(stays, rows["results"]),
+            rows["medications"],
             utilization_features(stays, history),
-            demographic_features(stays, patients),
+            demographic_features(stays, rows["patients"]),
         ]
         return attach_blocks(stays, blocks)
 
@@ -69,15 +75,16 @@ def scoring_job(discharges: DataFrame, records: Records, model_path: str, path:
     """
     spark = discharges.sparkSession
     model = RiskModel.load(spark, model_path)
-    qualifying = materialize(qualifying_stays(records.diagnoses_icd), "qualifying-stays")
-    features = _FeatureSource(records, qualifying)
+    qualifying = lookup_table(qualifying_stays(records.diagnoses_icd), "hadm_id")
+    features = _FeatureSource(records, qualifying, model.classifier.encoding.comorbidities)
     table = KeyedTable(spark, path, _STORED, ["hadm_id"])
     status = first_match({"not_diabetic": ~F.col("qualifies"), "eligible": can_return()}).otherwise("excluded")
     is_eligible = F.col("status") == "eligible"
 
     def apply_batch(batch: DataFrame) -> None:
-        stays = mark_qualifying(batch, qualifying).select(*STAY_COLUMNS, status.alias("status"))
-        stays = materialize(stays.dropDuplicates(["hadm_id"]), "discharges")
+        arrived = materialize(batch.dropDuplicates(["hadm_id"]), "discharges")
+        marked = mark_qualifying(arrived, narrowed_for(qualifying, arrived, ["hadm_id"]))
+        stays = materialize(marked.select(*STAY_COLUMNS, status.alias("status")), "statuses")
         scored = model.score(features.attach(stays.where(is_eligible)))
         table.upsert(stack([scored.select(*_STORED), stays.where(~is_eligible)]))
 

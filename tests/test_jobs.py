@@ -1,5 +1,6 @@
 """The batch jobs and their command line, from files to files."""
 
+import gzip
 import logging
 from pathlib import Path
 
@@ -18,11 +19,11 @@ from bounceback.models.risk_model import RiskModel
 from bounceback.plans.cohort import build_cohort, eligible_stays
 from bounceback.plans.study_data import StudyData
 from bounceback.sources.deliveries import accepted_stays, parse_deliveries
-from bounceback.sources.export import export_path, read_csv
+from bounceback.sources.export import ExportError, export_path, read_csv
 from bounceback.sources.schemas import HOSPITAL_TABLES, TABLES
 from bounceback.specs import spec_sql
 from tests import hospital
-from tests.support import assert_same_rows, by_key, day, run_sql, source_table
+from tests.support import assert_same_rows, by_key, day, physical_plan, run_sql, source_table
 
 
 @pytest.fixture(scope="module")
@@ -56,8 +57,8 @@ def test_the_rules_table_can_choose_the_flags_and_models_follow(spark, export_di
     awkward.cohort.write.parquet(cohort)
     main(["features", "--export-dir", export_dir, "--cohort", cohort, "--gem", gem, "--out", out, "--all-categories"])
 
-    inputs = RiskModel.fit(spark.read.parquet(out), method="none").classifier.coefficients
-    flags = [name.removeprefix("elix_") for name in inputs if name.startswith("elix_")]
+    inputs = RiskModel.fit(spark.read.parquet(out), method="none").classifier.named_coefficients()
+    flags = sorted(name.removeprefix("elix_") for name in by_key(inputs, "input_name") if name.startswith("elix_"))
     assert flags == ["chf", "dm", "dmcx", "htn_c", "mets", "tumor"]
 
 
@@ -71,6 +72,26 @@ def test_discharge_location_check_lists_the_most_frequent_first(spark, export_di
     assert "Home Hospice" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("saved", [False, True])
+def test_every_discharge_location_is_listed(spark, tmp_path, capsys, saved):
+    locations = [f"WARD {n:03}" for n in range(120)]
+    stays = [{"discharge_location": name} for name in ["HOSPCE", *locations * 2]]
+    export, out = hospital.write_export({"admissions": stays}, tmp_path / "export"), f"{tmp_path}/locations"
+    main(["cohort", "--export-dir", export, "--check-discharge-locations", *["--out", out] * saved])
+
+    expected = ["discharge_location\tn", *[f'"{name}"\t2' for name in locations], '"HOSPCE"\t1']
+    assert capsys.readouterr().out.splitlines() == expected
+    assert not saved or spark.read.parquet(out).count() == 121
+
+
+def test_the_chain_rebuilds_the_features_for_other_categories(spark, export_dir, tmp_path, capsys):
+    command = ["chain", "--export-dir", export_dir, "--gem", export_path(export_dir, "gem"), "--out", str(tmp_path)]
+    for option, n_flags in ((["--categories", "CHF"], 1), (["--all-categories"], 6)):
+        main(command + option)
+        assert '"features"\t"built"' in capsys.readouterr().out
+        assert len(spark.read.parquet(f"{tmp_path}/features").columns) == 21 + n_flags
+
+
 def test_warehouse_cohort_reads_a_catalog_schema(spark, awkward, awkward_dir, tmp_path):
     spark.sql("CREATE SCHEMA ward")
     for table in ("admissions", "diagnoses_icd"):
@@ -113,6 +134,37 @@ def test_chain_resumes_after_a_crash_and_rebuilds_for_new_input(spark, awkward,
     assert run() == {"cohort": ("reused", 0, 0), "features": ("built", 0, 0)}
 
 
+def test_staging_takes_messy_headers_and_keeps_windows_line_breaks(spark, tmp_path):
+    export = hospital.write_export(dict.fromkeys(HOSPITAL_TABLES[1:], []), tmp_path / "export")
+    parts = [
+        b'subject_id,gender,anchor_age,anchor_year\r\n0,"a\r\nb",50,2150\r\n',
+        b",subject_id,gender,anchor_age,anchor_year\n9,1,F,50,2150\n",
+        b"subject_id,gender,anchor_age,anchor_year,\n2,F,50,2150,\n",
+        b"subject_id,note,gender,anchor_age,anchor_year,note\n3,x,F,50,2150,y\n",
+        b"GENDER,subject_id,gender,anchor_age,anchor_year\nx,4,F,50,2150\n",
+        b"anchor_year,anchor_age,gender,subject_id\n2150,50,F,5",
+    ]
+    folder = Path(export_path(export, "patients"))
+    folder.mkdir()
+    for number, part in enumerate(parts):
+        (folder / f"{number}.csv.gz").write_bytes(gzip.compress(part))
+
+    stage_export(spark, export, f"{tmp_path}/tables")
+    assert sorted(spark.table("patients").collect()) == [(n, "F" if n else "a\r\nb", 50, 2150) for n in range(6)]
+    (folder / "6.csv.gz").write_bytes(gzip.compress(b"subject_id,GENDER,anchor_age,anchor_year\n"))
+    with pytest.raises(ExportError, match="patients .* lacks the columns gender"):
+        stage_export(spark, export, f"{tmp_path}/tables")
+
+
+def test_one_large_file_is_cast_and_written_by_many_tasks(spark, export_dir, awkward_dir, tmp_path, as_if_large):
+    totals = stage_export(spark, export_dir, str(tmp_path))
+    assert_same_rows(totals, run_sql(awkward_dir, spec_sql("stage_hospital_export")))
+    assert len(spark.table("labevents").inputFiles()) == 8
+    labs = read_csv(spark, export_path(export_dir, "labevents"), "labevents", spread=True)
+    after_shuffle, before_shuffle = physical_plan(labs).split("Exchange")
+    assert "try_cast" in after_shuffle and "try_cast" not in before_shuffle
+
+
 def test_staging_keeps_every_row_and_value(spark, export_dir, awkward, awkward_dir, tmp_path):
     totals = stage_export(spark, export_dir, str(tmp_path))
     assert_same_rows(totals, run_sql(awkward_dir, spec_sql("stage_hospital_export")))
@@ -188,6 +240,11 @@ def test_query_command_saves_a_report(spark, awkward_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path)).count() == 5
 
 
+def test_query_command_prints_all_rows_that_it_does_not_save(spark, awkward_dir, capsys):
+    main(["query", "time_to_readmission", "--data-dir", awkward_dir])
+    assert len(capsys.readouterr().out.splitlines()) == 1 + 366
+
+
 def test_a_missing_table_ends_the_command_with_its_name(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["stage", "--export-dir", str(tmp_path), "--data-dir", f"{tmp_path}/tables"])

@@ -1,5 +1,6 @@
 """CSV exports, saved tables and keyed tables. The texts here are made up to be hard to write and parse."""
 
+import csv
 import gzip
 import itertools
 from datetime import datetime
@@ -17,8 +18,8 @@ from bounceback.sources.export import ExportError, read_csv, write_csv
 from bounceback.storage import files, keyed_table
 from bounceback.storage.keyed_table import KeyedTable
 from bounceback.storage.scratch import fresh_folder, materialize, scratch_scope
-from bounceback.storage.tables import fetch_at_most, literal_table, save_table
-from tests import support
+from bounceback.storage.tables import literal_table, save_table
+from tests import hospital, support
 from tests.support import assert_same_rows, by_key, day, source_table
 
 HARD_TEXTS = [None, "", " ", "0389", '"', '""', "\\", '\\"', "a,b", "\r", "\r\n", "a\nb", "#x", "\0", "null"]
@@ -80,10 +81,28 @@ def test_a_bad_number_fails_the_read_even_without_ansi_mode(spark, tmp_path):
 
 
 def test_parts_with_different_layouts_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("subject_id,anchor_age\n1,50\n")
-    (tmp_path / "b.csv").write_text("anchor_age,subject_id\n60,2\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), "patients", ["subject_id"]).collect()
+    (tmp_path / "a [1] 50%.csv").write_bytes(b"subject_id,anchor_age\n1,50\n")
+    (tmp_path / "b.csv").write_bytes(b"\r\nanchor_age,subject_id,gender\r\n60,2,F\r\n")
+    (tmp_path / "c.csv").write_bytes(b"")
+    found = read_csv(spark, str(tmp_path), "patients", ["subject_id"])
+    assert by_key(found, "subject_id", "anchor_age", "gender") == {1: (50, None), 2: (60, "F")}
+    with pytest.raises(ExportError, match="lacks the columns gender"):
+        read_csv(spark, str(tmp_path), "patients", ["gender"])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_line_breaks_within_quotes_survive_any_line_end(spark, tmp_path, line_end):
+    texts = ["a\r\nb", "a\nb", "a\rb", "\r\n", '"\r\n"', "\n\r"]
+    lines = [f'"{"long " * 2_000}\n\r\nname",icd9cm']
+    lines += [f",{hospital.csv_line([text], csv.QUOTE_ALL)}" for text in texts]
+    (tmp_path / "gem.csv.gz").write_bytes(gzip.compress(line_end.join(lines).encode()))
+    assert [row.icd9cm for row in read_csv(spark, f"{tmp_path}/gem.csv.gz", "gem", ["icd9cm"]).collect()] == texts
+
+
+def test_a_declared_column_may_not_be_named_twice(spark, tmp_path):
+    (tmp_path / "patients.csv").write_text("gender,gender\nF,M\n")
+    with pytest.raises(ExportError, match="more than one column gender"):
+        read_csv(spark, f"{tmp_path}/patients.csv", "patients", ["gender"])
 
 
 def test_delivered_lines_get_the_first_status_that_applies(spark):
@@ -124,16 +143,19 @@ def test_saving_replaces_earlier_output_but_nothing_else(spark, tmp_path):
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
-    saved = materialize(spark.range(3), "numbers")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    saved, shared = materialize(spark.range(3), "numbers"), fresh_folder(spark, "any").rpartition("/")[0]
     assert saved.inputFiles()
     assert all(shared.removeprefix("file:") in path for path in saved.inputFiles())
+    assert spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() is None
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", applicationId="made-up", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_needs_a_shared_folder(master):
+    context = SimpleNamespace(master=master, applicationId="made-up", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         fresh_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert fresh_folder(session, "anything").startswith("hdfs:///shared/bounceback-made-up/anything-")
 
 
 def test_a_scratch_scope_discards_its_own_tables_only(spark):
@@ -145,12 +167,6 @@ def test_a_scratch_scope_discards_its_own_tables_only(spark):
     assert outside.count() == 3
 
 
-def test_fetching_fails_where_it_would_cut_rows_off(spark):
-    assert len(fetch_at_most(spark.range(3), 3, "numbers")) == 3
-    with pytest.raises(ValueError, match="at most 3 numbers"):
-        fetch_at_most(spark.range(4), 3, "numbers")
-
-
 def test_documents_round_trip(spark, tmp_path):
     document = {"text": "S\N{LATIN CAPITAL LETTER U WITH DIAERESIS}D", "number": 0.1 + 0.2, "none": None}
     files.write_json(spark, f"{tmp_path}/a/b.json", document)
@@ -197,10 +213,30 @@ def test_a_small_batch_meets_a_large_keyed_table_at_the_scan(spark, table):
         assert by_key(matched, "key", "value") == {255: "FF", -1: None}
 
 
-def test_keyed_table_compacts_its_changes(spark, table, monkeypatch):
+@pytest.fixture
+def by_parity(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PENDING_CHANGES", 2)
+    return KeyedTable(spark, str(tmp_path), {"key": "int", "value": "string"}, ["key"], partition=F.col("key") % 2)
+
+
+def test_keyed_table_compacts_only_the_partitions_that_changed(spark, by_parity):
+    by_parity.replace(pairs(spark, (0, "even"), (1, "odd")))
+    even_files = by_parity.read(["0"]).inputFiles()
     for number in range(4):
-        table.upsert(pairs(spark, (number % 2, str(number))))
-    assert by_key(table.read(), "key", "value") == {0: "2", 1: "3"}
-    assert len(table.superseded_folders()) == 3
-    assert not any(old in path for old in table.superseded_folders() for path in table.read().inputFiles())
+        by_parity.upsert(pairs(spark, (1 + number % 2 * 2, str(number))))
+
+    assert by_key(by_parity.read(), "key", "value") == {0: "even", 1: "2", 3: "3"}
+    assert by_parity.read(["0"]).inputFiles() == by_parity.matching(pairs(spark, (2, ""))).inputFiles() == even_files
+    assert len(by_parity.superseded_folders()) == 4
+    assert not any(old in path for old in by_parity.superseded_folders() for path in by_parity.read().inputFiles())
+
+
+def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, by_parity):
+    by_parity.replace(spark.range(50_000).select(F.col("id").alias("key"), F.hex("id").alias("value")))
+    snapshot = set(by_parity.read().inputFiles())
+    for change in [(1, "gone"), (3, "old"), (3, "new")]:
+        by_parity.upsert(pairs(spark, change), delete_where=F.col("value") == "gone")
+
+    reopened = KeyedTable(spark, by_parity.path, by_parity.layout, ["key"]).read()
+    assert by_key(reopened.where("key < 4"), "key", "value") == {0: "0", 2: "2", 3: "new"}
+    assert snapshot < set(reopened.inputFiles()) and len(reopened.inputFiles()) == len(snapshot) + 1

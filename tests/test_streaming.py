@@ -1,19 +1,26 @@
 """Each stream ends equal to the batch result, despite shuffled arrival, a crash and a restart."""
 
+import re
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from bounceback.cli import FEEDS, main
+from bounceback.concepts import COMORBIDITIES
 from bounceback.models.risk_model import RiskModel
 from bounceback.plans.cohort import qualifying_stays
+from bounceback.plans.features import attach_features
 from bounceback.plans.labs import last_values
 from bounceback.plans.medications import summarize_medications
+from bounceback.session import temporary_settings
 from bounceback.sources.records import Records
 from bounceback.specs import spec_sql
+from bounceback.storage import sizes
+from bounceback.storage.scratch import materialize
 from bounceback.streaming.feeds import read_feed
 from bounceback.streaming.labels import label_job
 from bounceback.streaming.labs import daily_summary, daily_summary_job, last_value_job
@@ -21,7 +28,7 @@ from bounceback.streaming.medications import medication_job
 from bounceback.streaming.monitor import calibration_job
 from bounceback.streaming.scoring import scoring_job
 from tests import hospital
-from tests.support import assert_same_rows, by_key, day, run_sql
+from tests.support import assert_same_rows, by_key, day, run_sql, source_table
 
 
 @pytest.fixture
@@ -75,10 +82,8 @@ def test_last_lab_values(replay, awkward, as_if_large):
     assert stored.where(latest).count() == expected.count()
 
 
-@pytest.mark.parametrize("resend_window", [None, "1 day"])
-def test_daily_lab_summary(replay, awkward, resend_window):
-    stored = replay("labevents", lambda feed, path: daily_summary_job(feed, path, resend_window))
-    assert_same_rows(stored, daily_summary(awkward.labevents))
+def test_daily_lab_summary(replay, awkward):
+    assert_same_rows(replay("labevents", daily_summary_job), daily_summary(awkward.labevents))
 
 
 def test_medication_features(replay, awkward):
@@ -123,6 +128,7 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
     (seen_ids,) = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
     assert seen_ids.customMetrics["numDroppedDuplicateRows"] < 20
     assert seen_ids.numShufflePartitions == 2
+    assert "rocksdbPutCount" in seen_ids.customMetrics
     assert by_key(job.table.read(), "itemid", "n_results") == {1: 1}
 
 
@@ -137,13 +143,79 @@ def test_a_discharge_that_the_history_lacks_is_scored_as_if_it_had_it(spark, awk
     assert_same_rows(job.catch_up().select("hadm_id", "risk"), expected.select("hadm_id", "risk"))
 
 
+def test_the_stream_builds_the_categories_that_the_model_was_trained_with(spark, awkward, tmp_path):
+    tenth = awkward.code_map.where("category = 'CHF'").withColumn("category", F.lit("Liver"))
+    records = Records(lambda table: awkward[table].union(tenth) if table == "code_map" else awkward[table])
+    attach_features(awkward.cohort, records, [*COMORBIDITIES, "Liver"]).write.parquet(f"{tmp_path}/features")
+    features = spark.read.parquet(f"{tmp_path}/features")
+    model = RiskModel.fit(features)
+    model.save(spark, f"{tmp_path}/model")
+    awkward.admissions.write.parquet(f"{tmp_path}/feed")
+
+    feed = read_feed(spark, "admissions", f"{tmp_path}/feed")
+    job = scoring_job(feed, records, f"{tmp_path}/model", f"{tmp_path}/out")
+    assert not features.where("elix_liver").isEmpty()
+    assert_same_rows(job.catch_up().select("hadm_id", "risk").dropna(), model.score(features).select("hadm_id", "risk"))
+
+
+def scans_under(node, above=()):
+    """Each file scan of a physical plan, with the names of the nodes above it, nearest first."""
+    if node.nodeName().startswith("Scan parquet"):
+        yield node, above
+    for child in range(node.children().size()):
+        yield from scans_under(node.children().apply(child), (node.nodeName(), *above))
+
+
+@pytest.mark.parametrize("name", ["labels", "last-labs", "medications", "scoring", "calibration"])
+def test_a_small_batch_filters_fixed_tables_before_any_shuffle(spark, awkward, model_path, tmp_path, monkeypatch, name):
+    rows, out = awkward[FEEDS[name]].join(awkward.stays.limit(5), "hadm_id", "left_semi"), f"{tmp_path}/table"
+    job = {
+        "labels": lambda: label_job(rows, awkward.diagnoses_icd, out),
+        "last-labs": lambda: last_value_job(rows, awkward.stays, out),
+        "medications": lambda: medication_job(rows, awkward.stays, out),
+        "scoring": lambda: scoring_job(rows, awkward, model_path, out),
+        "calibration": lambda: calibration_job(rows, awkward.cohort, out),
+    }[name]()
+    batch, scans, write = materialize(job.stream, "batch"), [], DataFrameWriter.parquet
+
+    def record_scans(writer, path):
+        scans.extend(scans_under(writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, path)
+
+    def is_fixed(paths):
+        return bool(re.search("/by-(hadm|subject)_id-", str(paths)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_scans)
+    monkeypatch.setattr(sizes, "input_bytes", lambda table: 2**50 * is_fixed(table.inputFiles()))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        job.apply_batch(batch)
+
+    fixed = [(scan, above) for scan, above in scans if is_fixed(scan.relation().location().rootPaths())]
+    assert fixed and not job.table.read().isEmpty()
+    for scan, above in fixed:
+        assert re.search(r"(In|EqualTo)\((hadm|subject)_id", scan.metadata().apply("PushedFilters"))
+        assert next(node for node in above if node == "Exchange" or "Join" in node) == "BroadcastHashJoin"
+
+
+def test_a_late_score_touches_only_its_own_quarter(spark, awkward, tmp_path):
+    job = calibration_job(awkward.risk_scores, awkward.cohort, str(tmp_path))
+    job.apply_batch(awkward.risk_scores)
+    before, n_quarters = set(tmp_path.rglob("*.parquet")), job.table.read().select("quarter_start").distinct().count()
+    first, last = awkward.cohort.agg(F.min_by("hadm_id", "dischtime"), F.max_by("hadm_id", "dischtime")).first()
+    late = [{"hadm_id": n, "model_name": "late", "scored_at": day(0), "risk": 0.5} for n in (first, last)]
+    job.apply_batch(source_table(spark, "risk_scores", late))
+
+    written = spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before))
+    assert written.select("quarter_start").distinct().count() == 2 < n_quarters
+
+
 @pytest.mark.parametrize("name", FEEDS)
 def test_stream_command_catches_up_and_stops(spark, awkward, awkward_dir, model_path, tmp_path, name):
     feed, out = f"{tmp_path}/feed", f"{tmp_path}/table"
     awkward[FEEDS[name]].write.parquet(feed)
     main(["stream", name, "--data-dir", awkward_dir, "--feed", feed, "--out", out, "--model", model_path])
 
-    stored = spark.read.parquet(f"{out}/*-changes").drop("_commit", "_deleted")
+    stored = spark.read.parquet(f"{out}/*-changes/*/*.parquet").drop("_commit", "_deleted")
     assert not stored.isEmpty()
     if name == "medications":
         assert_same_rows(stored, summarize_medications(awkward.stays, awkward.prescriptions))
