@@ -1,12 +1,13 @@
 """Fixtures that all tests share. `TEST_DATA_DIR` names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from functools import partial
 
 import pytest
 
 from bounceback.plans.study_data import StudyData
 from bounceback.session import build_session, temporary_settings
-from tests import hospital
+from tests import hospital, worked
 from tests.support import AS_IF_LARGE
 
 
@@ -58,6 +59,11 @@ def awkward(spark, awkward_dir):
     return StudyData.from_parquet(spark, awkward_dir)
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    return partial(worked.run_query, spark, tmp_path)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with temporary_settings(spark, AS_IF_LARGE):
