@@ -40,6 +40,9 @@ _RESPELLINGS = {
     "phone": [(r"^\+[0-9]+ ", ""), (r"^\+[0-9]+ \(([0-9]+)\) ", r"\1-"), (r"[ ()-]+", "."), (r"[ ()-]+", " ")],
 }
 
+# What stands before and after a value that is moved to another place in its text.
+_FRAMES = [(" ", " ")] * 4 + [(" ", ". "), (" ", ", "), ("\n", "\n"), (" <", "> "), (' "', '" '), (": ", "\n")]
+
 # What a span of the tagger must hold at the least, so that no plain word or small number is reported.
 _ESSENTIALS = {
     "email": r"(@|\Wat\W)[^.]*\.",
@@ -148,7 +151,7 @@ def _window(text: str, tags: np.ndarray, first: int) -> tuple[bytes, bytes]:
 
 
 def _training_windows(text: str, spans: list[dict]) -> Iterator[tuple[str, bytes, bytes]]:
-    """A text's windows by group: around each span as it is, respelled and replaced, and at two other places."""
+    """A text's windows by group: each span where it is, moved and respelled, other numbers, and two plain places."""
     chance = random.Random(xxhash.xxh64_intdigest(text.encode()))
     spans = [
         Span(span["kind"], span["start"], span["end"])
@@ -160,22 +163,25 @@ def _training_windows(text: str, spans: list[dict]) -> Iterator[tuple[str, bytes
     for span in spans:
         tags[span.start : span.end] = KINDS.index(span.kind) + 1
 
-    def around(span: Span, value: str, tag: int) -> tuple[bytes, bytes]:
-        before = slice(max(0, span.start - _TRAINING_WINDOW), span.start)
-        after = slice(span.end, span.end + _TRAINING_WINDOW)
-        opening, closing = chance.choice([("", "")] * 4 + [("", "."), ("", ","), ("\n", "\n"), ("<", ">"), ('"', '"')])
-        own = np.repeat(np.array([0, tag, 0], np.uint8), [len(opening), len(value), len(closing)])
+    def written_over(start: int, end: int, value: str, tag: int, frame: tuple[str, str]) -> tuple[bytes, bytes]:
+        before, after = slice(max(0, start - _TRAINING_WINDOW), start), slice(end, end + _TRAINING_WINDOW)
+        own = np.repeat(np.array([0, tag, 0], np.uint8), [len(frame[0]), len(value), len(frame[1])])
         first = len(text[before]) - chance.randrange(max(1, _TRAINING_WINDOW - len(own)))
-        rewritten = text[before] + opening + value + closing + text[after]
+        rewritten = text[before] + value.join(frame) + text[after]
         return _window(rewritten, np.concatenate([tags[before], own, tags[after]]), first)
 
+    def inserted(value: str, tag: int) -> tuple[bytes, bytes]:
+        place = chance.randrange(len(text))
+        place = 0 if tags[place] else place
+        return written_over(place, place, value, tag, chance.choice(_FRAMES))
+
     for span in spans:
         value, tag = text[span.start : span.end], KINDS.index(span.kind) + 1
-        yield span.kind, *around(span, value, tag)
+        yield span.kind, *written_over(span.start, span.end, value, tag, ("", ""))
         for respelling in _RESPELLINGS[span.kind]:
-            yield span.kind, *around(span, _renamed(value, chance), tag)
-            yield span.kind, *around(span, re.sub(*respelling, _renamed(value, chance)), tag)
-            yield "decoy", *around(span, _decoy(chance), 0)
+            yield span.kind, *inserted(_renamed(value, chance), tag)
+            yield span.kind, *inserted(re.sub(*respelling, _renamed(value, chance)), tag)
+            yield "decoy", *inserted(_decoy(chance), 0)
     place = chance.randrange(len(text) + 1)
     yield "anywhere", *_window(text, tags, place - _TRAINING_WINDOW // 2)
     if unusual := _UNUSUAL.search(text, place):

@@ -42,7 +42,10 @@ class Weights(NamedTuple):
         cells = random.normal(0, (embedding + hidden) ** -0.5, (2, 4 * hidden, embedding + hidden + 1))
         cells[:, hidden : 2 * hidden, -1] = 1.0
         readout, bias = random.normal(0, hidden**-0.5, (2, tags, hidden)), 2.0 * np.eye(tags, 1)
-        parts = random.normal(0, 1, (embedding, len(_SYMBOLS))), cells, readout, bias, np.eye(tags)
+        # Spans of different kinds hardly ever touch, which a short training would be slow to learn.
+        transitions = np.eye(tags)
+        transitions[1:, 1:] -= 20 * (1 - np.eye(tags - 1))
+        parts = random.normal(0, 1, (embedding, len(_SYMBOLS))), cells, readout, bias, transitions
         return cls(*(part.astype(np.float32) for part in parts))
 
 
