@@ -27,7 +27,7 @@ ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _ASCII = 128
 _SUMMED_TOGETHER = 128
-_WORDS_PER_DOCUMENT = 96
+_PHRASES_PER_TEXT = 100
 
 
 @dataclass(frozen=True)
@@ -46,18 +46,17 @@ def _places(length: Column) -> Column:
     return F.slice(F.sequence(F.lit(1), length), 1, F.greatest(length, F.lit(0)))
 
 
-def bootstrap_samples(docs: DataFrame, max_documents: int = 4_000) -> DataFrame:
-    """Labelled samples (`sample`, `is_secret`) for a corpus that comes without any.
+def bootstrap_samples(docs: DataFrame, samples_per_class: int = 50_000) -> DataFrame:
+    """At most so many labelled samples (`sample`, `is_secret`) of either class, for a corpus that comes without any.
 
-    The words of at most `max_documents` texts, chosen by hash, are joined into identifiers in the usual styles.
-    Digests of those identifiers, in the usual encodings of keys, serve as the random strings.
+    Phrases of three words, chosen by hash, are joined into identifiers in the usual styles. Their digests, in the
+    usual encodings of keys, serve as the random strings.
     """
-    texts = docs.select(readable_text().alias("text"))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1))) < 2 * max_documents)
-    words = F.slice(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0), 1, _WORDS_PER_DOCUMENT)
-    sources = chosen.select(words.alias("words")).distinct().orderBy(F.xxhash64("words")).limit(max_documents)
-    groups = F.transform(_places(F.floor(F.size("words") / 3).cast("int")), lambda n: F.slice("words", 3 * n - 2, 3))
-    phrases = sources.select(F.explode(groups).alias("words")).select(F.concat_ws(" ", "words").alias("phrase"))
+    texts, wanted = docs.select(readable_text().alias("text")), math.ceil(samples_per_class / _PHRASES_PER_TEXT)
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1))) < wanted)
+    found = F.regexp_extract_all(F.regexp_replace(F.lower("text"), "[^a-z]+", " "), F.lit(r"\b\w++ \w++ \w++"), 0)
+    phrases = chosen.select(F.explode(found).alias("phrase")).distinct()
+    phrases = phrases.orderBy(F.xxhash64("phrase")).limit(samples_per_class)
 
     phrase, number = F.col("phrase"), (F.crc32("phrase") % 2_100).cast("string")
     capitals, snake = F.translate(F.initcap(phrase), " ", ""), F.translate(phrase, " ", "_")
