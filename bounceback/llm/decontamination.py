@@ -34,6 +34,7 @@ _LEAKS = "array<struct<item_id: long, cosine: double, lcs_share: double, answer_
 _LEAK = pa.struct({"item_id": pa.int64(), **dict.fromkeys(("cosine", "lcs_share", "answer_share"), pa.float64())})
 _SAMPLE = "terms array<int>, weight double"
 _PASSAGES_PER_STEP = 256
+_PART_CHARACTERS = 4_000
 
 
 @dataclass(frozen=True)
@@ -163,9 +164,12 @@ def _as_lists(terms: np.ndarray) -> pa.ListArray:
 
 def _blocks(benchmark: DataFrame, block_characters: int) -> Iterator[pa.Table]:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
+    text = readable_text()
+    step = F.ceil((F.length(text) + 1) / F.ceil((F.length(text) + 1) / _PART_CHARACTERS)).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), F.length(text), step), lambda skip: F.substring(text, skip + 1, step))
     items = benchmark.select(
         F.col("item_id").cast("long"),
-        readable_text().alias("text"),
+        F.explode(parts).alias("text"),
         F.make_valid_utf8(F.coalesce(answer.cast("string"), F.lit(""))).alias("answer"),
     ).distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_characters)
@@ -229,7 +233,9 @@ def _with_leaks(
     nothing = F.array().cast(_LEAKS)
     if found is None:
         return docs.withColumn(name, nothing)
-    by_text = checkpoint_table(found.groupBy(*identity).agg(F.sort_array(F.collect_set(name)).alias(name)), "leaks")
+    leak = F.col(name)
+    best = found.groupBy(*identity, leak["item_id"]).agg(F.max_by(leak, F.struct(leak["lcs_share"], leak)).alias(name))
+    by_text = checkpoint_table(best.groupBy(*identity).agg(F.sort_array(F.collect_list(leak)).alias(name)), "leaks")
     return keyed.join(by_text, list(identity), "left").withColumn(name, F.coalesce(name, nothing)).drop(*identity)
 
 
@@ -239,10 +245,13 @@ def find_leaks(
     """Add `leaks`, replacing any column of that name: the items that a text holds, by `item_id`, with the evidence.
 
     `benchmark` has `item_id`, `text` and optionally `answer`; without one, the last third of an item is its answer.
-    Words are compared in lower case, without punctuation. The term weights cover all documents and all documents
-    are searched; only the latent space is fitted on a sample. Null and empty texts hold nothing, null and empty
-    items match nothing, and a repeated item counts once. Ids may be null or repeat, since only texts are compared.
-    An empty benchmark gives no leaks, and an empty table an empty result.
+    An item of 4,000 characters or more is cut into equal parts, each of which counts as the item. Words are compared
+    in lower case, without punctuation. The term weights cover all documents and all documents are searched; only
+    the latent space is fitted on a sample.
+
+    Null and empty texts hold nothing, null and empty items match nothing, and a repeated `item_id` is listed once.
+    Document ids may be null or repeat, since only texts are compared. An empty benchmark gives no leaks, and an
+    empty table an empty result.
     """
     name = unused_name(docs, "leaks")
     return _with_leaks(docs, name, benchmark, rules, settings).withColumn("leaks", F.col(name)).drop(name)

@@ -111,6 +111,12 @@ def test_a_benchmark_in_several_blocks_is_searched_whole(spark):
     assert leaked_items(found) == {n: [n] for n in range(12)} | {99: list(range(12))}
 
 
+def test_a_long_item_is_found_by_any_of_its_parts_and_listed_once(spark):
+    item = prose(1, 3_000)
+    docs = documents(spark, [(1, item), (2, item[-4_000:]), (3, prose(2, 3_000))])
+    assert leaked_items(find_leaks(docs, items_table(spark, [(7, item)]))) == {1: [7], 2: [7], 3: []}
+
+
 def test_odd_rows_and_items(spark, odd):
     items = [(1, prose(55, 30)), (1, prose(55, 30)), (None, prose(66, 30)), (2, LONG_TEXT[-200:])]
     benchmark = items_table(spark, [*items, (3, None), (4, ""), (5, "ba")])
