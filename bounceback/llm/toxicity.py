@@ -1,10 +1,10 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature is the presence of an n-gram
-anywhere in the lower-cased text, so a few abusive words in a long text are not diluted.
+The method is that of Wang and Manning, "Baselines and Bigrams" (2012). An n-gram gives two features: that
+it occurs in the lower-cased text, and that it occurs again. So a few abusive words in a long text are not diluted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +17,11 @@ from bounceback.llm.arrays import GOLDEN, Characters, changes, chunks
 from bounceback.llm.corpus import checkpoint_table, first_per_group, readable_text
 
 NGRAM_LENGTHS = (3, 4, 5, 6)
-_HASH_BITS = 22
+_HASH_BITS = 21
+# A feature is a hash bucket followed by one bit, which is set for the second occurrence.
+_FEATURE_BITS = _HASH_BITS + 1
 _CHUNK_BYTES = 2**16
-# The G statistic beyond which an n-gram's two rates differ at the 0.1% level.
+# The G statistic beyond which a feature's two rates differ at the 0.1% level.
 _SIGNIFICANT = 10.83
 _STEP_SIZE = 2.0
 
@@ -40,27 +42,31 @@ def _ngram_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield owners[: len(buckets)], buckets
 
 
-def _distinct_pairs(packed: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(np.concatenate(packed))
+def _features(ngrams: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of text and feature that some n-grams give."""
+    pairs = np.sort(np.concatenate([owners << _FEATURE_BITS | buckets << 1 for owners, buckets in ngrams]))
+    pairs |= ~changes(pairs)
     pairs = pairs[changes(pairs)]
-    return pairs >> _HASH_BITS, pairs & (2**_HASH_BITS - 1)
+    return pairs >> _FEATURE_BITS, pairs & (2**_FEATURE_BITS - 1)
 
 
 class _FeatureFinder:
-    """Finds which of the chosen n-grams each text contains."""
+    """Finds which of the chosen features each text has, by their places among them."""
 
-    def __init__(self, buckets: np.ndarray):
-        self._chosen = np.zeros(2**_HASH_BITS, bool)
-        self._chosen[buckets] = True
-        self._buckets = buckets
+    def __init__(self, features: np.ndarray):
+        self._places = np.full(2**_FEATURE_BITS, -1, np.int32)
+        self._places[features] = np.arange(len(features))
+        self._matters = np.zeros(2**_HASH_BITS, bool)
+        self._matters[features >> 1] = True
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        packed = []
+        ngrams = []
         for owners, buckets in _ngram_hashes(texts):
-            found = np.flatnonzero(self._chosen.take(buckets))
-            packed.append(owners[found] << _HASH_BITS | buckets[found])
-        owners, buckets = _distinct_pairs(packed)
-        return owners, np.searchsorted(self._buckets, buckets)
+            found = np.flatnonzero(self._matters.take(buckets))
+            ngrams.append((owners[found], buckets[found]))
+        owners, features = _features(ngrams)
+        places = self._places[features]
+        return owners[places >= 0], places[places >= 0]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -69,9 +75,9 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The rising hash buckets of the chosen n-grams, their log-count ratios, and the weights on those."""
+    """The chosen features, their log-count ratios, and the weights on those."""
 
-    buckets: np.ndarray
+    features: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     intercept: float
@@ -87,7 +93,7 @@ def fit_toxicity(
     """Train on the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks.
 
     At most `examples_per_class` ids of either class are used, chosen by hash. Null labels and ids are ignored.
-    An id or a text that occurs several times counts once, as toxic if any of its labels says so. Of the n-grams
+    An id or a text that occurs several times counts once, as toxic if any of its labels says so. Of the features
     whose rates differ significantly, the `max_features` clearest are kept; the weights are then fitted on one
     bit per example and feature, with an L2 `penalty`. Without examples of both classes, every text scores the
     smoothed share of toxic ones, which is under one half if there are none.
@@ -97,11 +103,11 @@ def fit_toxicity(
     clean, toxic = sizes.get(False, 0), sizes.get(True, 0)
     if not clean or not toxic:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), np.log((toxic + 0.5) / (clean + 1)))
-    chosen = _log_count_ratios(examples, clean, toxic, max_features).toArrow().sort_by("bucket")
-    buckets, ratios = chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
-    presence, targets = _presence_bits(examples, buckets)
+    chosen = _log_count_ratios(examples, clean, toxic, max_features).toArrow().sort_by("feature")
+    features, ratios = chosen["feature"].to_numpy(), chosen["ratio"].to_numpy()
+    presence, targets = _presence_bits(examples, features)
     weights, intercept = _fit_logistic(presence, ratios, targets, penalty)
-    return ToxicityModel(buckets, ratios, weights, intercept)
+    return ToxicityModel(features, ratios, weights, intercept)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -122,23 +128,22 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     return one_per_id.repartition(tasks, "text").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's clean and toxic texts each n-gram occurs."""
-    counts = np.zeros((2, 2**_HASH_BITS), np.int32)
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's clean and toxic texts each feature occurs."""
+    counts = np.zeros((2, 2**_FEATURE_BITS), np.int32)
     for batch in batches:
         for label, members in enumerate((pc.invert(batch["toxic"]), batch["toxic"])):
             for chunk in chunks(batch["text"].filter(members), _CHUNK_BYTES):
-                _, buckets = _distinct_pairs([owner << _HASH_BITS | bucket for owner, bucket in _ngram_hashes(chunk)])
-                np.add.at(counts[label], buckets, np.int32(1))
+                np.add.at(counts[label], _features(_ngram_hashes(chunk))[1], np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+    yield pa.record_batch({"feature": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
 def _log_count_ratios(examples: DataFrame, clean: int, toxic: int, limit: int) -> DataFrame:
     counts = (
-        examples.mapInArrow(_count_ngrams, "bucket long, clean int, toxic int")
-        .where(F.col("bucket") > 0)
-        .groupBy("bucket")
+        examples.mapInArrow(_count_features, "feature long, clean int, toxic int")
+        .where(F.col("feature") > 1)
+        .groupBy("feature")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
 
@@ -151,17 +156,17 @@ def _log_count_ratios(examples: DataFrame, clean: int, toxic: int, limit: int) -
     # Smoothing adds the same rate to both classes, so that it favours neither.
     smoothing = 2 / (clean + toxic)
     ratio = F.log((in_toxic / toxic + smoothing) / (in_clean / clean + smoothing))
-    scored = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
-    return scored.where(F.col("evidence") > _SIGNIFICANT).orderBy(F.desc("evidence"), "bucket").limit(limit)
+    scored = counts.select("feature", ratio.alias("ratio"), evidence.alias("evidence"))
+    return scored.where(F.col("evidence") > _SIGNIFICANT).orderBy(F.desc("evidence"), "feature").limit(limit)
 
 
-def _presence_bits(examples: DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _presence_bits(examples: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One packed bit per example and feature, and the examples' labels, in an order that depends on them alone."""
-    width = len(buckets) // 8 + 1
+    width = len(features) // 8 + 1
 
     @F.arrow_udf("binary")
     def presence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        find = _FeatureFinder(buckets)
+        find = _FeatureFinder(features)
         for texts in batches:
             for chunk in chunks(texts, _CHUNK_BYTES):
                 bits = np.zeros((len(chunk), 8 * width), bool)
@@ -186,7 +191,7 @@ def _fit_logistic(
         margins = present @ (ratios * weights[:-1]).astype(np.float32) + weights[-1]
         errors = ((_sigmoid(margins) - targets[rows]) / batch).astype(np.float32)
         gradient = np.append(ratios * (errors @ present) + penalty * weights[:-1] / len(targets), errors.sum())
-        # The n-grams share one step size; sizes of their own would undo the scaling by ratios.
+        # The features share one step size; sizes of their own would undo the scaling by ratios.
         squares[:-1] += gradient[:-1] @ gradient[:-1]
         squares[-1] += gradient[-1] ** 2
         weights -= _STEP_SIZE * gradient / np.sqrt(squares + 1e-12)
@@ -198,7 +203,7 @@ def _fit_logistic(
 def _score(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        find, effects = _FeatureFinder(model.buckets), model.ratios * model.weights
+        find, effects = _FeatureFinder(model.features), model.ratios * model.weights
         for texts in batches:
             margins = [np.zeros(0)]
             for chunk in chunks(texts, _CHUNK_BYTES):

@@ -61,6 +61,12 @@ def test_one_insult_at_the_end_of_a_long_text_is_enough(spark, model):
     assert set(by_key(drop_toxic(documents(spark, rows).coalesce(1), model), "doc_id")) == {2, 4, 5}
 
 
+def test_a_word_can_be_harmless_once_and_toxic_when_repeated(spark):
+    docs = documents(spark, [(n, " pest ".join(prose(3 * n + i, 5) for i in range(2 + n % 2))) for n in range(200)])
+    model = fit_toxicity(docs, labels_table(spark, [(n, n % 2) for n in range(150)]))
+    assert set(by_key(drop_toxic(docs, model), "doc_id")) == set(range(0, 200, 2))
+
+
 def test_odd_labels_are_ignored_or_count_once(spark, training, model):
     docs, labels = training
     more = labels_table(spark, [(None, 1), (5, None), (4, 0), (10_000, 1)])
@@ -69,7 +75,7 @@ def test_odd_labels_are_ignored_or_count_once(spark, training, model):
 
 
 def test_the_sample_is_bounded(training):
-    assert len(fit_toxicity(*training, examples_per_class=2).buckets) == 0
+    assert len(fit_toxicity(*training, examples_per_class=2).features) == 0
 
 
 @pytest.mark.parametrize("labels", [[], [(4, 0), (1, 0)]])
