@@ -5,14 +5,14 @@ equal windows share and which neighbouring windows mostly share too. So a text t
 overlapping *segments*, about three times its size before compression, instead of one record per suffix. A task
 then sorts one bucket by the bytes themselves, and the groups that stay equal are exactly the repeated windows.
 
-Two things keep a passage that occurs everywhere from filling one bucket. A task sends no more than two copies
-of a frequent segment, and reports further ones as repeated itself. And the windows of a frequent anchor are
-dealt again by a longer anchor, at last by their whole content.
+Two things keep a passage that occurs everywhere from filling one bucket. A task first sorts its own windows
+under frequent anchors, and sends only one of each equal group. And it deals those again by a longer anchor, at
+last by their whole content.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bounceback.llm.arrays import changes, mix, offsets_of, ranges, slices_of, struct_array
 from bounceback.llm.corpus import Shared, checkpoint_table, row_identity, whole_text
-from bounceback.llm.suffix_sort import anchored_runs, equal_suffixes
+from bounceback.llm.suffix_sort import anchored_runs, equal_suffixes, in_company
 from bounceback.operators.skew import shuffle_partitions
 
 MIN_LENGTH = 200
@@ -32,11 +32,10 @@ MIN_LENGTH = 200
 MAX_FREQUENT_ANCHORS = 2**20
 
 _BUCKET_TEXT_BYTES = 2**23
-_BUFFER_BYTES = 2**25
+_BUFFER_BYTES = 2**24
 _STRETCH_BYTES = 2**16
-_SORTED_TOGETHER = 2**16
+_SORTED_BYTES = 2**17
 _SAMPLES_PER_FREQUENT_ANCHOR = 16
-_REMEMBERED_BYTES = 2**24
 
 _SEGMENTS = pa.schema(
     {
@@ -94,45 +93,96 @@ def _cut(segments: pa.Table, depth: int, anchor_length: int) -> Iterator[pa.Tabl
         runs = anchored_runs(data, offsets, depth, anchor_length)
         rows = np.searchsorted(offsets, runs.firsts, "right") - 1
         ends = runs.firsts + runs.counts + depth - 1
-        columns = [
-            chunk["id"].to_numpy()[rows],
-            chunk["checksum"].to_numpy()[rows],
-            chunk["start"].to_numpy()[rows] + runs.firsts - offsets[rows],
-            runs.anchors,
-            runs.recurs,
-            [data[first:end] for first, end in zip(runs.firsts.tolist(), ends.tolist(), strict=True)],
-        ]
+        pieces = [data[first:end] for first, end in zip(runs.firsts.tolist(), ends.tolist(), strict=True)]
+        columns = _rows(chunk, rows, runs.firsts - offsets[rows], anchor=runs.anchors, recurs=runs.recurs, data=pieces)
         yield pa.table(columns, schema=_SEGMENTS)
 
 
+def _rows(segments: pa.Table, rows: np.ndarray, starts: np.ndarray, **others: Iterable) -> dict[str, Iterable]:
+    """Columns that place some parts of segments in their texts."""
+    ids, checksums, origins = (segments[name].to_numpy()[rows] for name in ("id", "checksum", "start"))
+    return {"id": ids, "checksum": checksums, "start": origins + starts, **others}
+
+
+def _clusters(positions: np.ndarray, offsets: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group rising positions at most `gap` apart in one segment: the segment, and the first and last within it."""
+    rows = np.searchsorted(offsets, positions, "right") - 1
+    heads = np.flatnonzero(changes(rows) | (np.diff(positions, prepend=0) > gap))
+    tails = np.append(heads, len(positions))[1:] - 1
+    return rows[heads], positions[heads] - offsets[rows[heads]], positions[tails] - offsets[rows[heads]]
+
+
+class _SortedWindows:
+    """All windows of some segments, which come in the order of their anchors, after the radix sort."""
+
+    def __init__(self, segments: pa.Table, depth: int):
+        self._segments, self._depth = segments, depth
+        self._data, self._offsets = _joined(segments)
+        counts = np.diff(self._offsets) - depth + 1
+        self._windows, buckets = ranges(self._offsets[:-1], counts), np.repeat(segments["anchor"].to_numpy(), counts)
+        self._repeated, self._starts_group = equal_suffixes(self._data, self._windows.copy(), buckets, depth)
+
+    def spans(self) -> pa.Table:
+        """The bytes that repeated windows cover."""
+        rows, firsts, lasts = _clusters(np.sort(self._repeated), self._offsets, self._depth)
+        return pa.table(_rows(self._segments, rows, firsts, length=lasts - firsts + self._depth))
+
+    def distinct(self) -> pa.Table:
+        """Segments that hold one window of every group."""
+        windows = np.setdiff1d(self._windows, self._repeated[~self._starts_group], assume_unique=True)
+        rows, firsts, lasts = _clusters(windows, self._offsets, 1)
+        edges = zip(firsts + self._offsets[rows], lasts + self._offsets[rows] + self._depth, strict=True)
+        return pa.table(_rows(self._segments, rows, firsts, data=[self._data[first:end] for first, end in edges]))
+
+
+def _sort(segments: pa.Table, depth: int) -> Iterator[_SortedWindows]:
+    """Sort the windows of some segments, a few anchors at a time."""
+    segments = segments.sort_by("anchor")
+    groups = np.append(np.flatnonzero(changes(segments["anchor"].to_numpy())), len(segments))
+    for part in slices_of(np.diff(offsets_of(_sizes(segments))[groups]), _SORTED_BYTES):
+        yield _SortedWindows(segments[groups[part.start] : groups[part.stop]], depth)
+
+
+def _merged(spans: pa.Table) -> pa.Table:
+    """Join the spans of a text that touch or overlap."""
+    spans = spans.sort_by([(name, "ascending") for name in ("id", "checksum", "start")])
+    ids, checksums, starts, lengths = (column.to_numpy() for column in spans.columns)
+    # Laying the texts end to end lets one running maximum serve them all.
+    starts = starts + np.cumsum(changes(ids) | changes(checksums)) * 2**32
+    reach = np.maximum.accumulate(starts + lengths)
+    heads = np.flatnonzero(starts > np.append(0, reach)[:-1])
+    return pa.table(_rows(spans, heads, 0, length=reach[np.append(heads, len(spans))[1:] - 1] - starts[heads]))
+
+
 def _route(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[tuple[pa.Table, bool]]:
-    """A task's segments under their final anchors, each table with whether it is already known to be repeated."""
-    sent: Counter[tuple[int, bytes]] = Counter()
-    remembered = 0
-
-    def is_surplus(level: int, data: bytes) -> bool:
-        nonlocal remembered
-        if remembered > _REMEMBERED_BYTES:
-            sent.clear()
-            remembered = 0
-        sent[level, data] += 1
-        remembered += len(data) * (sent[level, data] == 1)
-        return sent[level, data] > 2
+    """A task's segments under their final anchors and, marked as settled, the spans that it finds repeated itself."""
 
     def deal(segments: pa.Table, level: int) -> Iterator[tuple[pa.Table, bool]]:
-        is_last = level == len(routing.anchor_lengths) - 1
         for cut in _cut(segments, routing.depth, routing.anchor_lengths[level]):
-            is_hot = routing.is_frequent(level, cut["anchor"].to_numpy()) | is_last
-            if is_hot.any():
-                hot, cut = cut.filter(is_hot), cut.filter(~is_hot)
-                surplus = np.array([is_surplus(level, data) for data in hot["data"].to_pylist()])
-                yield hot.filter(surplus), True
-                yield from [(hot.filter(~surplus), False)] if is_last else deal(hot.filter(~surplus), level + 1)
+            is_frequent = routing.is_frequent(level, cut["anchor"].to_numpy())
+            yield cut.filter(~is_frequent), False
+            if is_frequent.any():
+                yield from deal(cut.filter(is_frequent), level + 1)
+
+    def thin(frequent: list[pa.Table]) -> Iterator[tuple[pa.Table, bool]]:
+        parts = [(windows.spans(), windows.distinct()) for windows in _sort(pa.concat_tables(frequent), routing.depth)]
+        if parts:
+            spans, distinct = map(pa.concat_tables, zip(*parts, strict=True))
+            yield _merged(spans), True
+            yield from deal(distinct, 1)
+
+    held, size = [_SEGMENTS.empty_table()], 0
+    for stretches in (table for batch in batches for table in _stretches(batch, routing.depth)):
+        for cut in _cut(stretches, routing.depth, routing.anchor_lengths[0]):
+            is_frequent = routing.is_frequent(0, cut["anchor"].to_numpy())
+            if is_frequent.any():
+                held.append(cut.filter(is_frequent))
+                cut, size = cut.filter(~is_frequent), size + held[-1].nbytes
             yield cut, False
-
-    for batch in batches:
-        for stretches in _stretches(batch, routing.depth):
-            yield from deal(stretches, 0)
+            if size >= _BUFFER_BYTES:
+                yield from thin(held)
+                held, size = held[:1], 0
+    yield from thin(held)
 
 
 def _find_frequent(sample: DataFrame, routing: _Routing, least_count: int) -> np.ndarray:
@@ -140,10 +190,11 @@ def _find_frequent(sample: DataFrame, routing: _Routing, least_count: int) -> np
     shared = Shared(sample.sparkSession, routing)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments, _ in _route(batches, shared.value):
-            # A periodic text makes long segments, which weigh as much as several.
-            weights = np.maximum(1, _sizes(segments) // shared.value.depth)
-            yield pa.record_batch({"anchor": segments["anchor"].to_numpy(), "weight": weights})
+        for segments, settled in _route(batches, shared.value):
+            if not settled:
+                # A periodic text makes long segments, which weigh as much as several.
+                weights = _sizes(segments) // shared.value.depth
+                yield pa.record_batch({"anchor": segments["anchor"].to_numpy(), "weight": weights})
 
     counts = sample.mapInArrow(anchors, "anchor long, weight long").groupBy("anchor").agg(F.sum("weight").alias("n"))
     frequent = counts.where(F.col("n") >= least_count).orderBy(F.desc("n")).limit(MAX_FREQUENT_ANCHORS)
@@ -166,57 +217,35 @@ def _plan(texts: DataFrame, depth: int, frequent_from: int | None) -> tuple[_Rou
     return routing, buckets
 
 
-def _parcels(segments: pa.Table, settled: bool, buckets: int) -> pa.RecordBatch:
-    """One compressed parcel per bucket. Settled segments need no company, so they are spread by their origin."""
-    keys = segments["anchor"].to_numpy()
-    if settled:
-        keys = keys + segments["id"].to_numpy() + segments["start"].to_numpy()
-    targets = (mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(targets, kind="stable")
-    segments, targets = segments.take(order), targets[order]
-    firsts = np.flatnonzero(changes(targets))
-    payloads = []
-    for first, end in zip(firsts, [*firsts[1:], len(targets)], strict=False):
-        sink = pa.BufferOutputStream()
-        with pa.CompressedOutputStream(sink, "zstd") as stream, pa.ipc.new_stream(stream, _SEGMENTS) as writer:
-            writer.write_table(segments[first:end])
-        payloads.append(sink.getvalue().to_pybytes())
-    return pa.record_batch(
-        {"bucket": targets[firsts], "settled": np.full(len(firsts), settled), "payload": pa.array(payloads, pa.binary())}
-    )
+def _pack(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "zstd") as stream, pa.ipc.new_stream(stream, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def _unpack(payload: pa.Buffer) -> pa.Table:
     return pa.ipc.open_stream(pa.CompressedInputStream(pa.BufferReader(payload), "zstd")).read_all()
 
 
-def _spans(segments: pa.Table, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    ids, checksums, origins = (segments[name].to_numpy()[rows] for name in ("id", "checksum", "start"))
-    return pa.record_batch({"id": ids, "checksum": checksums, "start": origins + starts, "end": origins + ends})
-
-
-def _sort_bucket(segments: pa.Table, depth: int) -> Iterator[pa.RecordBatch]:
-    """The spans that a bucket's repeated windows cover."""
-    anchors = segments["anchor"].to_numpy()
-    order = np.argsort(anchors)
-    starts_group = changes(anchors[order])
-    alone = starts_group & np.append(starts_group[1:], True)
-    segments = segments.take(order[~alone | segments["recurs"].to_numpy()[order]])
-    if not len(segments):
-        return
-    groups = np.append(np.flatnonzero(changes(segments["anchor"].to_numpy())), len(segments))
-    for part in slices_of(np.add.reduceat(_sizes(segments) - depth + 1, groups[:-1]), _SORTED_TOGETHER):
-        chunk = segments[groups[part.start] : groups[part.stop]]
-        data, offsets = _joined(chunk)
-        windows = np.diff(offsets) - depth + 1
-        buckets = np.repeat(chunk["anchor"].to_numpy(), windows)
-        repeated = np.sort(equal_suffixes(data, ranges(offsets[:-1], windows), buckets, depth))
-        if len(repeated):
-            rows = np.searchsorted(offsets, repeated, "right") - 1
-            heads = np.flatnonzero(changes(rows) | (np.diff(repeated, prepend=0) > depth))
-            tails = np.append(heads[1:], len(repeated)) - 1
-            origins = offsets[rows[heads]]
-            yield _spans(chunk, rows[heads], repeated[heads] - origins, repeated[tails] + depth - origins)
+def _parcels(table: pa.Table, settled: bool, buckets: int) -> pa.RecordBatch:
+    """One compressed parcel per bucket: of segments by their anchor, or of settled spans by their text."""
+    keys = table["id"].to_numpy() + table["checksum"].to_numpy() if settled else table["anchor"].to_numpy()
+    targets = (mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(targets, kind="stable")
+    table, firsts = table.take(order), np.flatnonzero(changes(targets[order]))
+    payloads = [_pack(table[first:end]) for first, end in zip(firsts, [*firsts[1:], len(table)], strict=False)]
+    columns = [targets[order[firsts]], np.full(len(firsts), settled), pa.array(payloads, pa.binary())]
+    return pa.record_batch(columns, names=["bucket", "settled", "payload"])
+
+
+def _sort_bucket(parcels: list[pa.Table], depth: int) -> Iterator[pa.Table]:
+    """The spans that a bucket's repeated windows cover. A segment alone under its anchor retires at once."""
+    anchors = np.concatenate([parcel["anchor"].to_numpy() for parcel in parcels])
+    order, shared = np.argsort(anchors), np.empty(len(anchors), bool)
+    shared[order] = in_company(changes(anchors[order]))
+    segments = pa.concat_tables(parcels)
+    return (windows.spans() for windows in _sort(segments.filter(shared | segments["recurs"].to_numpy()), depth))
 
 
 def _repeated_spans(texts: DataFrame, depth: int, frequent_from: int | None) -> DataFrame:
@@ -238,14 +267,12 @@ def _repeated_spans(texts: DataFrame, depth: int, frequent_from: int | None) ->
         parcels = (parcel for batch in batches for parcel in zip(*batch.columns, strict=True))
         for (_, settled), group in groupby(parcels, lambda parcel: (parcel[0].as_py(), parcel[1].as_py())):
             tables = (_unpack(payload.as_buffer()) for _, _, payload in group)
-            if settled:
-                yield from (_spans(table, np.arange(len(table)), 0, _sizes(table)) for table in tables)
-            else:
-                yield from _sort_bucket(pa.concat_tables(tables), depth)
+            for spans in tables if settled else _sort_bucket(list(tables), depth):
+                yield from spans.to_batches()
 
-    parcels = texts.mapInArrow(send, "bucket long, settled boolean, payload binary")
-    dealt = parcels.repartition(shuffle_partitions(texts.sparkSession), "bucket")
-    return dealt.sortWithinPartitions("bucket", "settled").mapInArrow(sort, "id long, checksum long, start long, end long")
+    parcels = texts.mapInArrow(send, "bucket int, settled boolean, payload binary")
+    dealt = parcels.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "settled")
+    return dealt.mapInArrow(sort, "id long, checksum long, start long, length long")
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -280,7 +307,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, frequent_from:
     keys = [column.alias(name) for name, column in zip(("id", "checksum"), row_identity(docs).values(), strict=True)]
     texts = docs.select("doc_id", *keys, whole_text().cast("binary").alias("data"))
     spans = _repeated_spans(texts.drop("doc_id").where(F.length("data") >= min_length), min_length, frequent_from)
-    by_text = spans.groupBy("id", "checksum").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    span = F.array("start", F.col("start") + F.col("length"))
+    by_text = spans.groupBy("id", "checksum").agg(F.collect_set(span).alias("spans"))
     joined = texts.join(checkpoint_table(by_text, "repeated-spans"), ["id", "checksum"], "left")
     cut_out = F.arrow_udf(_cut_out, "removed array<struct<start: long, end: long>>, kept binary")
     n_bytes = F.length("data").cast("long").alias("n_bytes")

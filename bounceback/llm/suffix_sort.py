@@ -4,22 +4,25 @@ from typing import NamedTuple
 
 import numpy as np
 
-from bounceback.llm.arrays import GOLDEN, changes
+from bounceback.llm.arrays import GOLDEN, changes, ranges
 
 _DIGIT_BYTES = 8
 
 
 def _digits(data: bytes) -> np.ndarray:
     """The eight bytes at each position as one big-endian number, padded with zeros past the end."""
-    return np.ndarray(len(data), ">u8", data + bytes(_DIGIT_BYTES), strides=1)
+    return np.ndarray(len(data), ">u8", data + bytes(_DIGIT_BYTES), strides=1).astype(np.uint64)
 
 
-def _in_company(starts_group: np.ndarray) -> np.ndarray:
+def in_company(starts_group: np.ndarray) -> np.ndarray:
+    """Which items are not alone in their group, given those that start one."""
     return ~(starts_group & np.append(starts_group[1:], True))
 
 
-def equal_suffixes(data: bytes, positions: np.ndarray, buckets: np.ndarray, depth: int) -> np.ndarray:
-    """The positions whose first `depth` bytes equal those at another position of the same bucket.
+def equal_suffixes(
+    data: bytes, positions: np.ndarray, buckets: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions whose first `depth` bytes equal those at another in the same bucket, and which start a group.
 
     `buckets` must be sorted. Each pass orders every group by its next digit, most significant first, and retires
     the suffixes left alone in a group. The rest come back as a suffix array that is sorted through `depth` bytes.
@@ -28,21 +31,23 @@ def equal_suffixes(data: bytes, positions: np.ndarray, buckets: np.ndarray, dept
     for done in range(0, depth, _DIGIT_BYTES):
         if not len(positions):
             break
-        digits = digits_at[done:][positions].astype(np.uint64)
-        digits >>= np.uint64(8 * max(0, done + _DIGIT_BYTES - depth))
-        splits = np.flatnonzero(changes(digits) & ~starts_group)
+        digits = digits_at[done:].take(positions)
+        if (beyond_depth := done + _DIGIT_BYTES - depth) > 0:
+            digits >>= np.uint64(8 * beyond_depth)
+        splits = np.flatnonzero(changes(digits) > starts_group)
         if len(splits):
-            groups = np.cumsum(starts_group)
-            mixed = np.zeros(groups[-1] + 1, bool)
-            mixed[groups[splits]] = True
-            members = np.flatnonzero(mixed[groups])
-            order = members[np.lexsort((digits[members], groups[members]))]
-            positions[members], digits[members] = positions[order], digits[order]
-            starts_group |= changes(digits)
+            edges = np.append(np.flatnonzero(starts_group), len(positions))
+            mixed = np.searchsorted(edges, splits) - 1
+            mixed = mixed[changes(mixed)]
+            sizes = edges[mixed + 1] - edges[mixed]
+            members = ranges(edges[mixed], sizes)
+            order = members[np.lexsort((digits[members], np.repeat(mixed, sizes)))]
+            positions[members] = positions[order]
+            starts_group[members] |= changes(digits[order])
         if len(splits) or not done:
-            staying = _in_company(starts_group)
+            staying = in_company(starts_group)
             positions, starts_group = positions[staying], starts_group[staying]
-    return positions
+    return positions, starts_group
 
 
 class Runs(NamedTuple):
@@ -56,7 +61,7 @@ class Runs(NamedTuple):
 
 def _substring_hashes(data: bytes, length: int) -> np.ndarray:
     covered = min(length, _DIGIT_BYTES)
-    hashes = _digits(data)[: len(data) - covered + 1].astype(np.uint64) >> np.uint64(8 * (_DIGIT_BYTES - covered))
+    hashes = _digits(data)[: len(data) - covered + 1] >> np.uint64(8 * (_DIGIT_BYTES - covered))
     hashes *= GOLDEN
     while covered < length:
         step = min(covered, length - covered)

@@ -32,15 +32,17 @@ def plain_removal(rows, length):
 
 
 def found(table):
-    return Counter((doc_id, size, tuple(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in table.collect())
+    return Counter((*row[:2], tuple(map(tuple, row.removed)), bytes(row.kept)) for row in table.collect())
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abababab"]), min_size=30).map(b"".join), st.integers(1, 30))
 def test_the_radix_sort_returns_the_repeated_windows_in_order(data, depth):
     windows = [data[i : i + depth] for i in range(len(data) - depth + 1)]
-    positions = equal_suffixes(data, np.arange(len(windows)), np.zeros(len(windows)), depth).tolist()
-    assert positions == sorted((i for i, window in enumerate(windows) if windows.count(window) > 1), key=windows.__getitem__)
+    positions, starts_group = equal_suffixes(data, np.arange(len(windows)), np.zeros(len(windows)), depth)
+    repeated = sorted((window, i) for i, window in enumerate(windows) if windows.count(window) > 1)
+    assert positions.tolist() == [i for _, i in repeated]
+    assert starts_group.tolist() == [windows.index(window) == i for window, i in repeated]
 
 
 def test_the_query_matches_brute_force(spark, data_dir, sample_texts):
@@ -70,7 +72,8 @@ def test_shared_passages_and_periodic_texts_under_any_routing(spark, length, fre
 
 
 def test_repeats_are_found_across_the_stretches_of_a_long_text(spark):
-    rows = [(1, LONG_TEXT + "-" * 200_000), (2, LONG_TEXT[2**16 - 100 : 2**16 + 100]), (3, LONG_TEXT[2**17 - 1 :][:200])]
+    rows = [(1, LONG_TEXT + "-" * 200_000), (2, LONG_TEXT[2**16 - 100 : 2**16 + 100])]
+    rows.append((3, LONG_TEXT[2**17 - 1 :][:200]))
     assert found(remove_repeats(documents(spark, rows))) == Counter(plain_removal(rows, 200))
 
 
