@@ -14,6 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -31,12 +32,16 @@ MIN_LENGTH = 200
 # Bounds the broadcast, at 8 bytes an anchor. Anchors beyond it are rarer, and are sorted like any others.
 MAX_FREQUENT_ANCHORS = 2**20
 
+# A bucket is sorted in memory. Up to a few per shuffle partition get a task each; beyond that, tasks hold several.
 _BUCKET_TEXT_BYTES = 2**23
+_BUCKETS_PER_PARTITION = 4
 _BUFFER_BYTES = 2**24
 _STRETCH_BYTES = 2**16
 _SORTED_BYTES = 2**17
 _SAMPLES_PER_FREQUENT_ANCHOR = 16
 
+_PARCELS = "bucket int, settled boolean, payload binary"
+_SPANS = "id long, checksum long, start long, length long"
 _SEGMENTS = pa.schema(
     {
         "id": pa.int64(),
@@ -248,31 +253,50 @@ def _sort_bucket(parcels: list[pa.Table], depth: int) -> Iterator[pa.Table]:
     return (windows.spans() for windows in _sort(segments.filter(shared | segments["recurs"].to_numpy()), depth))
 
 
+def _as_parcels(tables: Iterable[tuple[pa.Table, bool]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Pack segments and settled spans, a buffer at a time."""
+    waiting, sizes = {False: [], True: []}, Counter()
+    for table, settled in tables:
+        waiting[settled].append(table)
+        sizes[settled] += table.nbytes
+        if sizes[settled] >= _BUFFER_BYTES:
+            yield _parcels(pa.concat_tables(waiting[settled]), settled, buckets)
+            waiting[settled], sizes[settled] = [], 0
+    yield from (_parcels(pa.concat_tables(rest), settled, buckets) for settled, rest in waiting.items() if rest)
+
+
+def _opened(parcels: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.Table]]:
+    for batch in parcels:
+        for bucket, settled, payload in zip(*batch.columns, strict=True):
+            yield bucket.as_py(), settled.as_py(), _unpack(payload.as_buffer())
+
+
+def _sort_buckets(parcels: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    for (_, settled), group in groupby(_opened(parcels), lambda parcel: parcel[:2]):
+        tables = (table for _, _, table in group)
+        for spans in tables if settled else _sort_bucket(list(tables), depth):
+            yield from spans.to_batches()
+
+
 def _repeated_spans(texts: DataFrame, depth: int, frequent_from: int | None) -> DataFrame:
     """Spans of each text, possibly overlapping, that together cover exactly its repeated windows."""
     routing, buckets = _plan(texts, depth, frequent_from)
     shared = Shared(texts.sparkSession, routing)
+    tasks = min(buckets, _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, sizes = {False: [], True: []}, Counter()
-        for segments, settled in _route(batches, shared.value):
-            waiting[settled].append(segments)
-            sizes[settled] += segments.nbytes
-            if sizes[settled] >= _BUFFER_BYTES:
-                yield _parcels(pa.concat_tables(waiting[settled]), settled, buckets)
-                waiting[settled], sizes[settled] = [], 0
-        yield from (_parcels(pa.concat_tables(rest), settled, buckets) for settled, rest in waiting.items() if rest)
-
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (parcel for batch in batches for parcel in zip(*batch.columns, strict=True))
-        for (_, settled), group in groupby(parcels, lambda parcel: (parcel[0].as_py(), parcel[1].as_py())):
-            tables = (_unpack(payload.as_buffer()) for _, _, payload in group)
-            for spans in tables if settled else _sort_bucket(list(tables), depth):
-                yield from spans.to_batches()
-
-    parcels = texts.mapInArrow(send, "bucket int, settled boolean, payload binary")
-    dealt = parcels.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "settled")
-    return dealt.mapInArrow(sort, "id long, checksum long, start long, length long")
+        return _as_parcels(_route(batches, shared.value), tasks)
+
+    def subdivide(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = ((table, settled) for _, settled, table in _opened(parcels))
+        return _as_parcels(tables, tasks * math.ceil(buckets / tasks))
+
+    # Which window stands for its group depends on the order of the texts, which a rerun task must see again.
+    in_order = texts.sortWithinPartitions("id", "checksum")
+    parcels = in_order.mapInArrow(send, _PARCELS).repartitionById(tasks, "bucket")
+    if tasks < buckets:
+        parcels = parcels.mapInArrow(subdivide, _PARCELS)
+    return parcels.sortWithinPartitions("bucket", "settled").mapInArrow(partial(_sort_buckets, depth=depth), _SPANS)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -77,6 +77,12 @@ def test_repeats_are_found_across_the_stretches_of_a_long_text(spark):
     assert found(remove_repeats(documents(spark, rows))) == Counter(plain_removal(rows, 200))
 
 
+def test_a_task_may_hold_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_BUCKET_TEXT_BYTES", 300)
+    rows = [(n, prose(n, 30) + prose(1_000 + n % 40, 50)) for n in range(60)]
+    assert found(remove_repeats(documents(spark, rows), frequent_from=3)) == Counter(plain_removal(rows, 200))
+
+
 def test_a_passage_in_every_text_does_not_meet_under_one_anchor(spark):
     passage = prose(0, 60)
     texts = [(prose(n, 40) + passage + prose(n + 10_000, 40)).encode() for n in range(1, 3_001)]
