@@ -1,6 +1,6 @@
 """Platt's fit for any number of models at once: Newton's method on a table with one row per model."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.functions.logic import named
@@ -55,9 +55,7 @@ def fit_lines(counts: DataFrame) -> DataFrame:
     state = materialize(_flat_lines(counts), "platt-lines")
     for _ in range(MAX_STEPS):
         evaluated = join_code_list(counts, state, ["model_name"]).groupBy(*state.columns).agg(*sums)
-        progress = Observation()
-        stepped = evaluated.select("model_name", "high", "low", *advanced)
-        state = materialize(stepped.observe(progress, F.count_if(~F.col("done")).alias("running")), "platt-lines")
-        if not progress.get["running"]:
+        state = materialize(evaluated.select("model_name", "high", "low", *advanced), "platt-lines")
+        if state.where(~F.col("done")).isEmpty():
             return state.select("model_name", *named(slope=line[0], intercept=line[1]))
     raise RuntimeError(f"Platt's fit did not converge in {MAX_STEPS} steps")

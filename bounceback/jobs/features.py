@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from bounceback.audits.features import most_missing
 from bounceback.concepts import COMORBIDITIES
 from bounceback.plans.comorbidities import listed_categories
-from bounceback.plans.diagnoses import unmapped_reported
-from bounceback.plans.features import attach_features
+from bounceback.plans.diagnoses import report_unmapped
+from bounceback.plans.features import attach_blocks, code_summaries, other_blocks
 from bounceback.plans.labs import stay_results
 from bounceback.session import run_concurrently
 from bounceback.sources.export import export_path, open_csv_tables
 from bounceback.sources.records import Records
 from bounceback.sources.schemas import TABLES
 from bounceback.storage import files
-from bounceback.storage.scratch import materialize_if_large
+from bounceback.storage.scratch import materialize, materialize_if_large
 from bounceback.storage.tables import save_table
 
 log = logging.getLogger(__name__)
@@ -77,8 +77,19 @@ def run_feature_job(
     categories = categories or listed_categories(records.comorbidity_rules)
     cohort = spark.read.parquet(cohort_path)
     cohort.createOrReplaceTempView("cohort")
-    built = attach_features(cohort, records, categories, with_unmapped=True)
-    with unmapped_reported(built, F.sum("n_unmapped")) as counted:
-        features = save_table(counted.drop("n_unmapped"), output_path)
+    codes, others = run_concurrently(
+        spark,
+        [
+            lambda: materialize(code_summaries(cohort, records, categories), "code-summaries"),
+            lambda: other_blocks(cohort, records),
+        ],
+    )
+    features, _ = run_concurrently(
+        spark,
+        [
+            lambda: save_table(attach_blocks(cohort, [codes.drop("n_unmapped"), *others]), output_path),
+            lambda: report_unmapped(codes, F.sum("n_unmapped")),
+        ],
+    )
     _log_profile(features, output_path)
     return features

@@ -1,10 +1,8 @@
 """Bringing the diagnoses of both coding eras onto common ground."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bounceback.concepts import DIAGNOSIS_GROUPS, OTHER_DIAGNOSES
@@ -61,13 +59,11 @@ def count_unmapped() -> Column:
     return F.count_if(F.col("icd10_code").isNull())
 
 
-@contextmanager
-def unmapped_reported(table: DataFrame, total: Column) -> Iterator[DataFrame]:
-    """Yield the table, which the block must compute; then warn if the aggregate `total` counted unmapped rows."""
-    counts = Observation()
-    yield table.observe(counts, total.alias("unmapped"))
-    if n_unmapped := counts.get.get("unmapped"):
+def report_unmapped(saved: DataFrame, total: Column) -> int:
+    """Warn of unmapped rows, if the aggregate `total` finds any in a saved table, and return their number."""
+    if n_unmapped := saved.agg(total).first()[0] or 0:
         log.warning("Dropped %d diagnosis rows that the crosswalk cannot translate", n_unmapped)
+    return n_unmapped
 
 
 def group_diagnoses(diagnoses: DataFrame) -> DataFrame:

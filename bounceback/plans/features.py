@@ -59,32 +59,37 @@ def attach_blocks(stays: DataFrame, blocks: Iterable[DataFrame]) -> DataFrame:
     return joined.select(*stays.columns, *joined.columns[len(stays.columns) :])
 
 
-def attach_features(
-    stays: DataFrame,
-    records: Records,
-    categories: Sequence[str] = COMORBIDITIES,
-    hot_patients: HotKeys | None = None,
-    with_unmapped: bool = False,
-) -> DataFrame:
-    """Add comorbidities, last lab values, medications, utilization and demographics to the stays.
+def code_summaries(stays: DataFrame, records: Records, categories: Sequence[str] = COMORBIDITIES) -> DataFrame:
+    """The comorbidity flags and the `n_unmapped` diagnosis rows of the stays that have diagnoses."""
+    codes = summarize_codes(translated_diagnoses(records), records.code_map, records.comorbidity_rules, categories)
+    return codes.join(stays, "hadm_id", "left_semi").drop("has_codes")
 
-    `stays` is read once per block, so pass a saved table. It needs no labels, so new discharges will do.
-    `hot_patients` are the `hot_keys` of the admissions, if known already. `with_unmapped` adds `n_unmapped`, the
-    stay's diagnosis rows without a translation.
+
+def other_blocks(stays: DataFrame, records: Records, hot_patients: HotKeys | None = None) -> list[DataFrame]:
+    """The stays' last lab values, medications, utilization and demographics.
+
+    `hot_patients` are the `hot_keys` of the admissions, if they are known already.
     """
     if hot_patients is None:
         hot_patients = hot_keys(records.admissions, ["subject_id"])
-
-    def comorbidities() -> DataFrame:
-        codes = summarize_codes(translated_diagnoses(records), records.code_map, records.comorbidity_rules, categories)
-        return codes.join(stays, "hadm_id", "left_semi").drop("has_codes")
-
     blocks = [
-        comorbidities,
         lambda: last_values(stays, records.labevents),
         lambda: summarize_medications(stays, records.prescriptions),
         lambda: utilization_features(stays, records.admissions, hot_patients),
         lambda: demographic_features(stays, records.patients, hot_patients),
     ]
-    features = attach_blocks(stays, run_concurrently(stays.sparkSession, blocks))
-    return features if with_unmapped else features.drop("n_unmapped")
+    return run_concurrently(stays.sparkSession, blocks)
+
+
+def attach_features(
+    stays: DataFrame, records: Records, categories: Sequence[str] = COMORBIDITIES, hot_patients: HotKeys | None = None
+) -> DataFrame:
+    """Add the comorbidity flags and the `other_blocks` to the stays.
+
+    `stays` is read once per block, so pass a saved table. It needs no labels, so new discharges will do.
+    """
+    flags, others = run_concurrently(
+        stays.sparkSession,
+        [lambda: comorbidity_features(stays, records, categories), lambda: other_blocks(stays, records, hot_patients)],
+    )
+    return attach_blocks(stays, [flags, *others])

@@ -31,8 +31,9 @@ def translate_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     data = StudyData.from_parquet(spark, data_dir)
     billed = diagnoses.diagnoses_of(data.stays, data.diagnoses_icd)
     translated = diagnoses.with_icd10(billed, diagnoses.best_translations(data.gem))
-    with diagnoses.unmapped_reported(translated.drop("normalised_code"), diagnoses.count_unmapped()) as counted:
-        return materialize(diagnoses.drop_unmapped(counted), "translated-diagnoses")
+    translated = materialize(translated.drop("normalised_code"), "translated-diagnoses")
+    diagnoses.report_unmapped(translated, diagnoses.count_unmapped())
+    return diagnoses.drop_unmapped(translated)
 
 
 def diagnosis_groups(spark: SparkSession, data_dir: str) -> DataFrame:
