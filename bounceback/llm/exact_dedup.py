@@ -8,6 +8,8 @@ Texts are equal if their bytes are, and null counts as empty. The largest `doc_i
 any other. Of rows that tie, such as repeated ones, exactly one stays. An empty table gives an empty result.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,22 +20,21 @@ from bounceback.operators.skew import shuffle_partitions
 MIN_COUNTERS = 1_024
 MAX_COUNTERS = 2**18
 _COUNTERS_PER_TASK = 4
-_MERGE_FAN_IN = 64
+_MERGE_FAN_IN = 16
 
 
 def misra_gries(items: DataFrame, column: str, counters: int, fan_in: int = _MERGE_FAN_IN) -> DataFrame:
     """At most `counters` values of a column, among them all that fill over 1 / (counters + 1) of the rows.
 
-    `weight` undercounts a value's rows by at most that share. Each partition is summarised, and the summaries
-    are merged in a tree as in Agarwal et al., "Mergeable Summaries" (2012).
+    `weight` undercounts a value's rows by at most that share. The rows are dealt in turn to one summary per task,
+    whatever their values, and these are merged in a tree as in Agarwal et al., "Mergeable Summaries" (2012).
     """
-    summaries = items.select(F.spark_partition_id().alias("summary"), column, F.lit(1).alias("weight"))
-    last = summaries.agg(F.max("summary")).first()[0] or 0
-    summaries = _add_and_decrement(summaries, column, counters)
-    while last > 0:
-        last //= fan_in
-        merged = F.least(F.floor(F.col("summary") / fan_in), F.lit(last))
-        summaries = _add_and_decrement(summaries.withColumn("summary", merged), column, counters)
+    width = shuffle_partitions(items.sparkSession)
+    turn = (F.monotonically_increasing_id() % width).alias("summary")
+    summaries = _add_and_decrement(items.select(turn, column, F.lit(1).alias("weight")), column, counters)
+    while width > 1:
+        width = math.ceil(width / fan_in)
+        summaries = _add_and_decrement(summaries.withColumn("summary", F.col("summary") % width), column, counters)
     return summaries.select(column, "weight")
 
 
