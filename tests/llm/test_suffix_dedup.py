@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from bounceback.llm import suffix_dedup
 from bounceback.llm.arrays import runs
 from bounceback.llm.queries import repeated_passages
+from bounceback.llm.segments import route
 from bounceback.llm.suffix_dedup import remove_repeats
 from bounceback.llm.suffix_sort import equal_suffixes
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose
@@ -88,7 +89,7 @@ def test_a_passage_in_every_text_does_not_meet_under_one_anchor(spark):
     texts = [(prose(n, 40) + passage + prose(n + 10_000, 40)).encode() for n in range(1, 3_001)]
     table = pa.table({"id": range(len(texts)), "checksum": range(len(texts)), "data": texts})
     routing, _ = suffix_dedup._plan(spark.createDataFrame(table), 200, frequent_from=100)
-    sent = [segments for segments, settled in suffix_dedup._route(table.to_batches(), routing) if not settled]
+    sent = [segments for segments, settled in route(table.to_batches(), routing) if not settled]
     assert max(Counter(pa.concat_tables(sent)["anchor"].to_pylist()).values()) < 300
 
 
