@@ -10,9 +10,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from bounceback.operators import newton
 from bounceback.operators.asof import fold_as_of
 from bounceback.operators.intervals import latest_covering, merge_touching, overlapping_pairs
-from bounceback.operators.newton import Problem, fit_logistic
+from bounceback.operators.newton import fit_logistic
 from bounceback.operators.ordered import Rows, count_of, max_of, min_of, ordered_groups, sum_of
 from bounceback.operators.quantiles import exact_quantiles
 from bounceback.operators.skew import hot_keys, join_skewed, scatter
@@ -185,20 +186,31 @@ def test_exact_quantiles_match_numpy(spark, either_size):
         assert found == (pytest.approx(np.quantile(values, list(wanted.values()))) if values else [None] * 5)
 
 
-def test_newton_reaches_the_optimum_of_every_problem(spark):
+FITTED_ROWS = "numbers array<double>, categories array<int>, target double, weight double"
+
+
+@pytest.mark.parametrize("leading", [2, 64])
+def test_newton_reaches_the_optimum_of_every_selection(spark, monkeypatch, leading):
+    monkeypatch.setattr(newton, "LEADING_CATEGORIES", leading)
     rng = np.random.default_rng(7)
-    inputs, weight = rng.normal(size=(400, 3)) * [1, 30, 0.1], rng.uniform(0.5, 3, 400)
-    target, group = 1 / (1 + np.exp(-inputs[:, 0] * 4 - rng.normal(size=400))), rng.choice(["a", "b"], 400)
-    rows = literal_table(
-        spark,
-        zip(group.tolist(), inputs.tolist(), target.tolist(), weight.tolist(), strict=True),
-        "group string, inputs array<double>, target double, weight double",
-    )
-    # The last start is so poor that a full Newton step overshoots.
-    problems = [Problem("a", [True] * 3), Problem("a", [True, False, True]), Problem("b", [True] * 3, 6.0)]
-
-    for problem, (coefficients, intercept) in zip(problems, fit_logistic(rows, problems, 0.5), strict=True):
-        residual = (group == problem.group) * weight * (1 / (1 + np.exp(-inputs @ coefficients - intercept)) - target)
-        gradient = inputs.T @ residual + 0.5 * np.array(coefficients)
+    numbers, weight = rng.normal(size=(400, 3)) * [1, 30, 0.1], rng.uniform(0.5, 3, 400)
+    target, categories = 1 / (1 + np.exp(-numbers[:, 0] * 4 - rng.normal(size=400))), rng.integers(3, size=(400, 2))
+    columns = numbers, categories + [3, 6], target, weight
+    rows = literal_table(spark, zip(*[column.tolist() for column in columns], strict=True), FITTED_ROWS).coalesce(2)
+    inputs = np.c_[numbers, np.eye(3)[categories].reshape(400, 6)]
+    selections = [[True] * 9, [True, False, True] * 3]
+
+    fits = fit_logistic(rows, 3, inputs.mean(axis=0)[3:], selections, 0.5)
+    for uses_input, (coefficients, intercept) in zip(selections, fits, strict=True):
+        residual = weight * (1 / (1 + np.exp(-inputs @ coefficients - intercept)) - target)
+        gradient = inputs.T @ residual + 0.5 * coefficients
         assert residual.sum() == pytest.approx(0, abs=1e-6)
-        assert np.where(problem.uses_input, gradient, coefficients) == pytest.approx(0, abs=1e-6)
+        assert np.where(uses_input, gradient, coefficients) == pytest.approx(0, abs=1e-6)
+
+
+def test_newton_recovers_where_a_full_step_overshoots(spark):
+    number, target, weight = np.array([[0, 0, 0.001, 100, -1], [0, 1, 0, 0, 1], [50, 1, 50, 5, 10]])
+    rows = literal_table(spark, zip(number[:, None].tolist(), [[]] * 5, target, weight, strict=True), FITTED_ROWS)
+    (((slope,), intercept),) = fit_logistic(rows.coalesce(1), 1, np.zeros(0), [[True]], 1e-3)
+    residual = weight * (np.exp(-np.logaddexp(0, -slope * number - intercept)) - target)
+    assert (residual.sum(), residual @ number + 1e-3 * slope) == pytest.approx((0, 0), abs=1e-6)
