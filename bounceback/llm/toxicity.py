@@ -123,9 +123,7 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
         for value in (False, True)
     )
     texts = docs.select("doc_id", readable_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
-    one_per_id = first_per_group(texts, ["doc_id"])
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    return one_per_id.repartition(tasks, "text").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    return first_per_group(texts, ["doc_id"]).groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
