@@ -21,8 +21,10 @@ TOKEN_TYPE = np.dtype("<u4")
 _IDS = pa.list_(pa.uint32())
 _CHUNK_BYTES = 2**22
 _ENCODED_BYTES = 2**17
+_JOINED_BYTES = 2**12
 _REMEMBERED_BYTES = 2**25
-_PROBE = "It's  a\ttest:\n1 22, (x) e ́ ΟΔΟΣ 語 - 're end. "
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿА-я]+[.,:;!?]?$"
+_PROBE = "It's  a\ttest:\n1 22, (x) e \u0301 ΟΔΟΣ 語 - 're end. "
 
 
 class _Encoder:
@@ -64,13 +66,31 @@ class _Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        return np.bincount(list(vocabulary.values()), [token.endswith(suffix) for token in vocabulary]) > 0
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """As `_encode_each`, but far quicker: plain words are encoded together and parted at their end marks."""
+        joined = [" ".join(chunk.to_numpy(zero_copy_only=False)) for chunk in chunks(words, _JOINED_BYTES)]
+        ids = self._encode_each(pa.array(joined, pa.string())).flatten()
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1)
+        # A closing sign counts as a word of its own. If this tokenizer sees it otherwise, the totals differ.
+        marks = offsets_of(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False))
+        if marks[-1] != len(ends) - 1:
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(ends[marks].astype(np.int32), ids)
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         wanted = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
         places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        unknown = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(unknown), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        unknown, n_plain = np.append(unknown[is_plain], unknown[~is_plain]), is_plain.sum()
+        new, places[unknown] = words.take(unknown), len(self._words) + np.arange(len(unknown))
+        ids = pa.concat_arrays([self._ids, self._encode_plain(new[:n_plain]), self._encode_each(new[n_plain:])])
         if self._words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)

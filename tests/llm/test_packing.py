@@ -65,7 +65,8 @@ def test_the_query_packs_every_token_into_nearly_the_fewest_sequences(spark, dat
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_awkward_texts_get_the_ids_of_the_tokenizer(spark, name):
     chance = random.Random(0)
-    signs = [*" \t\n\x0b\x1c\x85\xa0 ́\0'sAΣİß1.語😀", "  ", "'ll", "word", "<|endoftext|>"]
+    signs = [*" \t\n\x0b\x1c\x85\xa0\u2000\u2003\0'sAΣİß1.語😀", "  ", "'ll", "word", "<|endoftext|>"]
+    signs += "\u0301\u0323\u0344\u0958\u0f73\u1100\u1161\u212b"
     rows = [(n, "".join(chance.choices(signs, k=n % 30))) for n in range(1_500)]
     found = tokenize_pieces(documents(spark, rows), tokenizer_path(name), max_length=8)
     assert bag(found) == Counter(plain_pieces(rows, 8, name))
