@@ -3,7 +3,7 @@
 A passage is a row of `PASSAGE_WORDS` term numbers, padded with 0 where a text is shorter.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ CHUNK_BYTES = 2**18
 
 _OVERSAMPLING = 16
 _ROWS_PER_STEP = 32
-_BLOCK_ROWS = 512
+_SUMMED_BLOCKS = 256
 
 
 def word_classes() -> np.ndarray:
@@ -69,23 +69,42 @@ def norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return np.sqrt(np.bincount(passages, (counts * idf[distinct]) ** 2, len(terms))).astype(np.float32)
 
 
-def _count_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    classes, counts, total = word_classes(), np.zeros(TERMS, np.int64), 0
-    for batch in batches:
-        for texts in chunks(batch["text"], CHUNK_BYTES):
-            terms = Passages(texts, classes).terms
-            np.add.at(counts, _term_counts(terms)[1], 1)
-            total += len(terms)
-    counts[0] = total
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"term": seen.astype(np.int32), "passages": counts[seen]})
+def _add_up(table: DataFrame, summand: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The flat sum of one float32 array per partition. They are cut into blocks, which a shuffle adds up apart."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = np.array_split(summand(batches).ravel(), _SUMMED_BLOCKS)
+        yield pa.record_batch({"block": range(len(blocks)), "values": [block.tobytes() for block in blocks]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, values in zip(batch["block"].to_pylist(), batch["values"], strict=True):
+                totals[block] = totals.get(block, np.zeros(1)) + np.frombuffer(values.as_buffer(), np.float32)
+        for block, total in totals.items():
+            yield pa.record_batch({"block": [block], "values": [total.astype(np.float32).tobytes()]})
+
+    layout = "block long, values binary"
+    sums = table.mapInArrow(cut, layout).repartition("block").mapInArrow(add, layout).toArrow()
+    return np.frombuffer(b"".join(sums.sort_by("block")["values"].to_pylist()), np.float32)
 
 
 def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """Each term's IDF over all passages of all texts, and the number of those passages."""
-    counted = texts.mapInArrow(_count_passages, "term int, passages long").groupBy("term").sum("passages").toArrow()
-    counts = np.zeros(TERMS)
-    counts[counted[0].to_numpy()] = counted[1].to_numpy()
+    classes = word_classes()
+
+    def count_passages(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts, total = np.zeros(TERMS, np.int64), 0
+        for batch in batches:
+            for chunk in chunks(batch["text"], CHUNK_BYTES):
+                terms = Passages(chunk, classes).terms
+                np.add.at(counts, _term_counts(terms)[1], 1)
+                total += len(terms)
+        counts[0] = total
+        return counts.astype(np.float32)
+
+    # A table without partitions gives no counts at all.
+    counts = np.resize(_add_up(texts, count_passages), TERMS).astype(np.float64)
     idf = np.log((counts[0] + 2) / (counts + 1)).astype(np.float32)
     idf[0] = 0
     return idf, int(counts[0])
@@ -110,10 +129,10 @@ class LatentSpace:
 
 
 def _gram_product(passages: DataFrame, space: LatentSpace) -> np.ndarray:
-    """Aᵀ A times the basis, where A has one weighted row per passage. Tasks multiply, and Spark adds up by block."""
+    """Aᵀ A times the basis, where A has one weighted row per passage."""
     shared = Shared(passages.sparkSession, space)
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         space = shared.value
         product = np.zeros_like(space.basis)
         for batch in batches:
@@ -125,22 +144,11 @@ def _gram_product(passages: DataFrame, space: LatentSpace) -> np.ndarray:
                 heads = np.flatnonzero(changes(column[order]))
                 distinct = column[order[heads]]
                 product[space.rows[distinct]] += space.idf[distinct, None] * np.add.reduceat(projected[order], heads)
-        firsts = range(0, len(product), _BLOCK_ROWS)
-        yield pa.record_batch({"block": firsts, "values": [product[i : i + _BLOCK_ROWS].tobytes() for i in firsts]})
+        return product
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, values in zip(batch["block"].to_pylist(), batch["values"], strict=True):
-                totals[block] = totals.get(block, np.zeros(1)) + np.frombuffer(values.as_buffer(), np.float32)
-        for block, total in totals.items():
-            yield pa.record_batch({"block": [block], "values": [total.astype(np.float32).tobytes()]})
-
-    layout = "block long, values binary"
-    blocks = passages.mapInArrow(multiply, layout).repartition("block").mapInArrow(add, layout).toArrow()
+    total = _add_up(passages, multiply).reshape(space.basis.shape)
     shared.release()
-    packed = b"".join(blocks.sort_by("block")["values"].to_pylist())
-    return np.frombuffer(packed, np.float32).reshape(space.basis.shape)
+    return total
 
 
 def randomised_svd(
