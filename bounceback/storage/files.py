@@ -4,14 +4,19 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    """A Hadoop class, found with one call to the JVM instead of one per part of its name."""
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` that holds a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -44,7 +49,7 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
     """The first bytes of a file, unpacked if its name says that it is compressed."""
     storage, location = locate(spark, path)
-    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(storage.getConf()).getCodec(location)
+    codec = _hadoop(spark, "io.compress.CompressionCodecFactory")(storage.getConf()).getCodec(location)
     stream = storage.open(location)
     try:
         stream = stream if codec is None else codec.createInputStream(stream)
