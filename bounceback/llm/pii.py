@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.llm.arrays import Characters, changes, chunks
-from bounceback.llm.corpus import readable_text
+from bounceback.llm.arrays import Characters, changes, chunks, expand
+from bounceback.llm.corpus import checkpoint_table, readable_text
 from bounceback.llm.spans import SPANS
 from bounceback.llm.tagger import Training, Weights, symbols_of, tag_texts, train
 
@@ -196,6 +196,16 @@ def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(map(list, zip(*rows, strict=True))), names=["group", "symbols", "tags"])
 
 
+def _sample_by_group(windows: DataFrame, limit: int) -> pa.Table:
+    """At most `limit` windows of each group. Each task keeps its own share by hash, so no group is gathered."""
+    sizes = F.broadcast(windows.groupBy("group").count())
+    drawn = windows.join(sizes, "group").withColumn("lot", F.xxhash64("symbols", "tags"))
+    drawn = drawn.where(F.pmod("lot", "count") < 2 * limit).toArrow()
+    drawn = drawn.sort_by([("group", "ascending"), ("lot", "ascending")])
+    _, places = expand(np.unique(drawn["group"].to_numpy(), return_counts=True)[1])
+    return drawn.filter(places < limit)
+
+
 def fit_tagger(labelled: DataFrame, windows_per_group: int = 1_000, settings: Training = Training()) -> Weights | None:
     """Train on texts whose `pii` lists all their spans (`kind`, `start`, `end`), such as `find_pii(docs, None)`.
 
@@ -204,10 +214,8 @@ def fit_tagger(labelled: DataFrame, windows_per_group: int = 1_000, settings: Tr
     text or of another kind, are ignored. Without any span there is nothing to learn, and the result is None.
     """
     texts = labelled.select(readable_text().alias("text"), "pii").where(F.col("pii").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("symbols", "tags")))
     windows = texts.mapInArrow(_cut_windows, "group string, symbols binary, tags binary").distinct()
-    chosen = windows.withColumn("rank", rank).where(F.col("rank") <= windows_per_group).toArrow()
-    chosen = chosen.sort_by([("group", "ascending"), ("rank", "ascending")])
+    chosen = _sample_by_group(checkpoint_table(windows, "training-windows"), windows_per_group)
     symbols, tags = (
         np.frombuffer(b"".join(chosen[name].to_pylist()), np.uint8).reshape(-1, _TRAINING_WINDOW).T
         for name in ("symbols", "tags")
