@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bounceback.audits import codes, cohort, drugs, features, integrity, labs
+from bounceback.audits import codes, cohort, deliveries, drugs, features, integrity, labs
 from bounceback.plans.features import comorbidity_features, translated_diagnoses
 from bounceback.plans.study_data import StudyData
 
@@ -12,6 +12,11 @@ def source_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.integrity_report(StudyData.from_parquet(spark, data_dir))
 
 
+def delivery_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered file's columns with their detected types, and the unnamed, repeated, extra and missing ones."""
+    return deliveries.delivery_layouts(StudyData.from_parquet(spark, data_dir).admission_lines)
+
+
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays and patients that each cohort rule removes."""
     data = StudyData.from_parquet(spark, data_dir)

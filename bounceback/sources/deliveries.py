@@ -22,24 +22,32 @@ _FORMATS = {
 }
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per file: its first line, that line's number of fields, and where it puts each column, from 0."""
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Per file: its first line, that line's `names` and their number, and where it puts each column, from 0."""
     first = lines.groupBy("file_name").agg(F.min(F.struct("line_id", "line_text")).alias("line"))
     names = first.select(
         "file_name",
         *named(header_id=F.col("line.line_id"), names=F.transform(csv_fields("line.line_text"), csv_value)),
     )
     positions = F.transform(F.lit(list(_LAYOUT)), lambda name: (F.array_position("names", name) - 1).cast("int"))
-    return names.select("file_name", "header_id", *named(width=F.size("names"), positions=positions))
+    return names.select("file_name", "header_id", "names", *named(width=F.size("names"), positions=positions))
+
+
+def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every line but the headers, with its raw `fields` and its file's row of `file_headers`."""
+    return (
+        spread(join_skewed(lines, headers, ["file_name"]), "line_id")
+        .where(F.col("line_id") != F.col("header_id"))
+        .withColumn("fields", csv_fields("line_text"))
+    )
 
 
 def _text(name: str) -> Column:
     return F.col("texts")[list(_LAYOUT).index(name)]
 
 
-def _parsed(name: str) -> Column:
-    """A field as its declared type, or null if it is not written in that type's one accepted form."""
-    text, data_type = _text(name), _LAYOUT[name]
+def strictly_typed(text: Column, data_type: str) -> Column:
+    """A field as a type, or null if it is not written in that type's one accepted form."""
     return text if data_type == "string" else F.when(text.rlike(_FORMATS[data_type]), text.try_cast(data_type))
 
 
@@ -56,13 +64,10 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
             "missing_key": any_of(F.col(name).isNull() for name in REQUIRED),
         }
     ).otherwise(ACCEPTED)
-    with_header = join_skewed(lines, materialize_if_large(_headers(lines), "headers"), ["file_name"])
     parsed = (
-        spread(with_header, "line_id")
-        .where(F.col("line_id") != F.col("header_id"))
-        .withColumn("fields", csv_fields("line_text"))
+        split_records(lines, materialize_if_large(file_headers(lines).drop("names"), "headers"))
         .withColumn("texts", F.transform("positions", lambda position: csv_value(F.get("fields", position))))
-        .withColumns({name: _parsed(name) for name in _LAYOUT})
+        .withColumns({name: strictly_typed(_text(name), data_type) for name, data_type in _LAYOUT.items()})
         .withColumn("status", status)
         .select(*lines.columns, "status", *[F.when(is_accepted(), F.col(name)).alias(name) for name in _LAYOUT])
     )
