@@ -16,6 +16,11 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
     return F.extract(F.lit("DAY"), column(end) - column(start)).cast("long")
 
 
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """The time from start to end as an exact decimal, so that sums don't depend on the order of rows."""
+    return (column(end) - column(start)).cast("decimal(18,6)")
+
+
 def plus_days(time: Column | str, days: int) -> Column:
     """The time that many 24-hour periods later."""
     return column(time) + F.make_dt_interval(F.lit(days))

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from bounceback.concepts import DRUG_CLASSES, KEY_LAB_ITEMS, DrugClass
 from bounceback.functions.clinical import in_drug_class
-from bounceback.functions.logic import as_rows, named
+from bounceback.functions.logic import all_matches, as_rows, named
 from bounceback.functions.numeric import zero_if_null
 from bounceback.functions.text import fold_name
-from bounceback.functions.times import earliest_value, latest_value
+from bounceback.functions.times import earliest_value, elapsed_seconds, latest_value
 from bounceback.operators.ordered import Rows, max_of, ordered_groups
 from bounceback.operators.skew import join_skewed
 from bounceback.plans.labs import listed_results, summarize_labs
 from bounceback.storage.scratch import materialize_if_large
 
 _PLAIN_NUMBER = r"\A[0-9]+(\.[0-9]+)?\z"
+_SECONDS_PER_HOUR = 3600
 
 
 def class_flag_name(drug_class: str) -> str:
@@ -100,15 +101,59 @@ def insulin_doses(stays: DataFrame, prescriptions: DataFrame) -> DataFrame:
     )
 
 
+def is_steady_despite(creatinine_change: str) -> Column:
+    """Whether the insulin `dose_change` is steady although creatinine rose; false where either is unknown."""
+    return ((F.col("dose_change") == "steady") & (F.col(creatinine_change) > 0)).eqNullSafe(True)
+
+
 def steady_insulin_with_rising_creatinine(
     stays: DataFrame, prescriptions: DataFrame, labevents: DataFrame
 ) -> DataFrame:
     """Flag stays that ended on an unchanged insulin dose although kidney function worsened."""
     results = listed_results(labevents, {"creatinine": KEY_LAB_ITEMS["creatinine"]})
     creatinine = summarize_labs(stays, results).select("hadm_id", F.col("value_change").alias("creatinine_change"))
-    flagged = (F.col("dose_change") == "steady") & (F.col("creatinine_change") > 0)
     return (
         insulin_doses(stays, prescriptions)
         .join(creatinine, "hadm_id", "left")
-        .withColumn("flagged", flagged.eqNullSafe(True))
+        .withColumn("flagged", is_steady_despite("creatinine_change"))
+    )
+
+
+def _order_periods(stays: DataFrame, prescriptions: DataFrame, classes: Mapping[str, DrugClass]) -> DataFrame:
+    """The `start` and `end` of each class's orders, cut to their stay. Of orders that start together, the longest."""
+    its_classes = all_matches({name: in_drug_class("drug", rule) for name, rule in classes.items()})
+    orders = prescriptions.where(F.col("starttime").isNotNull()).select(
+        "hadm_id", "starttime", "stoptime", F.explode(its_classes).alias("drug_class")
+    )
+    finished = stays.where(F.col("dischtime").isNotNull()).select("hadm_id", "admittime", "dischtime")
+    return (
+        join_skewed(orders, finished, ["hadm_id"])
+        .withColumns({"start": F.greatest("starttime", "admittime"), "end": F.least("stoptime", "dischtime")})
+        .where(F.col("start") < F.col("end"))
+        .groupBy("hadm_id", "drug_class", "admittime", "dischtime", "start")
+        .agg(F.max("end").alias("end"))
+    )
+
+
+def treatment_courses(
+    stays: DataFrame, prescriptions: DataFrame, classes: Mapping[str, DrugClass] = DRUG_CLASSES
+) -> DataFrame:
+    """Per finished stay and drug class: its courses, the hours that they cover, and whether one ran until discharge.
+
+    Orders that overlap or touch form one course, and an order without a stop runs until discharge. Each order adds
+    only the time by which it outlasts all earlier ones, so no moment counts twice and no orders are paired.
+    """
+    keys = ["hadm_id", "drug_class"]
+    periods = materialize_if_large(_order_periods(stays, prescriptions, classes), "order-periods")
+    reach = F.col("reach")
+    seconds = F.sum(elapsed_seconds(F.greatest("start", reach), F.greatest("end", reach))).cast("double")
+    figures = named(
+        n_courses=F.count_if(reach.isNull() | (F.col("start") > reach)),
+        first_start=F.min("start"),
+        last_stop=F.max("end"),
+        hours_covered=seconds / _SECONDS_PER_HOUR,
+        share_of_stay=seconds / F.max(elapsed_seconds("admittime", "dischtime")).cast("double"),
+        on_at_discharge=F.bool_or(F.col("end") == F.col("dischtime")),
     )
+    timelines = ordered_groups(periods, keys, ["start"]).fold(reach=max_of("end", Rows.BEFORE))
+    return timelines.rows().groupBy(*keys).agg(*figures)

@@ -98,6 +98,12 @@ def medication_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return medications.changes_since_previous_stay(data.stays, data.prescriptions)
 
 
+def medication_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each diabetes drug class was in force during each cohort stay, and whether it was at discharge."""
+    data = StudyData.from_parquet(spark, data_dir)
+    return medications.treatment_courses(data.stays, data.prescriptions)
+
+
 def insulin_dose_vs_creatinine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort stay's insulin dose change beside its creatinine change."""
     data = StudyData.from_parquet(spark, data_dir)
