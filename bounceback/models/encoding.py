@@ -77,9 +77,18 @@ class Encoding:
     categories: DataFrame
 
     @classmethod
-    def fit(cls, training: DataFrame, numbers: Sequence[str] = NUMBERS, texts: Sequence[str] = TEXTS) -> Self:
-        """Learn exact quartiles and the categories from the training stays."""
-        flags = flag_columns(training)
+    def fit(
+        cls,
+        training: DataFrame,
+        numbers: Sequence[str] = NUMBERS,
+        texts: Sequence[str] = TEXTS,
+        other_flags: Sequence[str] = (),
+    ) -> Self:
+        """Learn exact quartiles and the categories from the training stays.
+
+        The table's comorbidity and drug class flags are always encoded; `other_flags` names any further ones.
+        """
+        flags = [*flag_columns(training), *other_flags]
         scales, (sizes, categories) = run_concurrently(
             training.sparkSession,
             [
@@ -198,10 +207,17 @@ class TrainingSet:
     rows: DataFrame
 
     @classmethod
-    def prepare(cls, training: DataFrame) -> Self:
+    def prepare(
+        cls,
+        training: DataFrame,
+        numbers: Sequence[str] = NUMBERS,
+        texts: Sequence[str] = TEXTS,
+        other_flags: Sequence[str] = (),
+    ) -> Self:
         """Fit the encoding and the weights on `training`, a slice of the modelling table, and apply them."""
         encoding, counts = run_concurrently(
-            training.sparkSession, [lambda: Encoding.fit(training), lambda: label_counts(training)]
+            training.sparkSession,
+            [lambda: Encoding.fit(training, numbers, texts, other_flags), lambda: label_counts(training)],
         )
         rows = encoding.with_inputs(training).select(
             "hadm_id", "numbers", "categories", F.col(LABEL).cast("double").alias("target"), balancing_weight(counts)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.concepts import LABEL
-from bounceback.models import attributions, selection, study
+from bounceback.models import attributions, selection, study, wide_study
 from bounceback.models.encoding import Encoding, TrainingSet
 from bounceback.models.logistic import LogisticModel
 from bounceback.models.risk_model import RiskModel, fit_classifier
@@ -70,6 +70,12 @@ def feature_block_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.ablate(_features(spark, data_dir))
 
 
+def planned_feature_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What lab trends, diagnosis groups and medication changes add to the model. Saves the wide table and model."""
+    data = StudyData.from_parquet(spark, data_dir)
+    return wide_study.study_wide_features(data.features, data, output_dir or fresh_folder(spark, "wide-study"))
+
+
 def risk_model_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The model card of the best-calibrated model. Saves the model and the card's tables."""
     return study.run_study(_features(spark, data_dir), output_dir or fresh_folder(spark, "study"))

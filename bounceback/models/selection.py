@@ -1,7 +1,7 @@
 """Choosing between classifiers, calibrations and feature blocks, always on identical patient-level splits."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass, fields
 from functools import partial
 from itertools import product
@@ -84,22 +84,28 @@ def cross_validate(features: DataFrame) -> DataFrame:
     )
 
 
+def fit_variants(training: TrainingSet, left_out: Mapping[str, Collection[str]]) -> dict[str, Classifier]:
+    """A logistic model for each named set of features to leave out, all fitted in the same passes."""
+    if not training.has_both_labels:
+        return dict.fromkeys(left_out, Untrained(LogisticModel.name, training.encoding))
+    return dict(zip(left_out, LogisticModel.fit_without(training, list(left_out.values())), strict=True))
+
+
+def judge_variants(models: Mapping[str, Classifier], stays: DataFrame) -> dict[str, Figures]:
+    """Each named model's figures on the same stays."""
+    scores = (model.score(stays).select(F.lit(name).alias("variant"), LABEL, "risk") for name, model in models.items())
+    figures = _figures(stack(scores), ["variant"])
+    return {name: figures[(name,)] for name in models}
+
+
 def ablate(features: DataFrame) -> DataFrame:
     """The logistic model's test AUC and Brier score when it is refitted without each block of features."""
     stays, blocks = with_split(features), feature_blocks(features)
     training = TrainingSet.prepare(in_split(stays, TRAIN))
-    if training.has_both_labels:
-        models = LogisticModel.fit_without(training, list(blocks.values()))
-    else:
-        models = [Untrained(LogisticModel.name, training.encoding)] * len(blocks)
-    scores = stack(
-        model.score(in_split(stays, TEST)).select(F.lit(block).alias("block"), LABEL, "risk")
-        for block, model in zip(blocks, models, strict=True)
-    )
-    figures = _figures(scores, ["block"])
+    figures = judge_variants(fit_variants(training, blocks), in_split(stays, TEST))
     rows = []
     for block, dropped in blocks.items():
-        result, n_inputs = figures[(block,)], int(training.encoding.inputs_without(dropped).sum())
+        result, n_inputs = figures[block], int(training.encoding.inputs_without(dropped).sum())
         rows.append((block, n_inputs, result.n_stays, result.auc, result.brier))
     schema = "dropped_block string, n_inputs bigint, n_test bigint, auc double, brier double"
     return literal_table(features.sparkSession, rows, schema)
