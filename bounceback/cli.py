@@ -17,6 +17,7 @@ from bounceback.jobs import queries as job_queries
 from bounceback.jobs.chain import run_chain
 from bounceback.jobs.cohort import discharge_locations, run_cohort_job, warehouse_cohort
 from bounceback.jobs.features import run_feature_job
+from bounceback.jobs.risk_run import run_export_to_risks
 from bounceback.jobs.scoring import run_scoring_job, run_training_job
 from bounceback.jobs.staging import stage_export
 from bounceback.models import queries as model_queries
@@ -109,6 +110,12 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     run_scoring_job(spark, args.model, args.features, args.out)
 
 
+def _risks(spark: SparkSession, args: Namespace) -> None:
+    """Go from a CSV export to a model on all comorbidity categories, and to its batch and stream risks."""
+    added = {name: prefixes for name, *prefixes in args.add_category}
+    run_export_to_risks(spark, args.export_dir, args.gem, args.out, added)
+
+
 def _study(spark: SparkSession, args: Namespace) -> None:
     """Choose the best-calibrated model and write its model card."""
     _print_all(run_study(spark.read.parquet(args.features), args.out))
@@ -187,6 +194,16 @@ def build_parser() -> ArgumentParser:
     command("score", _score, "model", "features", "out")
     command("study", _study, "features", "out")
 
+    risks = command("risks", _risks, "export-dir", "gem", "out")
+    risks.add_argument(
+        "--add-category",
+        nargs="+",
+        action="append",
+        default=[],
+        metavar=("NAME", "PREFIX"),
+        help="a further comorbidity and the prefixes of its ICD-10 codes; may be repeated",
+    )
+
     query = command("query", _query, "data-dir")
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:30} {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
@@ -208,6 +225,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.run is _cohort and not (args.out or args.check_discharge_locations):
         parser.error("cohort needs --out or --check-discharge-locations")
+    if args.run is _risks and any(len(category) < 2 for category in args.add_category):
+        parser.error("--add-category needs a name and at least one prefix")
     if args.run is _stream and args.name == "scoring" and not args.model:
         parser.error("stream scoring needs --model")
     if args.run is _query and args.keep_in and "output_dir" not in inspect.signature(QUERIES[args.name]).parameters:

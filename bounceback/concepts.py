@@ -50,6 +50,22 @@ KEY_LAB_ITEMS = {
     "creatinine": (50912, 52546),
 }
 
+
+@dataclass(frozen=True)
+class UnitConversion:
+    """Results of `items` in the unit `source` are multiplied by `factor` to give `target`. Units are in lower case."""
+
+    items: tuple[int, ...]
+    source: str
+    target: str
+    factor: float
+
+
+UNIT_CONVERSIONS = (UnitConversion(KEY_LAB_ITEMS["glucose"], "mmol/l", "mg/dl", 18.0),)
+
+# A result more than this many times above or below its test's median is taken for a data error.
+IMPLAUSIBLE_RATIO = 100.0
+
 # Words in a dictionary label that suggest an item measures a key analyte.
 KEY_LAB_WORDS = {"hba1c": "a1c", "glucose": "glucose", "creatinine": "creatinine"}
 
@@ -67,6 +83,9 @@ WORST_WHEN_LOW = ("hemoglobin", "sodium")
 # Elixhauser categories that get a column. Their codes come from the `code_map` table.
 COMORBIDITIES = ("AIDS", "CHF", "CHRNLUNG", "DM", "DMCX", "HTN_C", "METS", "RENLFAIL", "TUMOR")
 
+# A further category that can be added by ICD-10 prefixes: diseases of the liver.
+LIVER_DISEASE = {"LIVER": ("K70", "K71", "K72", "K73", "K74", "K75", "K76", "K77")}
+
 # Inclusive ranges of three-character stems that make up each diagnosis group, by ICD version.
 DIAGNOSIS_GROUPS = {
     "circulatory": {9: ("390", "459"), 10: ("I00", "I99")},

@@ -34,20 +34,25 @@ FEATURE_INPUTS = {
 }
 
 
+def code_list_path(spark: SparkSession, crosswalk_path: str, table: str) -> str:
+    """Where a code list lies: beside the crosswalk, as a gzip or else a plain CSV file."""
+    plain = posixpath.join(posixpath.dirname(crosswalk_path.rstrip("/")), f"{table}.csv")
+    return f"{plain}.gz" if files.exists(spark, f"{plain}.gz") else plain
+
+
 def feature_input_paths(spark: SparkSession, export_dir: str, crosswalk_path: str) -> dict[str, str]:
     """Where each input table lies. The two category tables are CSV files, plain or gzip, beside the crosswalk."""
     paths = {table: export_path(export_dir, table) for table in FEATURE_INPUTS} | {"gem": crosswalk_path}
-    for table in ("code_map", "comorbidity_rules"):
-        plain = posixpath.join(posixpath.dirname(crosswalk_path.rstrip("/")), f"{table}.csv")
-        paths[table] = f"{plain}.gz" if files.exists(spark, f"{plain}.gz") else plain
-    return paths
+    return paths | {table: code_list_path(spark, crosswalk_path, table) for table in ("code_map", "comorbidity_rules")}
 
 
-def _open_inputs(spark: SparkSession, paths: Mapping[str, str]) -> Records:
+def open_inputs(
+    spark: SparkSession, paths: Mapping[str, str], required: Mapping[str, Sequence[str]] = FEATURE_INPUTS
+) -> Records:
     """The needed part of each input. A large CSV is parsed once, since the job reads it more often."""
-    opened = open_csv_tables(spark, paths, FEATURE_INPUTS)
-    opened.register_views(FEATURE_INPUTS)
-    needed = {name: opened[name].select(*FEATURE_INPUTS.get(name, TABLES[name])) for name in paths}
+    opened = open_csv_tables(spark, paths, required)
+    opened.register_views(required)
+    needed = {name: opened[name].select(*required.get(name, TABLES[name])) for name in paths}
     needed["labevents"] = stay_results(needed["labevents"])
     parsed = run_concurrently(spark, [partial(materialize_if_large, needed[name], name) for name in needed])
     return Records.from_frames(**dict(zip(needed, parsed, strict=True)))
@@ -73,10 +78,16 @@ def run_feature_job(
     `categories=None` flags every category in the rules table. Logs the unmapped diagnoses and the most often
     missing columns. The inputs and `cohort` are left queryable by name.
     """
-    records = _open_inputs(spark, feature_input_paths(spark, export_dir, crosswalk_path))
+    records = open_inputs(spark, feature_input_paths(spark, export_dir, crosswalk_path))
     categories = categories or listed_categories(records.comorbidity_rules)
     cohort = spark.read.parquet(cohort_path)
     cohort.createOrReplaceTempView("cohort")
+    return save_features(cohort, records, output_path, categories)
+
+
+def save_features(cohort: DataFrame, records: Records, output_path: str, categories: Sequence[str]) -> DataFrame:
+    """The work of `run_feature_job` on a saved cohort and inputs that are open already."""
+    spark = cohort.sparkSession
     codes, others = run_concurrently(
         spark,
         [

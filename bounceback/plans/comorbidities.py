@@ -1,13 +1,16 @@
 """Comorbidity categories of a stay, from its translated diagnoses and the category tables."""
 
-from collections.abc import Sequence
+import hashlib
+import re
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from bounceback.concepts import COMORBIDITIES
-from bounceback.functions.logic import all_matches, named
+from bounceback.functions.logic import all_matches, any_of, named
 from bounceback.functions.numeric import zero_if_null
 from bounceback.operators.skew import join_code_list
 from bounceback.plans.diagnoses import count_unmapped
@@ -20,6 +23,23 @@ def flag_name(category: str) -> str:
     return f"elix_{category.lower()}"
 
 
+def flag_names(categories: Sequence[str]) -> dict[str, str]:
+    """A distinct column for each category, however it is spelt.
+
+    Signs that a column name should not hold become underscores. Of categories that would then share a name, such as
+    `CHF` and `chf`, all but the plain upper-case one get a digest of their exact text appended.
+    """
+    stems = {category: re.sub(r"[^a-z0-9_]", "_", category.lower()) for category in categories}
+    uses = Counter(stems.values())
+
+    def distinct(category: str, stem: str) -> str:
+        if uses[stem] == 1 or category == stem.upper():
+            return stem
+        return f"{stem}_{hashlib.sha256(category.encode()).hexdigest()[:12]}"
+
+    return {category: flag_name(distinct(category, stem)) for category, stem in stems.items()}
+
+
 def flagged_category(flag: StructField) -> str:
     """The category that a column flags, spelt as in the category tables if the column still records that."""
     return flag.metadata.get("category") or flag.name.removeprefix(flag_name("")).upper()
@@ -32,7 +52,15 @@ def listed_categories(rules: DataFrame) -> list[str]:
 
 def flagged_categories(categories: Sequence[str] = COMORBIDITIES) -> Column:
     """An array of the categories whose flag is true."""
-    return all_matches({category: F.col(flag_name(category)) for category in categories})
+    return all_matches({category: F.col(flag) for category, flag in flag_names(categories).items()})
+
+
+def extend_code_map(code_map: DataFrame, dictionary: DataFrame, added: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Give each `added` category the dictionary's ICD-10 codes that start with one of its prefixes."""
+    code = F.col("icd_code")
+    categories = all_matches({name: any_of(map(code.startswith, prefixes)) for name, prefixes in added.items()})
+    codes = dictionary.where(F.col("icd_version") == 10).select(*named(icd10_code=code, category=F.explode(categories)))
+    return code_map.select(*codes.columns).union(codes).distinct()
 
 
 def summarize_codes(
@@ -47,14 +75,15 @@ def summarize_codes(
     effects = code_map.join(overrides, "category", "left")
     has_codes = F.count("icd10_code") > 0
 
-    def flag(category: str) -> Column:
+    def flag(category: str, name: str) -> Column:
         present, overridden = (F.bool_or(F.col(c).eqNullSafe(category)) for c in ("category", "overrides"))
-        return F.when(has_codes, present & ~overridden).alias(flag_name(category), metadata={"category": category})
+        return F.when(has_codes, present & ~overridden).alias(name, metadata={"category": category})
 
+    flags = [flag(category, name) for category, name in flag_names(categories).items()]
     return (
         join_code_list(translated.select("hadm_id", "icd10_code"), effects, ["icd10_code"], "left")
         .groupBy("hadm_id")
-        .agg(*map(flag, categories), *named(has_codes=has_codes, n_unmapped=count_unmapped()))
+        .agg(*flags, *named(has_codes=has_codes, n_unmapped=count_unmapped()))
     )
 
 

@@ -44,6 +44,10 @@ class Records:
             raise AttributeError(f"No source table is called {table}")
         return self[table]
 
+    def replacing(self, **tables: DataFrame) -> Self:
+        """The same records with other rows for some tables."""
+        return type(self)(lambda table: tables[table] if table in tables else self[table])
+
     def register_views(self, tables: Iterable[str]) -> None:
         """Make tables queryable by name in `spark.sql`."""
         for table in tables:
