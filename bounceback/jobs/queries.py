@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.jobs.admissions import AdmissionsStore, ingest_deliveries
+from bounceback.jobs.lab_cleaning import clean_results
 from bounceback.jobs.late_labs import LastValueStore, split_by_filing
-from bounceback.jobs.refresh import CohortStore
+from bounceback.jobs.refresh import CohortStore, FeatureStore
 from bounceback.jobs.scoring import run_scoring_job, run_training_job
 from bounceback.jobs.staging import write_sample_export
 from bounceback.plans.cohort import eligible_stays
@@ -53,6 +54,25 @@ def refresh_cohort(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.refresh(delivered, eligible_stays(delivered, data.diagnoses_icd))
 
 
+def refresh_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored table `features` up to date with the deliveries, and list the stays and columns that changed."""
+    data, folder = StudyData.from_parquet(spark, data_dir), output_dir or fresh_folder(spark, "refresh")
+    store = FeatureStore(spark, f"{folder}/features")
+
+    def store_first_table() -> None:
+        if not store.table.exists():
+            store.initialize(data.build_features(), data.admissions)
+
+    merged, _ = run_concurrently(spark, [lambda: upsert_admissions(spark, data_dir, folder), store_first_table])
+    return store.refresh(merged.where(F.col("source_line_id").isNotNull()), data.replacing(admissions=merged))
+
+
+def clean_lab_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the usable lab results, once each and in one unit per test, quarantine the rest, and list their fates."""
+    labevents = StudyData.from_parquet(spark, data_dir).labevents
+    return clean_results(labevents, output_dir or fresh_folder(spark, "clean-labs"))
+
+
 def merge_late_labs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the last lab values known at discharge, merge in those filed later, and return the table."""
     data = StudyData.from_parquet(spark, data_dir)

@@ -1,41 +1,92 @@
-"""Keeping a stored cohort equal to a full rebuild while redoing only the patients whose stays changed."""
+"""Keeping a stored cohort or modelling table equal to a full rebuild while redoing only the patients who changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.concepts import LABEL
-from bounceback.functions.logic import first_match, named
+from bounceback.concepts import COMORBIDITIES, LABEL
+from bounceback.functions.logic import all_matches, first_match, named
 from bounceback.operators.skew import join_skewed
 from bounceback.operators.stacking import stack
-from bounceback.plans.cohort import STAY_COLUMNS, label_stays
+from bounceback.plans.cohort import STAY_COLUMNS, eligible_stays, label_stays
+from bounceback.plans.demographics import demographic_features
+from bounceback.plans.features import attach_blocks, comorbidity_features, feature_layout
+from bounceback.plans.history import utilization_features
+from bounceback.plans.labs import last_values
+from bounceback.plans.medications import summarize_medications
+from bounceback.session import run_concurrently
+from bounceback.sources.records import Records
 from bounceback.sources.schemas import COHORT
 from bounceback.storage.keyed_table import KeyedTable
 from bounceback.storage.scratch import materialize
+from bounceback.storage.sizes import narrowed_for
+from bounceback.storage.tables import Layout
 
 _OWNERS = {"hadm_id": "bigint", "subject_id": "bigint"}
 
 
-class CohortStore:
-    """The labelled cohort as a table that takes new, corrected and late stays.
+def _kind_of_change() -> Column:
+    return first_match({"inserted": F.col("old").isNull(), "deleted": F.col("new").isNull()}).otherwise("updated")
+
+
+def _changes_patient() -> Column:
+    return ~F.col("old.subject_id").eqNullSafe(F.col("new.subject_id"))
+
+
+class _StayStore:
+    """A stored table with one row per stay, whose rows depend on the patient's other stays.
 
     It is partitioned by patient. An index under `_owners`, partitioned by stay, lists every patient that a stay
-    was ever stored under. The index is written first, so it can list too much but never too little.
+    was ever known under. The index is written first, so it can list too much but never too little.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, COHORT, ["subject_id", "hadm_id"], spread_by=["subject_id"])
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        self.table = KeyedTable(spark, path, layout, ["subject_id", "hadm_id"], spread_by=["subject_id"])
         self._owners = KeyedTable(spark, f"{path}/_owners", _OWNERS, list(_OWNERS), spread_by=["hadm_id"])
 
-    def initialize(self, cohort: DataFrame) -> None:
-        """Store a first cohort, unless the table is there already."""
-        if not self.table.exists():
-            self._owners.replace(cohort)
-            self.table.replace(cohort)
-
     def read(self) -> DataFrame:
-        """The cohort as of the last finished refresh."""
+        """The table as of the last finished refresh."""
         return self.table.read()
 
+    def _create(self, rows: DataFrame, owners: DataFrame) -> None:
+        if not self.table.exists():
+            self._owners.replace(owners)
+            self.table.replace(rows)
+
+    def _patients_of(self, changed: DataFrame) -> DataFrame:
+        """The present and former patients of a saved list of stays."""
+        owners = self._owners.matching(changed).join(changed, "hadm_id", "left_semi")
+        patients = owners.select("subject_id").union(changed.select("subject_id"))
+        return materialize(patients.distinct(), "changed-patients")
+
+    def _rows_of(self, patients: DataFrame) -> DataFrame:
+        stored = join_skewed(self.table.matching(patients), patients, ["subject_id"], "left_semi")
+        return materialize(stored, "stored-timelines")
+
+    def _compare(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The stays that differ, with their `old` and `new` row, either of which may be null."""
+        row = F.struct(*self.table.layout)
+        old, new = before.select("hadm_id", row.alias("old")), after.select("hadm_id", row.alias("new"))
+        return materialize(old.join(new, "hadm_id", "full").where(~F.col("old").eqNullSafe(F.col("new"))), "changes")
+
+    def _apply(self, differences: DataFrame) -> None:
+        """Write the result of `_compare` in one commit."""
+        gone = differences.where(_changes_patient() & F.col("old").isNotNull()).select("old.*")
+        current = differences.where(F.col("new").isNotNull()).select("new.*")
+        self.table.upsert(stack([current, gone.withColumn("gone", F.lit(True))]), F.col("gone"))
+
+
+class CohortStore(_StayStore):
+    """The labelled cohort as a table that takes new, corrected and late stays."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, COHORT)
+
+    def initialize(self, cohort: DataFrame) -> None:
+        """Store a first cohort, unless the table is there already."""
+        self._create(cohort, owners=cohort)
+
     def refresh(self, changed: DataFrame, eligible: DataFrame) -> DataFrame:
         """Apply admissions that are new or `changed`, of which `eligible` are the `eligible_stays`.
 
@@ -44,25 +95,73 @@ class CohortStore:
         Returns them with the `change` and both labels.
         """
         changed = materialize(changed.select(*_OWNERS).distinct(), "changed-stays")
-        owners = self._owners.matching(changed).join(changed, "hadm_id", "left_semi")
-        patients = materialize(owners.unionByName(changed).select("subject_id").distinct(), "changed-patients")
-        stored = join_skewed(self.table.matching(patients), patients, ["subject_id"], "left_semi")
-        before = materialize(stored, "stored-timelines")
+        before = self._rows_of(self._patients_of(changed))
         kept = before.join(changed, "hadm_id", "left_anti").select(*STAY_COLUMNS)
-        after = label_stays(kept.unionByName(eligible))
+        differences = self._compare(before, label_stays(kept.unionByName(eligible)))
 
         old, new = F.col("old"), F.col("new")
-        differences = materialize(
-            before.select("hadm_id", F.struct(*COHORT).alias("old"))
-            .join(after.select("hadm_id", F.struct(*COHORT).alias("new")), "hadm_id", "full")
-            .where(~old.eqNullSafe(new)),
-            "cohort-changes",
-        )
-        moved = differences.where(~old["subject_id"].eqNullSafe(new["subject_id"]))
-        self._owners.upsert(moved.where(new.isNotNull()).select("new.*"))
-        gone = moved.where(old.isNotNull()).select("old.*", F.lit(True).alias("gone"))
-        self.table.upsert(stack([differences.where(new.isNotNull()).select("new.*"), gone]), F.col("gone"))
-        change = first_match({"inserted": old.isNull(), "deleted": new.isNull()}).otherwise("updated")
+        self._owners.upsert(differences.where(_changes_patient() & new.isNotNull()).select("new.*"))
+        self._apply(differences)
         row = F.coalesce(new, old)
         shown = {name: row[name] for name in ("subject_id", "next_admittime", "days_to_next_admission")}
-        return differences.select("hadm_id", *named(change=change, **shown, old_label=old[LABEL], new_label=new[LABEL]))
+        return differences.select(
+            "hadm_id", *named(change=_kind_of_change(), **shown, old_label=old[LABEL], new_label=new[LABEL])
+        )
+
+
+class FeatureStore(_StayStore):
+    """The modelling table as a table that takes new, corrected and late stays.
+
+    Its index covers all admissions, since a stay outside the cohort still counts in its patient's history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, categories: Sequence[str] = COMORBIDITIES):
+        super().__init__(spark, path, feature_layout(categories))
+        self._categories = categories
+
+    def initialize(self, features: DataFrame, admissions: DataFrame) -> None:
+        """Store a first modelling table, which was built from `admissions`, unless the table is there already."""
+        self._create(features, owners=admissions)
+
+    def refresh(self, changed: DataFrame, records: Records) -> DataFrame:
+        """Apply the admissions rows that are new or `changed`, one per stay, which `records` must already include.
+
+        Codes, results and orders are read for those stays alone. Their patients' other stays keep these features
+        and get a new label and history. Returns the stays to score again: their `change`, the `changed_columns` of
+        an update, and the new row, or the old one if the stay left the cohort.
+        """
+        changed = materialize(changed, "changed-stays")
+        patients = self._patients_of(changed)
+        stays = narrowed_for(records.admissions.select("subject_id", "dischtime"), patients, ["subject_id"])
+        before, arrived, history, _ = run_concurrently(
+            changed.sparkSession,
+            [
+                lambda: self._rows_of(patients),
+                lambda: materialize(self._with_own_features(changed, records), "arrived-stays"),
+                lambda: materialize(join_skewed(stays, patients, ["subject_id"], "left_semi"), "histories"),
+                lambda: self._owners.upsert(changed),
+            ],
+        )
+        current = before.join(changed, "hadm_id", "left_anti").select(*arrived.columns).union(arrived)
+        after = attach_blocks(label_stays(current), [utilization_features(current, history)])
+        differences = self._compare(before, after)
+        self._apply(differences)
+
+        old, new = F.col("old"), F.col("new")
+        columns = [name for name in self.table.layout if name != "hadm_id"]
+        differing = F.array_join(all_matches({name: ~old[name].eqNullSafe(new[name]) for name in columns}), ",")
+        report = named(change=_kind_of_change(), changed_columns=F.when(old.isNotNull() & new.isNotNull(), differing))
+        return differences.select("hadm_id", *report, *[F.coalesce(new, old)[name].alias(name) for name in columns])
+
+    def _with_own_features(self, changed: DataFrame, records: Records) -> DataFrame:
+        """The eligible ones of some admissions, with the features that depend on no other stay."""
+        facts = ("diagnoses_icd", "labevents", "prescriptions")
+        records = records.replacing(**{name: narrowed_for(records[name], changed, ["hadm_id"]) for name in facts})
+        stays = materialize(eligible_stays(changed, records.diagnoses_icd), "stays")
+        blocks = [
+            comorbidity_features(stays, records, self._categories),
+            last_values(stays, records.labevents),
+            summarize_medications(stays, records.prescriptions),
+            demographic_features(stays, narrowed_for(records.patients, stays, ["subject_id"])),
+        ]
+        return attach_blocks(stays, blocks)

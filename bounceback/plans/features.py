@@ -5,9 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from bounceback.concepts import COMORBIDITIES, KEY_LAB_ITEMS
+from bounceback.concepts import COMORBIDITIES, DRUG_CLASSES, KEY_LAB_ITEMS
 from bounceback.operators.skew import HotKeys, hot_keys
-from bounceback.plans.comorbidities import flag_comorbidities, flag_name, summarize_codes
+from bounceback.plans.comorbidities import flag_comorbidities, flag_name, flag_names, summarize_codes
 from bounceback.plans.demographics import demographic_features
 from bounceback.plans.diagnoses import best_translations, with_icd10
 from bounceback.plans.history import utilization_features
@@ -15,6 +15,8 @@ from bounceback.plans.labs import last_value_name, last_values
 from bounceback.plans.medications import class_flag_name, summarize_medications
 from bounceback.session import run_concurrently
 from bounceback.sources.records import Records
+from bounceback.sources.schemas import COHORT
+from bounceback.storage.tables import Layout
 
 LAB_VALUES = tuple(map(last_value_name, KEY_LAB_ITEMS))
 UTILIZATION = ("prior_admission_count", "days_since_last_discharge")
@@ -24,6 +26,20 @@ NUMBERS = (*LAB_VALUES, "n_distinct_medications", *UTILIZATION, "anchor_age")
 TEXTS = ("admission_type", "race", "insurance", "gender")
 
 
+def feature_layout(categories: Sequence[str] = COMORBIDITIES) -> Layout:
+    """The columns of the modelling table, in order."""
+    return {
+        **COHORT,
+        **dict.fromkeys(flag_names(categories).values(), "boolean"),
+        **dict.fromkeys(LAB_VALUES, "double"),
+        "n_distinct_medications": "bigint",
+        **dict.fromkeys(map(class_flag_name, DRUG_CLASSES), "boolean"),
+        **dict.fromkeys(UTILIZATION, "bigint"),
+        "gender": "string",
+        "anchor_age": "int",
+    }
+
+
 def comorbidity_columns(features: DataFrame) -> list[str]:
     """The table's comorbidity flags, whichever categories it was built with."""
     return [name for name in features.columns if name.startswith(flag_name(""))]
