@@ -1,9 +1,9 @@
-"""Benchmark decontamination by latent semantic retrieval.
+"""Benchmark decontamination by exact checks, with latent semantic similarity as further evidence.
 
-Documents and benchmark items are cut into overlapping passages, weighted by TF-IDF and projected into a latent
-space. Every passage of every document is compared with the items' passages there by cosine. A candidate counts
-if the words around it hold most of the item in order, by longest common subsequence, or hold a good part of it
-together with its answer, as a paraphrase does.
+Documents are cut into overlapping passages. One counts as a leak if the words around it hold most of an item in
+order, by longest common subsequence, or hold a good part of it together with its answer, as a paraphrase does.
+An index of the items' rarer words skips only those pairs of passage and item that cannot pass this check.
+Each leak also gets its cosine with the item in a latent space of TF-IDF vectors, which decides nothing.
 """
 
 import math
@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.llm.arrays import changes, chunks, list_array
+from bounceback.llm.arrays import chunks, list_array, offsets_of, ranges
 from bounceback.llm.corpus import Shared, checkpoint_table, readable_text, row_identity, unused_name
 from bounceback.llm.latent_space import (
     CHUNK_BYTES,
     PASSAGE_WORDS,
+    TERMS,
     LatentSpace,
     Passages,
     inverse_frequencies,
@@ -33,21 +34,28 @@ from bounceback.llm.latent_space import (
 _LEAKS = "array<struct<item_id: long, cosine: double, lcs_share: double, answer_share: double>>"
 _LEAK = pa.struct({"item_id": pa.int64(), **dict.fromkeys(("cosine", "lcs_share", "answer_share"), pa.float64())})
 _SAMPLE = "terms array<int>, weight double"
-_PASSAGES_PER_STEP = 256
 _PART_CHARACTERS = 4_000
+# Common words are taken as found, up to this share of what a leak needs. Only speed depends on it.
+_TAKEN_AS_FOUND = 0.6
+# Weights are whole numbers, so that their running sums are exact. An answer weighs about this much.
+_ANSWER_WEIGHT = 2**20
+
+# The weights of some words, and how much weight a text must hold.
+_Clue = tuple[dict[int, int], int]
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """When a document counts as holding an item."""
 
-    # A candidate's cosine must reach this share of what a word-for-word copy would get.
-    min_cosine: float = 0.4
     # The shares of the item's words to be found in order, without and with its answer.
     copied_share: float = 0.7
     paraphrased_share: float = 0.4
     # The share of the answer's words to be found, weighted by IDF.
     answer_share: float = 0.5
+    # Common words fall into order by chance. A paraphrase that takes more room than the item must therefore hold
+    # this share of all its words, weighted by IDF.
+    scattered_share: float = 1 / 3
     # Fewer words in order prove nothing, so shorter items never match.
     min_words: int = 6
 
@@ -62,7 +70,7 @@ class IndexSettings:
     # Its vocabulary is that of the items and this many of the corpus's most common terms.
     common_terms: int = 4_096
     # Items are searched in blocks of about this many characters, each in a space of its own. This bounds the
-    # broadcast, and keeps recall the same for a benchmark of any size.
+    # broadcast for a benchmark of any size.
     block_characters: int = 100_000
 
 
@@ -87,6 +95,7 @@ class _Item:
         for place, word in enumerate(words.tolist()):
             self.masks[word] = self.masks.get(word, 0) | 1 << place
         self.answer = dict(zip(answer.tolist(), idf[terms_of(answer)].tolist(), strict=True))
+        self.weights = dict(zip(words.tolist(), idf[terms_of(words)].tolist(), strict=True)) | self.answer
 
     def check(self, words: list[int], rules: LeakRules) -> tuple[float, float] | None:
         """The shares of the item and of its answer that the words hold, if they amount to a leak."""
@@ -94,47 +103,134 @@ class _Item:
         share = common / self.length
         if common < rules.min_words or share < min(rules.paraphrased_share, rules.copied_share):
             return None
-        answered = math.fsum(self.answer[word] for word in self.answer.keys() & words) / math.fsum(self.answer.values())
-        return (share, answered) if share >= rules.copied_share or answered >= rules.answer_share else None
+        answered = _weighted_share(self.answer, words)
+        leaked = share >= rules.copied_share or (answered >= rules.answer_share and self._beyond_chance(words, rules))
+        return (share, answered) if leaked else None
+
+    def _beyond_chance(self, words: list[int], rules: LeakRules) -> bool:
+        """Whether a paraphrase has enough of the rarer words, or else fits into the item's own length."""
+        if _weighted_share(self.weights, words) >= rules.scattered_share:
+            return True
+        stretches = (words[first : first + self.length] for first, word in enumerate(words) if word in self.masks)
+        commons = (common_subsequence(self.masks, self.length, stretch) for stretch in stretches)
+        return any(common >= rules.min_words and common / self.length >= rules.paraphrased_share for common in commons)
+
+    def clues(self, rules: LeakRules, idf: np.ndarray) -> list[_Clue]:
+        """Conditions on shared words, at least one of which is met wherever `check` finds a leak."""
+        if self.length < max(rules.min_words, 1):
+            return []
+        counts = {word: mask.bit_count() for word, mask in self.masks.items()}
+        copied, paraphrased = (
+            _without_common_words(counts, max(int(share * self.length), rules.min_words), idf)
+            for share in (rules.copied_share, min(rules.paraphrased_share, rules.copied_share))
+        )
+        scale = _ANSWER_WEIGHT / math.fsum(self.answer.values())
+        weights = {word: int(weight * scale) + 1 for word, weight in self.answer.items()}
+        answered = _without_common_words(weights, int(rules.answer_share * _ANSWER_WEIGHT), idf)
+        # A paraphrase meets both conditions, and an answer such as "yes" would narrow nothing down.
+        return [copied, answered] if _commonness(answered, idf) < _commonness(paraphrased, idf) else [paraphrased]
+
+
+def _weighted_share(weights: dict[int, float], words: list[int]) -> float:
+    return math.fsum(weights[word] for word in weights.keys() & words) / math.fsum(weights.values())
+
+
+def _rarities(weights: dict[int, int], idf: np.ndarray) -> np.ndarray:
+    return idf[terms_of(np.fromiter(weights, np.uint64))]
+
+
+def _without_common_words(weights: dict[int, int], needed: int, idf: np.ndarray) -> _Clue:
+    """The rarer words, and the weight still needed of them in a text that has all the others."""
+    rarer, taken = {}, 0
+    for _, word in sorted(zip(_rarities(weights, idf).tolist(), weights, strict=True)):
+        if taken + weights[word] <= _TAKEN_AS_FOUND * needed:
+            taken += weights[word]
+        else:
+            rarer[word] = weights[word]
+    return rarer, needed - taken
+
+
+def _commonness(clue: _Clue, idf: np.ndarray) -> float:
+    """How many of a clue's words an average passage has, or infinity if it needs none of them."""
+    weights, needed = clue
+    return float(np.exp(-_rarities(weights, idf)).sum()) if needed > 0 else math.inf
+
+
+class _ClueIndex:
+    """An inverted index from words to the clues that they belong to."""
+
+    def __init__(self, clues_by_item: list[list[_Clue]], item_lengths: list[int]):
+        clues = [clue for each in clues_by_item for clue in each]
+        self.items = np.repeat(np.arange(len(clues_by_item)), list(map(len, clues_by_item)))
+        self.margins = np.array(item_lengths)[self.items]
+        self.needed = np.array([needed for _, needed in clues], np.int64)
+        words = np.array([word for weights, _ in clues for word in weights], np.uint64)
+        order = np.argsort(words)
+        self.words = words[order]
+        self.weights = np.array([weight for weights, _ in clues for weight in weights.values()], np.int64)[order]
+        self.clues = np.repeat(np.arange(len(clues)), [len(weights) for weights, _ in clues])[order]
+
+    @cached_property
+    def _known(self) -> np.ndarray:
+        return np.bincount(terms_of(self.words), minlength=TERMS) > 0
+
+    def _hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the clues' words stand, as rising `clue * len(words) + place`, and the running sum of their weights."""
+        places = np.flatnonzero(self._known.take(terms_of(words)))
+        first, last = (np.searchsorted(self.words, words[places], side) for side in ("left", "right"))
+        entries = ranges(first, last - first)
+        hits = self.clues[entries] * len(words) + np.repeat(places, last - first)
+        order = np.argsort(hits)
+        return hits[order], offsets_of(self.weights[entries[order]])
+
+    def candidates(self, passages: Passages, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Each passage whose surroundings meet a clue, with the item and the start and end of those surroundings."""
+        hits, sums = self._hits(words)
+        clues, places = np.divmod(hits, len(words))
+        # Surroundings that meet a clue have a first hit, with enough weight from there on within their width.
+        ahead = np.searchsorted(hits, hits + PASSAGE_WORDS + 2 * self.margins[clues])
+        leading = sums[ahead] - sums[:-1] >= self.needed[clues]
+        clues, places = clues[leading], places[leading]
+
+        count, margins = len(passages.firsts), self.margins[clues]
+        low, high = (
+            clues * count + np.searchsorted(passages.firsts, bound, "right")
+            for bound in (places - PASSAGE_WORDS - margins, places + margins)
+        )
+        low[1:] = np.maximum(low[1:], high[:-1])
+        clues, rows = np.divmod(ranges(low, high - low), count)
+
+        firsts, texts, margins = passages.firsts[rows], passages.owners[rows], self.margins[clues]
+        starts = np.maximum(firsts - margins, passages.offsets[texts])
+        ends = np.minimum(firsts + PASSAGE_WORDS + margins, passages.offsets[texts + 1])
+        before, after = (sums[np.searchsorted(hits, clues * len(words) + bound)] for bound in (starts, ends))
+        met = after - before >= self.needed[clues]
+        return zip(*(each[met].tolist() for each in (rows, self.items[clues], starts, ends)), strict=True)
 
 
 @dataclass(frozen=True)
 class _Index:
-    """A block of items, and the directions and cosine thresholds of their passages."""
+    """A block of items, their clues, and for each item the directions of its passages."""
 
     space: LatentSpace
     items: list[_Item]
-    owners: np.ndarray
-    directions: np.ndarray
-    thresholds: np.ndarray
+    clues: _ClueIndex
+    directions: list[np.ndarray]
     rules: LeakRules
 
     @cached_property
     def _classes(self) -> np.ndarray:
         return word_classes()
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """Each passage that comes close to an item, with the item and the best cosine."""
-        projected = self.space.project(passages.terms)
-        for first in range(0, len(projected), _PASSAGES_PER_STEP):
-            cosines = projected[first : first + _PASSAGES_PER_STEP] @ self.directions.T
-            close = np.flatnonzero(cosines >= self.thresholds)
-            if len(close):
-                rows, items = first + close // len(self.owners), self.owners[close % len(self.owners)]
-                heads = np.flatnonzero(changes(rows) | changes(items))
-                best = np.maximum.reduceat(cosines.ravel()[close], heads)
-                yield from zip(rows[heads].tolist(), items[heads].tolist(), best.tolist(), strict=True)
-
     def search(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the best match of every item that it holds."""
         passages = Passages(texts, self._classes)
-        owners, firsts, offsets = passages.owners.tolist(), passages.firsts.tolist(), passages.offsets.tolist()
+        owners = passages.owners.tolist()
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for row, number, cosine in self._candidates(passages):
-            text, item = owners[row], self.items[number]
-            start = max(firsts[row] - item.length, offsets[text])
-            end = min(firsts[row] + PASSAGE_WORDS + item.length, offsets[text + 1])
-            if shares := item.check(passages.words[start:end].tolist(), self.rules):
+        for row, number, start, end in self.clues.candidates(passages, passages.words):
+            if shares := self.items[number].check(passages.words[start:end].tolist(), self.rules):
+                text, projected = owners[row], self.space.project(passages.terms[row : row + 1])[0]
+                cosine = float((self.directions[number] @ projected).max())
                 best[text, number] = max(best.get((text, number), ()), (*shares, cosine))
         leaks = [
             (self.items[number].item_id, cosine, share, answered)
@@ -201,10 +297,9 @@ def _build_index(
 
     projected = space.project(terms)
     lengths = np.maximum(np.linalg.norm(projected, axis=1), 1e-6)
-    # A copy of a short item fills only part of a document's passage, and gets a lower cosine for that.
-    of_a_copy = lengths * np.sqrt((terms > 0).mean(axis=1), dtype=np.float32)
-    directions = projected / lengths[:, None]
-    return _Index(space, items, passages.owners[searched], directions, rules.min_cosine * of_a_copy, rules)
+    firsts = np.searchsorted(passages.owners[searched], np.arange(1, len(items)))
+    clues = _ClueIndex([item.clues(rules, idf) for item in items], [item.length for item in items])
+    return _Index(space, items, clues, np.split(projected / lengths[:, None], firsts), rules)
 
 
 def _search(docs: DataFrame, index: _Index) -> Column:
@@ -246,8 +341,8 @@ def find_leaks(
 
     `benchmark` has `item_id`, `text` and optionally `answer`; without one, the last third of an item is its answer.
     An item of 4,000 characters or more is cut into equal parts, each of which counts as the item. Words are compared
-    in lower case, without punctuation. The term weights cover all documents and all documents are searched; only
-    the latent space is fitted on a sample.
+    in lower case, without punctuation. The term weights cover all documents and the result is that of checking
+    every passage against every item; only the latent space, which gives `cosine`, is fitted on a sample.
 
     Null and empty texts hold nothing, null and empty items match nothing, and a repeated `item_id` is listed once.
     Document ids may be null or repeat, since only texts are compared. An empty benchmark gives no leaks, and an

@@ -1,16 +1,25 @@
 """The search for benchmark items against planted leaks and against checking every pair."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bounceback.llm.decontamination import IndexSettings, common_subsequence, drop_contaminated, find_leaks
-from bounceback.llm.latent_space import PASSAGE_WORDS, TERMS, inverse_frequencies, randomised_svd
+from bounceback.llm.decontamination import (
+    IndexSettings,
+    LeakRules,
+    _Item,
+    common_subsequence,
+    drop_contaminated,
+    find_leaks,
+)
+from bounceback.llm.latent_space import PASSAGE_WORDS, TERMS, Passages, inverse_frequencies, randomised_svd, word_classes
 from bounceback.llm.queries import benchmark_leaks, read_table
 from bounceback.storage.tables import literal_table
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_columns_untouched, bag, documents, prose
@@ -95,6 +104,49 @@ def test_retrieval_finds_nearly_all_rewordings_that_checking_every_pair_finds(sp
     assert all(doc_id == -1 - number for doc_id, number in found)
 
 
+def check_every_pair(texts, items, idf, rules):
+    passages, wanted = (Passages(pa.array(each), word_classes()) for each in (texts, items))
+    best = {}
+    for number, words in enumerate(np.split(wanted.words, wanted.offsets[1:-1])):
+        item = _Item(number, words, words[len(words) * 2 // 3 :], idf)
+        for text, first in zip(passages.owners.tolist(), passages.firsts.tolist(), strict=True):
+            start = max(first - len(words), passages.offsets[text])
+            end = min(first + PASSAGE_WORDS + len(words), passages.offsets[text + 1])
+            if shares := item.check(passages.words[start:end].tolist(), rules):
+                best[text, number] = max(best.get((text, number), ()), shares)
+    return best
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(paraphrased_share=0.2, answer_share=0)])
+def test_heavy_rewordings_are_found_exactly_as_by_checking_every_pair(spark, data_dir, sample_texts, rules):
+    chance, items = random.Random(0), pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist()
+    hosts = [words for words in map(words_of, sample_texts.values()) if len(words) > 60]
+    counts, texts = Counter(word for host in hosts for word in host), [" ".join(host[:60]) for host in hosts]
+    for item in map(words_of, items):
+        # Made-up paraphrases: the rarest words are replaced, or 30 to 60% of all words.
+        places = sorted(range(len(item)), key=[counts[word] for word in item].__getitem__)
+        swaps = [places[: int(share * len(item))] for share in (0.25, 0.3)]
+        for swapped in swaps + [chance.sample(places, int(share * len(item))) for share in (0.3, 0.45, 0.55, 0.6)]:
+            host = chance.choice(hosts)
+            reworded = [prose(chance.random(), 1) if place in swapped else word for place, word in enumerate(item)]
+            texts.append(" ".join([*host[: chance.randrange(60)], *reworded, *host[: chance.randrange(60)]]))
+
+    docs = documents(spark, enumerate(texts))
+    expected = check_every_pair(texts, items, inverse_frequencies(docs)[0], rules)
+    found = find_leaks(docs, items_table(spark, enumerate(items)), rules).selectExpr("doc_id", "inline(leaks)")
+    assert len(expected) > 150
+    assert {(row.doc_id, row.item_id): (row.lcs_share, row.answer_share) for row in found.collect()} == expected
+
+
+def test_common_words_count_only_if_they_stand_as_close_as_in_the_item(spark):
+    common, rare = "it is one of the few that was".split(), prose(1, 8).split()
+    rows = [(n, " ".join([*reversed(common), prose(n, 10)])) for n in range(10, 60)]
+    rows += [(1, " ".join(f"{word} {prose(100 + n, 3)}" for n, word in enumerate(common)))]
+    rows += [(2, " ".join([prose(2, 8), *common])), (3, " um ".join([*rare[:3], *common]))]
+    found = find_leaks(documents(spark, rows), items_table(spark, [(7, " ".join([*rare, *common]))]))
+    assert leaked_items(found.where("size(leaks) > 0")) == {2: [7], 3: [7]}
+
+
 def test_half_an_item_counts_only_with_its_answer(spark):
     question, answer = prose(1, 40).split(), "forty two parsecs"
     half = " ".join(question[:20])
