@@ -1,8 +1,9 @@
 """Benchmark decontamination by exact checks, with latent semantic similarity as further evidence.
 
 Documents are cut into overlapping passages. One counts as a leak if the words around it hold most of an item in
-order, by longest common subsequence, or hold a good part of it together with its answer, as a paraphrase does.
-An index of the items' rarer words skips only those pairs of passage and item that cannot pass this check.
+order, by longest common subsequence, or hold a good part of it together with its answer, as a paraphrase does,
+or quote a long run of its words. Indexes of the items' rarer words and of their phrases skip only those pairs of
+passage and item that cannot pass this check.
 Each leak also gets its cosine with the item in a latent space of TF-IDF vectors, which decides nothing.
 """
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.llm.arrays import chunks, list_array, offsets_of, ranges
+from bounceback.llm.arrays import GOLDEN, chunks, list_array, offsets_of, ranges
 from bounceback.llm.corpus import Shared, checkpoint_table, readable_text, row_identity, unused_name
 from bounceback.llm.latent_space import (
     CHUNK_BYTES,
@@ -56,6 +57,8 @@ class LeakRules:
     # Common words fall into order by chance. A paraphrase that takes more room than the item must therefore hold
     # this share of all its words, weighted by IDF.
     scattered_share: float = 1 / 3
+    # An unbroken run of this many words counts whatever its share, as does one as long as the whole question.
+    quoted_words: int = PASSAGE_WORDS
     # Fewer words in order prove nothing, so shorter items never match.
     min_words: int = 6
 
@@ -87,10 +90,12 @@ def common_subsequence(masks: dict[int, int], length: int, words: list[int]) ->
 
 
 class _Item:
-    """A benchmark item, ready for the exact checks."""
+    """A benchmark item, ready for the exact checks. Without an answer, its last third serves as one."""
 
     def __init__(self, item_id: int | None, words: np.ndarray, answer: np.ndarray, idf: np.ndarray):
-        self.item_id, self.length = item_id, len(words)
+        self.item_id, self.length, self.words = item_id, len(words), words
+        self.question_length = len(words) if len(answer) else len(words) * 2 // 3
+        answer = answer if len(answer) else words[self.question_length :]
         self.masks: dict[int, int] = {}
         for place, word in enumerate(words.tolist()):
             self.masks[word] = self.masks.get(word, 0) | 1 << place
@@ -101,12 +106,27 @@ class _Item:
         """The shares of the item and of its answer that the words hold, if they amount to a leak."""
         common = common_subsequence(self.masks, self.length, words)
         share = common / self.length
-        if common < rules.min_words or share < min(rules.paraphrased_share, rules.copied_share):
+        if common < rules.min_words:
             return None
         answered = _weighted_share(self.answer, words)
-        leaked = share >= rules.copied_share or (answered >= rules.answer_share and self._beyond_chance(words, rules))
+        paraphrased = share >= rules.paraphrased_share and answered >= rules.answer_share
+        leaked = (
+            share >= rules.copied_share
+            or (paraphrased and self._beyond_chance(words, rules))
+            or (common >= (run := self._quote_length(rules)) and self._shares_run(words, run))
+        )
         return (share, answered) if leaked else None
 
+    def _quote_length(self, rules: LeakRules) -> int:
+        return max(min(rules.quoted_words, self.question_length), rules.min_words)
+
+    def _shares_run(self, words: list[int], length: int) -> bool:
+        own, other = (
+            {tuple(each[first : first + length]) for first in range(len(each) - length + 1)}
+            for each in (self.words.tolist(), words)
+        )
+        return not own.isdisjoint(other)
+
     def _beyond_chance(self, words: list[int], rules: LeakRules) -> bool:
         """Whether a paraphrase has enough of the rarer words, or else fits into the item's own length."""
         if _weighted_share(self.weights, words) >= rules.scattered_share:
@@ -116,7 +136,7 @@ class _Item:
         return any(common >= rules.min_words and common / self.length >= rules.paraphrased_share for common in commons)
 
     def clues(self, rules: LeakRules, idf: np.ndarray) -> list[_Clue]:
-        """Conditions on shared words, at least one of which is met wherever `check` finds a leak."""
+        """Conditions on shared words, at least one of which is met wherever `check` finds a copy or paraphrase."""
         if self.length < max(rules.min_words, 1):
             return []
         counts = {word: mask.bit_count() for word, mask in self.masks.items()}
@@ -130,6 +150,21 @@ class _Item:
         # A paraphrase meets both conditions, and an answer such as "yes" would narrow nothing down.
         return [copied, answered] if _commonness(answered, idf) < _commonness(paraphrased, idf) else [paraphrased]
 
+    def quote_clues(self, rules: LeakRules) -> list[_Clue]:
+        """The condition on shared phrases of `min_words` words that is met wherever `check` finds a long run."""
+        if self.length < max(rules.min_words, 1):
+            return []
+        phrases = dict.fromkeys(_phrases(self.words, rules.min_words).tolist(), 1)
+        return [(phrases, self._quote_length(rules) - max(rules.min_words - 1, 0))]
+
+
+def _phrases(words: np.ndarray, length: int) -> np.ndarray:
+    """For each word, a hash of the phrase that it starts. The last phrases wrap around."""
+    hashes = words
+    for step in range(1, length):
+        hashes = hashes * GOLDEN + np.roll(words, -step)
+    return hashes
+
 
 def _weighted_share(weights: dict[int, float], words: list[int]) -> float:
     return math.fsum(weights[word] for word in weights.keys() & words) / math.fsum(weights.values())
@@ -157,7 +192,7 @@ def _commonness(clue: _Clue, idf: np.ndarray) -> float:
 
 
 class _ClueIndex:
-    """An inverted index from words to the clues that they belong to."""
+    """An inverted index from the hashes of words, or of phrases, to the clues that they belong to."""
 
     def __init__(self, clues_by_item: list[list[_Clue]], item_lengths: list[int]):
         clues = [clue for each in clues_by_item for clue in each]
@@ -215,6 +250,7 @@ class _Index:
     space: LatentSpace
     items: list[_Item]
     clues: _ClueIndex
+    quote_clues: _ClueIndex
     directions: list[np.ndarray]
     rules: LeakRules
 
@@ -227,7 +263,8 @@ class _Index:
         passages = Passages(texts, self._classes)
         owners = passages.owners.tolist()
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for row, number, start, end in self.clues.candidates(passages, passages.words):
+        quotes = self.quote_clues.candidates(passages, _phrases(passages.words, self.rules.min_words))
+        for row, number, start, end in {*self.clues.candidates(passages, passages.words), *quotes}:
             if shares := self.items[number].check(passages.words[start:end].tolist(), self.rules):
                 text, projected = owners[row], self.space.project(passages.terms[row : row + 1])[0]
                 cosine = float((self.directions[number] @ projected).max())
@@ -285,7 +322,7 @@ def _build_index(
     items = []
     for number, item_id in enumerate(block["item_id"].to_pylist()):
         words, answer = (each.words[each.offsets[number] : each.offsets[number + 1]] for each in (passages, answers))
-        items.append(_Item(item_id, words, answer if len(answer) else words[len(words) * 2 // 3 :], idf))
+        items.append(_Item(item_id, words, answer, idf))
 
     # The items weigh as much as the whole sample, so that the space has room for their rare words.
     spark, sampled = sample.sparkSession, sample.count()
@@ -298,8 +335,10 @@ def _build_index(
     projected = space.project(terms)
     lengths = np.maximum(np.linalg.norm(projected, axis=1), 1e-6)
     firsts = np.searchsorted(passages.owners[searched], np.arange(1, len(items)))
-    clues = _ClueIndex([item.clues(rules, idf) for item in items], [item.length for item in items])
-    return _Index(space, items, clues, np.split(projected / lengths[:, None], firsts), rules)
+    sizes = [item.length for item in items]
+    clues = _ClueIndex([item.clues(rules, idf) for item in items], sizes)
+    quote_clues = _ClueIndex([item.quote_clues(rules) for item in items], sizes)
+    return _Index(space, items, clues, quote_clues, np.split(projected / lengths[:, None], firsts), rules)
 
 
 def _search(docs: DataFrame, index: _Index) -> Column:

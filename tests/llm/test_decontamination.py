@@ -108,7 +108,7 @@ def check_every_pair(texts, items, idf, rules):
     passages, wanted = (Passages(pa.array(each), word_classes()) for each in (texts, items))
     best = {}
     for number, words in enumerate(np.split(wanted.words, wanted.offsets[1:-1])):
-        item = _Item(number, words, words[len(words) * 2 // 3 :], idf)
+        item = _Item(number, words, words[:0], idf)
         for text, first in zip(passages.owners.tolist(), passages.firsts.tolist(), strict=True):
             start = max(first - len(words), passages.offsets[text])
             end = min(first + PASSAGE_WORDS + len(words), passages.offsets[text + 1])
@@ -156,6 +156,14 @@ def test_half_an_item_counts_only_with_its_answer(spark):
     assert leaked_items(find_leaks(documents(spark, rows), benchmark)) == {1: [], 2: [7], 3: [], 4: [], 5: [7]}
 
 
+def test_a_long_quote_or_a_whole_question_counts_whatever_its_share(spark):
+    long, short = prose(1, 550).split(), prose(2, 18).split()
+    quotes = [long[100:300], long[301:325], long[301:324], [*long[:20], "um", *long[20:40]], short[:12], short[:11]]
+    docs = documents(spark, [(n, " ".join([prose(10 + n), *quote, prose(20 + n)])) for n, quote in enumerate(quotes)])
+    found = find_leaks(docs, items_table(spark, [(7, " ".join(long)), (8, " ".join(short))]))
+    assert leaked_items(found) == {0: [7], 1: [7], 2: [], 3: [], 4: [8], 5: []}
+
+
 def test_a_benchmark_in_several_blocks_is_searched_whole(spark):
     items = [(n, prose(1_000 + n, 6 + 3 * n)) for n in range(12)]
     rows = [(n, f"{prose(n)} {text} {prose(n + 50)}") for n, text in items] + [(99, " ".join(dict(items).values()))]
