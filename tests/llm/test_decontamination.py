@@ -19,7 +19,14 @@ from bounceback.llm.decontamination import (
     drop_contaminated,
     find_leaks,
 )
-from bounceback.llm.latent_space import PASSAGE_WORDS, TERMS, Passages, inverse_frequencies, randomised_svd, word_classes
+from bounceback.llm.latent_space import (
+    PASSAGE_WORDS,
+    TERMS,
+    Passages,
+    inverse_frequencies,
+    randomised_svd,
+    word_classes,
+)
 from bounceback.llm.queries import benchmark_leaks, read_table
 from bounceback.storage.tables import literal_table
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_columns_untouched, bag, documents, prose
