@@ -70,7 +70,8 @@ def scatter(table: DataFrame) -> Column:
 
     Unlike `rand` it ignores row order, so a task that is run again sends each row to the same place.
     """
-    return F.xxhash64(F.spark_partition_id(), *table.columns)
+    hashable = (name for name, kind in table.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.xxhash64(F.spark_partition_id(), *("`" + name.replace("`", "``") + "`" for name in hashable))
 
 
 def join_skewed(
@@ -94,11 +95,12 @@ def join_skewed(
     pieces_by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
     key_hash = F.xxhash64(*keys)
     pieces = F.when(key_hash.isin(list(hot)), pieces_by_key[key_hash]).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(scatter(facts), pieces).cast("int"))
+    salt = _SALT.ljust(max(map(len, facts.columns + lookup.columns)) + 1, "_")
+    salted = facts.withColumn(salt, F.pmod(scatter(facts), pieces).cast("int"))
     # Equal values of different types hash differently.
     lookup = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def join_code_list(facts: DataFrame, codes: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
