@@ -1,7 +1,7 @@
 """Operators that turn a raw text corpus into training data for a language model.
 
-Every operator takes a table of documents with a `doc_id` and a `text` column. Nothing else in the library
-depends on this package.
+The operators take a table of documents with a `doc_id` and a `text` column; `main_text` makes that text from web
+pages. Nothing else in the library depends on this package.
 """
 
 from bounceback.session import ship_with_tasks

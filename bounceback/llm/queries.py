@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, each applied to a data folder's whole `documents` table."""
+"""The corpus operators with their production settings, each applied to a whole table of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from bounceback.llm.corpus import whole_text
 from bounceback.llm.decontamination import find_leaks
 from bounceback.llm.exact_dedup import group_exact_copies
 from bounceback.llm.language_id import fit_languages, identify_languages
+from bounceback.llm.main_text import extract_main_text
 from bounceback.llm.packing import pack_pieces
 from bounceback.llm.pii import KINDS, find_pii, fit_tagger
 from bounceback.llm.secret_scan import RULES, bootstrap_samples, fit_secret_model, scan_secrets
@@ -110,3 +111,9 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = write_shards(read_table(spark, data_dir, "documents"), fresh_folder(spark, "shards"), SHARDS)
     n_bytes, digest = F.octet_length(whole_text()).cast("long"), F.sha2(whole_text(), 256)
     return saved.select("doc_id", "shard", "slot", n_bytes.alias("n_bytes"), digest.alias("text_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
