@@ -12,7 +12,7 @@ from bounceback.operators.stacking import stack
 from bounceback.session import run_concurrently
 from bounceback.sources.export import open_export, write_export
 from bounceback.sources.records import Records, parquet_path
-from bounceback.sources.schemas import HOSPITAL_TABLES, TABLES
+from bounceback.sources.schemas import CLUSTERINGS, HOSPITAL_TABLES, TABLES
 from bounceback.storage.tables import save_table
 
 _ALL_COLUMNS = {table: list(TABLES[table]) for table in HOSPITAL_TABLES}
@@ -46,12 +46,12 @@ def stage_export(spark: SparkSession, export_dir: str, data_dir: str) -> DataFra
     """Load the export into typed Parquet tables, queryable by name, and return their `control_totals`.
 
     A gzip file can only be read from its start, so one task parses it, and all share the casts and the write.
-    Staging pays that price once; the staged tables split freely, and `Records.from_parquet` opens them.
+    Staging pays that price once; the staged tables split freely, and `Records.from_parquet` opens them. Lab results
+    and diagnoses are clustered, so that jobs which want a few tests or codes skip the pages of all others.
     """
     export = open_export(spark, export_dir, _ALL_COLUMNS, spread=True)
-    run_concurrently(
-        spark, [partial(save_table, export[table], parquet_path(data_dir, table)) for table in HOSPITAL_TABLES]
-    )
+    saves = {table: CLUSTERINGS[table].save if table in CLUSTERINGS else save_table for table in HOSPITAL_TABLES}
+    run_concurrently(spark, [partial(save, export[name], parquet_path(data_dir, name)) for name, save in saves.items()])
     staged = Records.from_parquet(spark, data_dir)
     staged.register_views(HOSPITAL_TABLES)
     return stack(control_totals(table, staged[table]) for table in HOSPITAL_TABLES)

@@ -1,5 +1,6 @@
 """Declared layouts of the source tables and of the cohort. Nothing is inferred, so codes stay text."""
 
+from bounceback.storage.clustering import Clustering
 from bounceback.storage.tables import Layout
 
 TABLES: dict[str, Layout] = {
@@ -65,8 +66,9 @@ TABLES: dict[str, Layout] = {
         "scored_at": "timestamp_ntz",
         "risk": "double",
     },
-    "gem": {"icd9cm": "string", "icd10cm": "string", "approximate": "string"},
+    "gem": {"icd9cm": "string", "icd10cm": "string", "approximate": "string", "combination": "string"},
     "code_map": {"icd10_code": "string", "category": "string"},
+    "prefix_rules": {"prefix": "string", "category": "string"},
     "comorbidity_rules": {"category": "string", "readmit_weight": "int", "suppressed_by": "string"},
     "d_icd_diagnoses": {"icd_code": "string", "icd_version": "int", "long_title": "string"},
     "d_labitems": {"itemid": "bigint", "label": "string", "fluid": "string", "category": "string"},
@@ -75,6 +77,15 @@ TABLES: dict[str, Layout] = {
 # The tables of a hospital's export; the others are code lists and logs.
 HOSPITAL_TABLES = ("patients", "admissions", "diagnoses_icd", "labevents", "prescriptions")
 
+# Columns that a CSV file may lack, unless the job that reads it asks for them.
+OPTIONAL_COLUMNS = {"gem": ("combination",)}
+
+# The layout of the staged tables that most jobs filter: results by their test, and diagnoses by their code.
+CLUSTERINGS = {
+    "labevents": Clustering(("itemid", "hadm_id", "charttime"), ("hadm_id", "subject_id", "labevent_id")),
+    "diagnoses_icd": Clustering(("icd_code", "hadm_id"), ("hadm_id", "subject_id")),
+}
+
 COHORT: Layout = {
     "subject_id": "bigint",
     "hadm_id": "bigint",

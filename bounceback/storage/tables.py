@@ -27,10 +27,10 @@ def ensure_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an earlier output")
 
 
-def save_table(table: DataFrame, path: str) -> DataFrame:
+def save_table(table: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write Parquet, creating folders and replacing earlier output, and return the saved rows."""
     ensure_replaceable(table.sparkSession, path)
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("overwrite").options(**(options or {})).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
