@@ -17,7 +17,7 @@ from bounceback.operators.stacking import stack
 from bounceback.session import run_concurrently
 from bounceback.sources.headers import Header, read_header
 from bounceback.sources.records import Records
-from bounceback.sources.schemas import TABLES
+from bounceback.sources.schemas import OPTIONAL_COLUMNS, TABLES
 from bounceback.storage import files
 from bounceback.storage.sizes import is_small
 from bounceback.storage.tables import ddl, ensure_replaceable
@@ -43,7 +43,7 @@ _WRITE_OPTIONS = {
 
 
 class ExportError(ValueError):
-    """The export lacks a table or a column, or names a column twice."""
+    """The export lacks a table or a column, names a column twice, or mixes line ends within a file."""
 
 
 def export_path(export_dir: str, table: str) -> str:
@@ -66,6 +66,8 @@ def _parts_by_header(spark: SparkSession, path: str) -> dict[Header, list[str]]:
     groups = defaultdict(list)
     headers = run_concurrently(spark, [partial(read_header, spark, part) for part in parts])
     for part, header in zip(parts, headers, strict=True):
+        if header.mixes_line_ends:
+            raise ExportError(f"{part} ends its header with {header.line_end!r} and some of its rows differently")
         if header.names:
             groups[header].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part))
     return groups
@@ -83,14 +85,15 @@ def read_csv(
 ) -> DataFrame:
     """Read a table's declared columns by header name, and ignore any others. Each part has its own layout.
 
-    Fails if a part lacks a `required` column; by default all declared ones are. A file is parsed by one task. With
-    `spread`, the rows of a large table in few files are then dealt to all tasks, ahead of the casts.
+    Fails if a part lacks a `required` column; by default all but the optional ones are. A file is parsed by one task.
+    With `spread`, the rows of a large table in few files are then dealt to all tasks, ahead of the casts.
     """
+    required = required or [name for name in TABLES[table] if name not in OPTIONAL_COLUMNS.get(table, ())]
     if not files.exists(spark, path):
         raise ExportError(f"Table {table} is missing: nothing at {path}")
     groups = _parts_by_header(spark, path)
     for names in [header.names for header in groups] or [()]:
-        if missing := [name for name in required or TABLES[table] if name not in names]:
+        if missing := [name for name in required if name not in names]:
             raise ExportError(f"Table {table} at {path} lacks the columns {', '.join(missing)}")
         if repeated := [name for name in TABLES[table] if names.count(name) > 1]:
             raise ExportError(f"Table {table} at {path} has more than one column {', '.join(repeated)}")

@@ -10,27 +10,39 @@ from pyspark.sql import SparkSession
 from bounceback.storage import files
 
 _FIRST_READ_BYTES = 4_096
+# An unclosed quote in the first row must not draw the whole file to the driver.
+_MOST_BYTES_FOR_A_ROW = 1_000_000
 # Blank lines, then quoted or bare fields up to a line end or the end of the text.
 _FIELD = r'(?:(?:"[^"]*+")++[^,\r\n]*+|(?!")[^,\r\n]*+)'
-_FIRST_ROW = re.compile(rf"[\r\n]*+({_FIELD}(?:,{_FIELD})*+)(\r\n|\n|\r|\Z)")
+_ROW = re.compile(rf"[\r\n]*+({_FIELD}(?:,{_FIELD})*+)(\r\n|\n|\r|\Z)")
 
 
 class Header(NamedTuple):
-    """A file's column names, none if it is empty, and the line end that follows them."""
+    """A file's column names, none if it is empty, the line end that follows them, and if its first rows use another."""
 
     names: tuple[str, ...]
     line_end: str
+    mixes_line_ends: bool = False
+
+
+def _whole_rows(text: str, is_whole_file: bool) -> list[re.Match]:
+    """The rows at the start of a file that cannot go on beyond the text that was read."""
+    rows, position = [], 0
+    while position < len(text) and (row := _ROW.match(text, position)) and (is_whole_file or row.end() < len(text)):
+        rows.append(row)
+        position = row.end()
+    return rows
 
 
 def read_header(spark: SparkSession, path: str) -> Header:
-    """The header of a plain or compressed file. Little more than that row is read."""
+    """The header of a plain or compressed file. Little more than that row and the next is read."""
     wanted = _FIRST_READ_BYTES
     while True:
         start = files.read_start(spark, path, wanted)
-        text = start.decode("utf-8-sig", errors="replace")
-        row = _FIRST_ROW.match(text)
-        if len(start) < wanted or (row and row.end() < len(text)):
+        rows = _whole_rows(start.decode("utf-8-sig", errors="replace"), is_whole_file=len(start) < wanted)
+        if len(start) < wanted or len(rows) > 1 or (rows and wanted > _MOST_BYTES_FOR_A_ROW):
             break
         wanted *= 4
-    fields, line_end = row.groups() if row else ("", "")
-    return Header(tuple(next(csv.reader(io.StringIO(fields, newline="")), ())), line_end or "\n")
+    fields, line_end = rows[0].groups() if rows else ("", "")
+    names = tuple(next(csv.reader(io.StringIO(fields, newline="")), ()))
+    return Header(names, line_end or "\n", any(row[2] not in ("", line_end) for row in rows))

@@ -7,6 +7,7 @@ coarse grid so that ties and exact boundaries are common, and one patient and on
 import csv
 import gzip
 import io
+import itertools
 import random
 from collections.abc import Mapping
 from datetime import timedelta
@@ -32,20 +33,23 @@ _ARROW_TYPES = {
 
 _CODE_LISTS = {
     "gem": [
-        ("25000", "E119", "1"),
-        ("25040", "E1129", "1"),
-        ("25040", "E1121", "1"),
-        ("4280", "I5020", "1"),
-        ("4280", "I509", "0"),
-        ("4280", "I509", "0"),
-        (f"\t5859{NO_BREAK_SPACE}", " N189 ", "0"),
-        ("0389", "A419", None),
-        ("0389", "B20", None),
-        ("1629", None, "0"),
-        ("1629", "C3490", "1"),
-        ("1970", "C7800", " 1"),
-        ("1970", "C3490", "0"),
-        ("V5867", "NoDx", "1"),
+        ("25000", "E119", "1", "1"),
+        ("25040", "E1129", "1", "1"),
+        ("25040", "E1121", "1", "1"),
+        ("4280", "I5020", "1", "1"),
+        ("4280", "I509", "0", "1"),
+        ("4280", "I509", "0", "1"),
+        (f"\t5859{NO_BREAK_SPACE}", " N189 ", "0", "1"),
+        ("5859", "I10", "1", "1"),
+        ("5859", "I509", "1", "1"),
+        ("1629", "C7800", "1", "1"),
+        ("0389", "A419", None, "0"),
+        ("0389", "B20", None, None),
+        ("1629", None, "0", "1"),
+        ("1629", "C3490", "1", "1"),
+        ("1970", "C7800", " 1", " 1"),
+        ("1970", "C3490", "0", "1"),
+        ("V5867", "NoDx", "1", "0"),
     ],
     "code_map": [
         ("E119", "DM"),
@@ -94,6 +98,8 @@ _DRUGS = [
     *["Insulin", "Insulin", "INSULIN", " insulin\t", "Insulin for Hyperkalemia", "MetFORMIN", "Glimepiride"],
     *["glyburide-metformin", "Heparin", "", " ", None],
 ]
+_MISSPELT_DRUGS = ["Metfromin", "Insulin (hyperkalaemia)", "ÍNSULÍN/glipzide"]
+_UNLISTED_CODES = ["K7030", "I5099", "C78001", "E11219"]
 _COMMENTS = [None, "", " ", 'say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "\N{SNOWMAN}\U0001f9ea"]
 
 
@@ -227,6 +233,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "risk_scores": [_score(rng, stays, number) for number in range(2500)],
     }
     tables |= {name: rows + rng.choices(rows, k=len(rows) // 8) for name, rows in logs.items()}
+    for stay, drug, code in zip(stays[::9], itertools.cycle(_MISSPELT_DRUGS), itertools.cycle(_UNLISTED_CODES)):
+        tables["prescriptions"].append(stay | {"pharmacy_id": -stay["hadm_id"], "drug": drug})
+        tables["diagnoses_icd"].append(stay | {"seq_num": 4, "icd_version": 10, "icd_code": code})
     tables["admission_lines"] = _deliveries(rng, stays)
     tables["admissions"] = stays[:50] + stays[60:]
     tables["patients"] = [

@@ -173,6 +173,16 @@ def test_documents_round_trip(spark, tmp_path):
     assert files.read_json(spark, f"{tmp_path}/a/b.json") == document
 
 
+@pytest.mark.parametrize(("header_end", "row_end"), [("\n", "\r\n"), ("\r\n", "\n")])
+def test_a_file_that_mixes_line_ends_is_refused_by_name(spark, tmp_path, header_end, row_end):
+    path = tmp_path / "gem.csv"
+    path.write_text(f'icd9cm,icd10cm,approximate{header_end}1,"{"A" * 9_000}",0{row_end}', newline="")
+    with pytest.raises(ExportError, match="gem.csv ends its header with"):
+        read_csv(spark, str(path), "gem")
+    path.write_text(f'icd9cm,icd10cm,approximate{header_end}1,"A{row_end}",0', newline="")
+    assert read_csv(spark, str(path), "gem").collect() == [("1", f"A{row_end}", "0")]
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), {"key": "int", "value": "string"}, ["key"])

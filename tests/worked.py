@@ -23,7 +23,7 @@ def rows_of(table: str, *rows: tuple) -> list[dict]:
 
 
 CODE_LISTS = {
-    "gem": rows_of("gem", ("4280", "I509", "0"), ("4280", "N19", "1")),
+    "gem": rows_of("gem", ("4280", "I509", "0", "0"), ("4280", "N19", "1", "0")),
     "code_map": rows_of(
         "code_map", ("I509", "CHF"), ("N19", "RENLFAIL"), ("C80", "METS"), ("C50", "TUMOR"), ("I10", "HTN_C")
     ),
