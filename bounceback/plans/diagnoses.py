@@ -9,7 +9,8 @@ from bounceback.concepts import DIAGNOSIS_GROUPS, OTHER_DIAGNOSES
 from bounceback.functions.clinical import diagnosis_group, normalised_code
 from bounceback.functions.logic import named
 from bounceback.functions.text import strip
-from bounceback.operators.skew import join_code_list, join_skewed
+from bounceback.operators.bloom import join_selective
+from bounceback.operators.skew import join_code_list
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ def best_translations(gem: DataFrame) -> DataFrame:
 
 def diagnoses_of(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """The diagnosis rows billed to the stays, whichever patient they name."""
-    return join_skewed(diagnoses.drop("subject_id"), stays.select("hadm_id"), ["hadm_id"], "left_semi")
+    return join_selective(diagnoses.drop("subject_id"), stays.select("hadm_id"), ["hadm_id"], "left_semi")
 
 
 def is_native() -> Column:

@@ -4,8 +4,11 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bounceback.concepts import COMORBIDITIES, DRUG_CLASSES, KEY_LAB_ITEMS
+from bounceback.functions.logic import all_matches
+from bounceback.operators.bloom import prefilter
 from bounceback.operators.skew import HotKeys, hot_keys
 from bounceback.plans.comorbidities import flag_comorbidities, flag_name, flag_names, summarize_codes
 from bounceback.plans.demographics import demographic_features
@@ -55,17 +58,20 @@ def flag_columns(features: DataFrame) -> list[str]:
     return comorbidity_columns(features) + drug_class_columns(features)
 
 
-def translated_diagnoses(records: Records) -> DataFrame:
-    """All diagnosis rows with their ICD-10 codes, unmapped rows included."""
-    return with_icd10(records.diagnoses_icd, best_translations(records.gem))
+def translated_diagnoses(records: Records, stays: DataFrame | None = None) -> DataFrame:
+    """Diagnosis rows with their ICD-10 codes, unmapped rows included: all of them, or at least those of `stays`."""
+    diagnoses = records.diagnoses_icd if stays is None else prefilter(records.diagnoses_icd, stays, ["hadm_id"])
+    return with_icd10(diagnoses, best_translations(records.gem))
 
 
 def comorbidity_features(stays: DataFrame, records: Records, categories: Sequence[str] = COMORBIDITIES) -> DataFrame:
     """The comorbidity flags of the stays that have a mapped diagnosis.
 
-    The stays are picked last, so that flags are shuffled, not codes. If they fit a broadcast, Spark picks them first.
+    The stays are picked last, so that flags are shuffled, not codes. If they fit a broadcast, Spark picks them first,
+    and if not, a Bloom filter drops most other stays' codes at the scan.
     """
-    flags = flag_comorbidities(translated_diagnoses(records), records.code_map, records.comorbidity_rules, categories)
+    translated = translated_diagnoses(records, stays)
+    flags = flag_comorbidities(translated, records.code_map, records.comorbidity_rules, categories)
     return flags.join(stays, "hadm_id", "left_semi")
 
 
@@ -77,7 +83,8 @@ def attach_blocks(stays: DataFrame, blocks: Iterable[DataFrame]) -> DataFrame:
 
 def code_summaries(stays: DataFrame, records: Records, categories: Sequence[str] = COMORBIDITIES) -> DataFrame:
     """The comorbidity flags and the `n_unmapped` diagnosis rows of the stays that have diagnoses."""
-    codes = summarize_codes(translated_diagnoses(records), records.code_map, records.comorbidity_rules, categories)
+    translated = translated_diagnoses(records, stays)
+    codes = summarize_codes(translated, records.code_map, records.comorbidity_rules, categories)
     return codes.join(stays, "hadm_id", "left_semi").drop("has_codes")
 
 
@@ -109,3 +116,13 @@ def attach_features(
         [lambda: comorbidity_features(stays, records, categories), lambda: other_blocks(stays, records, hot_patients)],
     )
     return attach_blocks(stays, [flags, *others])
+
+
+def compare_features(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per stay in both tables: its `old` and `new` row, and the `changed_columns` among `columns`, joined by commas.
+
+    Null equals null, and NaN equals NaN.
+    """
+    before, after = (table.select("hadm_id", F.struct("*").alias(name)) for name, table in (("old", old), ("new", new)))
+    differing = all_matches({name: ~F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in columns})
+    return before.join(after, "hadm_id").withColumn("changed_columns", F.array_join(differing, ","))

@@ -1,7 +1,7 @@
 """Features from lab results.
 
 This is the largest table, and single stays can own much of it. Every function therefore filters by item at
-the scan, joins with `join_skewed` or on a timeline, and reduces with aggregates that combine map-side.
+the scan, joins with `join_selective` or on a timeline, and reduces with aggregates that combine map-side.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -16,9 +16,10 @@ from bounceback.functions.numeric import is_finite
 from bounceback.functions.text import fold_name
 from bounceback.functions.times import earliest_value, elapsed_days, just_after, latest_value
 from bounceback.operators.asof import fold_as_of
+from bounceback.operators.bloom import Join, join_selective
 from bounceback.operators.intervals import latest_covering
 from bounceback.operators.ordered import max_of
-from bounceback.operators.skew import join_code_list, join_skewed
+from bounceback.operators.skew import join_code_list
 from bounceback.storage.scratch import materialize_if_large
 from bounceback.storage.tables import literal_table
 
@@ -39,14 +40,18 @@ def stay_results(labevents: DataFrame, items: LabItems = KEY_LAB_ITEMS, keep: Se
 
 
 def results_by_discharge(
-    stays: DataFrame, labevents: DataFrame, items: LabItems = KEY_LAB_ITEMS, keep: Sequence[str] = ()
+    stays: DataFrame,
+    labevents: DataFrame,
+    items: LabItems = KEY_LAB_ITEMS,
+    keep: Sequence[str] = (),
+    join: Join = join_selective,
 ) -> DataFrame:
     """The `stay_results` that were taken at or before their stay's discharge, with their `analyte`.
 
     There is no lower bound: a sample from the emergency room, before admission, belongs to the stay.
     """
     return (
-        join_skewed(stay_results(labevents, items, keep), stays.select("hadm_id", "dischtime"), ["hadm_id"])
+        join(stay_results(labevents, items, keep), stays.select("hadm_id", "dischtime"), ["hadm_id"])
         .where(F.col("charttime") <= F.col("dischtime"))
         .withColumn("analyte", analyte_of(items))
     )
@@ -64,10 +69,17 @@ def last_readings(results: DataFrame, analytes: Iterable[str]) -> DataFrame:
     )
 
 
-def last_values(stays: DataFrame, labevents: DataFrame, items: LabItems = KEY_LAB_ITEMS) -> DataFrame:
+def last_of_results(results: DataFrame, items: LabItems = KEY_LAB_ITEMS) -> DataFrame:
+    """Per stay, the feature columns with each analyte's last value among some `results_by_discharge`."""
+    values = [F.col(name)["valuenum"].alias(last_value_name(name)) for name in items]
+    return last_readings(results, items).select("hadm_id", *values)
+
+
+def last_values(
+    stays: DataFrame, labevents: DataFrame, items: LabItems = KEY_LAB_ITEMS, join: Join = join_selective
+) -> DataFrame:
     """The last value of each analyte by discharge, for stays that have any. Scans the results once."""
-    readings = last_readings(results_by_discharge(stays, labevents, items), items)
-    return readings.select("hadm_id", *[F.col(name)["valuenum"].alias(last_value_name(name)) for name in items])
+    return last_of_results(results_by_discharge(stays, labevents, items, join=join), items)
 
 
 def listed_results(labevents: DataFrame, items: LabItems) -> DataFrame:
@@ -92,7 +104,7 @@ def summarize_labs(stays: DataFrame, results: DataFrame) -> DataFrame:
     results = results.where(is_finite("valuenum")).select("analyte", *_SUMMARIZED)
     times = stays.select("hadm_id", "admittime", "dischtime")
     summary = (
-        join_skewed(results.dropna(subset="hadm_id"), times, ["hadm_id"])
+        join_selective(results.dropna(subset="hadm_id"), times, ["hadm_id"])
         .where(F.col("charttime").between(F.col("admittime"), F.col("dischtime")))
         .select(*results.columns)
         .distinct()

@@ -11,8 +11,8 @@ from bounceback.functions.logic import all_matches, as_rows, named
 from bounceback.functions.numeric import zero_if_null
 from bounceback.functions.text import fold_name
 from bounceback.functions.times import earliest_value, elapsed_seconds, latest_value
+from bounceback.operators.bloom import Join, join_selective
 from bounceback.operators.ordered import Rows, max_of, ordered_groups
-from bounceback.operators.skew import join_skewed
 from bounceback.plans.labs import listed_results, summarize_labs
 from bounceback.storage.scratch import materialize_if_large
 
@@ -36,12 +36,13 @@ def count_medications(names: DataFrame, classes: Mapping[str, DrugClass] = DRUG_
 
 
 def summarize_medications(
-    stays: DataFrame, prescriptions: DataFrame, classes: Mapping[str, DrugClass] = DRUG_CLASSES
+    stays: DataFrame,
+    prescriptions: DataFrame,
+    classes: Mapping[str, DrugClass] = DRUG_CLASSES,
+    join: Join = join_selective,
 ) -> DataFrame:
     """Per stay with orders, the number of distinct names as written and a flag per drug class."""
-    orders = join_skewed(
-        prescriptions.select("hadm_id", "drug"), stays.select("hadm_id"), ["hadm_id"], "left_semi"
-    )
+    orders = join(prescriptions.select("hadm_id", "drug"), stays.select("hadm_id"), ["hadm_id"], "left_semi")
     return count_medications(orders.distinct(), classes)
 
 
@@ -74,7 +75,7 @@ def changes_since_previous_stay(stays: DataFrame, prescriptions: DataFrame) -> D
     now, before = F.col("now"), F.col("before")
     counts = {"n_started": now & ~before, "n_stopped": before & ~now, "n_continued": now & before}
     changes = (
-        join_skewed(names.where(F.col("name") != ""), roles, ["source"])
+        join_selective(names.where(F.col("name") != ""), roles, ["source"])
         .groupBy("hadm_id", "name")
         .agg(*named(now=F.bool_or("is_current"), before=F.bool_or(~F.col("is_current"))))
         .groupBy("hadm_id")
@@ -93,7 +94,7 @@ def insulin_doses(stays: DataFrame, prescriptions: DataFrame) -> DataFrame:
     ).select("hadm_id", "starttime", dose.try_cast("double").alias("dose"))
     first, last = F.col("first_dose"), F.col("last_dose")
     return (
-        join_skewed(orders, stays.select("hadm_id", "dischtime"), ["hadm_id"])
+        join_selective(orders, stays.select("hadm_id", "dischtime"), ["hadm_id"])
         .where(F.col("starttime") <= F.col("dischtime"))
         .groupBy("hadm_id")
         .agg(*named(first_dose=earliest_value("starttime", "dose"), last_dose=latest_value("starttime", "dose")))
@@ -127,7 +128,7 @@ def _order_periods(stays: DataFrame, prescriptions: DataFrame, classes: Mapping[
     )
     finished = stays.where(F.col("dischtime").isNotNull()).select("hadm_id", "admittime", "dischtime")
     return (
-        join_skewed(orders, finished, ["hadm_id"])
+        join_selective(orders, finished, ["hadm_id"])
         .withColumns({"start": F.greatest("starttime", "admittime"), "end": F.least("stoptime", "dischtime")})
         .where(F.col("start") < F.col("end"))
         .groupBy("hadm_id", "drug_class", "admittime", "dischtime", "start")

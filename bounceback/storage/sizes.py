@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 _MOST_LISTED_KEYS = 500
 
 
-def _limit(table: DataFrame) -> int:
+def broadcast_limit(table: DataFrame) -> int:
+    """That limit in the table's session, in bytes. It is negative where broadcasts are turned off."""
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
@@ -20,14 +21,14 @@ def input_bytes(table: DataFrame) -> int:
 
 def is_small(table: DataFrame) -> bool:
     """Whether the table's inputs fit the limit."""
-    return input_bytes(table) <= _limit(table)
+    return input_bytes(table) <= broadcast_limit(table)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is small, or narrow enough that Spark's own estimate of it fits the limit."""
     if is_small(table):
         return True
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _limit(table)
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(table)
 
 
 def narrowed_for(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Helpers that the tests share."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,14 +9,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from bounceback.operators.bloom import BLOOM_FILTER_BYTES
 from bounceback.operators.skew import HOT_KEY_ROWS
 from bounceback.sources.schemas import TABLES
 from bounceback.storage.tables import ddl, literal_table
 
 EPOCH = datetime(2150, 1, 1)
 
-# Makes small tables take the paths of large ones: nothing is broadcast, and modest keys count as hot.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "3"}
+# Makes small tables take the paths of large ones: no table is broadcast, modest keys count as hot, and Bloom filters
+# are so small that they let many wrong keys pass.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "3", BLOOM_FILTER_BYTES: "160"}
 
 
 def day(days: float) -> datetime:
@@ -43,6 +45,34 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def _operators(plan) -> Iterator:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from _operators(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from _operators(plan.plan())
+    else:
+        yield plan
+        for number in range(plan.children().size()):
+            yield from _operators(plan.children().apply(number))
+
+
+def _measured(table: DataFrame, operator: str, metric: str) -> list[int]:
+    table = table.select("*")
+    table.toArrow()
+    operators = _operators(table._jdf.queryExecution().executedPlan())
+    return [step.metrics().apply(metric).value() for step in operators if step.simpleString(9).startswith(operator)]
+
+
+def shuffled_rows(table: DataFrame, key: str = "") -> list[int]:
+    """Compute a table, and give the rows that each of its shuffles moved, or each of those by one key."""
+    return _measured(table, f"Exchange hashpartitioning({key}" if key else "Exchange", "shuffleRecordsWritten")
+
+
+def scanned_rows(table: DataFrame) -> list[int]:
+    """Compute a table, and give the rows that each of its Parquet scans decoded."""
+    return _measured(table, "FileScan parquet", "numOutputRows")
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB on a folder of source tables."""
     with duckdb.connect() as database:
