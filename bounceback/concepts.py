@@ -43,6 +43,10 @@ DRUG_CLASSES = {
     "sulfonylurea": DrugClass(("glipizide", "glyburide", "glimepiride")),
 }
 
+# The words that decide those classes, and the most edits by which a word still counts as a misspelling of one.
+DRUG_KEYWORDS = tuple(word for rule in DRUG_CLASSES.values() for word in rule.names + rule.unless)
+MAX_DRUG_EDITS = 2
+
 # Lab item ids of the key analytes. Item 50854 also measures HbA1c, but in another unit.
 KEY_LAB_ITEMS = {
     "hba1c": (50852,),
