@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bounceback.audits.features import most_missing
 from bounceback.concepts import COMORBIDITIES
+from bounceback.jobs.recovery import with_misspellings_understood, with_prefix_rules
 from bounceback.plans.comorbidities import listed_categories
 from bounceback.plans.diagnoses import report_unmapped
 from bounceback.plans.features import attach_blocks, code_summaries, other_blocks
@@ -17,7 +18,6 @@ from bounceback.plans.labs import stay_results
 from bounceback.session import run_concurrently
 from bounceback.sources.export import export_path, open_csv_tables
 from bounceback.sources.records import Records
-from bounceback.sources.schemas import TABLES
 from bounceback.storage import files
 from bounceback.storage.scratch import materialize, materialize_if_large
 from bounceback.storage.tables import save_table
@@ -52,7 +52,7 @@ def open_inputs(
     """The needed part of each input. A large CSV is parsed once, since the job reads it more often."""
     opened = open_csv_tables(spark, paths, required)
     opened.register_views(required)
-    needed = {name: opened[name].select(*required.get(name, TABLES[name])) for name in paths}
+    needed = {name: opened[name].select(*required.get(name, ["*"])) for name in paths}
     needed["labevents"] = stay_results(needed["labevents"])
     parsed = run_concurrently(spark, [partial(materialize_if_large, needed[name], name) for name in needed])
     return Records.from_frames(**dict(zip(needed, parsed, strict=True)))
@@ -72,14 +72,29 @@ def run_feature_job(
     crosswalk_path: str,
     output_path: str,
     categories: Sequence[str] | None = COMORBIDITIES,
+    prefix_rules_path: str | None = None,
+    drug_edits: int = 0,
 ) -> DataFrame:
     """Attach all features to a saved cohort, save the table and return the saved rows.
 
     `categories=None` flags every category in the rules table. Logs the unmapped diagnoses and the most often
     missing columns. The inputs and `cohort` are left queryable by name.
+
+    A CSV file of `prefix` and `category` at `prefix_rules_path` takes the place of the code map, and its categories
+    count among all. With `drug_edits`, drug names that misspell a class's keyword by that much are classified too.
     """
-    records = open_inputs(spark, feature_input_paths(spark, export_dir, crosswalk_path))
-    categories = categories or listed_categories(records.comorbidity_rules)
+    paths = feature_input_paths(spark, export_dir, crosswalk_path)
+    if prefix_rules_path:
+        del paths["code_map"]
+        records = open_inputs(spark, paths | {"prefix_rules": prefix_rules_path})
+        records = with_prefix_rules(records, records.prefix_rules)
+        known = records.prefix_rules.select("category").union(records.comorbidity_rules.select("category"))
+    else:
+        records = open_inputs(spark, paths)
+        known = records.comorbidity_rules
+    if drug_edits:
+        records = with_misspellings_understood(records, drug_edits)
+    categories = categories or listed_categories(known)
     cohort = spark.read.parquet(cohort_path)
     cohort.createOrReplaceTempView("cohort")
     return save_features(cohort, records, output_path, categories)
