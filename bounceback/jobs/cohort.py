@@ -1,14 +1,17 @@
 """The cohort job: from the hospital's export, or its warehouse, to labelled stays."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bounceback.audits.cohort import value_counts
 from bounceback.concepts import DIABETES, DIABETES_STRICT, CohortRules
 from bounceback.plans.cohort import STAY_COLUMNS, build_cohort, in_timeline_order, summarize_cohort
 from bounceback.sources.export import open_export
 from bounceback.sources.records import Records
+from bounceback.storage.releases import Publication
 from bounceback.storage.tables import save_table
 
 log = logging.getLogger(__name__)
@@ -19,6 +22,9 @@ COHORT_INPUTS = {
     "diagnoses_icd": ("subject_id", "hadm_id", "icd_code", "icd_version"),
 }
 
+# A new cohort that lost more than this share of the published one's stays probably comes from a cut-off export.
+MAX_LOSS = 0.2
+
 
 def run_cohort_job(
     spark: SparkSession, export_dir: str, output_path: str, rules: CohortRules = DIABETES
@@ -37,6 +43,25 @@ def run_cohort_job(
     return saved
 
 
+def check_cohort(written: DataFrame, published: DataFrame | None, max_loss: float = MAX_LOSS) -> str | None:
+    """What is wrong with a cohort that is about to replace the published one, if anything."""
+    n_rows, n_stays = written.agg(F.count("*"), F.count_distinct("hadm_id")).first()
+    if n_rows > n_stays:
+        return f"{n_rows - n_stays} rows repeat a stay or lack its id"
+    if published is not None and n_stays < (1 - max_loss) * (n_published := published.count()):
+        return f"it would shrink from {n_published} to {n_stays} stays"
+    return None
+
+
+def publish_cohort(records: Records, name: str, rules: CohortRules = DIABETES, max_loss: float = MAX_LOSS) -> DataFrame:
+    """Build the cohort and, if it passes `check_cohort`, show it as the catalog view `name`. Returns its rows.
+
+    Unlike a path that is overwritten, the view keeps serving the earlier cohort while this runs and if it fails.
+    """
+    cohort = in_timeline_order(build_cohort(records.admissions, records.diagnoses_icd, rules))
+    return Publication(cohort.sparkSession, name).publish(cohort, check=partial(check_cohort, max_loss=max_loss))
+
+
 def warehouse_cohort(spark: SparkSession, schema: str, rules: CohortRules = DIABETES_STRICT) -> DataFrame:
     """The cohort, in timeline order, from catalog tables. By default stays need a discharge location."""
     records = Records.from_catalog(spark, schema)
