@@ -40,15 +40,15 @@ def spread(table: DataFrame, *keys: Column | str) -> DataFrame:
     return table.repartition(full_width(table), *keys)
 
 
-def hot_keys(table: DataFrame, keys: Sequence[str]) -> HotKeys:
+def hot_keys(table: DataFrame, keys: Sequence[str], tasks: int | None = None) -> HotKeys:
     """The hot keys of a table, null included. They also serve for any table made from a part of its rows.
 
-    A key is hot if it alone exceeds a task's fair share of the rows, so there are fewer hot keys than shuffle
-    partitions. Sizes are estimated from a sample. They steer only where rows go, never what is computed.
+    A key is hot if it alone exceeds a task's fair share of the rows, so there are fewer hot keys than `tasks`, by
+    default the shuffle partitions. Sizes come from a sample. They steer only where rows go, never what is computed.
     """
     if is_small(table):
         return {}
-    tasks = shuffle_partitions(table.sparkSession)
+    tasks = tasks or shuffle_partitions(table.sparkSession)
     least_rows = int(table.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     largest = dict(
