@@ -40,6 +40,16 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return firsts, offsets
 
 
+def bins_worth_merging(groups: int, fan_in: int) -> int:
+    """How many of a group's emptiest bins can still save a sequence, while so many groups are left.
+
+    Best fit leaves at most one bin of a group half empty, and no two fuller bins fit together. So each round to
+    come fills up at most `fan_in` of the fuller bins, and what fits one of them fits every emptier one too. Passing
+    on more bins than this gives exactly as many sequences.
+    """
+    return 1 if groups <= 1 else fan_in + bins_worth_merging(math.ceil(groups / fan_in), fan_in)
+
+
 def _pack_round(items: DataFrame, groups: int, capacity: int, full_enough: int, residuals: int) -> DataFrame:
     """Place every item. A bin is named after its first item, whose row has a `residual_size` if the bin goes on."""
 
@@ -77,8 +87,9 @@ def pack_pieces(
 
     Every row is placed whole by its `length`, repeated rows each on their own, and keeps its other columns.
     A null length counts as 0; a length outside 0 to `capacity` is an error; an empty table gives an empty result.
-    Groups hold about `group_size` items in every round: each passes on no more underfull bins than its part of
-    the next group, the emptiest first, and its other bins are final as they are.
+    Pieces of equal length are taken in the order of their partitions and rows, so which of them share a sequence
+    follows the input's layout. The first round's groups hold about `group_size` pieces. A bin is final once it is
+    `nearly_full`, or once its group has emptier ones for all that could still come (`bins_worth_merging`).
     """
     if fan_in < 2 or group_size < fan_in:
         raise ValueError("A merge needs at least two groups, and room for an item from each")
@@ -94,7 +105,8 @@ def pack_pieces(
     items = keyed.select(F.col(key).alias("item"), size.alias("size"), dealt.alias("group"))
     rounds = []
     while True:
-        rounds.append(_pack_round(items, groups, capacity, math.ceil(nearly_full * capacity), group_size // fan_in))
+        worth_merging = bins_worth_merging(groups, fan_in)
+        rounds.append(_pack_round(items, groups, capacity, math.ceil(nearly_full * capacity), worth_merging))
         if groups == 1:
             break
         groups = math.ceil(groups / fan_in)

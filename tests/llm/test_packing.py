@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from bounceback.llm import packing
 from bounceback.llm.packing import assemble_sequences, best_fit, pack_pieces
 from bounceback.llm.queries import packed_sequences
 from bounceback.llm.tokens import DEFAULT_TOKENIZER, tokenize_pieces
@@ -82,6 +83,18 @@ def test_merging_the_residuals_saves_sequences(spark):
     assert len(merged) <= 1.1 * sum(merged) / 500 < 0.8 * len(local)
 
 
+@pytest.mark.parametrize("fan_in", [2, 5])
+def test_finalising_bins_early_costs_no_sequence(spark, monkeypatch, fan_in):
+    # Two long pieces leave room for nothing but the rare short ones, so nearly every bin is underfull.
+    chance = random.Random(fan_in)
+    pieces = lengths_table(spark, [chance.randint(*chance.choice([(170, 215)] * 9 + [(130, 170)])) for _ in range(900)])
+    assert packing.bins_worth_merging(15, fan_in) < 15
+    ruled = checked_fills(pack_pieces(pieces, 500, group_size=60, fan_in=fan_in), 500)
+    assert sum(fill < 495 for fill in ruled) > 15 * 20
+    monkeypatch.setattr(packing, "bins_worth_merging", lambda *_: 10**9)
+    assert len(ruled) == len(checked_fills(pack_pieces(pieces, 500, group_size=60, fan_in=fan_in), 500))
+
+
 def test_bins_that_cannot_merge_all_stay(spark):
     assert checked_fills(pack_pieces(lengths_table(spark, [6] * 200), 10, group_size=20, fan_in=5), 10) == [6] * 200
 
