@@ -6,6 +6,7 @@ it occurs in the lower-cased text, and that it occurs again. So a few abusive wo
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bounceback.llm.arrays import GOLDEN, Characters, changes, chunks
 from bounceback.llm.corpus import checkpoint_table, first_per_group, readable_text
+from bounceback.llm.lbfgs import minimise
 
 NGRAM_LENGTHS = (3, 4, 5, 6)
 _HASH_BITS = 21
@@ -23,30 +25,43 @@ _FEATURE_BITS = _HASH_BITS + 1
 _CHUNK_BYTES = 2**16
 # The G statistic beyond which a feature's two rates differ at the 0.1% level.
 _SIGNIFICANT = 10.83
-_STEP_SIZE = 2.0
+_STRETCH_CHARACTERS = 2**19
+# Losses and errors are rounded to multiples of this, so that their sums are exact in any order.
+_QUANTUM = 2.0**-24
+# Each task of the fit returns a whole gradient, so their number is limited.
+_FIT_TASKS = 16
 
+# The text and the hash bucket of each of some n-grams.
+_Ngrams = tuple[np.ndarray, np.ndarray]
 
-def _ngram_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram length, the text and the hash bucket of every n-gram. A text has a space at either end."""
+
+def _ngram_hashes(texts: pa.Array) -> Iterator[list[_Ngrams]]:
+    """Stretch by stretch, the n-grams of each length that start there. A text has a space at either end."""
     characters = Characters.of(pc.utf8_replace_slice(pc.utf8_lower(texts), 0, 0, " "))
-    codes = np.maximum(characters.codes, ord(" ")).astype(np.uint64)
-    owners = np.repeat(np.arange(len(texts)), np.diff(characters.offsets))
-    hashes = codes * GOLDEN
-    for length in range(2, max(NGRAM_LENGTHS) + 1):
-        hashes = (hashes[:-1] ^ codes[length - 1 :]) * GOLDEN
-        if length in NGRAM_LENGTHS:
-            buckets = (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-            # Bucket 0 takes the n-grams that run into the next text, and is never a feature.
-            crossing = (characters.offsets[1:, None] - np.arange(1, length)).ravel()
-            buckets[crossing[(crossing >= 0) & (crossing < len(buckets))]] = 0
-            yield owners[: len(buckets)], buckets
-
-
-def _features(ngrams: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    for first in range(0, len(characters.codes), _STRETCH_CHARACTERS):
+        stretch = characters.codes[first : first + _STRETCH_CHARACTERS + max(NGRAM_LENGTHS)]
+        codes, offsets = np.maximum(stretch, ord(" ")).astype(np.uint64), characters.offsets - first
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(0, len(codes))))
+        hashes, ngrams = codes * GOLDEN, []
+        for length in range(2, max(NGRAM_LENGTHS) + 1):
+            hashes = (hashes[:-1] ^ codes[length - 1 :]) * GOLDEN
+            if length in NGRAM_LENGTHS:
+                buckets = (hashes[:_STRETCH_CHARACTERS] >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+                # Bucket 0 takes the n-grams that run into the next text, and is never a feature.
+                crossing = (offsets[1:, None] - np.arange(1, length)).ravel()
+                buckets[crossing[(crossing >= 0) & (crossing < len(buckets))]] = 0
+                ngrams.append((owners[: len(buckets)], buckets))
+        yield ngrams
+
+
+def _features(stretches: Iterable[list[_Ngrams]]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text and feature that some n-grams give."""
-    pairs = np.sort(np.concatenate([owners << _FEATURE_BITS | buckets << 1 for owners, buckets in ngrams]))
-    pairs |= ~changes(pairs)
-    pairs = pairs[changes(pairs)]
+    pairs = np.zeros(0, np.int64)
+    for ngrams in stretches:
+        further = (owners << _FEATURE_BITS | buckets << 1 for owners, buckets in ngrams)
+        pairs = np.sort(np.concatenate([pairs & ~1, *further]))
+        pairs |= ~changes(pairs)
+        pairs = pairs[changes(pairs)]
     return pairs >> _FEATURE_BITS, pairs & (2**_FEATURE_BITS - 1)
 
 
@@ -60,14 +75,14 @@ class _FeatureFinder:
         self._matters[features >> 1] = True
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ngrams = []
-        for owners, buckets in _ngram_hashes(texts):
-            found = np.flatnonzero(self._matters.take(buckets))
-            ngrams.append((owners[found], buckets[found]))
-        owners, features = _features(ngrams)
+        owners, features = _features([self._sift(*each) for each in ngrams] for ngrams in _ngram_hashes(texts))
         places = self._places[features]
         return owners[places >= 0], places[places >= 0]
 
+    def _sift(self, owners: np.ndarray, buckets: np.ndarray) -> _Ngrams:
+        found = np.flatnonzero(self._matters.take(buckets))
+        return owners[found], buckets[found]
+
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margins))
@@ -84,30 +99,26 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    examples_per_class: int = 10_000,
-    max_features: int = 8_192,
-    penalty: float = 1.0,
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = 10_000, penalty: float = 1.0, passes: int = 40
 ) -> ToxicityModel:
     """Train on the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks.
 
     At most `examples_per_class` ids of either class are used, chosen by hash. Null labels and ids are ignored.
-    An id or a text that occurs several times counts once, as toxic if any of its labels says so. Of the features
-    whose rates differ significantly, the `max_features` clearest are kept; the weights are then fitted on one
-    bit per example and feature, with an L2 `penalty`. Without examples of both classes, every text scores the
-    smoothed share of toxic ones, which is under one half if there are none.
+    An id or a text that occurs several times counts once, as toxic if any of its labels says so. Every feature
+    whose rates differ significantly is kept. The weights are fitted with an L2 `penalty`, in at most so many `passes`
+    of Spark over the examples' sparse rows. Without examples of both classes, every text scores the smoothed share
+    of toxic ones, which is under one half if there are none.
     """
     examples = checkpoint_table(_examples(docs, labels, examples_per_class), "toxicity-examples")
     sizes = dict(examples.groupBy("toxic").count().collect())
     clean, toxic = sizes.get(False, 0), sizes.get(True, 0)
     if not clean or not toxic:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), np.log((toxic + 0.5) / (clean + 1)))
-    chosen = _log_count_ratios(examples, clean, toxic, max_features).toArrow().sort_by("feature")
+    chosen = _log_count_ratios(examples, clean, toxic).toArrow().sort_by("feature")
     features, ratios = chosen["feature"].to_numpy(), chosen["ratio"].to_numpy()
-    presence, targets = _presence_bits(examples, features)
-    weights, intercept = _fit_logistic(presence, ratios, targets, penalty)
-    return ToxicityModel(features, ratios, weights, intercept)
+    loss = partial(_penalised_loss, _sparse_rows(examples, features), ratios, penalty)
+    fitted = minimise(loss, np.append(np.zeros(len(features)), np.log(toxic / clean)), passes)
+    return ToxicityModel(features, ratios, fitted[:-1], float(fitted[-1]))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -118,11 +129,13 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    clean, toxic = (
-        verdicts.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id")).limit(per_class)
-        for value in (False, True)
-    )
-    texts = docs.select("doc_id", readable_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
+    verdicts, draw = checkpoint_table(verdicts, "toxicity-labels"), F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    # One task picks a class's smallest draws, so all but about twice as many as are wanted are dropped before it.
+    chosen = verdicts.limit(0)
+    for toxic, size in verdicts.groupBy("toxic").count().collect():
+        likely = verdicts.where((F.col("toxic") == toxic) & (draw / 2.0**63 <= (2 * per_class + 100) / size))
+        chosen = chosen.union(likely.orderBy(draw).limit(per_class))
+    texts = docs.select("doc_id", readable_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return first_per_group(texts, ["doc_id"]).groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
@@ -137,7 +150,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"feature": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _log_count_ratios(examples: DataFrame, clean: int, toxic: int, limit: int) -> DataFrame:
+def _log_count_ratios(examples: DataFrame, clean: int, toxic: int) -> DataFrame:
     counts = (
         examples.mapInArrow(_count_features, "feature long, clean int, toxic int")
         .where(F.col("feature") > 1)
@@ -155,47 +168,42 @@ def _log_count_ratios(examples: DataFrame, clean: int, toxic: int, limit: int) -
     smoothing = 2 / (clean + toxic)
     ratio = F.log((in_toxic / toxic + smoothing) / (in_clean / clean + smoothing))
     scored = counts.select("feature", ratio.alias("ratio"), evidence.alias("evidence"))
-    return scored.where(F.col("evidence") > _SIGNIFICANT).orderBy(F.desc("evidence"), "feature").limit(limit)
+    return scored.where(F.col("evidence") > _SIGNIFICANT).drop("evidence")
 
 
-def _presence_bits(examples: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One packed bit per example and feature, and the examples' labels, in an order that depends on them alone."""
-    width = len(features) // 8 + 1
+def _sparse_rows(examples: DataFrame, features: np.ndarray) -> DataFrame:
+    """A saved table with each example's label and the `places` of its features among the chosen ones."""
 
     @F.arrow_udf("binary")
-    def presence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def places_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         find = _FeatureFinder(features)
         for texts in batches:
             for chunk in chunks(texts, _CHUNK_BYTES):
-                bits = np.zeros((len(chunk), 8 * width), bool)
-                bits[find(chunk)] = True
-                yield pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())
-
-    rows = examples.select(presence("text").alias("bits"), "toxic").toArrow()
-    rows = rows.sort_by([("bits", "ascending"), ("toxic", "ascending")])
-    return np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(-1, width), rows["toxic"].to_numpy()
-
-
-def _fit_logistic(
-    presence: np.ndarray, ratios: np.ndarray, targets: np.ndarray, penalty: float, steps: int = 600, batch: int = 256
-) -> tuple[np.ndarray, float]:
-    """Minimise the penalised log loss by AdaGrad on small batches, averaging the second half of the steps."""
-    random = np.random.default_rng(0)
-    weights, squares, average = (np.zeros(len(ratios) + 1) for _ in range(3))
-    weights[-1] = np.log(targets.mean() / (1 - targets.mean()))
-    for step in range(steps):
-        rows = random.integers(len(targets), size=batch)
-        present = np.unpackbits(presence[rows], axis=1, count=len(ratios)).astype(np.float32)
-        margins = present @ (ratios * weights[:-1]).astype(np.float32) + weights[-1]
-        errors = ((_sigmoid(margins) - targets[rows]) / batch).astype(np.float32)
-        gradient = np.append(ratios * (errors @ present) + penalty * weights[:-1] / len(targets), errors.sum())
-        # The features share one step size; sizes of their own would undo the scaling by ratios.
-        squares[:-1] += gradient[:-1] @ gradient[:-1]
-        squares[-1] += gradient[-1] ** 2
-        weights -= _STEP_SIZE * gradient / np.sqrt(squares + 1e-12)
-        if step >= steps // 2:
-            average += weights / (steps - steps // 2)
-    return average[:-1], float(average[-1])
+                owners, places = find(chunk)
+                rows = np.split(places, np.searchsorted(owners, np.arange(1, len(chunk))))
+                yield pa.array([row.tobytes() for row in rows], pa.binary())
+
+    rows = examples.select(places_of("text").alias("places"), F.col("toxic").cast("int"))
+    return checkpoint_table(rows, "toxicity-rows").coalesce(_FIT_TASKS)
+
+
+def _penalised_loss(rows: DataFrame, ratios: np.ndarray, penalty: float, point: np.ndarray) -> tuple[float, np.ndarray]:
+    """The log loss and its gradient at the weights and, last, the intercept in `point`. This is one Spark job."""
+    weights, effects = point[:-1], ratios * point[:-1]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(effects) + 2)
+        for batch in batches:
+            sizes, targets = pc.binary_length(batch["places"]).to_numpy() // 4, batch["toxic"].to_numpy()
+            places = np.frombuffer(b"".join(batch["places"].to_pylist()), np.int32)
+            margins = np.bincount(np.repeat(np.arange(len(sizes)), sizes), effects[places], len(sizes)) + point[-1]
+            exact = _sigmoid(margins) - targets, np.logaddexp(0.0, margins) - targets * margins
+            errors, losses = np.round(np.array(exact) / _QUANTUM) * _QUANTUM
+            sums += np.append(np.bincount(places, np.repeat(errors, sizes), len(effects)), [errors.sum(), losses.sum()])
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    sums = sum(np.frombuffer(part) for (part,) in rows.mapInArrow(add_up, "sums binary").collect())
+    return sums[-1] + penalty * (weights @ weights) / 2, np.append(ratios * sums[:-2] + penalty * weights, sums[-2])
 
 
 def _score(model: ToxicityModel) -> Column:
@@ -216,7 +224,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, replacing any column of that name. Nothing is shuffled.
 
     The score depends on the whole text and on nothing else, so repeated rows score alike and ids may be null.
-    Null and empty texts have no n-grams and get the intercept's score. An empty table gives an empty result.
+    Null and empty texts have no n-grams and get the intercept's score. An empty table gives an empty result. A very
+    long text is hashed in overlapping stretches, with the same result, at about 10 bytes a character.
     """
     return docs.withColumn("score", _score(model))
 

@@ -2,11 +2,13 @@
 
 import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from bounceback.llm import toxicity
 from bounceback.llm.queries import read_table, toxicity_scores
 from bounceback.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from bounceback.storage.tables import literal_table
@@ -56,6 +58,56 @@ def test_ratios_compare_the_smoothed_shares_of_texts_with_an_ngram(spark):
     assert (model.ratios > 0).sum() == (model.ratios < 0).sum() == 8
 
 
+def plain_features(text: str | None) -> set[int]:
+    codes, buckets = [max(ord(letter), 32) for letter in f" {(text or '').lower()} "], Counter()
+    for start in range(len(codes)):
+        state = 0
+        for length, code in enumerate(codes[start : start + 6], 1):
+            state = (state ^ code) * 0x9E3779B97F4A7C15 % 2**64
+            buckets[state >> 43] += length >= 3
+    return {2 * bucket + again for bucket, count in buckets.items() if bucket for again in range(min(count, 2))}
+
+
+def test_fit_and_scores_equal_a_plain_version(spark):
+    # The insults are not always labelled, so that the classes overlap.
+    texts = {n: f"{prose(n, 6)} {INSULTS[n % 3] * (n % 4 == 0 or n % 31 == 0)}" for n in range(300)}
+    is_toxic = {n: n % 4 == 0 and n % 7 > 0 for n in texts}
+    present = {n: plain_features(text) for n, text in texts.items()}
+    sizes = Counter(is_toxic.values())
+
+    def log_likelihood(hits: int, trials: int) -> float:
+        return sum(part * math.log(part / trials) for part in (hits, trials - hits) if part)
+
+    ratios = {}
+    for feature in sorted(set().union(*present.values())):
+        hits = Counter(is_toxic[n] for n in texts if feature in present[n])
+        if 2 * (sum(log_likelihood(hits[y], sizes[y]) for y in sizes) - log_likelihood(hits.total(), 300)) > 10.83:
+            ratios[feature] = math.log((hits[True] / sizes[True] + 2 / 300) / (hits[False] / sizes[False] + 2 / 300))
+    inputs = np.array([[*(ratio * (feature in present[n]) for feature, ratio in ratios.items()), 1] for n in texts])
+    weights, penalties = np.zeros(len(ratios) + 1), np.append(np.ones(len(ratios)), 0)
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-inputs @ weights))
+        curvature = inputs.T * (chances * (1 - chances)) @ inputs + np.diag(penalties)
+        weights -= np.linalg.solve(curvature, inputs.T @ (chances - list(is_toxic.values())) + penalties * weights)
+
+    docs = documents(spark, texts.items())
+    fitted = fit_toxicity(docs, labels_table(spark, [(n, int(label)) for n, label in is_toxic.items()]), passes=100)
+    assert dict(zip(fitted.features.tolist(), fitted.ratios, strict=True)) == pytest.approx(ratios)
+    assert by_key(score_toxicity(docs, fitted), "doc_id", "score") == pytest.approx(dict(enumerate(chances)), abs=0.01)
+
+
+def test_every_significant_feature_is_kept(spark):
+    docs = documents(spark, [(n, f"{LONG_TEXT[:20_000] * (n % 2)} {n}") for n in range(20)])
+    fitted = fit_toxicity(docs, labels_table(spark, [(n, n % 2) for n in range(20)]), passes=3)
+    assert len(set(fitted.features.tolist()) & plain_features(LONG_TEXT[:20_000])) > 25_000
+
+
+def test_stretches_do_not_change_a_score(spark, training, model, monkeypatch):
+    whole = bag(score_toxicity(training[0], model))
+    monkeypatch.setattr(toxicity, "_STRETCH_CHARACTERS", 37)
+    assert bag(score_toxicity(training[0], model)) == whole
+
+
 def test_one_insult_at_the_end_of_a_long_text_is_enough(spark, model):
     rows = [(1, f"{LONG_TEXT} NITWIT"), (2, LONG_TEXT), (3, "дурак"), (4, "nit"), (5, "wit")]
     assert set(by_key(drop_toxic(documents(spark, rows).coalesce(1), model), "doc_id")) == {2, 4, 5}
