@@ -1,10 +1,9 @@
-"""Benchmark decontamination by exact checks, with latent semantic similarity as further evidence.
+"""Benchmark decontamination by latent semantic retrieval and exact checks.
 
-Documents are cut into overlapping passages. One counts as a leak if the words around it hold most of an item in
-order, by longest common subsequence, or hold a good part of it together with its answer, as a paraphrase does,
-or quote a long run of its words. Indexes of the items' rarer words and of their phrases skip only those pairs of
-passage and item that cannot pass this check.
-Each leak also gets its cosine with the item in a latent space of TF-IDF vectors, which decides nothing.
+Documents and items are cut into overlapping passages, whose TF-IDF vectors are projected into one latent space. A
+passage is a candidate for every item that has a passage at a high enough cosine. It is a leak if the words around it
+hold most of the item in order, by longest common subsequence, or hold a good part of it together with its answer, as
+a paraphrase does, or quote a long run of its words.
 """
 
 import math
@@ -18,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.llm.arrays import GOLDEN, chunks, list_array, offsets_of, ranges
+from bounceback.llm.arrays import changes, chunks, list_array, ranges
 from bounceback.llm.corpus import Shared, checkpoint_table, readable_text, row_identity, unused_name
 from bounceback.llm.latent_space import (
     CHUNK_BYTES,
     PASSAGE_WORDS,
+    STRIDE,
     TERMS,
     LatentSpace,
     Passages,
@@ -31,316 +31,157 @@ from bounceback.llm.latent_space import (
     terms_of,
     word_classes,
 )
+from bounceback.llm.leak_checks import ClueTable, Item, LeakRules, coarseness, phrases_of, telltale_words
+from bounceback.operators.stacking import stack
 
 _LEAKS = "array<struct<item_id: long, cosine: double, lcs_share: double, answer_share: double>>"
 _LEAK = pa.struct({"item_id": pa.int64(), **dict.fromkeys(("cosine", "lcs_share", "answer_share"), pa.float64())})
-_SAMPLE = "terms array<int>, weight double"
-_PART_CHARACTERS = 4_000
-# Common words are taken as found, up to this share of what a leak needs. Only speed depends on it.
-_TAKEN_AS_FOUND = 0.6
-# Weights are whole numbers, so that their running sums are exact. An answer weighs about this much.
-_ANSWER_WEIGHT = 2**20
-
-# The weights of some words, and how much weight a text must hold.
-_Clue = tuple[dict[int, int], int]
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """When a document counts as holding an item."""
-
-    # The shares of the item's words to be found in order, without and with its answer.
-    copied_share: float = 0.7
-    paraphrased_share: float = 0.4
-    # The share of the answer's words to be found, weighted by IDF.
-    answer_share: float = 0.5
-    # Common words fall into order by chance. A paraphrase that takes more room than the item must therefore hold
-    # this share of all its words, weighted by IDF.
-    scattered_share: float = 1 / 3
-    # An unbroken run of this many words counts whatever its share, as does one as long as the whole question.
-    quoted_words: int = PASSAGE_WORDS
-    # Fewer words in order prove nothing, so shorter items never match.
-    min_words: int = 6
+_PASSAGES_PER_TASK = 4_096
+_COSINES_PER_STEP = 2**18
+# The largest cosine that chance gives grows with the logarithm of the items' passages. With fewer than this many,
+# the cut is lowered in step, which finds more at the same cost.
+_FEW_PASSAGES = 500
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The size of the latent space and of what it is fitted on."""
+    """The latent space, what it is fitted on, and how near a passage must lie to be checked."""
 
     rank: int = 192
-    # The space is fitted on the items and at most this many of the corpus's passages.
+    # A lower cosine costs time and finds looser paraphrases. At -1, every passage is checked against every item.
+    min_cosine: float = 0.5
+    # The space is fitted on all items and at most this many of the corpus's passages.
     sample_passages: int = 10_000
     # Its vocabulary is that of the items and this many of the corpus's most common terms.
     common_terms: int = 4_096
-    # Items are searched in blocks of about this many characters, each in a space of its own. This bounds the
-    # broadcast for a benchmark of any size.
-    block_characters: int = 100_000
-
-
-def common_subsequence(masks: dict[int, int], length: int, words: list[int]) -> int:
-    """The length of the longest common subsequence, by the bit vectors of Crochemore et al. (2001).
-
-    `masks` gives, for each word of a sequence of `length` words, the bits of the places where it stands.
-    """
-    everything = unmatched = (1 << length) - 1
-    for mask in filter(None, map(masks.get, words)):
-        hits = unmatched & mask
-        unmatched = ((unmatched + hits) | (unmatched - hits)) & everything
-    return length - unmatched.bit_count()
-
-
-class _Item:
-    """A benchmark item, ready for the exact checks. Without an answer, its last third serves as one."""
-
-    def __init__(self, item_id: int | None, words: np.ndarray, answer: np.ndarray, idf: np.ndarray):
-        self.item_id, self.length, self.words = item_id, len(words), words
-        self.question_length = len(words) if len(answer) else len(words) * 2 // 3
-        answer = answer if len(answer) else words[self.question_length :]
-        self.masks: dict[int, int] = {}
-        for place, word in enumerate(words.tolist()):
-            self.masks[word] = self.masks.get(word, 0) | 1 << place
-        self.answer = dict(zip(answer.tolist(), idf[terms_of(answer)].tolist(), strict=True))
-        self.weights = dict(zip(words.tolist(), idf[terms_of(words)].tolist(), strict=True)) | self.answer
-
-    def check(self, words: list[int], rules: LeakRules) -> tuple[float, float] | None:
-        """The shares of the item and of its answer that the words hold, if they amount to a leak."""
-        common = common_subsequence(self.masks, self.length, words)
-        share = common / self.length
-        if common < rules.min_words:
-            return None
-        answered = _weighted_share(self.answer, words)
-        paraphrased = share >= rules.paraphrased_share and answered >= rules.answer_share
-        leaked = (
-            share >= rules.copied_share
-            or (paraphrased and self._beyond_chance(words, rules))
-            or (common >= (run := self._quote_length(rules)) and self._shares_run(words, run))
-        )
-        return (share, answered) if leaked else None
-
-    def _quote_length(self, rules: LeakRules) -> int:
-        return max(min(rules.quoted_words, self.question_length), rules.min_words)
-
-    def _shares_run(self, words: list[int], length: int) -> bool:
-        own, other = (
-            {tuple(each[first : first + length]) for first in range(len(each) - length + 1)}
-            for each in (self.words.tolist(), words)
-        )
-        return not own.isdisjoint(other)
-
-    def _beyond_chance(self, words: list[int], rules: LeakRules) -> bool:
-        """Whether a paraphrase has enough of the rarer words, or else fits into the item's own length."""
-        if _weighted_share(self.weights, words) >= rules.scattered_share:
-            return True
-        stretches = (words[first : first + self.length] for first, word in enumerate(words) if word in self.masks)
-        commons = (common_subsequence(self.masks, self.length, stretch) for stretch in stretches)
-        return any(common >= rules.min_words and common / self.length >= rules.paraphrased_share for common in commons)
-
-    def clues(self, rules: LeakRules, idf: np.ndarray) -> list[_Clue]:
-        """Conditions on shared words, at least one of which is met wherever `check` finds a copy or paraphrase."""
-        if self.length < max(rules.min_words, 1):
-            return []
-        counts = {word: mask.bit_count() for word, mask in self.masks.items()}
-        copied, paraphrased = (
-            _without_common_words(counts, max(int(share * self.length), rules.min_words), idf)
-            for share in (rules.copied_share, min(rules.paraphrased_share, rules.copied_share))
-        )
-        scale = _ANSWER_WEIGHT / math.fsum(self.answer.values())
-        weights = {word: int(weight * scale) + 1 for word, weight in self.answer.items()}
-        answered = _without_common_words(weights, int(rules.answer_share * _ANSWER_WEIGHT), idf)
-        # A paraphrase meets both conditions, and an answer such as "yes" would narrow nothing down.
-        return [copied, answered] if _commonness(answered, idf) < _commonness(paraphrased, idf) else [paraphrased]
-
-    def quote_clues(self, rules: LeakRules) -> list[_Clue]:
-        """The condition on shared phrases of `min_words` words that is met wherever `check` finds a long run."""
-        if self.length < max(rules.min_words, 1):
-            return []
-        phrases = dict.fromkeys(_phrases(self.words, rules.min_words).tolist(), 1)
-        return [(phrases, self._quote_length(rules) - max(rules.min_words - 1, 0))]
-
-
-def _phrases(words: np.ndarray, length: int) -> np.ndarray:
-    """For each word, a hash of the phrase that it starts. The last phrases wrap around."""
-    hashes = words
-    for step in range(1, length):
-        hashes = hashes * GOLDEN + np.roll(words, -step)
-    return hashes
-
-
-def _weighted_share(weights: dict[int, float], words: list[int]) -> float:
-    return math.fsum(weights[word] for word in weights.keys() & words) / math.fsum(weights.values())
-
-
-def _rarities(weights: dict[int, int], idf: np.ndarray) -> np.ndarray:
-    return idf[terms_of(np.fromiter(weights, np.uint64))]
-
-
-def _without_common_words(weights: dict[int, int], needed: int, idf: np.ndarray) -> _Clue:
-    """The rarer words, and the weight still needed of them in a text that has all the others."""
-    rarer, taken = {}, 0
-    for _, word in sorted(zip(_rarities(weights, idf).tolist(), weights, strict=True)):
-        if taken + weights[word] <= _TAKEN_AS_FOUND * needed:
-            taken += weights[word]
-        else:
-            rarer[word] = weights[word]
-    return rarer, needed - taken
-
-
-def _commonness(clue: _Clue, idf: np.ndarray) -> float:
-    """How many of a clue's words an average passage has, or infinity if it needs none of them."""
-    weights, needed = clue
-    return float(np.exp(-_rarities(weights, idf)).sum()) if needed > 0 else math.inf
-
-
-class _ClueIndex:
-    """An inverted index from the hashes of words, or of phrases, to the clues that they belong to."""
-
-    def __init__(self, clues_by_item: list[list[_Clue]], item_lengths: list[int]):
-        clues = [clue for each in clues_by_item for clue in each]
-        self.items = np.repeat(np.arange(len(clues_by_item)), list(map(len, clues_by_item)))
-        self.margins = np.array(item_lengths)[self.items]
-        self.needed = np.array([needed for _, needed in clues], np.int64)
-        words = np.array([word for weights, _ in clues for word in weights], np.uint64)
-        order = np.argsort(words)
-        self.words = words[order]
-        self.weights = np.array([weight for weights, _ in clues for weight in weights.values()], np.int64)[order]
-        self.clues = np.repeat(np.arange(len(clues)), [len(weights) for weights, _ in clues])[order]
-
-    @cached_property
-    def _known(self) -> np.ndarray:
-        return np.bincount(terms_of(self.words), minlength=TERMS) > 0
-
-    def _hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the clues' words stand, as rising `clue * len(words) + place`, and the running sum of their weights."""
-        places = np.flatnonzero(self._known.take(terms_of(words)))
-        first, last = (np.searchsorted(self.words, words[places], side) for side in ("left", "right"))
-        entries = ranges(first, last - first)
-        hits = self.clues[entries] * len(words) + np.repeat(places, last - first)
-        order = np.argsort(hits)
-        return hits[order], offsets_of(self.weights[entries[order]])
-
-    def candidates(self, passages: Passages, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Each passage whose surroundings meet a clue, with the item and the start and end of those surroundings."""
-        hits, sums = self._hits(words)
-        clues, places = np.divmod(hits, len(words))
-        # Surroundings that meet a clue have a first hit, with enough weight from there on within their width.
-        ahead = np.searchsorted(hits, hits + PASSAGE_WORDS + 2 * self.margins[clues])
-        leading = sums[ahead] - sums[:-1] >= self.needed[clues]
-        clues, places = clues[leading], places[leading]
-
-        count, margins = len(passages.firsts), self.margins[clues]
-        low, high = (
-            clues * count + np.searchsorted(passages.firsts, bound, "right")
-            for bound in (places - PASSAGE_WORDS - margins, places + margins)
-        )
-        low[1:] = np.maximum(low[1:], high[:-1])
-        clues, rows = np.divmod(ranges(low, high - low), count)
-
-        firsts, texts, margins = passages.firsts[rows], passages.owners[rows], self.margins[clues]
-        starts = np.maximum(firsts - margins, passages.offsets[texts])
-        ends = np.minimum(firsts + PASSAGE_WORDS + margins, passages.offsets[texts + 1])
-        before, after = (sums[np.searchsorted(hits, clues * len(words) + bound)] for bound in (starts, ends))
-        met = after - before >= self.needed[clues]
-        return zip(*(each[met].tolist() for each in (rows, self.items[clues], starts, ends)), strict=True)
+    # The items that one broadcast holds, at about 100 bytes a character. A larger benchmark takes one search of the
+    # corpus for each such block, all in the same space and with the same result.
+    block_characters: int = 2_000_000
 
 
-@dataclass(frozen=True)
 class _Index:
-    """A block of items, their clues, and for each item the directions of its passages."""
-
-    space: LatentSpace
-    items: list[_Item]
-    clues: _ClueIndex
-    quote_clues: _ClueIndex
-    directions: list[np.ndarray]
-    rules: LeakRules
+    """A block of items with the directions of their passages."""
+
+    def __init__(self, block: pa.Table, space: LatentSpace, n_passages: int, rules: LeakRules, min_cosine: float):
+        self.space, self.rules = space, rules
+        texts, answers = (Passages(block[name].combine_chunks(), word_classes()) for name in ("text", "answer"))
+        rows = zip(block["item_id"].to_pylist(), texts.words_by_text(), answers.words_by_text(), strict=True)
+        self.items = [Item(key, words, answer, space.idf, n_passages) for key, words, answer in rows if len(words)]
+        self._lengths = np.array([item.length for item in self.items])
+        self._directions, self._owners = space.directions(texts.terms), np.cumsum(changes(texts.owners)) - 1
+        self.min_cosine = min(min_cosine, min_cosine * math.sqrt(math.log(len(self._owners) or 1, _FEW_PASSAGES)))
+        clues = [item.clues(rules, space.idf) for item in self.items]
+        self._clues = [*map(ClueTable, zip(*clues, strict=True))]
+
+        short = np.flatnonzero(self._lengths < PASSAGE_WORDS).tolist()
+        telltales = {(word, n) for n in short for clue in clues[n][:2] for word in telltale_words(clue, space.idf)}
+        words, numbers = np.array(sorted(telltales), np.uint64).reshape(-1, 2).T
+        order = np.argsort(terms_of(words))
+        self._rarest_terms, self._short_items = terms_of(words)[order], numbers[order].astype(np.int64)
 
     @cached_property
     def _classes(self) -> np.ndarray:
         return word_classes()
 
+    @cached_property
+    def _is_rarest(self) -> np.ndarray:
+        return np.bincount(self._rarest_terms, minlength=TERMS) > 0
+
+    def _candidates(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a passage and an item to check.
+
+        An item that is shorter than a passage can be drowned by the words around it, so it also goes with every
+        passage that has one of its `telltale_words`.
+        """
+        step = max(64, _COSINES_PER_STEP // len(self._directions))
+        for first in range(0, len(terms), step):
+            cosines = self.space.directions(terms[first : first + step]) @ self._directions.T
+            rows, near = np.divmod(np.flatnonzero(cosines >= self.min_cosine), len(self._directions))
+            yield first + rows, self._owners[near]
+        places = np.flatnonzero(self._is_rarest.take(terms))
+        low, high = (np.searchsorted(self._rarest_terms, terms.take(places), side) for side in ("left", "right"))
+        yield np.repeat(places // PASSAGE_WORDS, high - low), self._short_items[ranges(low, high - low)]
+
+    def _surroundings(self, passages: Passages) -> np.ndarray:
+        """Rows of the texts, items, starts and ends of the stretches around the candidates that may hold a leak."""
+        rows, items = map(np.concatenate, zip(*self._candidates(passages.terms), strict=True))
+        texts, together = passages.owners[rows], coarseness(self._lengths[items])
+        # Neighbouring passages share the check for a long item.
+        rows -= (rows - np.searchsorted(passages.owners, texts)) % together
+        rows, items = np.divmod(np.unique(rows * len(self.items) + items), len(self.items))
+        texts, firsts, lengths = passages.owners[rows], passages.firsts[rows], self._lengths[items]
+        starts = np.maximum(firsts - lengths, passages.offsets[texts])
+        ends = np.minimum(firsts + STRIDE * (coarseness(lengths) + 1) + lengths, passages.offsets[texts + 1])
+        searched = passages.words, passages.words, phrases_of(passages.words, self.rules.min_words)
+        met = [clues.is_met(words, items, starts, ends) for clues, words in zip(self._clues, searched, strict=True)]
+        return np.stack([texts, items, starts, ends])[:, np.any(met, axis=0)]
+
+    def _cosine(self, passages: Passages, number: int, start: int, end: int) -> float:
+        terms = passages.terms[slice(*np.searchsorted(passages.firsts, [start, end]))]
+        own = self._directions[slice(*np.searchsorted(self._owners, [number, number + 1]))]
+        return max(float((own @ direction).max()) for direction in self.space.directions(terms))
+
     def search(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the best match of every item that it holds."""
-        passages = Passages(texts, self._classes)
-        owners = passages.owners.tolist()
-        best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        quotes = self.quote_clues.candidates(passages, _phrases(passages.words, self.rules.min_words))
-        for row, number, start, end in {*self.clues.candidates(passages, passages.words), *quotes}:
+        passages, best = Passages(texts, self._classes), {}
+        for text, number, start, end in self._surroundings(passages).T.tolist():
             if shares := self.items[number].check(passages.words[start:end].tolist(), self.rules):
-                text, projected = owners[row], self.space.project(passages.terms[row : row + 1])[0]
-                cosine = float((self.directions[number] @ projected).max())
-                best[text, number] = max(best.get((text, number), ()), (*shares, cosine))
+                best[text, number] = max(best.get((text, number), ()), (*shares, start, end))
         leaks = [
-            (self.items[number].item_id, cosine, share, answered)
-            for (_, number), (share, answered, cosine) in sorted(best.items())
+            (self.items[number].item_id, self._cosine(passages, number, start, end), share, answered)
+            for (_, number), (share, answered, start, end) in sorted(best.items())
         ]
         counts = Counter(text for text, _ in best)
         return list_array(np.array([counts[text] for text in range(len(texts))]), pa.array(leaks, _LEAK))
 
 
-def _sample_passages(texts: DataFrame, total: int, limit: int) -> DataFrame:
-    """At most `limit` passages, from texts chosen by hash so that copies of one text add no more than it does."""
+def _passages_of(texts: DataFrame) -> DataFrame:
     classes = word_classes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"], CHUNK_BYTES):
-                yield pa.record_batch({"terms": _as_lists(Passages(chunk, classes).terms)})
+                terms = Passages(chunk, classes).terms
+                lists = list_array(np.full(len(terms), PASSAGE_WORDS), pa.array(terms.ravel(), pa.int32()))
+                yield pa.record_batch({"terms": lists})
 
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(total, 1))) < 4 * limit)
-    passages = chosen.mapInArrow(cut, "terms array<int>").distinct().orderBy(F.xxhash64("terms")).limit(limit)
-    return checkpoint_table(passages, "passage-sample")
+    return texts.select("text").mapInArrow(cut, "terms array<int>").distinct()
 
 
-def _as_lists(terms: np.ndarray) -> pa.ListArray:
-    return list_array(np.full(len(terms), PASSAGE_WORDS), pa.array(terms.ravel(), pa.int32()))
+def fit_space(texts: DataFrame, items: DataFrame, settings: IndexSettings) -> tuple[LatentSpace | None, int]:
+    """The latent space of the items' and the corpus's `text`s, if any item has words, and the corpus's passages."""
+    own = checkpoint_table(_passages_of(items), "item-passages")
+    if not (n_own := own.count()):
+        return None, 0
+    idf, total = inverse_frequencies(texts)
+    # Texts are chosen by hash, so that copies of one text add no more than it does.
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(total, 1))) < 4 * settings.sample_passages)
+    sample = _passages_of(chosen).orderBy(F.xxhash64("terms")).limit(settings.sample_passages)
+    # The items weigh as much as the whole sample, so that the space has room for their rare words.
+    sampled = min(total, settings.sample_passages)
+    rows = own.withColumn("weight", F.lit(1.0)).union(sample.withColumn("weight", F.lit(n_own / max(sampled, n_own))))
+    rows = checkpoint_table(rows.repartition(math.ceil((sampled + n_own) / _PASSAGES_PER_TASK)), "weighted-passages")
+    own_terms = own.select(F.explode("terms").alias("term")).where("term > 0").distinct().toArrow()[0].to_numpy()
+    common = np.argsort(idf[1:], kind="stable")[: settings.common_terms] + 1
+    return randomised_svd(rows, idf, np.union1d(common, own_terms), settings.rank).with_unit_terms(), total
 
 
-def _blocks(benchmark: DataFrame, block_characters: int) -> Iterator[pa.Table]:
+def _items(benchmark: DataFrame) -> DataFrame:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    text = readable_text()
-    step = F.ceil((F.length(text) + 1) / F.ceil((F.length(text) + 1) / _PART_CHARACTERS)).cast("int")
-    parts = F.transform(F.sequence(F.lit(0), F.length(text), step), lambda skip: F.substring(text, skip + 1, step))
-    items = benchmark.select(
+    return benchmark.select(
         F.col("item_id").cast("long"),
-        F.explode(parts).alias("text"),
+        readable_text().alias("text"),
         F.make_valid_utf8(F.coalesce(answer.cast("string"), F.lit(""))).alias("answer"),
     ).distinct()
-    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_characters)
+
+
+def _blocks(items: DataFrame, block_characters: int) -> Iterator[pa.Table]:
+    blocks = math.ceil(items.agg(F.sum(F.length("text") + F.length("answer"))).first()[0] / block_characters)
     for block in range(blocks):
         members = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
         yield members.sort_by([(name, "ascending") for name in items.columns])
 
 
-def _build_index(
-    block: pa.Table, sample: DataFrame, idf: np.ndarray, rules: LeakRules, settings: IndexSettings
-) -> _Index | None:
-    passages, answers = (Passages(block[name].combine_chunks(), word_classes()) for name in ("text", "answer"))
-    searched = np.diff(passages.offsets)[passages.owners] >= rules.min_words
-    terms = passages.terms[searched]
-    if not len(terms):
-        return None
-    items = []
-    for number, item_id in enumerate(block["item_id"].to_pylist()):
-        words, answer = (each.words[each.offsets[number] : each.offsets[number + 1]] for each in (passages, answers))
-        items.append(_Item(item_id, words, answer, idf))
-
-    # The items weigh as much as the whole sample, so that the space has room for their rare words.
-    spark, sampled = sample.sparkSession, sample.count()
-    own = spark.createDataFrame(pa.table({"terms": _as_lists(terms), "weight": np.ones(len(terms))}), _SAMPLE)
-    rows = own.union(sample.withColumn("weight", F.lit(len(terms) / max(sampled, len(terms)))))
-    rows = checkpoint_table(rows.repartition(math.ceil((sampled + len(terms)) / 4_096)), "weighted-passages")
-    common = np.argsort(idf[1:], kind="stable")[: settings.common_terms] + 1
-    space = randomised_svd(rows, idf, np.union1d(common, terms[terms > 0]), settings.rank)
-
-    projected = space.project(terms)
-    lengths = np.maximum(np.linalg.norm(projected, axis=1), 1e-6)
-    firsts = np.searchsorted(passages.owners[searched], np.arange(1, len(items)))
-    sizes = [item.length for item in items]
-    clues = _ClueIndex([item.clues(rules, idf) for item in items], sizes)
-    quote_clues = _ClueIndex([item.quote_clues(rules) for item in items], sizes)
-    return _Index(space, items, clues, quote_clues, np.split(projected / lengths[:, None], firsts), rules)
-
-
 def _search(docs: DataFrame, index: _Index) -> Column:
     shared = Shared(docs.sparkSession, index)
 
@@ -355,19 +196,16 @@ def _search(docs: DataFrame, index: _Index) -> Column:
 def _with_leaks(
     docs: DataFrame, name: str, benchmark: DataFrame, rules: LeakRules, settings: IndexSettings
 ) -> DataFrame:
-    texts = docs.select(readable_text().alias("text"))
-    idf, total = inverse_frequencies(texts)
-    sample = _sample_passages(texts, total, settings.sample_passages)
-    identity = row_identity(docs)
-    keyed, found = docs.withColumns(identity), None
-    for block in _blocks(benchmark, settings.block_characters):
-        if index := _build_index(block, sample, idf, rules, settings):
-            leaks = keyed.select(*identity, F.explode_outer(_search(docs, index)).alias(name)).dropna()
-            found = checkpoint_table(leaks if found is None else leaks.union(found), "leaks")
-    nothing = F.array().cast(_LEAKS)
-    if found is None:
+    items, identity, nothing = _items(benchmark), row_identity(docs), F.array().cast(_LEAKS)
+    space, n_passages = fit_space(docs.select(readable_text().alias("text")), items, settings)
+    if space is None:
         return docs.withColumn(name, nothing)
-    leak = F.col(name)
+    keyed, parts = docs.withColumns(identity), []
+    for block in _blocks(items, settings.block_characters):
+        if (index := _Index(block, space, n_passages, rules, settings.min_cosine)).items:
+            leaks = keyed.select(*identity, F.explode_outer(_search(docs, index)).alias(name)).dropna()
+            parts.append(checkpoint_table(leaks, "leaks"))
+    found, leak = stack(parts), F.col(name)
     best = found.groupBy(*identity, leak["item_id"]).agg(F.max_by(leak, F.struct(leak["lcs_share"], leak)).alias(name))
     by_text = checkpoint_table(best.groupBy(*identity).agg(F.sort_array(F.collect_list(leak)).alias(name)), "leaks")
     return keyed.join(by_text, list(identity), "left").withColumn(name, F.coalesce(name, nothing)).drop(*identity)
@@ -379,9 +217,9 @@ def find_leaks(
     """Add `leaks`, replacing any column of that name: the items that a text holds, by `item_id`, with the evidence.
 
     `benchmark` has `item_id`, `text` and optionally `answer`; without one, the last third of an item is its answer.
-    An item of 4,000 characters or more is cut into equal parts, each of which counts as the item. Words are compared
-    in lower case, without punctuation. The term weights cover all documents and the result is that of checking
-    every passage against every item; only the latent space, which gives `cosine`, is fitted on a sample.
+    Items of any length are judged whole. Words are compared in lower case, without punctuation. The term weights
+    cover all documents and every passage is searched; only the latent space is fitted on a sample. Of equally good
+    matches of one item, the last gives the `cosine`. A very long text is held whole, at about 50 bytes a character.
 
     Null and empty texts hold nothing, null and empty items match nothing, and a repeated `item_id` is listed once.
     Document ids may be null or repeat, since only texts are compared. An empty benchmark gives no leaks, and an

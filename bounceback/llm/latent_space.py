@@ -20,6 +20,8 @@ STRIDE = PASSAGE_WORDS // 2
 TERMS = 2**21
 CHUNK_BYTES = 2**18
 
+# The terms of a larger vocabulary share rows of the basis, which bounds its size.
+_BASIS_ROWS = 2**15
 _OVERSAMPLING = 16
 _ROWS_PER_STEP = 32
 _SUMMED_BLOCKS = 256
@@ -48,6 +50,10 @@ class Passages:
         in_text = positions < self.offsets[self.owners + 1, None]
         self.terms = terms_of(self.words).take(positions, mode="clip") * in_text
 
+    def words_by_text(self) -> list[np.ndarray]:
+        """The hashes of each text's words."""
+        return np.split(self.words, self.offsets[1:])[:-1]
+
 
 def terms_of(words: np.ndarray) -> np.ndarray:
     """The term of each word hash, from 1."""
@@ -118,9 +124,21 @@ class LatentSpace:
     rows: np.ndarray
     basis: np.ndarray
 
+    def with_unit_terms(self) -> "LatentSpace":
+        """The space with each term's vector scaled to length 1, which gives rare terms back what truncation took."""
+        lengths = np.linalg.norm(self.basis, axis=1, keepdims=True)
+        return LatentSpace(self.idf, self.rows, self.basis / np.maximum(lengths, 1e-9))
+
     def project(self, terms: np.ndarray) -> np.ndarray:
         """The coordinates of passages whose TF-IDF vectors are scaled to length 1."""
-        weights = self.idf[terms] / norms(terms, self.idf)[:, None]
+        return self._combine(terms, self.idf[terms] / norms(terms, self.idf)[:, None])
+
+    def directions(self, terms: np.ndarray) -> np.ndarray:
+        """The passages' coordinates scaled to length 1, so that their products are cosines; zero if they have none."""
+        projected = self._combine(terms, self.idf[terms])
+        return projected / np.maximum(np.sqrt(np.vecdot(projected, projected)), 1e-9)[:, None]
+
+    def _combine(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         rows, projected = self.rows[terms], np.empty((len(terms), 1, self.basis.shape[1]), np.float32)
         for first in range(0, len(terms), _ROWS_PER_STEP):
             part = slice(first, first + _ROWS_PER_STEP)
@@ -140,10 +158,9 @@ def _gram_product(passages: DataFrame, space: LatentSpace) -> np.ndarray:
             scales = batch["weight"].to_numpy() / norms(terms, space.idf)
             projected = space.project(terms) * scales[:, None].astype(np.float32)
             for column in terms.T:
-                order = np.argsort(column)
-                heads = np.flatnonzero(changes(column[order]))
-                distinct = column[order[heads]]
-                product[space.rows[distinct]] += space.idf[distinct, None] * np.add.reduceat(projected[order], heads)
+                order = np.argsort(rows := space.rows[column])
+                heads = np.flatnonzero(changes(rows[order]))
+                product[rows[order[heads]]] += np.add.reduceat(space.idf[column[order], None] * projected[order], heads)
         return product
 
     total = _add_up(passages, multiply).reshape(space.basis.shape)
@@ -160,13 +177,13 @@ def randomised_svd(
     Each product with the passages is one Spark job; only matrices of vocabulary by rank leave the executors.
     """
     rows = np.zeros(TERMS, np.int32)
-    rows[vocabulary] = np.arange(1, len(vocabulary) + 1)
+    rows[vocabulary] = np.arange(len(vocabulary)) % _BASIS_ROWS + 1
 
     def space_of(basis: np.ndarray) -> LatentSpace:
         return LatentSpace(idf, rows, np.pad(basis, ((1, 0), (0, 0))).astype(np.float32))
 
-    width = min(rank + _OVERSAMPLING, len(vocabulary))
-    basis = np.random.default_rng(0).standard_normal((len(vocabulary), width), np.float32)
+    height = int(rows.max())
+    basis = np.random.default_rng(0).standard_normal((height, min(rank + _OVERSAMPLING, height)), np.float32)
     for _ in range(iterations):
         basis = np.linalg.qr(_gram_product(passages, space_of(basis))[1:])[0]
     _, rotation = np.linalg.eigh(basis.T @ _gram_product(passages, space_of(basis))[1:])

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,22 +12,18 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bounceback.llm.decontamination import (
-    IndexSettings,
-    LeakRules,
-    _Item,
-    common_subsequence,
-    drop_contaminated,
-    find_leaks,
-)
+from bounceback.llm import decontamination
+from bounceback.llm.decontamination import IndexSettings, drop_contaminated, find_leaks
 from bounceback.llm.latent_space import (
     PASSAGE_WORDS,
     TERMS,
+    LatentSpace,
     Passages,
     inverse_frequencies,
     randomised_svd,
     word_classes,
 )
+from bounceback.llm.leak_checks import Item, LeakRules, common_subsequence
 from bounceback.llm.queries import benchmark_leaks, read_table
 from bounceback.storage.tables import literal_table
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_columns_untouched, bag, documents, prose
@@ -111,11 +108,11 @@ def test_retrieval_finds_nearly_all_rewordings_that_checking_every_pair_finds(sp
     assert all(doc_id == -1 - number for doc_id, number in found)
 
 
-def check_every_pair(texts, items, idf, rules):
+def check_every_pair(texts, items, idf, n_passages, rules):
     passages, wanted = (Passages(pa.array(each), word_classes()) for each in (texts, items))
     best = {}
     for number, words in enumerate(np.split(wanted.words, wanted.offsets[1:-1])):
-        item = _Item(number, words, words[:0], idf)
+        item = Item(number, words, words[:0], idf, n_passages)
         for text, first in zip(passages.owners.tolist(), passages.firsts.tolist(), strict=True):
             start = max(first - len(words), passages.offsets[text])
             end = min(first + PASSAGE_WORDS + len(words), passages.offsets[text + 1])
@@ -124,8 +121,11 @@ def check_every_pair(texts, items, idf, rules):
     return best
 
 
-@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(paraphrased_share=0.2, answer_share=0)])
-def test_heavy_rewordings_are_found_exactly_as_by_checking_every_pair(spark, data_dir, sample_texts, rules):
+@pytest.mark.parametrize(
+    ("rules", "index"),
+    [(LeakRules(), IndexSettings()), (LeakRules(paraphrased_share=0.2, answer_share=0), IndexSettings(min_cosine=-1))],
+)
+def test_heavy_rewordings_are_found_exactly_as_by_checking_every_pair(spark, data_dir, sample_texts, rules, index):
     chance, items = random.Random(0), pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist()
     hosts = [words for words in map(words_of, sample_texts.values()) if len(words) > 60]
     counts, texts = Counter(word for host in hosts for word in host), [" ".join(host[:60]) for host in hosts]
@@ -139,12 +139,56 @@ def test_heavy_rewordings_are_found_exactly_as_by_checking_every_pair(spark, dat
             texts.append(" ".join([*host[: chance.randrange(60)], *reworded, *host[: chance.randrange(60)]]))
 
     docs = documents(spark, enumerate(texts))
-    expected = check_every_pair(texts, items, inverse_frequencies(docs)[0], rules)
-    found = find_leaks(docs, items_table(spark, enumerate(items)), rules).selectExpr("doc_id", "inline(leaks)")
+    expected = check_every_pair(texts, items, *inverse_frequencies(docs), rules)
+    found = find_leaks(docs, items_table(spark, enumerate(items)), rules, index).selectExpr("doc_id", "inline(leaks)")
     assert len(expected) > 150
     assert {(row.doc_id, row.item_id): (row.lcs_share, row.answer_share) for row in found.collect()} == expected
 
 
+def test_candidates_come_from_the_latent_space(spark, monkeypatch):
+    docs, benchmark = documents(spark, [(1, f"{prose(1)} {prose(2, 30)}")]), items_table(spark, [(7, prose(2, 30))])
+    (leak,) = find_leaks(docs, benchmark).first().leaks
+    assert leak.item_id == 7 and leak.cosine >= IndexSettings().min_cosine
+    monkeypatch.setattr(LatentSpace, "with_unit_terms", lambda space: replace(space, basis=0 * space.basis))
+    assert find_leaks(docs, benchmark).first().leaks == []
+
+
+def test_a_quote_is_found_at_every_offset_of_items_of_any_length(spark):
+    items = {length: prose(length, 4_000)[:length] for length in (3_999, 4_000, 20_000)}
+    quotes = [
+        (100_000 * length + first, " ".join([prose(first, first % 30), *words[first : first + 24], prose(first, 9)]))
+        for length, words in ((length, text.split()) for length, text in items.items())
+        for first in range(len(words) - 23)
+    ]
+    found = find_leaks(documents(spark, quotes), items_table(spark, items.items()))
+    assert leaked_items(found) == {doc_id: [doc_id // 100_000] for doc_id, _ in quotes}
+
+
+def test_a_short_item_counts_as_a_whole_phrase_unless_chance_explains_it(spark):
+    short = "name the largest known moon"
+    rows = [(n, f"{prose(n)} of the {prose(-n)}") for n in range(10, 60)]
+    rows += [(1, short.title()), (2, f"{prose(2)} {short}? {prose(3)}"), (3, "name the largest um known moon")]
+    rows += [(4, "name the largest known"), (5, "Of the.")]
+    found = find_leaks(documents(spark, rows), items_table(spark, [(7, short), (8, "of the")]))
+    assert leaked_items(found.where("size(leaks) > 0")) == {1: [7], 2: [7], 5: [8]}
+
+
+def test_a_question_stem_alone_is_clean(spark):
+    stem, preamble = "which of the following is not", "read the text below and then pick the one answer that fits best"
+    items = [(7, f"{stem} a prime number"), (8, f"{stem} a mammal"), (9, f"{preamble} {prose(9, 5)}")]
+    rows = [(n, f"{prose(n, 20)} {stem} {prose(-n, 20)} {preamble}") for n in range(10, 60)]
+    found = find_leaks(documents(spark, [*rows, (1, f"{prose(1)} {items[2][1]}")]), items_table(spark, items))
+    assert leaked_items(found.where("size(leaks) > 0")) == {1: [9]}
+
+
+def test_a_megabyte_of_benchmark_takes_one_search_of_the_corpus(spark, monkeypatch):
+    items, searches, search = [(n, prose(n, 60)) for n in range(2_900)], [], decontamination._search
+    monkeypatch.setattr(decontamination, "_search", lambda *arguments: searches.append(1) or search(*arguments))
+    docs = documents(spark, [(n, f"{prose(10_000 + n)} {text}") for n, text in items[::100]])
+    assert leaked_items(find_leaks(docs, items_table(spark, items))) == {n: [n] for n, _ in items[::100]}
+    assert sum(len(text) for _, text in items) > 10**6 and searches == [1]
+
+
 def test_common_words_count_only_if_they_stand_as_close_as_in_the_item(spark):
     common, rare = "it is one of the few that was".split(), prose(1, 8).split()
     rows = [(n, " ".join([*reversed(common), prose(n, 10)])) for n in range(10, 60)]
