@@ -37,13 +37,13 @@ def _changes_patient() -> Column:
 class _StayStore:
     """A stored table with one row per stay, whose rows depend on the patient's other stays.
 
-    It is partitioned by patient. An index under `_owners`, partitioned by stay, lists every patient that a stay
+    It is sorted by patient. An index under `_owners`, sorted by stay, lists every patient that a stay
     was ever known under. The index is written first, so it can list too much but never too little.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.table = KeyedTable(spark, path, layout, ["subject_id", "hadm_id"], spread_by=["subject_id"])
-        self._owners = KeyedTable(spark, f"{path}/_owners", _OWNERS, list(_OWNERS), spread_by=["hadm_id"])
+        self.table = KeyedTable(spark, path, layout, ["subject_id", "hadm_id"])
+        self._owners = KeyedTable(spark, f"{path}/_owners", _OWNERS, list(_OWNERS))
 
     def read(self) -> DataFrame:
         """The table as of the last finished refresh."""
@@ -56,12 +56,12 @@ class _StayStore:
 
     def _patients_of(self, changed: DataFrame) -> DataFrame:
         """The present and former patients of a saved list of stays."""
-        owners = self._owners.matching(changed).join(changed, "hadm_id", "left_semi")
+        owners = self._owners.matching(changed, ["hadm_id"]).join(changed, "hadm_id", "left_semi")
         patients = owners.select("subject_id").union(changed.select("subject_id"))
         return materialize(patients.distinct(), "changed-patients")
 
     def _rows_of(self, patients: DataFrame) -> DataFrame:
-        stored = join_skewed(self.table.matching(patients), patients, ["subject_id"], "left_semi")
+        stored = join_skewed(self.table.matching(patients, ["subject_id"]), patients, ["subject_id"], "left_semi")
         return materialize(stored, "stored-timelines")
 
     def _compare(self, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,74 +1,62 @@
-"""Upserts on plain Parquet, for clusters that have no table format with MERGE."""
+"""Upserts as appended Parquet folders, for clusters that have no table format with MERGE."""
 
+import re
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.storage import files
+from bounceback.storage.clustering import Clustering
 from bounceback.storage.scratch import materialize
 from bounceback.storage.sizes import narrowed_for
 from bounceback.storage.tables import Layout, ddl, literal_table
 
-# A partition with more sets of changes is compacted. Its snapshot is rewritten only for changes of this
-# share of its size; smaller ones are merged among themselves.
-MAX_PENDING_CHANGES = 16
-REWRITE_SHARE = 0.25
-
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_PARTITION = "_partition"
-_CHANGE_COLUMNS = {"_commit": "bigint", "_deleted": "boolean"}
+_FOLDER = re.compile(r"(\d{10})-(changes|whole)-\w+")
+_BATCH_COLUMNS = {"_batch": "bigint", "_deleted": "boolean"}
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class KeyedTable:
-    """A table with one row per non-null key, each partition kept as a snapshot plus the changes made since.
-
-    Rows are partitioned by a hash of `spread_by`, by default all keys, or else by `partition`, an integer that
-    follows from the keys, such as a month. Reads, writes and compaction touch only the partitions they concern.
+    """A table with one row per non-null key: of all the batches written to it, each key's row in the latest.
 
-    A write goes to a new folder and counts once its numbered marker is in `_commits`, so a reader sees a complete
-    table whenever a writer stops. There must be one writer at a time. Nothing is removed; `superseded_folders`
-    lists what a retention job may expire.
+    A batch is one numbered Parquet folder, which counts once Spark has marked it with `_SUCCESS`, so a reader sees a
+    complete table whenever a writer stops. Files are sorted by the keys, the first of which should be the one that
+    rows are looked up by. There must be one writer at a time, and nothing is ever removed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        layout: Layout,
-        keys: Sequence[str],
-        spread_by: Sequence[str] = (),
-        partition: Column | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, keys: Sequence[str]):
         self.spark, self.path, self.layout, self.keys = spark, path, dict(layout), list(keys)
-        self._spread_by, self._given_partition = list(spread_by or keys), partition
-        self._known = {"commits": 0, "width": spark.sparkContext.defaultParallelism, "partitions": {}}
+        self._finished: set[str] = set()
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """A table that has been written to, with the layout and keys that its files record."""
+        if not (folders := cls(spark, path, {}, [])._folders()):
+            raise FileNotFoundError(f"{path} holds no finished batch")
+        fields = spark.read.parquet(f"{path}/{folders[-1]}").drop(*_BATCH_COLUMNS).schema
+        keys = sorted((field.metadata["key"], field.name) for field in fields if "key" in field.metadata)
+        layout = {field.name: field.dataType.simpleString() for field in fields}
+        return cls(spark, path, layout, [name for _, name in keys])
 
     def exists(self) -> bool:
-        """Whether anything was ever committed."""
-        return self._state()["commits"] > 0
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that some rows belong to, stored or not."""
-        numbers = rows.select(self._partition(self._state())).dropna().distinct()
-        return [str(number) for (number,) in numbers.collect()]
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, of all partitions or of some. Later writes don't change the returned frame."""
-        stored = self._state()["partitions"]
-        wanted = stored if partitions is None else partitions
-        folders = [folder for number in wanted for folder in stored.get(number, ())]
-        rows, changes = self._scan(_of_kind(folders, _SNAPSHOT), self.layout), _of_kind(folders, _CHANGES)
-        if not changes:
+        """Whether any batch was ever finished."""
+        return bool(self._folders())
+
+    def read(self) -> DataFrame:
+        """The rows as of now. Later writes don't change the returned frame."""
+        folders = self._folders()
+        rows = self._scan([name for name in folders if _is_whole(name)]).select(*self.layout)
+        if not (later := [name for name in folders if not _is_whole(name)]):
             return rows
-        latest = self._latest(changes)
-        untouched = rows.join(latest, self.keys, "left_anti")
-        return untouched.select(*self.layout).union(latest.where(~F.col("_deleted")).select(*self.layout))
+        untouched = rows.join(self._scan(later).select(*self.keys), self.keys, "left_anti")
+        return untouched.select(*self.layout).union(self._latest(self._scan(later)))
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """At least the stored rows that share their `spread_by` columns with a saved batch, and few others."""
-        return narrowed_for(self.read(self.partitions_of(wanted)), wanted, self._spread_by)
+    def matching(self, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """At least the rows that share their keys, or the keys `by`, with a saved batch. No others are shuffled."""
+        return self._latest(narrowed_for(self._scan(self._folders()), wanted, by or self.keys))
 
     def with_stored(self, incoming: DataFrame) -> DataFrame:
         """Add the stored columns of each incoming key, or nulls if it is new, to decide what to upsert."""
@@ -77,86 +65,61 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        everything = [folder for folders in self._state()["partitions"].values() for folder in folders]
-        self._commit(rows.select(*self._typed_columns()), _SNAPSHOT, everything)
+        self._append(rows, self._next_number(), "whole", F.lit(False))
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Insert or replace rows by key, in one commit. Those that meet `delete_where` remove their key."""
+        """Insert or replace rows by key, as one batch. Those that meet `delete_where` remove their key."""
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        number = F.lit(self._state()["commits"]).cast("long")
-        self._commit(rows.select(*self._typed_columns(), number.alias("_commit"), deleted.alias("_deleted")), _CHANGES)
-        self._compact()
-
-    def superseded_folders(self) -> list[str]:
-        """Committed folders that new readers no longer open."""
-        commits = (files.read_json(self.spark, f"{self._marker(n)}.json") for n in range(self._state()["commits"]))
-        return [f"{self.path}/{folder}" for commit in commits for folder in commit["superseded"]]
-
-    def _compact(self) -> None:
-        rewritten, merged = {}, []
-        for number, folders in self._known["partitions"].items():
-            if len(changes := _of_kind(folders, _CHANGES)) > MAX_PENDING_CHANGES:
-                if self._bytes(changes) >= REWRITE_SHARE * self._bytes(_of_kind(folders, _SNAPSHOT)):
-                    rewritten[number] = folders
-                else:
-                    merged += changes
-        if rewritten:
-            self._commit(self.read(rewritten), _SNAPSHOT, [name for names in rewritten.values() for name in names])
-        if merged:
-            self._commit(self._latest(merged), _CHANGES, merged)
-
-    def _bytes(self, folders: list[str]) -> int:
-        return sum(files.total_bytes(self.spark, f"{self.path}/{folder}") for folder in folders)
-
-    def _typed_columns(self) -> list[Column]:
-        return [F.col(name).cast(data_type) for name, data_type in self.layout.items()]
-
-    def _partition(self, state: dict) -> Column:
-        if self._given_partition is not None:
-            return self._given_partition
-        return F.pmod(F.hash(*[F.col(key).cast(self.layout[key]) for key in self._spread_by]), F.lit(state["width"]))
-
-    def _marker(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:010d}"
-
-    def _state(self) -> dict:
-        """The newest commit's document, found by probing for markers in doubling steps instead of listing them."""
-        commits, step = self._known["commits"], 1
-        while step:
-            found = files.exists(self.spark, self._marker(commits + step - 1))
-            commits, step = (commits + step, step * 2) if found else (commits, step // 2)
-        if commits > self._known["commits"]:
-            self._known = files.read_json(self.spark, f"{self._marker(commits - 1)}.json")
-        return self._known
-
-    def _scan(self, folders: list[str], layout: Layout) -> DataFrame:
+        self._append(rows, self._next_number(), "changes", deleted)
+
+    def rewrite(self) -> list[str]:
+        """Write the current rows as one folder, and return the paths that new readers then no longer open.
+
+        This is a job of its own, to be run now and then. The copy takes the number of the last batch in it, so the
+        writer may go on meanwhile.
+        """
+        if len(folders := self._folders()) < 2:
+            return []
+        self._append(self._latest(self._scan(folders)), _number(folders[-1]), "whole", F.lit(False))
+        return [f"{self.path}/{name}" for name in folders]
+
+    def _folders(self) -> list[str]:
+        """The finished batches in order, from the latest that holds the whole table."""
+        folders = []
+        for name in reversed(list(filter(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))):
+            if name in self._finished or files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                folders.append(name)
+                if _is_whole(name):
+                    break
+        self._finished = set(folders)
+        return folders[::-1]
+
+    def _next_number(self) -> int:
+        return max(map(_number, self._folders()), default=-1) + 1
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = ddl(self.layout | _BATCH_COLUMNS)
         if not folders:
-            return literal_table(self.spark, [], ddl(layout))
-        return self.spark.read.schema(ddl(layout)).parquet(*[f"{self.path}/{folder}" for folder in folders])
-
-    def _latest(self, changes: list[str]) -> DataFrame:
-        layout = self.layout | _CHANGE_COLUMNS
-        newest = F.max_by(F.struct(*[name for name in layout if name not in self.keys]), "_commit")
-        return self._scan(changes, layout).groupBy(*self.keys).agg(newest.alias("row")).select(*self.keys, "row.*")
-
-    def _commit(self, rows: DataFrame, kind: str, superseded: Iterable[str] = ()) -> None:
-        state, superseded = self._state(), set(superseded)
-        name, marker = f"{state['commits']:010d}-{uuid.uuid4().hex[:8]}-{kind}", self._marker(state["commits"])
-        # Sorted files let a lookup of few keys skip most of their pages.
-        placed = rows.withColumn(_PARTITION, self._partition(state)).hint("rebalance", _PARTITION)
-        placed.sortWithinPartitions(_PARTITION, *self.keys).write.partitionBy(_PARTITION).parquet(f"{self.path}/{name}")
-        partitions = {
-            number: [folder for folder in folders if folder not in superseded]
-            for number, folders in state["partitions"].items()
-        }
-        for written in files.list_names(self.spark, f"{self.path}/{name}"):
-            if written.startswith(f"{_PARTITION}="):
-                partitions.setdefault(written.partition("=")[2], []).append(f"{name}/{written}")
-        state = state | {"commits": state["commits"] + 1, "partitions": partitions, "superseded": sorted(superseded)}
-        files.write_json(self.spark, f"{marker}.json", state)
-        files.create_marker(self.spark, marker)
-        self._known = state
-
-
-def _of_kind(folders: list[str], kind: str) -> list[str]:
-    return [folder for folder in folders if f"-{kind}/" in folder]
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
+
+    def _latest(self, batches: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*[name for name in batches.columns if name not in self.keys]), "_batch")
+        rows = batches.groupBy(*self.keys).agg(newest.alias("_row")).select(*self.keys, "_row.*")
+        return rows.where(~F.col("_deleted")).select(*self.layout)
+
+    def _append(self, rows: DataFrame, number: int, kind: str, deleted: Column) -> None:
+        places = {key: {"key": place} for place, key in enumerate(self.keys)}
+        columns = [F.col(name).cast(to).alias(name, metadata=places.get(name, {})) for name, to in self.layout.items()]
+        batch = rows.select(*columns, F.lit(number).cast("long").alias("_batch"), deleted.alias("_deleted"))
+        options = Clustering(tuple(self.keys), (self.keys[0],)).options | _MARK_SUCCESS
+        writer = batch.hint("rebalance", *self.keys).sortWithinPartitions(*self.keys).write.options(**options)
+        writer.parquet(f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+
+
+def _number(folder: str) -> int:
+    return int(_FOLDER.fullmatch(folder)[1])
+
+
+def _is_whole(folder: str) -> bool:
+    return _FOLDER.fullmatch(folder)[2] == "whole"

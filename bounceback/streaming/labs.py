@@ -67,7 +67,7 @@ def daily_summary(results: DataFrame) -> DataFrame:
 
 
 def daily_summary_job(results: DataFrame, path: str) -> StreamJob:
-    """Keep the `daily_summary` current, stored by year. The state holds every result id, so no resend counts twice."""
+    """Keep the `daily_summary` current. The state holds every result id, so no resend counts twice."""
     summary, keys = daily_summary(results), ["itemid", "chart_date"]
-    table = KeyedTable(results.sparkSession, path, dict(summary.dtypes), keys, partition=F.year("chart_date"))
+    table = KeyedTable(results.sparkSession, path, dict(summary.dtypes), keys)
     return StreamJob(summary, table, table.upsert)

@@ -22,13 +22,12 @@ _FIGURES = _QUARTER | {"n_stays": "bigint", "mean_risk": "double", "observed_rat
 def calibration_job(risk_scores: DataFrame, cohort: DataFrame, path: str) -> StreamJob:
     """Keep mean risk, observed rate and Brier score per model and discharge quarter.
 
-    The only state is the final score of each cohort stay, stored by quarter under `_scores`. A batch's quarters,
+    The only state is the final score of each cohort stay, sorted by quarter under `_scores`. A batch's quarters,
     and no others, are summed afresh from there: running totals would be corrupted by a replayed batch.
     """
-    spark, year = risk_scores.sparkSession, F.year("quarter_start")
-    quarters = KeyedTable(spark, path, _FIGURES, list(_QUARTER), partition=year)
-    keys = ["hadm_id", *_QUARTER]
-    scores = KeyedTable(spark, f"{path}/_scores", _SCORES, keys, partition=10 * year + F.quarter("quarter_start"))
+    spark, keys = risk_scores.sparkSession, ["quarter_start", "model_name", "hadm_id"]
+    quarters = KeyedTable(spark, path, _FIGURES, list(_QUARTER))
+    scores = KeyedTable(spark, f"{path}/_scores", _SCORES, keys)
     outcomes = cohort.where(F.col("dischtime").isNotNull()).select(
         "hadm_id", *named(outcome=F.col(LABEL), quarter_start=period_start("dischtime", "quarter"))
     )
@@ -42,6 +41,6 @@ def calibration_job(risk_scores: DataFrame, cohort: DataFrame, path: str) -> Str
         arrived = materialize(entries.join(narrowed_for(outcomes, entries, ["hadm_id"]), "hadm_id"), "cohort-entries")
         newer = arrived.join(scores.matching(arrived), keys, "left").where(F.col("entry") > F.struct(*_ENTRY))
         scores.upsert(newer.select(*keys, "entry.*", F.col("outcome").alias(LABEL)))
-        quarters.upsert(scores.read(scores.partitions_of(arrived)).groupBy(*_QUARTER).agg(*figures))
+        quarters.upsert(scores.matching(arrived, keys[:2]).groupBy(*_QUARTER).agg(*figures))
 
     return StreamJob(risk_scores, quarters, apply_batch)

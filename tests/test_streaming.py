@@ -20,6 +20,7 @@ from bounceback.session import temporary_settings
 from bounceback.sources.records import Records
 from bounceback.specs import spec_sql
 from bounceback.storage import sizes
+from bounceback.storage.keyed_table import KeyedTable
 from bounceback.storage.scratch import materialize
 from bounceback.streaming.feeds import read_feed
 from bounceback.streaming.labels import label_job
@@ -215,7 +216,7 @@ def test_stream_command_catches_up_and_stops(spark, awkward, awkward_dir, model_
     awkward[FEEDS[name]].write.parquet(feed)
     main(["stream", name, "--data-dir", awkward_dir, "--feed", feed, "--out", out, "--model", model_path])
 
-    stored = spark.read.parquet(f"{out}/*-changes/*/*.parquet").drop("_commit", "_deleted")
+    stored = KeyedTable.open(spark, out).read()
     assert not stored.isEmpty()
     if name == "medications":
         assert_same_rows(stored, summarize_medications(awkward.stays, awkward.prescriptions))
