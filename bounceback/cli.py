@@ -5,6 +5,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,18 +16,29 @@ from bounceback.evaluation import queries as evaluation_queries
 from bounceback.evaluation.calibration import CALIBRATIONS
 from bounceback.jobs import queries as job_queries
 from bounceback.jobs.chain import run_chain
-from bounceback.jobs.cohort import discharge_locations, run_cohort_job, warehouse_cohort
+from bounceback.jobs.cohort import (
+    COHORT_INPUTS,
+    MAX_LOSS,
+    discharge_locations,
+    publish_cohort,
+    run_cohort_job,
+    warehouse_cohort,
+)
 from bounceback.jobs.features import run_feature_job
 from bounceback.jobs.risk_run import run_export_to_risks
 from bounceback.jobs.scoring import run_scoring_job, run_training_job
 from bounceback.jobs.staging import stage_export
+from bounceback.jobs.warehouse import SOURCES, Warehouse
 from bounceback.models import queries as model_queries
 from bounceback.models.risk_model import CLASSIFIERS
 from bounceback.models.study import run_study
 from bounceback.plans import queries as plan_queries
 from bounceback.plans.study_data import StudyData
 from bounceback.session import build_session
-from bounceback.sources.export import ExportError
+from bounceback.sources.export import ExportError, open_export
+from bounceback.sql_rules import load_rules, run_script
+from bounceback.storage.keyed_table import KeyedTable
+from bounceback.storage.releases import Publication, ReleaseError
 from bounceback.storage.tables import save_table
 from bounceback.streaming import labels, labs, medications, monitor, scoring
 from bounceback.streaming.feeds import StreamJob, read_feed
@@ -72,11 +84,13 @@ def _print_all(table: DataFrame) -> None:
 
 def _cohort(spark: SparkSession, args: Namespace) -> None:
     """Build the labelled cohort from a CSV export."""
+    rules = CohortRules(keep_unknown_location=not args.strict, horizon_days=args.horizon_days)
     if args.check_discharge_locations:
         locations = discharge_locations(spark, args.export_dir)
         _print_all(most_frequent_first(save_table(locations, args.out)) if args.out else locations)
+    elif args.publish:
+        publish_cohort(open_export(spark, args.export_dir, COHORT_INPUTS), args.publish, rules, args.max_loss)
     else:
-        rules = CohortRules(keep_unknown_location=not args.strict, horizon_days=args.horizon_days)
         run_cohort_job(spark, args.export_dir, args.out, rules)
 
 
@@ -87,7 +101,37 @@ def _warehouse_cohort(spark: SparkSession, args: Namespace) -> None:
 
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Attach all features to a saved cohort."""
-    run_feature_job(spark, args.export_dir, args.cohort, args.gem, args.out, args.categories)
+    paths = args.export_dir, args.cohort, args.gem, args.out
+    run_feature_job(spark, *paths, args.categories, args.prefix_rules, args.drug_edits)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Load staged tables into a schema bucketed by stay, and publish what they change of cohort and features."""
+    warehouse = Warehouse(spark, args.schema, args.location, args.buckets)
+    if args.data_dir:
+        warehouse.load(StudyData.from_parquet(spark, args.data_dir), args.tables)
+    warehouse.build_features(categories=args.categories)
+
+
+def _releases(spark: SparkSession, args: Namespace) -> None:
+    """List the releases of a published view, after pointing it at another if asked to."""
+    view = Publication(spark, args.view)
+    if args.restore:
+        view.restore(args.restore)
+    current = view.current()
+    for release in view.releases():
+        print(release, *["(current)"] * (release == current))
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a file of your own SQL, in which the tables and the cohort, drug and lab rules have names."""
+    load_rules(spark, StudyData.from_parquet(spark, args.data_dir))
+    parameters = {name: int(text) if text.removeprefix("-").isdecimal() else text for name, text in args.set}
+    result = run_script(spark, Path(args.file).read_text(encoding="utf-8"), parameters)
+    if args.out:
+        save_table(result, args.out)
+    else:
+        _print_all(result)
 
 
 def _chain(spark: SparkSession, args: Namespace) -> None:
@@ -155,6 +199,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _stream_job(spark, args).start(args.interval, args.partitions).awaitTermination()
 
 
+def _rewrite(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite stored tables as one folder each, and list the folders that may then be expired."""
+    for path in args.tables:
+        for folder in KeyedTable.open(spark, path).rewrite():
+            print(folder)
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="bounceback", description="Hospital readmission analytics on Spark.")
@@ -168,7 +219,10 @@ def build_parser() -> ArgumentParser:
         return options
 
     cohort = command("cohort", _cohort, "export-dir")
-    cohort.add_argument("--out", help="where to write the cohort, or the list of locations")
+    target = cohort.add_mutually_exclusive_group()
+    target.add_argument("--out", help="where to write the cohort, or the list of locations")
+    target.add_argument("--publish", metavar="VIEW", help="catalog view to show the cohort, once it is complete")
+    cohort.add_argument("--max-loss", type=float, default=MAX_LOSS, help="share of the published stays that may go")
     cohort.add_argument("--check-discharge-locations", action="store_true", help="only list the locations")
     cohort.add_argument("--strict", action="store_true", help="drop stays without a discharge location")
     cohort.add_argument("--horizon-days", type=int, default=DIABETES.horizon_days)
@@ -176,6 +230,8 @@ def build_parser() -> ArgumentParser:
     command("warehouse-cohort", _warehouse_cohort, "schema", "out")
 
     features = command("features", _features, "export-dir", "cohort", "gem", "out")
+    features.add_argument("--prefix-rules", help="CSV file of prefix and category, used instead of the code map")
+    features.add_argument("--drug-edits", type=int, default=0, help="also classify names misspelt by so many edits")
     chain = command("chain", _chain, "export-dir", "gem", "out")
     chain.add_argument("--stop-after-cohort", action="store_true", help="leave the features to a later run")
     for options in (features, chain):
@@ -187,6 +243,22 @@ def build_parser() -> ArgumentParser:
 
     command("stage", _stage, "export-dir", "data-dir")
 
+    warehouse = command("warehouse", _warehouse, "schema")
+    warehouse.add_argument("--data-dir", help=f"{_PATHS['data-dir']} to load first")
+    warehouse.add_argument("--tables", nargs="+", choices=SOURCES, default=SOURCES, help="load only these")
+    warehouse.add_argument("--location", help="folder for the tables of a new schema")
+    warehouse.add_argument("--buckets", type=int, help="by default as before, or else the shuffle partitions")
+    warehouse.add_argument("--categories", nargs="+", default=COMORBIDITIES, help="comorbidities to flag")
+
+    releases = command("releases", _releases)
+    releases.add_argument("view", help="a view made by `cohort --publish` or `warehouse`")
+    releases.add_argument("--restore", metavar="RELEASE", help="the release to show from now on")
+
+    sql = command("sql", _sql, "data-dir")
+    sql.add_argument("file", help="statements that each end a line with a semicolon; the last gives the result")
+    sql.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="binds :NAME")
+    sql.add_argument("--out", help="where to write the result")
+
     train = command("train", _train, "features", "model")
     train.add_argument("--classifier", choices=list(CLASSIFIERS), default="logistic_regression")
     train.add_argument("--calibration", choices=list(CALIBRATIONS), default="platt")
@@ -216,6 +288,9 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--model", help=f"{_PATHS['model']}; needed for scoring")
     stream.add_argument("--interval", help="time between batches, such as '5 minutes'; else catch up and stop")
     stream.add_argument("--partitions", type=int, help="partitions of the stream's state; fixed by the first run")
+
+    rewrite = command("rewrite", _rewrite)
+    rewrite.add_argument("tables", nargs="+", metavar="path", help="a table that a stream or a refresh keeps current")
     return parser
 
 
@@ -223,8 +298,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if args.run is _cohort and not (args.out or args.check_discharge_locations):
-        parser.error("cohort needs --out or --check-discharge-locations")
+    if args.run is _cohort and not (args.out or args.publish or args.check_discharge_locations):
+        parser.error("cohort needs --out, --publish or --check-discharge-locations")
     if args.run is _risks and any(len(category) < 2 for category in args.add_category):
         parser.error("--add-category needs a name and at least one prefix")
     if args.run is _stream and args.name == "scoring" and not args.model:
@@ -235,5 +310,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("bounceback").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (ExportError, FileExistsError) as problem:
+    except (ExportError, FileExistsError, FileNotFoundError, ReleaseError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")

@@ -3,23 +3,42 @@
 They save their tables in `output_dir`, or else in a new folder under `spark.checkpoint.dir`.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bounceback.concepts import COMORBIDITIES, LIVER_DISEASE
 from bounceback.jobs.admissions import AdmissionsStore, ingest_deliveries
+from bounceback.jobs.cohort import publish_cohort
+from bounceback.jobs.hindsight import audit_hindsight
 from bounceback.jobs.lab_cleaning import clean_results
 from bounceback.jobs.late_labs import LastValueStore, split_by_filing
+from bounceback.jobs.recovery import recover_misspelt_drugs, with_misspellings_understood, with_prefix_rules
 from bounceback.jobs.refresh import CohortStore, FeatureStore
 from bounceback.jobs.scoring import run_scoring_job, run_training_job
 from bounceback.jobs.staging import write_sample_export
-from bounceback.plans.cohort import eligible_stays
+from bounceback.jobs.warehouse import Warehouse
+from bounceback.operators.stacking import stack
+from bounceback.plans.cohort import eligible_stays, summarize_cohort
+from bounceback.plans.features import attach_blocks, comorbidity_features, compare_features
+from bounceback.plans.medications import summarize_medications
+from bounceback.plans.prefix_rules import rules_from_code_map
 from bounceback.plans.study_data import StudyData
 from bounceback.session import run_concurrently
 from bounceback.sources.deliveries import accepted_stays, parse_deliveries
+from bounceback.sources.records import Records
+from bounceback.storage.releases import Publication, create_schema
 from bounceback.storage.scratch import fresh_folder, materialize
 from bounceback.storage.tables import save_table
 
 
+def _new_schema(spark: SparkSession, output_dir: str | None) -> str:
+    schema = f"bounceback_{uuid.uuid4().hex}"
+    create_schema(spark, schema, output_dir or fresh_folder(spark, "schema"))
+    return schema
+
+
 def demo_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write 100 whole patients as a small CSV export, and count each one's rows in it."""
     folder = output_dir or fresh_folder(spark, "demo")
@@ -90,3 +109,57 @@ def batch_risk_scoring(spark: SparkSession, data_dir: str, output_dir: str | Non
     save_table(StudyData.from_parquet(spark, data_dir).build_features(), features)
     run_training_job(spark, features, model)
     return run_scoring_job(spark, model, features, risks)
+
+
+def hindsight_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the features from what was known at discharge, and show how far later records move each risk."""
+    data, folder = StudyData.from_parquet(spark, data_dir), output_dir or fresh_folder(spark, "hindsight")
+    features, model, rebuilt = (f"{folder}/{name}" for name in ("features", "model", "features_at_discharge"))
+    save_table(data.build_features(), features)
+    run_training_job(spark, features, model)
+    return audit_hindsight(spark, data, features, model, rebuilt)
+
+
+def misspelt_drug_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the misspelt diabetes drug names for review, and give each cohort stay's flags with them understood."""
+    data, folder = StudyData.from_parquet(spark, data_dir), output_dir or fresh_folder(spark, "misspellings")
+    return recover_misspelt_drugs(data.stays, data.prescriptions, f"{folder}/misspelt_names")
+
+
+def recovered_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays whose features change if misspelt drugs are understood and categories go by prefix, liver included."""
+    data = StudyData.from_parquet(spark, data_dir)
+    stays = materialize(data.stays.select("hadm_id"), "stays")
+
+    def features(records: Records) -> DataFrame:
+        flags = comorbidity_features(stays, records, sorted([*COMORBIDITIES, *LIVER_DISEASE]))
+        return attach_blocks(stays, [flags, summarize_medications(stays, records.prescriptions)])
+
+    recovered = with_prefix_rules(with_misspellings_understood(data), rules_from_code_map(data.code_map, LIVER_DISEASE))
+    exact = features(data)
+    changes = compare_features(exact, features(recovered), exact.columns)
+    return changes.where(F.col("changed_columns") != "").select("hadm_id", "changed_columns")
+
+
+def warehouse_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the tables into a new schema, bucketed by stay, and publish the modelling table from those buckets."""
+    warehouse = Warehouse(spark, _new_schema(spark, output_dir))
+    warehouse.load(Records.from_parquet(spark, data_dir))
+    return warehouse.build_features()
+
+
+def republish_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the cohort as a view, publish it again with the deliveries merged in, and summarise both releases."""
+    data, folder = Records.from_parquet(spark, data_dir), output_dir or fresh_folder(spark, "releases")
+    view = Publication(spark, f"{_new_schema(spark, folder)}.cohort")
+    merged, _ = run_concurrently(
+        spark, [lambda: upsert_admissions(spark, data_dir, folder), lambda: publish_cohort(data, view.name)]
+    )
+    publish_cohort(data.replacing(admissions=merged), view.name)
+    current = view.current()
+    return stack(
+        summarize_cohort(spark.table(view.table_name(release))).select(
+            F.lit(number).alias("release_number"), F.lit(release == current).alias("is_current"), "*"
+        )
+        for number, release in enumerate(view.releases(), 1)
+    )

@@ -1,14 +1,27 @@
 """Cohort and feature tables, computed from a folder of Parquet tables with the default definitions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bounceback.concepts import LABEL
+from bounceback.concepts import LABEL, LIVER_DISEASE
+from bounceback.operators.stacking import stack
 from bounceback.plans import cohort, comorbidities, diagnoses, features, history, labs, medications, timelines
+from bounceback.plans.combinations import code_combinations, find_combinations
 from bounceback.plans.demographics import ages_at_admission
+from bounceback.plans.prefix_rules import categorize_by_prefix, rules_from_code_map
 from bounceback.plans.splits import TRAIN, balancing_weight, in_split, label_counts, with_split
 from bounceback.plans.study_data import StudyData
+from bounceback.sql_rules import load_rules
 from bounceback.storage.scratch import materialize
 
+_COHORT_AT_HORIZON = "SELECT :days AS horizon_days, * FROM readmission_cohort(:days)"
+
+
+def _cohort_diagnoses(data: StudyData) -> DataFrame:
+    billed = diagnoses.diagnoses_of(data.stays, data.diagnoses_icd)
+    return diagnoses.with_icd10(billed, diagnoses.best_translations(data.gem))
+
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the cohort and its readmission rate."""
@@ -21,6 +34,12 @@ def all_cause_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.all_cause_labels(data.stays, data.admissions)
 
 
+def sql_cohort_rules(spark: SparkSession, data_dir: str, horizons: Sequence[int] = (30, 90)) -> DataFrame:
+    """The labelled cohort at several horizons, asked for in SQL alone. The rules stay usable by name."""
+    load_rules(spark, StudyData.from_parquet(spark, data_dir), "cohort")
+    return stack(spark.sql(_COHORT_AT_HORIZON, {"days": days}) for days in horizons)
+
+
 def code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one ICD-10 target chosen for each ICD-9 code."""
     return diagnoses.best_translations(StudyData.from_parquet(spark, data_dir).gem)
@@ -28,9 +47,7 @@ def code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def translate_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's diagnoses as ICD-10 codes. Logs how many rows had none."""
-    data = StudyData.from_parquet(spark, data_dir)
-    billed = diagnoses.diagnoses_of(data.stays, data.diagnoses_icd)
-    translated = diagnoses.with_icd10(billed, diagnoses.best_translations(data.gem))
+    translated = _cohort_diagnoses(StudyData.from_parquet(spark, data_dir))
     translated = materialize(translated.drop("normalised_code"), "translated-diagnoses")
     diagnoses.report_unmapped(translated, diagnoses.count_unmapped())
     return diagnoses.drop_unmapped(translated)
@@ -48,6 +65,19 @@ def comorbidity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.comorbidity_features(data.stays, data)
 
 
+def prefix_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort stay's categories by the longest matching code prefix, and those that whole codes would miss."""
+    data = StudyData.from_parquet(spark, data_dir)
+    rules = rules_from_code_map(data.code_map, LIVER_DISEASE)
+    return categorize_by_prefix(_cohort_diagnoses(data), rules, data.code_map, data.comorbidity_rules)
+
+
+def combination_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnoses of several ICD-10 codes that each cohort stay holds, wholly or in part."""
+    data = StudyData.from_parquet(spark, data_dir)
+    return find_combinations(_cohort_diagnoses(data), code_combinations(data.gem))
+
+
 def comorbidity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort stay's number of comorbidities and weighted readmission index."""
     data = StudyData.from_parquet(spark, data_dir)

@@ -10,12 +10,14 @@ import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from bounceback import cli
 from bounceback.session import run_concurrently, temporary_settings
 from bounceback.sources.deliveries import parse_deliveries
 from bounceback.sources.export import ExportError, read_csv, write_csv
-from bounceback.storage import files, keyed_table
+from bounceback.storage import files
 from bounceback.storage.keyed_table import KeyedTable
 from bounceback.storage.scratch import fresh_folder, materialize, scratch_scope
 from bounceback.storage.tables import literal_table, save_table
@@ -203,13 +205,14 @@ def test_keyed_table_applies_upserts_and_deletes_in_order(spark, table):
     assert by_key(at_first, "key", "value") == {1: "a", 2: "b", 3: "c"}
 
 
-def test_keyed_table_ignores_a_write_that_was_not_committed(spark, table, monkeypatch):
-    def crash(*_):
+def test_keyed_table_ignores_a_write_that_was_not_finished(spark, table, monkeypatch):
+    def crash(writer, path):
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(path, "parquet")
         raise ConnectionError
 
     table.upsert(pairs(spark, (1, "a")))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(files, "create_marker", crash)
+        patch.setattr(DataFrameWriter, "parquet", crash)
         table.upsert(pairs(spark, (1, "lost"), (2, "lost")))
     table.upsert(pairs(spark, (3, "c")))
     assert by_key(table.read(), "key", "value") == {1: "a", 3: "c"}
@@ -223,30 +226,42 @@ def test_a_small_batch_meets_a_large_keyed_table_at_the_scan(spark, table):
         assert by_key(matched, "key", "value") == {255: "FF", -1: None}
 
 
-@pytest.fixture
-def by_parity(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PENDING_CHANGES", 2)
-    return KeyedTable(spark, str(tmp_path), {"key": "int", "value": "string"}, ["key"], partition=F.col("key") % 2)
-
-
-def test_keyed_table_compacts_only_the_partitions_that_changed(spark, by_parity):
-    by_parity.replace(pairs(spark, (0, "even"), (1, "odd")))
-    even_files = by_parity.read(["0"]).inputFiles()
-    for number in range(4):
-        by_parity.upsert(pairs(spark, (1 + number % 2 * 2, str(number))))
+def test_scattered_keys_shuffle_only_their_own_rows(spark, table):
+    rows = spark.range(400_000).select(F.col("id").alias("key"), F.hex("id").alias("value"))
+    table.replace(rows)
+    table.upsert(rows.where("key % 2 = 0").withColumn("value", F.lit("new")), delete_where=F.col("key") == 0)
+    wanted = literal_table(spark, zip(range(0, 399_000, 399)), "key int")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        matched = table.matching(wanted)
+        assert sum(support.shuffled_rows(matched)) <= 1_500
+    assert by_key(matched, "key", "value") == {n: f"{n:X}" if n % 2 else "new" for n in range(399, 399_000, 399)}
 
-    assert by_key(by_parity.read(), "key", "value") == {0: "even", 1: "2", 3: "3"}
-    assert by_parity.read(["0"]).inputFiles() == by_parity.matching(pairs(spark, (2, ""))).inputFiles() == even_files
-    assert len(by_parity.superseded_folders()) == 4
-    assert not any(old in path for old in by_parity.superseded_folders() for path in by_parity.read().inputFiles())
 
-
-def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, by_parity):
-    by_parity.replace(spark.range(50_000).select(F.col("id").alias("key"), F.hex("id").alias("value")))
-    snapshot = set(by_parity.read().inputFiles())
+def test_small_changes_are_appended_without_rewriting_the_table(spark, table):
+    table.replace(spark.range(50_000).select(F.col("id").alias("key"), F.hex("id").alias("value")))
+    first_files = set(table.read().inputFiles())
     for change in [(1, "gone"), (3, "old"), (3, "new")]:
-        by_parity.upsert(pairs(spark, change), delete_where=F.col("value") == "gone")
-
-    reopened = KeyedTable(spark, by_parity.path, by_parity.layout, ["key"]).read()
-    assert by_key(reopened.where("key < 4"), "key", "value") == {0: "0", 2: "2", 3: "new"}
-    assert snapshot < set(reopened.inputFiles()) and len(reopened.inputFiles()) == len(snapshot) + 1
+        table.upsert(pairs(spark, change), delete_where=F.col("value") == "gone")
+
+    reopened = KeyedTable.open(spark, table.path)
+    assert (reopened.layout, reopened.keys) == (table.layout, table.keys)
+    assert by_key(reopened.read().where("key < 4"), "key", "value") == {0: "0", 2: "2", 3: "new"}
+    assert first_files < set(reopened.read().inputFiles()) and len(reopened.read().inputFiles()) == len(first_files) + 3
+
+
+def test_a_rewrite_leaves_one_folder_to_read_and_keeps_what_arrived_meanwhile(spark, table, monkeypatch, capsys):
+    table.replace(pairs(spark, (1, "a"), (2, "b")))
+    table.upsert(pairs(spark, (1, "gone"), (3, "c")), delete_where=F.col("value") == "gone")
+    write = DataFrameWriter.parquet
+
+    def write_after_another_batch(writer, path):
+        monkeypatch.undo()
+        table.upsert(pairs(spark, (3, "meanwhile")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_another_batch)
+    cli.main(["rewrite", table.path])
+    expirable = capsys.readouterr().out.split()
+    assert by_key(table.read(), "key", "value") == {2: "b", 3: "meanwhile"}
+    assert len(expirable) == 2 and not any(old in path for old in expirable for path in table.read().inputFiles())
+    assert len(table.rewrite()) == 2 and len(table.read().inputFiles()) == 1 and table.rewrite() == []
