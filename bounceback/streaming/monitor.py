@@ -41,6 +41,8 @@ def calibration_job(risk_scores: DataFrame, cohort: DataFrame, path: str) -> Str
         arrived = materialize(entries.join(narrowed_for(outcomes, entries, ["hadm_id"]), "hadm_id"), "cohort-entries")
         newer = arrived.join(scores.matching(arrived), keys, "left").where(F.col("entry") > F.struct(*_ENTRY))
         scores.upsert(newer.select(*keys, "entry.*", F.col("outcome").alias(LABEL)))
-        quarters.upsert(scores.matching(arrived, keys[:2]).groupBy(*_QUARTER).agg(*figures))
+        touched = materialize(arrived.select(*keys[:2]).distinct(), "touched-quarters")
+        summed = scores.matching(touched, touched.columns).groupBy(*_QUARTER).agg(*figures)
+        quarters.upsert(summed.join(touched, touched.columns, "left_semi"))
 
     return StreamJob(risk_scores, quarters, apply_batch)
