@@ -31,7 +31,7 @@ from bounceback.llm.latent_space import (
     terms_of,
     word_classes,
 )
-from bounceback.llm.leak_checks import ClueTable, Item, LeakRules, coarseness, phrases_of, telltale_words
+from bounceback.llm.leak_checks import ClueFilter, Item, LeakRules, coarseness, phrases_of, telltale_words
 from bounceback.operators.stacking import stack
 
 _LEAKS = "array<struct<item_id: long, cosine: double, lcs_share: double, answer_share: double>>"
@@ -71,7 +71,7 @@ class _Index:
         self._directions, self._owners = space.directions(texts.terms), np.cumsum(changes(texts.owners)) - 1
         self.min_cosine = min(min_cosine, min_cosine * math.sqrt(math.log(len(self._owners) or 1, _FEW_PASSAGES)))
         clues = [item.clues(rules, space.idf) for item in self.items]
-        self._clues = [*map(ClueTable, zip(*clues, strict=True))]
+        self._clues = ClueFilter(clues, rules)
 
         short = np.flatnonzero(self._lengths < PASSAGE_WORDS).tolist()
         telltales = {(word, n) for n in short for clue in clues[n][:2] for word in telltale_words(clue, space.idf)}
@@ -112,9 +112,7 @@ class _Index:
         texts, firsts, lengths = passages.owners[rows], passages.firsts[rows], self._lengths[items]
         starts = np.maximum(firsts - lengths, passages.offsets[texts])
         ends = np.minimum(firsts + STRIDE * (coarseness(lengths) + 1) + lengths, passages.offsets[texts + 1])
-        searched = passages.words, passages.words, phrases_of(passages.words, self.rules.min_words)
-        met = [clues.is_met(words, items, starts, ends) for clues, words in zip(self._clues, searched, strict=True)]
-        return np.stack([texts, items, starts, ends])[:, np.any(met, axis=0)]
+        return np.stack([texts, items, starts, ends])[:, self._clues.may_leak(passages.words, items, starts, ends)]
 
     def _cosine(self, passages: Passages, number: int, start: int, end: int) -> float:
         terms = passages.terms[slice(*np.searchsorted(passages.firsts, [start, end]))]

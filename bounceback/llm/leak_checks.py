@@ -14,8 +14,8 @@ from bounceback.llm.latent_space import PASSAGE_WORDS, STRIDE, terms_of
 _TAKEN_AS_FOUND = 0.6
 # Weights are whole numbers, so that their sums are exact. An answer weighs about this much.
 _ANSWER_WEIGHT = 2**20
-_SLOTS_PER_WORD = 32
-_WORDS_PER_STEP = 2**17
+_SLOTS_PER_WORD = 24
+_WORDS_PER_STEP = 2**15
 
 # The weights of some words or phrases, and how much weight a text must hold.
 Clue = tuple[dict[int, int], int]
@@ -184,25 +184,34 @@ def _commonness(clue: Clue, idf: np.ndarray) -> float:
     return float(np.exp(-_rarities(weights, idf)).sum()) if needed > 0 else math.inf
 
 
-class ClueTable:
-    """One clue per item, hashed into one array. A collision can only overstate a weight, so no leak is lost."""
+class ClueFilter:
+    """All items' `clues`, hashed into arrays. A collision can only overstate a weight, so no leak is lost.
 
-    def __init__(self, clues: list[Clue]):
-        self._needed = np.array([needed for _, needed in clues], np.int64)
-        self._salts = mix(np.arange(1, len(clues) + 1, dtype=np.uint64))
-        words = np.array([word for weights, _ in clues for word in weights], np.uint64)
-        self._weights = np.zeros(2 ** (_SLOTS_PER_WORD * len(words)).bit_length(), np.int32)
-        slots = self._slots(words, np.repeat(self._salts, [len(weights) for weights, _ in clues]))
-        np.maximum.at(self._weights, slots, np.array([w for weights, _ in clues for w in weights.values()], np.int32))
-
-    def _slots(self, words: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        return (words ^ salts).view(np.int64) & (len(self._weights) - 1)
+    Words are hashed together with their item. Shared phrases are so rare that those of all items are counted alike.
+    """
 
-    def is_met(self, words: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Whether each of some stretches of the words, none of them empty, meets the clue of its item."""
-        found = np.zeros(len(items), np.int64)
+    def __init__(self, clues: list[tuple[Clue, Clue, Clue]], rules: LeakRules):
+        self._phrase_length = rules.min_words
+        self._needed = np.array([[needed for _, needed in own] for own in clues], np.int64).reshape(-1, 3).T
+        self._salts = mix(np.arange(1, len(clues) + 1, dtype=np.uint64))
+        size = 2 ** (_SLOTS_PER_WORD * sum(len(phrases) for _, _, (phrases, _) in clues)).bit_length()
+        self._weights, self._is_phrase = np.zeros((2, size), np.int32), np.zeros(size, bool)
+        for salt, (*on_words, (phrases, _)) in zip(self._salts, clues, strict=True):
+            self._is_phrase[self._slots(np.fromiter(phrases, np.uint64))] = True
+            for table, (weights, _) in zip(self._weights, on_words, strict=True):
+                slots = self._slots(np.fromiter(weights, np.uint64) ^ salt)
+                np.maximum.at(table, slots, np.fromiter(weights.values(), np.int32))
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self._is_phrase) - 1)
+
+    def may_leak(self, words: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each of some stretches of the words, none of them empty, meets a clue of its item."""
+        phrases_before = offsets_of(self._is_phrase.take(self._slots(phrases_of(words, self._phrase_length))))
+        met = phrases_before[ends] - phrases_before[starts] >= self._needed[2, items]
         for part in slices_of(ends - starts, _WORDS_PER_STEP):
-            sizes = ends[part] - starts[part]
-            slots = self._slots(words.take(ranges(starts[part], sizes)), np.repeat(self._salts[items[part]], sizes))
-            found[part] = np.add.reduceat(self._weights.take(slots), offsets_of(sizes)[:-1], dtype=np.int64)
-        return found >= self._needed[items]
+            sizes, own = ends[part] - starts[part], items[part]
+            slots = self._slots(words.take(ranges(starts[part], sizes)) ^ np.repeat(self._salts[own], sizes))
+            for weights, needed in zip(self._weights, self._needed[:2], strict=True):
+                met[part] |= np.add.reduceat(weights.take(slots), offsets_of(sizes)[:-1], dtype=np.int64) >= needed[own]
+        return met

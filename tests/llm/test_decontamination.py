@@ -175,7 +175,7 @@ def test_a_short_item_counts_as_a_whole_phrase_unless_chance_explains_it(spark):
 
 def test_a_question_stem_alone_is_clean(spark):
     stem, preamble = "which of the following is not", "read the text below and then pick the one answer that fits best"
-    items = [(7, f"{stem} a prime number"), (8, f"{stem} a mammal"), (9, f"{preamble} {prose(9, 5)}")]
+    items = [(7, f"{stem} a prime number"), (8, f"{stem} a mammal"), (9, f"{preamble} why do comets grow tails")]
     rows = [(n, f"{prose(n, 20)} {stem} {prose(-n, 20)} {preamble}") for n in range(10, 60)]
     found = find_leaks(documents(spark, [*rows, (1, f"{prose(1)} {items[2][1]}")]), items_table(spark, items))
     assert leaked_items(found.where("size(leaks) > 0")) == {1: [9]}
