@@ -171,8 +171,19 @@ def _log_count_ratios(examples: DataFrame, clean: int, toxic: int) -> DataFrame:
     return scored.where(F.col("evidence") > _SIGNIFICANT).drop("evidence")
 
 
+def _pack(places: np.ndarray) -> bytes:
+    """Rising numbers as their gaps, in as few bytes each as the widest needs, after one byte that says how many."""
+    gaps = np.diff(places, prepend=0)
+    gaps = gaps.astype(np.min_scalar_type(gaps.max(initial=0)))
+    return bytes([gaps.itemsize]) + gaps.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed[1:], f"u{packed[0]}").astype(np.int64).cumsum()
+
+
 def _sparse_rows(examples: DataFrame, features: np.ndarray) -> DataFrame:
-    """A saved table with each example's label and the `places` of its features among the chosen ones."""
+    """A saved table with each example's label and the packed `places` of its features among the chosen ones."""
 
     @F.arrow_udf("binary")
     def places_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -181,7 +192,7 @@ def _sparse_rows(examples: DataFrame, features: np.ndarray) -> DataFrame:
             for chunk in chunks(texts, _CHUNK_BYTES):
                 owners, places = find(chunk)
                 rows = np.split(places, np.searchsorted(owners, np.arange(1, len(chunk))))
-                yield pa.array([row.tobytes() for row in rows], pa.binary())
+                yield pa.array(map(_pack, rows), pa.binary())
 
     rows = examples.select(places_of("text").alias("places"), F.col("toxic").cast("int"))
     return checkpoint_table(rows, "toxicity-rows").coalesce(_FIT_TASKS)
@@ -194,12 +205,13 @@ def _penalised_loss(rows: DataFrame, ratios: np.ndarray, penalty: float, point:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(len(effects) + 2)
         for batch in batches:
-            sizes, targets = pc.binary_length(batch["places"]).to_numpy() // 4, batch["toxic"].to_numpy()
-            places = np.frombuffer(b"".join(batch["places"].to_pylist()), np.int32)
-            margins = np.bincount(np.repeat(np.arange(len(sizes)), sizes), effects[places], len(sizes)) + point[-1]
-            exact = _sigmoid(margins) - targets, np.logaddexp(0.0, margins) - targets * margins
-            errors, losses = np.round(np.array(exact) / _QUANTUM) * _QUANTUM
-            sums += np.append(np.bincount(places, np.repeat(errors, sizes), len(effects)), [errors.sum(), losses.sum()])
+            for packed, target in zip(batch["places"], batch["toxic"].to_pylist(), strict=True):
+                places = _unpack(packed.as_py())
+                margin = effects.take(places).sum() + point[-1]
+                exact = _sigmoid(margin) - target, np.logaddexp(0.0, margin) - target * margin
+                error, loss = (round(value / _QUANTUM) * _QUANTUM for value in exact)
+                np.add.at(sums, places, error)
+                sums[-2:] += error, loss
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     sums = sum(np.frombuffer(part) for (part,) in rows.mapInArrow(add_up, "sums binary").collect())
