@@ -6,6 +6,7 @@ digests are shuffled, and none of them holds more than a small part of one task'
 
 Texts are equal if their bytes are, and null counts as empty. The largest `doc_id` wins, and a null id loses to
 any other. Of rows that tie, such as repeated ones, exactly one stays. An empty table gives an empty result.
+A very long text is hashed whole.
 """
 
 import math

@@ -253,6 +253,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     model's confidence in it. Only the text is read, so repeated rows agree and ids may be null. A text that is
     null or has no letter, and every text under a model without languages, gets `und`, score 0 and no spans.
     An empty table gives an empty result.
+    A very long text is labelled whole by one Python worker, at about 50 bytes a character.
     """
     shared = Shared(docs.sparkSession, model)
     chunk_bytes = _SCORES_PER_CHUNK // max(4, len(model.languages))

@@ -116,6 +116,7 @@ def find_pii(docs: DataFrame, tagger: Weights | None) -> DataFrame:
     All spans of `rule_spans` are reported, and those of the tagger that overlap none of them; without a tagger,
     only the first. Only the whole text is read, so repeated rows agree and ids may be null. Null and empty texts
     have no spans, and an empty table gives an empty result.
+    A very long text is tagged whole, window by window, by one Python worker.
     """
 
     @F.arrow_udf(SPANS)

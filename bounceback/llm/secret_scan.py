@@ -179,6 +179,7 @@ def scan_secrets(
     log-likelihood ratio reaches both thresholds, unless the span before it already covers it. Only the text is
     read, so repeated rows agree and ids may be null. Null and empty texts have no spans, and an empty table gives
     an empty result.
+    A very long text is scanned whole, by one task in the JVM.
     """
 
     def has_long_value(match: Column) -> Column:

@@ -55,6 +55,7 @@ def assign_shards(docs: DataFrame, shards: int | Sequence[int], table_size: int
     `shards` is a count, or the numbers of the shards in service. Keep `table_size` the same when they change.
     A row is placed by its `doc_id`, so copies of a text spread evenly and repeated ids stay together. Without
     an id it is placed by its text, null counting as empty. An empty table gives an empty result.
+    A very long text lies whole in one shard.
     """
     owners = fill_table(range(shards) if isinstance(shards, int) else shards, table_size)
     slot, shard = unused_name(docs, "slot"), unused_name(docs, "shard")

@@ -7,6 +7,7 @@ only where work is done: every pair within the distance is found.
 
 A text without words, or a null one, has fingerprint zero and is linked like any other. Rows are grouped by
 their text alone, so ids may repeat or be null. An empty table gives an empty result.
+A very long text is fingerprinted whole by one Python worker.
 """
 
 import math

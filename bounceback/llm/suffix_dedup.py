@@ -121,6 +121,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, frequent_from:
     A null text counts as empty, and a text under `min_length` is kept. Ids may be null or repeat; each row is an
     occurrence, so a repeated row loses everything. An empty table gives an empty result. `frequent_from`, the
     segments from which an anchor is dealt again, steers only where the work is done.
+    A very long text is searched whole, like any other.
     """
     if min_length < 1:
         raise ValueError("A repeat must be at least one byte long")
