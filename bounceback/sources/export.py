@@ -20,7 +20,7 @@ from bounceback.sources.records import Records
 from bounceback.sources.schemas import OPTIONAL_COLUMNS, TABLES
 from bounceback.storage import files
 from bounceback.storage.sizes import is_small
-from bounceback.storage.tables import ddl, ensure_replaceable
+from bounceback.storage.tables import ddl, write_replacing
 
 _READ_OPTIONS = {
     "header": True,
@@ -121,9 +121,8 @@ def open_export(
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write gzip CSV parts from which `read_csv` recovers every value, replacing earlier output."""
-    ensure_replaceable(table.sparkSession, path)
     text = table.select(*[F.col(name).cast("string") for name in table.columns])
-    text.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    write_replacing(text, path, "csv", _WRITE_OPTIONS)
 
 
 def write_export(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str) -> None:

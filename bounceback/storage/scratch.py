@@ -9,10 +9,14 @@ from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bounceback.storage import files
 from bounceback.storage.sizes import is_small
 
+# `monotonically_increasing_id` numbers a partition's rows in this many low bits, and the partition above them.
+_ROW_BITS = 33
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -65,6 +69,15 @@ def materialize_if_large(table: DataFrame, purpose: str) -> DataFrame:
     return table if is_small(table) else materialize(table, purpose)
 
 
+def materialize_in_order(table: DataFrame, purpose: str) -> DataFrame:
+    """As `materialize`, but one shuffle gives the copy the table's own partitions and the order of their rows."""
+    place = "_place".ljust(max(map(len, table.columns)) + 1, "_")
+    saved = materialize(table.withColumn(place, F.monotonically_increasing_id()), purpose)
+    partition = F.shiftright(place, _ROW_BITS).cast("int")
+    last = saved.agg(F.max(partition)).first()[0] or 0
+    return saved.repartitionById(last + 1, partition).sortWithinPartitions(place).drop(place)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the tables materialized within the block when it ends, so that a stream doesn't pile them up."""

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bounceback.storage import files
+from bounceback.storage.scratch import materialize_in_order, scratch_scope
 
 # Column names with their Spark SQL types.
 Layout = Mapping[str, str]
@@ -27,10 +28,22 @@ def ensure_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an earlier output")
 
 
+def write_replacing(table: DataFrame, path: str, file_format: str, options: Mapping[str, object]) -> None:
+    """Write a table, creating folders. Earlier output is given up only when all new rows are computed and stored.
+
+    So a bad input or a failed job leaves it as it was, and a table may be made from the output that it replaces. It
+    is missing only while the finished rows are copied; readers that cannot wait for that need `storage.releases`.
+    """
+    spark = table.sparkSession
+    ensure_replaceable(spark, path)
+    with scratch_scope(spark):
+        rows = materialize_in_order(table, "replacement") if files.list_names(spark, path) else table
+        rows.write.mode("overwrite").format(file_format).options(**options).save(path)
+
+
 def save_table(table: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Write Parquet, creating folders and replacing earlier output, and return the saved rows."""
-    ensure_replaceable(table.sparkSession, path)
-    table.write.mode("overwrite").options(**(options or {})).parquet(path)
+    """Write Parquet by `write_replacing`, and return the saved rows."""
+    write_replacing(table, path, "parquet", options or {})
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
