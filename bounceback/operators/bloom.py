@@ -45,23 +45,47 @@ def filter_rows(wanted: DataFrame) -> int:
     return min(most_rows, max(1, math.ceil(n_keys / _KEYS_PER_ROW)))
 
 
+def _keys_like(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The wanted keys in the facts' types, since equal values of different types hash differently."""
+    return wanted.select(*[F.col(key).try_cast(facts.schema[key].dataType).alias(key) for key in keys])
+
+
+def _build(facts: DataFrame, wanted: DataFrame, keys: Sequence[str], n_rows: int) -> tuple[DataFrame, Column]:
+    """The filter of the wanted keys, and the join condition under which it lets a fact pass."""
+    row, bits = _address([F.col(key) for key in keys], n_rows)
+    masks = [F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)) for bit in bits]
+    bloom = wanted.groupBy(row.alias("row")).agg(*[mask.alias(f"word{number}") for number, mask in enumerate(masks)])
+
+    row, bits = _address([facts[key] for key in keys], n_rows)
+    all_set = all_of(F.getbit(bloom[f"word{number}"], bit) == 1 for number, bit in enumerate(bits))
+    return F.broadcast(bloom), (bloom["row"] == row) & all_set
+
+
 def prefilter(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All facts whose keys are in the saved table `wanted`, and few others. The facts are not shuffled.
 
     They are returned as they are where a filter is no gain: if they are small, if the keys themselves fit a
     broadcast, or if there are too many of those for `BLOOM_FILTER_BYTES`.
     """
-    # Equal values of different types hash differently.
-    wanted = wanted.select(*[F.col(key).try_cast(facts.schema[key].dataType).alias(key) for key in keys])
+    wanted = _keys_like(facts, wanted, keys)
     if is_small(facts) or fits_broadcast(wanted) or not (n_rows := filter_rows(wanted)):
         return facts
-    row, bits = _address([F.col(key) for key in keys], n_rows)
-    masks = [F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)) for bit in bits]
-    bloom = wanted.groupBy(row.alias("row")).agg(*[mask.alias(f"word{number}") for number, mask in enumerate(masks)])
+    return facts.dropna(subset=keys).join(*_build(facts, wanted, keys, n_rows), "left_semi")
 
-    row, bits = _address([facts[key] for key in keys], n_rows)
-    all_set = all_of(F.getbit(bloom[f"word{number}"], bit) == 1 for number, bit in enumerate(bits))
-    return facts.dropna(subset=keys).join(F.broadcast(bloom), (bloom["row"] == row) & all_set, "left_semi")
+
+def split_by_keys(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The facts whose keys may be in the saved table `wanted`, and all the others. Neither part is shuffled.
+
+    The split is exact if the keys fit a broadcast. If they are too many even for a filter, every fact may match.
+    """
+    wanted = _keys_like(facts, wanted, keys)
+    if fits_broadcast(wanted):
+        sieve = F.broadcast(wanted), all_of(facts[key] == wanted[key] for key in keys)
+    elif n_rows := filter_rows(wanted):
+        sieve = _build(facts, wanted, keys, n_rows)
+    else:
+        return facts, facts.limit(0)
+    return facts.join(*sieve, "left_semi"), facts.join(*sieve, "left_anti")
 
 
 def join_selective(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from bounceback.operators.bloom import BLOOM_FILTER_BYTES, filter_rows, join_selective, prefilter
+from bounceback.operators.bloom import BLOOM_FILTER_BYTES, filter_rows, join_selective, prefilter, split_by_keys
 from bounceback.plans.diagnoses import diagnoses_of
 from bounceback.plans.features import comorbidity_features
 from bounceback.plans.labs import last_values
@@ -40,6 +40,17 @@ def test_no_wanted_key_is_lost_and_few_others_pass(spark, n_bytes, most_wrong):
     assert passed[False] < most_wrong * 180_000
 
 
+@pytest.mark.parametrize(("settings", "most"), [({}, 1_000), (filters_of(10**6), 1_100), (filters_of(0), 10_000)])
+def test_a_split_loses_no_row_and_shuffles_no_fact(spark, settings, most):
+    facts, wanted = spark.range(10_000).selectExpr("nullif(id, 7) AS id"), spark.range(0, 10_000, 10)
+    with temporary_settings(spark, settings):
+        parts = split_by_keys(facts, wanted, ["id"])
+        suspects, others = ([row.id for row in part.collect()] for part in parts)
+        assert not shuffled_rows(parts[1], "id")
+    assert set(range(0, 10_000, 10)) <= set(suspects) and len(suspects) <= most
+    assert len(suspects + others) == len(set(suspects + others)) == 10_000
+
+
 def test_a_filter_is_left_out_where_it_is_no_gain(spark):
     facts, wanted = spark.range(10**7), spark.range(20_000)
     assert prefilter(facts, wanted, ["id"]) is facts
