@@ -138,6 +138,13 @@ def test_the_query_keeps_every_rule_span_and_leaves_plain_prose_alone(spark, dat
         assert not listed or re.search("[0-9]{2}|@", sample_texts[doc_id])
 
 
+def test_the_query_adds_a_value_that_only_the_tagger_can_find(spark, sample_texts, tmp_path):
+    planted = -1, "Thein of the reha kim.31[at]mail2.example.com and onth erin."
+    documents(spark, [*sample_texts.items(), planted]).write.parquet(f"{tmp_path}/documents.parquet")
+    row = pii_findings(spark, str(tmp_path)).where("doc_id = -1").first()
+    assert (row.n_email, row.spans) == (0, "email:18:45")
+
+
 def test_broken_labels_are_ignored(spark):
     broken = [None, ("ip", None, 3, True), ("ip", 2, 99, True), ("name", 0, 2, True), (None, 0, 2, True)]
     labelled = literal_table(spark, [("text", broken), ("text", None), (None, [])], f"text string, pii {SPANS}")

@@ -50,6 +50,14 @@ def test_the_query_reports_the_rules_matches_and_runs_no_python(spark, data_dir,
     assert not re.search("Python|InPandas|InArrow|Exchange", physical_plan(found))
 
 
+def test_the_query_adds_a_key_that_only_the_model_can_find(spark, sample_texts, tmp_path):
+    key = "".join(random.Random(2).choices(string.ascii_letters + string.digits, k=40))
+    documents(spark, [*sample_texts.items(), (-1, f"use {key} here")]).write.parquet(f"{tmp_path}/documents.parquet")
+    row = secret_findings(spark, str(tmp_path)).where("doc_id = -1").first()
+    assert (row.n_assign, row.n_access, row.n_hex) == (0, 0, 0)
+    assert row.spans.split(":")[1:] == ["4", "44"]
+
+
 def test_rule_spans_on_a_soup_of_fragments(spark, model):
     chance = random.Random(0)
     fragments = ["token", "PassWd", "api_key", "APIKEY", "ſecret", "=", ":", " ", '"', "'", "\n", "AKIA", "😀", "é"]
