@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bounceback.llm.arrays import mix
 from bounceback.llm.corpus import checkpoint_table
+from bounceback.operators.skew import join_skewed
 
 LABELS = "node long, label long"
 LINKS_PER_TASK = 1_000_000
@@ -82,6 +83,6 @@ def merge_components(labels: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     merged = rounds.pop()
     for earlier in reversed(rounds):
         later = merged.select(F.col("node").alias("label"), F.col("label").alias("root"))
-        relabelled = earlier.join(later, "label", "left").select("node", F.coalesce("root", "label").alias("label"))
-        merged = checkpoint_table(relabelled, "components")
+        joined = join_skewed(earlier, later, ["label"], "left")
+        merged = checkpoint_table(joined.select("node", F.coalesce("root", "label").alias("label")), "components")
     return merged
