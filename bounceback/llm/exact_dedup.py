@@ -20,19 +20,36 @@ from bounceback.operators.skew import shuffle_partitions
 # The number of counters bounds the broadcast, at 48 bytes each.
 MIN_COUNTERS = 1_024
 MAX_COUNTERS = 2**18
-_COUNTERS_PER_TASK = 4
+_COUNTERS_PER_TASK = 12
 _MERGE_FAN_IN = 16
+# Spark's sketch lowers all its counters by their median when it is full. It has this many for each one asked for,
+# and then errs by at most this many times the rows per counter.
+_SKETCH_SURPLUS = 3
+_SKETCH_ERROR = 2.625
+
+
+def _sketches(items: DataFrame, column: str, counters: int, width: int) -> DataFrame:
+    """Lower bounds on the counts of frequent values, in `width` summaries. A task sends one sketch and no rows."""
+    size = F.lit(_SKETCH_SURPLUS * max(counters, MIN_COUNTERS))
+    sketches = items.select((F.spark_partition_id() % width).alias("summary"), column).groupBy("summary")
+    sketches = sketches.agg(
+        F.call_function("approx_top_k", F.col(column), size, size).alias("top"),
+        F.floor(_SKETCH_ERROR * F.count("*") / size).alias("error"),
+    )
+    estimates = sketches.select("summary", "error", F.inline("top"))
+    weights = estimates.select("summary", F.col("item").alias(column), F.expr("count - error").alias("weight"))
+    return weights.where(F.col("weight") > 0)
 
 
 def misra_gries(items: DataFrame, column: str, counters: int, fan_in: int = _MERGE_FAN_IN) -> DataFrame:
-    """At most `counters` values of a column, among them all that fill over 1 / (counters + 1) of the rows.
+    """At most `counters` numbers or texts of a column, among them all that fill over 3 / counters of the rows.
 
-    `weight` undercounts a value's rows by at most that share. The rows are dealt in turn to one summary per task,
-    whatever their values, and these are merged in a tree as in Agarwal et al., "Mergeable Summaries" (2012).
+    `weight` undercounts a value's rows by at most that share, and by 1 / (counters + 1) if no sketch fills up. Each
+    task summarises the rows that it reads in Spark's Misra-Gries sketch, and the summaries are merged in a tree as in
+    Agarwal et al., "Mergeable Summaries" (2012).
     """
-    width = shuffle_partitions(items.sparkSession)
-    turn = (F.monotonically_increasing_id() % width).alias("summary")
-    summaries = _add_and_decrement(items.select(turn, column, F.lit(1).alias("weight")), column, counters)
+    width = math.ceil(shuffle_partitions(items.sparkSession) / fan_in)
+    summaries = _add_and_decrement(_sketches(items, column, counters, width), column, counters)
     while width > 1:
         width = math.ceil(width / fan_in)
         summaries = _add_and_decrement(summaries.withColumn("summary", F.col("summary") % width), column, counters)
@@ -57,9 +74,9 @@ def frequent_winners(digests: DataFrame, counters: int | None = None) -> DataFra
     """The exact `group_size` and `keep_id` of each repeated digest that Misra-Gries reports."""
     by_tasks = _COUNTERS_PER_TASK * shuffle_partitions(digests.sparkSession)
     counters = min(counters or max(MIN_COUNTERS, by_tasks), MAX_COUNTERS)
-    candidates = misra_gries(digests, "digest", counters)
+    hashed = digests.withColumn("hash", F.xxhash64("digest"))
     recount = (
-        digests.join(F.broadcast(candidates), "digest", "left_semi")
+        hashed.join(F.broadcast(misra_gries(hashed, "hash", counters)), "hash", "left_semi")
         .groupBy("digest")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )

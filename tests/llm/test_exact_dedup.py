@@ -13,7 +13,7 @@ from bounceback.llm.queries import exact_duplicates
 from bounceback.llm.statements import EXACT_DUPLICATES
 from bounceback.storage.tables import literal_table
 from tests.llm.corpora import ODD_ROWS, assert_columns_untouched, bag, documents, prose
-from tests.support import assert_same_rows, by_key, physical_plan
+from tests.support import assert_same_rows, by_key, physical_plan, shuffled_rows
 
 
 def expected_groups(rows):
@@ -46,6 +46,16 @@ def test_summaries_miss_no_frequent_value_and_undercount_within_the_bound(spark,
     assert all(0 <= count - weights.get(value, 0) <= len(values) / (counters + 1) for value, count in counts.items())
 
 
+def test_full_sketches_keep_their_bound_and_shuffle_few_rows(spark):
+    table = spark.range(0, 200_000, 1, 5).selectExpr("if(id % 4 = 0, -(id % 200), id) AS value")
+    summary = misra_gries(table, "value", 1_024, fan_in=2)
+    weights = by_key(summary, "value", "weight")
+
+    assert set(weights) == set(range(0, -200, -4))
+    assert all(0 <= 1_000 - weight <= 3 * 200_000 / 1_024 for weight in weights.values())
+    assert sum(shuffled_rows(summary)) < 2_000
+
+
 @pytest.mark.parametrize("counters", [1, 4, 1_000])
 def test_results_do_not_depend_on_which_texts_count_as_frequent(spark, counters):
     rows = [(n, "everywhere" if n % 3 else f"text {n % 50}") for n in range(300)]
