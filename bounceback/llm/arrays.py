@@ -14,6 +14,7 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # Unicode assigns no letters or digits from here on.
 CODE_POINTS = 0x40000
 _SURROGATES = slice(0xD800, 0xE000)
+_HASHED_PER_STEP = 2**18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -103,10 +104,13 @@ class Characters:
         return np.diff(np.searchsorted(positions, self.offsets))
 
     def hash_words(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit polynomial hash of each of the given ranges."""
-        if not len(starts):
-            return np.zeros(0, np.uint64)
-        lengths = ends - starts
+        """A 64-bit polynomial hash of each of the given ranges. A long text is worked through in stretches."""
+        lengths, hashes = ends - starts, np.empty(len(starts), np.uint64)
+        for stretch in slices_of(lengths, _HASHED_PER_STEP):
+            hashes[stretch] = self._hash(starts[stretch], lengths[stretch])
+        return hashes
+
+    def _hash(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         offsets = offsets_of(lengths)
         places = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
         terms = mix(np.arange(1, lengths.max() + 1, dtype=np.uint64))[places]
