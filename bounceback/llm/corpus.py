@@ -9,8 +9,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bounceback.operators.bloom import split_by_keys
 from bounceback.session import temporary_settings
 from bounceback.storage.scratch import materialize
+from bounceback.storage.sizes import is_small
 
 Value = TypeVar("Value")
 
@@ -92,3 +94,18 @@ def checkpoint_table(table: DataFrame, purpose: str) -> DataFrame:
     """As `materialize`, but compressed harder, and the shuffle files that led to the table are released at once."""
     with temporary_settings(table.sparkSession, _FRUGAL_WITH_DISK):
         return materialize(table, purpose)
+
+
+def drop_losers(table: DataFrame, losers: DataFrame, keys: list[str]) -> DataFrame:
+    """The table without the rows that `losers` names by `keys`, but for one row of each key that is `tied`.
+
+    A key is tied if its rows lost only to another row of the same key. Keys are never null, and any that repeats
+    must be among the losers. Rows that the losers' keys, or a Bloom filter of them, rule out are not shuffled.
+    """
+    losers = checkpoint_table(losers.select(*keys, "tied").distinct(), "losers")
+    suspects, others = split_by_keys(table, losers, keys)
+    if is_small(losers):
+        survivors = first_per_group(suspects.join(F.broadcast(losers.where("tied")), keys, "left_semi"), keys)
+    else:
+        survivors = first_per_group(suspects, keys).join(losers.where("NOT tied"), keys, "left_anti")
+    return others.unionByName(survivors)

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bounceback.llm.corpus import checkpoint_table, first_per_group, unused_name, whole_text
+from bounceback.llm.corpus import checkpoint_table, drop_losers, unused_name, whole_text
 from bounceback.operators.skew import shuffle_partitions
 
 # The number of counters bounds the broadcast, at 48 bytes each.
@@ -91,13 +91,9 @@ def _digest_table(docs: DataFrame) -> DataFrame:
     return checkpoint_table(docs.select("doc_id", _digest().alias("digest")), "digests")
 
 
-def group_exact_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
-    """For every row: `doc_id`, the `keep_id` that stays for it, `group_size`, `kept` and the SHA-256 `digest`.
-
-    Other columns are ignored. `counters` steers only where the work is done, and defaults to a few per task.
-    """
-    digests = _digest_table(docs)
-    looked_up = digests.join(F.broadcast(frequent_winners(digests, counters)), "digest", "left")
+def _verdicts(digests: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `group_exact_copies`: those that lose to a frequent winner's id, and all others."""
+    looked_up = digests.join(F.broadcast(winners), "digest", "left")
     frequent = looked_up.where(F.col("group_size").isNotNull())
     wins = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     group = Window.partitionBy("digest")
@@ -109,7 +105,17 @@ def group_exact_copies(docs: DataFrame, counters: int | None = None) -> DataFram
         "digest",
     )
     beaten = frequent.where(~wins).withColumn("kept", F.lit(False))
-    return rare.unionByName(beaten).unionByName(_winning_rows(frequent.where(wins)))
+    return beaten, rare.unionByName(_winning_rows(frequent.where(wins)))
+
+
+def group_exact_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
+    """For every row: `doc_id`, the `keep_id` that stays for it, `group_size`, `kept` and the SHA-256 `digest`.
+
+    Other columns are ignored. `counters` steers only where the work is done, and defaults to a few per task.
+    """
+    digests = _digest_table(docs)
+    beaten, others = _verdicts(digests, frequent_winners(digests, counters))
+    return others.unionByName(beaten)
 
 
 def _winning_rows(winners: DataFrame, block: int = 100_000) -> DataFrame:
@@ -124,14 +130,15 @@ def _winning_rows(winners: DataFrame, block: int = 100_000) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """The winning row of every distinct text, with all its columns unchanged.
 
-    The losing copies of frequent texts are removed before the shuffle.
+    Ids and digests decide. The losing copies of frequent texts are removed where they are read, and the other losers
+    by `drop_losers`, so that texts without a copy need not be shuffled.
     """
-    digest, keep_id = unused_name(docs, "digest"), unused_name(docs, "keep_id")
-    winners = frequent_winners(_digest_table(docs), counters)
-    winners = winners.select(F.col("digest").alias(digest), F.col("keep_id").alias(keep_id))
-    contenders = (
-        docs.withColumn(digest, _digest())
-        .join(F.broadcast(winners), digest, "left")
-        .where(F.col(keep_id).isNull() | (F.col("doc_id") == F.col(keep_id)))
+    digests, key = _digest_table(docs), unused_name(docs, "key")
+    winners = frequent_winners(digests, counters)
+    _, others = _verdicts(digests, winners)
+    losers = others.where(~F.col("kept")).select(
+        F.struct("doc_id", "digest").alias(key), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("tied")
     )
-    return first_per_group(contenders.drop(keep_id), [digest], F.desc_nulls_last("doc_id")).drop(digest)
+    keyed = docs.withColumn(key, F.struct("doc_id", _digest()).cast(digests.schema))
+    beaten = (keyed[key]["digest"] == winners["digest"]) & ~keyed["doc_id"].eqNullSafe(winners["keep_id"])
+    return drop_losers(keyed.join(F.broadcast(winners), beaten, "left_anti"), losers, [key]).drop(key)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.llm.components import LABELS, Forest, merge_components
-from bounceback.llm.corpus import Shared, checkpoint_table, first_per_group, row_identity, whole_text
+from bounceback.llm.corpus import Shared, checkpoint_table, drop_losers, row_identity, whole_text
 from bounceback.llm.vantage_tree import (
     LEAF_SIZE,
     NO_POINTS,
@@ -172,10 +172,17 @@ def group_near_copies(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, shard_size: int | None = None
 ) -> DataFrame:
-    """One row of each component, with all its columns unchanged: that of the smallest id, null ids coming last."""
+    """One row of each component, with all its columns unchanged: that of the smallest id, null ids coming last.
+
+    Ids and fingerprints decide, and `drop_losers` spares the texts without a near copy a shuffle.
+    """
     identity = row_identity(docs)
     keyed = docs.withColumns(identity)
     labelled = link_fingerprints(_fingerprint_table(keyed, shingle_words, *identity), max_distance, shard_size)
-    firsts = labelled.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull(), *identity)).alias("first"))
-    winners = checkpoint_table(firsts.select(*(F.col("first")[key].alias(key) for key in identity)), "near-winners")
-    return first_per_group(keyed, list(identity)).join(winners, list(identity), "left_semi").drop(*identity)
+    place = F.struct(F.col("doc_id").isNull().alias("last"), *identity)
+    ranked = checkpoint_table(labelled.select("label", place.alias("place")), "ranked-fingerprints")
+    groups = ranked.groupBy("label").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    groups = checkpoint_table(groups.where(F.col("size") > 1).drop("size"), "near-winners")
+    members = join_skewed(ranked, groups, ["label"]).groupBy("place", F.expr("place = first").alias("tied")).count()
+    losers = members.where(~F.col("tied") | (F.col("count") > 1)).select("place.*", "tied")
+    return drop_losers(keyed, losers, list(identity)).drop(*identity)

@@ -11,9 +11,11 @@ import pytest
 from bounceback.llm.exact_dedup import drop_exact_copies, group_exact_copies, misra_gries
 from bounceback.llm.queries import exact_duplicates
 from bounceback.llm.statements import EXACT_DUPLICATES
+from bounceback.operators.bloom import BLOOM_FILTER_BYTES
+from bounceback.session import temporary_settings
 from bounceback.storage.tables import literal_table
 from tests.llm.corpora import ODD_ROWS, assert_columns_untouched, bag, documents, prose
-from tests.support import assert_same_rows, by_key, physical_plan, shuffled_rows
+from tests.support import AS_IF_LARGE, assert_same_rows, by_key, physical_plan, shuffled_rows
 
 
 def expected_groups(rows):
@@ -73,11 +75,22 @@ def test_a_row_repeated_very_often_stays_once(spark):
 
 def test_frequent_copies_are_removed_before_the_shuffle(spark):
     docs = spark.range(100).selectExpr("id AS doc_id", "string(id % 2) AS text")
-    plan = physical_plan(drop_exact_copies(docs))
-    assert re.search(r"(?s)Exchange hashpartitioning\(_digest.*Filter \(isnull\(_keep_id.*BroadcastHashJoin", plan)
+    kept = drop_exact_copies(docs)
+    assert bag(kept) == {(98, "0"): 1, (99, "1"): 1}
+    assert not any(shuffled_rows(kept))
+    assert not re.search("Python|InPandas|InArrow", physical_plan(kept))
 
 
-def test_odd_rows(odd):
+@pytest.mark.parametrize(("filter_bytes", "most_shuffled"), [(8_000, 150), (0, 2_100)])
+def test_only_suspects_are_shuffled_if_the_losers_fit_a_bloom_filter(spark, filter_bytes, most_shuffled):
+    docs = spark.range(2_100).selectExpr("id AS doc_id", "string(id % 2000) AS text")
+    with temporary_settings(spark, AS_IF_LARGE | {BLOOM_FILTER_BYTES: str(filter_bytes)}):
+        kept = drop_exact_copies(docs, counters=1)
+        assert set(by_key(kept, "doc_id")) == set(range(100, 2_100))
+        assert max(shuffled_rows(kept)) <= most_shuffled
+
+
+def test_odd_rows(odd, either_size):
     assert bag(group_exact_copies(odd), "doc_id", "keep_id", "group_size", "kept") == expected_groups(ODD_ROWS)
     kept = drop_exact_copies(odd)
     assert Counter(ODD_ROWS) - bag(kept, "doc_id", "text") == Counter(

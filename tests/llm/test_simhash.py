@@ -12,7 +12,7 @@ from bounceback.llm.simhash import drop_near_copies, fingerprint, group_near_cop
 from bounceback.llm.vantage_tree import LEAF_SIZE, NO_VISITORS, bits_per_node, build_tree, close_pairs, descend
 from bounceback.storage.tables import literal_table
 from tests.llm.corpora import ODD_ROWS, assert_columns_untouched, bag, documents, prose
-from tests.support import by_key
+from tests.support import by_key, shuffled_rows
 
 
 def plain_fingerprint(text):
@@ -103,7 +103,14 @@ def test_one_document_of_a_large_group_of_near_copies_stays(spark, as_if_large):
     assert set(by_key(drop_near_copies(documents(spark, rows)), "doc_id")) == {1, *range(0, 60, 2)}
 
 
-def test_odd_rows(odd):
+def test_no_text_is_shuffled_if_the_losers_fit_a_broadcast(spark):
+    docs = literal_table(spark, [(n, prose(n % 40)) for n in range(50)], "doc_id bigint, text string")
+    kept = drop_near_copies(docs)
+    assert set(by_key(kept, "doc_id")) == set(range(40))
+    assert not any(shuffled_rows(kept))
+
+
+def test_odd_rows(odd, either_size):
     expected = [(1, 1), (2, 1), (3, 1), (4, 4), (4, 4), (5, 5), (5, 5), (None, 0), (None, None), (None, 1), (0, 0)]
     expected += [(doc_id, doc_id) for doc_id, _ in ODD_ROWS[-2:]]
     assert bag(group_near_copies(odd), "doc_id", "component_id") == Counter(expected)
