@@ -7,6 +7,7 @@ then decides.
 """
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.llm.arrays import slices_of
-from bounceback.llm.corpus import Shared, checkpoint_table, readable_text
+from bounceback.llm.corpus import Shared, checkpoint_table, readable_text, row_identity, unused_name
 from bounceback.llm.letter_tree import LetterTree, letter_counts
 from bounceback.operators.skew import full_width, join_skewed
 
@@ -182,3 +183,43 @@ def group_spelling_variants(
     repeated row counts each time, and an empty table gives no rows. Texts and words of any length are read whole.
     """
     return group_variants(count_words(docs, min_length, min_count, letters), dominance)
+
+
+def _cased_like(run: str, root: str) -> str:
+    """The root in capitals, or with a first one, if the run is so written. As bytes, only A to Z have a case."""
+    written, wanted = run.encode(), root.encode()
+    return (wanted.upper() if written.isupper() else wanted.capitalize() if written[:1].isupper() else wanted).decode()
+
+
+def _corrected(text: str, slips: list[dict], letters: str) -> str:
+    roots = {slip["run"]: _cased_like(slip["run"], slip["root"]) for slip in slips}
+    return re.sub(f"[{letters}]+", lambda run: roots.get(run[0], run[0]), text)
+
+
+def correct_spelling(docs: DataFrame, variants: DataFrame, letters: str = LETTERS) -> DataFrame:
+    """The documents with each `word` of `variants` replaced by its `root`, keeping first or full capitals.
+
+    `variants` are rows of `group_spelling_variants`. Review them first, since a rare word may be no slip. There may
+    be any number: each text gets only its own corrections, by a join. Of several roots for one word, the smallest
+    is taken.
+
+    All else in a text stays as it is, and a text without slips, null or empty ones included, is untouched. Every row
+    gives one row with all its columns, so ids may be null or repeat, and an empty table stays empty. A very long text
+    is rewritten whole by one Python worker.
+    """
+    identity, name = row_identity(docs), unused_name(docs, "slips")
+    corrections = variants.where(F.col("root") != F.col("word")).groupBy("word").agg(F.min("root").alias("root"))
+    keyed = docs.withColumns(identity)
+    runs = F.array_distinct(F.regexp_extract_all(readable_text(), F.lit(f"[{letters}]+"), 0))
+    written = keyed.select(*identity, F.explode(runs).alias("run")).withColumn("word", lower_ascii(F.col("run")))
+    found = join_skewed(written, checkpoint_table(corrections, "corrections"), ["word"])
+    by_text = found.groupBy(*identity).agg(F.collect_set(F.struct("run", "root")).alias(name))
+
+    @F.arrow_udf("string")
+    def corrected(texts: pa.Array, slips: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), slips.to_pylist(), strict=True)
+        return pa.array([own and _corrected(text, own, letters) for text, own in rows], pa.string())
+
+    joined = join_skewed(keyed, checkpoint_table(by_text, "slips"), list(identity), "left")
+    faulty = F.when(F.col(name).isNotNull(), readable_text())
+    return joined.withColumn("text", F.coalesce(corrected(faulty, name), "text")).drop(name, *identity)

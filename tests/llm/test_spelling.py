@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 
 from bounceback.llm.letter_tree import LetterTree, letter_counts
-from bounceback.llm.spelling import group_spelling_variants, group_variants, near_pairs
+from bounceback.llm.spelling import correct_spelling, group_spelling_variants, group_variants, near_pairs
 from bounceback.storage.tables import literal_table
-from tests.llm.corpora import ODD_ROWS, bag, documents
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, with_clashing_columns
 
 
 def plain_counts(texts: Iterable[str | None], min_length: int = 6, min_count: int = 5) -> dict[str, int]:
@@ -137,3 +137,20 @@ def test_odd_rows_and_empty_tables(odd, empty):
 def test_forms_must_be_more_frequent(empty):
     with pytest.raises(ValueError, match="dominance"):
         group_spelling_variants(empty, dominance=1)
+
+
+def test_slips_are_replaced_by_their_roots_and_nothing_else_changes(spark, either_size, empty):
+    # The slips are made up for the test.
+    slips = {
+        "hospitl,\n\tHospitl, HOSPITL: hospil2 hospitls.": "hospital,\n\tHospital, HOSPITAL: hospital2 hospitls.",
+        "Réunon \U0001f600 hospital": "Réunion \U0001f600 hospital",
+        f"{LONG_TEXT} hospitl": f"{LONG_TEXT} hospital",
+    }
+    counts = [("hospital", 500), ("hospitl", 50), ("hospil", 5), ("réunion", 90), ("réunon", 6)]
+    variants = group_variants(literal_table(spark, counts, "word string, n long"))
+    rows = [*ODD_ROWS, *itertools.product([4, 7, 7, None], slips)]
+    docs = with_clashing_columns(documents(spark, rows))
+    corrected = correct_spelling(docs, variants)
+    expected = with_clashing_columns(documents(spark, [(doc_id, slips.get(text, text)) for doc_id, text in rows]))
+    assert corrected.columns == docs.columns and bag(corrected) == bag(expected)
+    assert correct_spelling(empty, variants).isEmpty()
