@@ -5,6 +5,7 @@ q words later. So each block asks for its occurrences that start in the neighbou
 progression, which leaves at most four candidate periods, and extending a candidate both ways gives its run.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ from bounceback.llm.substring_index import NOWHERE, SubstringIndex
 _FINDINGS = "struct<n_words:long, runs:array<struct<start:long, length:long, period:long>>, collapsed:string>"
 _CHUNK_BYTES = 300_000
 _BLOCKS_PER_SEARCH = 50_000
+_WORD = re.compile(rb"\S+")
 
 
 def _candidates(index: SubstringIndex, size: int, starts: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -86,6 +88,11 @@ def _findings(texts: pa.Array, min_repeats: int, min_words: int) -> pa.StructArr
     )
 
 
+def _check_repeats(min_repeats: int) -> None:
+    if min_repeats < 3:
+        raise ValueError("min_repeats must be at least 3: a shorter run need not repeat a whole block")
+
+
 def find_periodic_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> DataFrame:
     """Add each document's `n_words`, its `runs` and its text with the runs `collapsed`. Nothing is shuffled.
 
@@ -98,8 +105,7 @@ def find_periodic_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6
     repeated ids and repeated rows pass through, and an empty table stays empty. Columns with the three names are
     replaced and all others kept. A very long text is indexed whole by one Python worker, at about 150 bytes a word.
     """
-    if min_repeats < 3:
-        raise ValueError("min_repeats must be at least 3: a shorter run need not repeat a whole block")
+    _check_repeats(min_repeats)
 
     @F.arrow_udf(_FINDINGS)
     def findings(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -107,3 +113,35 @@ def find_periodic_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6
             yield pa.concat_arrays([_findings(chunk, min_repeats, min_words) for chunk in chunks(texts, _CHUNK_BYTES)])
 
     return with_fields(docs, findings(whole_text()))
+
+
+def _without_repeats(text: bytes, runs: list[dict]) -> bytes:
+    ends = np.fromiter((word.end() for word in _WORD.finditer(text)), np.int64)
+    kept, position = [], 0
+    for first, last in sorted((run["start"] + run["period"], run["start"] + run["length"]) for run in runs):
+        kept.append(text[position : ends[first - 1]])
+        position = max(position, ends[last - 1])
+    return b"".join([*kept, text[position:]])
+
+
+def collapse_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> DataFrame:
+    """The documents with each run cut down to its first period, and their layout kept. Nothing is shuffled.
+
+    The words that stay are those of `collapsed` in `find_periodic_runs`. A dropped word takes only the white space
+    before it along, so line breaks and indents survive, and a text without runs, null or empty ones included, is
+    untouched. Every row gives one row with all its columns, so ids and rows may repeat, and an empty table stays
+    empty. A very long text is indexed whole by one Python worker.
+    """
+    _check_repeats(min_repeats)
+
+    @F.arrow_udf("binary")
+    def collapsed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            results = []
+            for chunk in chunks(texts, _CHUNK_BYTES):
+                found = _findings(chunk, min_repeats, min_words).field("runs").to_pylist()
+                rows = zip(chunk.cast(pa.binary()).to_pylist(), found, strict=True)
+                results += [_without_repeats(text, runs) if runs else None for text, runs in rows]
+            yield pa.array(results, pa.binary())
+
+    return docs.withColumn("text", F.coalesce(collapsed(whole_text()).cast("string"), "text"))

@@ -9,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bounceback.llm.periodic_runs import find_periodic_runs, find_runs
+from bounceback.llm.periodic_runs import collapse_runs, find_periodic_runs, find_runs
 from bounceback.llm.substring_index import NOWHERE, SubstringIndex, WaveletTree
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_columns_untouched, documents, prose
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_columns_untouched, bag, documents, prose
 from tests.support import physical_plan
 
 
@@ -141,3 +141,24 @@ def test_texts_are_indexed_once_where_they_are_read(spark, data_dir):
 def test_squares_are_refused(empty):
     with pytest.raises(ValueError, match="at least 3"):
         find_periodic_runs(empty, min_repeats=2)
+
+
+def test_collapsing_drops_only_repeated_words_and_the_space_before_them(spark):
+    def plainly_collapsed(text: str) -> str:
+        runs = plain_runs(text.split())
+        dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+        return "".join(piece for place, piece in enumerate(re.findall(r"\s*\S+|\s+", text)) if place not in dropped)
+
+    chance, texts = random.Random(0), ["def f():\n    x = 1\n" + "    go on\n" * 5 + "    return x\n"]
+    for _ in range(300):
+        phrases = [chance.choices("aé語", k=chance.randint(1, 3)) * chance.randint(1, 7) for _ in range(3)]
+        words = sum(phrases, []) * chance.choice([1, 1, 4])
+        texts.append("".join(chance.choice([" ", "\n", "\r\n\t"]) + word for word in words) + chance.choice(["", "\n"]))
+    assert plainly_collapsed(texts[0]) == "def f():\n    x = 1\n    go on\n    return x\n"
+    assert bag(collapse_runs(documents(spark, enumerate(texts)))) == Counter(enumerate(map(plainly_collapsed, texts)))
+
+
+def test_collapsing_leaves_odd_rows_as_they_are(spark, odd, empty):
+    assert bag(collapse_runs(odd)) == bag(odd)
+    assert collapse_runs(empty).isEmpty()
+    assert collapse_runs(documents(spark, [(1, "\n".join([LONG_TEXT] * 4))])).first().text == LONG_TEXT
