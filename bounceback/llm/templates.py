@@ -210,6 +210,16 @@ def _nest(classes: list[dict], faults: Mapping[int, int]) -> list[dict]:
     return template
 
 
+def _templates_of(outlines: DataFrame, min_share: float, min_pages: int) -> DataFrame:
+    @F.arrow_udf(_TEMPLATE)
+    def nested(classes: pa.Array, faults: pa.Array) -> pa.Array:
+        return pa.array([_nest(found.as_py(), dict(seen.as_py() or ())) for found, seen in zip(classes, faults)])
+
+    classes = checkpoint_table(equivalence_classes(outlines, min_share, min_pages), "page-classes")
+    checked = classes.join(count_faults(outlines, classes), "host", "left")
+    return checked.select("host", nested("classes", "faults").alias("template"))
+
+
 def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_pages: int = 5) -> DataFrame:
     """A saved table with each `host` and its `template`, deduced from all of its pages.
 
@@ -217,12 +227,37 @@ def deduce_templates(pages: DataFrame, min_share: float = 0.1, min_pages: int =
     share is no part of a template. A text must also occur on `min_pages` pages, so smaller hosts get templates of
     elements alone.
     """
+    outlines = checkpoint_table(outline_pages(pages), "page-outlines")
+    return checkpoint_table(_templates_of(outlines, min_share, min_pages), "page-templates")
 
-    @F.arrow_udf(_TEMPLATE)
-    def nested(classes: pa.Array, faults: pa.Array) -> pa.Array:
-        return pa.array([_nest(found.as_py(), dict(seen.as_py() or ())) for found, seen in zip(classes, faults)])
 
+def _unexplained_hosts(outlines: DataFrame, templates: DataFrame, min_explained: float) -> DataFrame:
+    """The hosts without a template, or with less than that share of their prose in elements that it knows."""
+    own_prose = F.when(F.col("kind") <= HEADLINE, F.col("prose")).otherwise(0)
+    explained = F.sum(F.when(F.col("part").isNotNull(), F.col("prose")))
+    return (
+        outlines.select("host", F.inline("nodes"))
+        .groupBy("host", F.col("parent").alias("token"))
+        .agg(F.sum(own_prose).alias("prose"))
+        .join(templates.select("host", F.inline("template")), ["host", "token"], "left")
+        .groupBy("host")
+        .agg((explained >= min_explained * F.sum("prose")).alias("fits"))
+        .where(~F.col("fits").eqNullSafe(True))
+        .select("host")
+    )
+
+
+def update_templates(
+    templates: DataFrame, pages: DataFrame, min_explained: float = 0.5, min_share: float = 0.1, min_pages: int = 5
+) -> DataFrame:
+    """A saved table of the `templates` of earlier crawls, brought up to date with the `pages` of a later one.
+
+    A few new pages tell less about a host than its earlier crawl did, so it keeps its template while the elements
+    that this knows hold `min_explained` of their prose. Hosts that are new or redesigned get templates from `pages`,
+    as in `deduce_templates`. Hosts without new pages keep theirs, so an empty crawl changes nothing.
+    """
     outlines = checkpoint_table(outline_pages(pages), "page-outlines")
-    classes = checkpoint_table(equivalence_classes(outlines, min_share, min_pages), "page-classes")
-    checked = classes.join(count_faults(outlines, classes), "host", "left")
-    return checkpoint_table(checked.select("host", nested("classes", "faults").alias("template")), "page-templates")
+    stale = checkpoint_table(_unexplained_hosts(outlines, templates, min_explained), "stale-hosts")
+    fresh = _templates_of(join_skewed(outlines, stale, ["host"], "left_semi"), min_share, min_pages)
+    kept = templates.select("host", "template").join(stale, "host", "left_anti")
+    return checkpoint_table(kept.union(fresh), "page-templates")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bounceback.llm.main_text import extract_main_text
 from bounceback.llm.markup import HEADLINE, read_page
 from bounceback.llm.queries import page_texts
-from bounceback.llm.templates import deduce_templates, equivalence_classes, outline_pages
+from bounceback.llm.templates import deduce_templates, equivalence_classes, outline_pages, update_templates
 from bounceback.storage.tables import literal_table
 from tests.llm.corpora import CLASHING_COLUMNS, LONG_TEXT, bag, prose, with_clashing_columns
 from tests.support import physical_plan
@@ -206,3 +206,16 @@ def test_odd_rows_and_empty_tables(spark, either_size):
     kept = [*CLASHING_COLUMNS, *list(extra)[1:]]
     assert all(row[name] == name for row in found.drop("html", "article", "text").collect() for name in kept)
     assert extract_main_text(page_table(spark, [])).isEmpty()
+
+
+def test_a_later_crawl_renews_only_the_templates_of_new_and_redesigned_hosts(spark, as_if_large):
+    before_redesign = [plain_page("tables.example", seed, prose(seed, 4), prose(-seed)) for seed in range(1, 7)]
+    absent = plain_page("absent.example", 1, "Title", prose(1))
+    templates = deduce_templates(page_table(spark, [*map(unlabelled_page, range(11, 40)), *before_redesign, absent]))
+    # The first page gives its article only by the template that its earlier neighbours left.
+    later = [unlabelled_page(10), *map(table_page, range(1, 30)), labelled_page(1), (None, None, "")]
+    updated = update_templates(templates, page_table(spark, later))
+    assert set(bag(updated, "host").values()) == {1} and updated.count() == 5
+    found = extract_main_text(page_table(spark, [*later, absent]), updated)
+    assert bag(found, "text") == Counter((text,) for _, _, text in [*later, absent])
+    assert sorted(update_templates(templates, page_table(spark, [])).collect()) == sorted(templates.collect())
