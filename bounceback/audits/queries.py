@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bounceback.audits import codes, cohort, deliveries, drugs, features, integrity, labs
+from bounceback.audits import codes, cohort, deliveries, drugs, features, integrity, labs, prefix_rules
+from bounceback.concepts import LIVER_DISEASE
+from bounceback.plans.diagnoses import best_translations, diagnoses_of, with_icd10
 from bounceback.plans.features import comorbidity_features, translated_diagnoses
+from bounceback.plans.prefix_rules import rules_from_code_map
 from bounceback.plans.study_data import StudyData
 
 
@@ -64,6 +67,13 @@ def crosswalk_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.crosswalk_losses(data.stays, data.diagnoses_icd, data.gem, data.code_map)
 
 
+def prefix_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort's codes and stays that each prefix rule wins, and the rules that widen a category or do nothing."""
+    data = StudyData.from_parquet(spark, data_dir)
+    translated = with_icd10(diagnoses_of(data.stays, data.diagnoses_icd), best_translations(data.gem))
+    return prefix_rules.rule_effects(translated, rules_from_code_map(data.code_map, LIVER_DISEASE), data.code_map)
+
+
 def coding_era_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comorbidity prevalence among stays with translated and with native codes."""
     data = StudyData.from_parquet(spark, data_dir)

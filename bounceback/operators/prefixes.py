@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from bounceback.operators.skew import join_code_list
 
 
-def match_longest_prefix(table: DataFrame, column: str, rules: DataFrame) -> DataFrame:
-    """Each distinct text in `column` with all distinct rules whose `prefix` is the longest that it starts with.
+def match_all_prefixes(table: DataFrame, column: str, rules: DataFrame) -> DataFrame:
+    """Each distinct text in `column` with every distinct `prefix` of the rules that it starts with.
 
     Prefixes are literal and case matters. A text starts with itself, the empty prefix fits every text, and null fits
     nothing. A text that no rule fits has no row. `rules` may be of any size, and a short prefix under which most
@@ -22,7 +22,16 @@ def match_longest_prefix(table: DataFrame, column: str, rules: DataFrame) -> Dat
     fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda length: length <= F.length(text))
     starts = F.transform(fitting, lambda length: F.left(text, length))
     pieces = table.select(text).distinct().withColumn("prefix", F.explode(starts))
+    return join_code_list(pieces, rules.select("prefix"), ["prefix"], "left_semi")
+
+
+def longest_of(matches: DataFrame, column: str) -> DataFrame:
+    """Each text of `match_all_prefixes` with its longest `prefix`."""
     # Of two prefixes of one text, the longer sorts last.
-    longest = join_code_list(pieces, rules.select("prefix"), ["prefix"], "left_semi").groupBy(column)
-    winners = longest.agg(F.max("prefix").alias("prefix"))
+    return matches.groupBy(column).agg(F.max("prefix").alias("prefix"))
+
+
+def match_longest_prefix(table: DataFrame, column: str, rules: DataFrame) -> DataFrame:
+    """Each text of `match_all_prefixes` with all distinct rules whose `prefix` is the longest that it starts with."""
+    winners = longest_of(match_all_prefixes(table, column, rules), column)
     return join_code_list(winners, rules.distinct(), ["prefix"]).select(column, *rules.columns)
