@@ -40,6 +40,12 @@ def sql_cohort_rules(spark: SparkSession, data_dir: str, horizons: Sequence[int]
     return stack(spark.sql(_COHORT_AT_HORIZON, {"days": days}) for days in horizons)
 
 
+def sql_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole modelling table, asked for in SQL alone. Each feature block stays usable by name."""
+    load_rules(spark, StudyData.from_parquet(spark, data_dir))
+    return spark.sql("SELECT * FROM feature_table()")
+
+
 def code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one ICD-10 target chosen for each ICD-9 code."""
     return diagnoses.best_translations(StudyData.from_parquet(spark, data_dir).gem)

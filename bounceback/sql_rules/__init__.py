@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.sources.records import Records
 
-# Each file of rules, with the source tables that they are about.
-RULE_FILES = {"cohort": ("admissions", "diagnoses_icd"), "feature": ("prescriptions", "labevents")}
+# Each file of rules, with the source tables that they are about. The last builds on the other two.
+RULE_FILES = {
+    "cohort": ("admissions", "diagnoses_icd"),
+    "feature": ("prescriptions", "labevents"),
+    "modelling": ("patients", "gem", "code_map", "comorbidity_rules"),
+}
 
 
 def rules_text(name: str) -> str:

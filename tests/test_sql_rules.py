@@ -1,5 +1,6 @@
 """The rules in SQL say what the library's own definitions say."""
 
+import random
 import re
 
 import pytest
@@ -10,10 +11,12 @@ from bounceback.concepts import DIABETES, DRUG_CLASSES, KEY_LAB_ITEMS, CohortRul
 from bounceback.functions.clinical import analyte_of, in_drug_class, is_qualifying_code
 from bounceback.plans.cohort import build_cohort, can_return
 from bounceback.session import temporary_settings
+from bounceback.sources.records import Records
+from bounceback.specs import spec_sql
 from bounceback.sql_rules import load_rules, run_script
 from tests import hospital
-from tests.support import assert_same_rows, physical_plan
-from tests.worked import assert_rows, stay
+from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.worked import GLUCOSE, HBA1C, assert_rows, result, stay
 
 
 @pytest.fixture
@@ -64,6 +67,28 @@ def test_stays_of_one_day_follow_each_other(run):
     )
 
 
+def test_blocks_that_work_by_day_equal_plain_joins_where_times_tie_and_run_backwards(spark, tmp_path):
+    chance = random.Random(0)
+
+    def time(may_lack: bool = True) -> float | None:
+        return None if may_lack and chance.random() < 0.1 else chance.randrange(24) / 4
+
+    stays = [stay(number, time(False), time(), patient=chance.randint(1, 80)) for number in range(1, 400)]
+    items = [GLUCOSE, HBA1C]
+    results = [result(n, chance.randrange(400), chance.choice(items), time(), time()) for n in range(3_000)]
+    folder = hospital.write_parquet({"admissions": stays, "diagnoses_icd": stays[40:], "labevents": results}, tmp_path)
+    load_rules(spark, Records.from_parquet(spark, folder))
+    for block in ("prior_utilization", "last_lab_values"):
+        assert_same_rows(spark.table(block), run_sql(folder, spec_sql(block)))
+
+
+def test_the_modelling_table_reads_only_the_key_results_and_forms_no_pairs(spark, loaded, as_if_large):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = physical_plan(spark.sql("FROM feature_table(90)"))
+    assert not re.search("NestedLoop|Cartesian|Python", plan)
+    assert plan.count("labevents.parquet") == 1 and "In(itemid" in plan
+
+
 def test_the_command_line_runs_a_script_with_parameters(spark, tmp_path, capsys):
     stays = [stay(1, 0, 1, patient=1, insurance="a;b"), stay(2, 50, 51, patient=1, insurance="a;b"), stay(3)]
     folder = hospital.write_parquet({"admissions": stays, "diagnoses_icd": stays}, tmp_path)
