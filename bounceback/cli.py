@@ -33,10 +33,11 @@ from bounceback.models import queries as model_queries
 from bounceback.models.risk_model import CLASSIFIERS
 from bounceback.models.study import run_study
 from bounceback.plans import queries as plan_queries
+from bounceback.plans.matching import Matching
 from bounceback.plans.study_data import StudyData
 from bounceback.session import build_session
 from bounceback.sources.export import ExportError, open_export
-from bounceback.sql_rules import load_rules, run_script
+from bounceback.sql_rules import RULE_FILES, load_rules, run_script
 from bounceback.storage.keyed_table import KeyedTable
 from bounceback.storage.releases import Publication, ReleaseError
 from bounceback.storage.tables import save_table
@@ -102,7 +103,7 @@ def _warehouse_cohort(spark: SparkSession, args: Namespace) -> None:
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Attach all features to a saved cohort."""
     paths = args.export_dir, args.cohort, args.gem, args.out
-    run_feature_job(spark, *paths, args.categories, args.prefix_rules, args.drug_edits)
+    run_feature_job(spark, *paths, args.categories, args.prefix_rules, args.drug_edits, args.real_words)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
@@ -124,8 +125,8 @@ def _releases(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a file of your own SQL, in which the tables and the cohort, drug and lab rules have names."""
-    load_rules(spark, StudyData.from_parquet(spark, args.data_dir))
+    """Run a file of your own SQL, in which the tables, the rules, the cohort and its features have names."""
+    load_rules(spark, StudyData.from_parquet(spark, args.data_dir), *args.rules)
     parameters = {name: int(text) if text.removeprefix("-").isdecimal() else text for name, text in args.set}
     result = run_script(spark, Path(args.file).read_text(encoding="utf-8"), parameters)
     if args.out:
@@ -136,7 +137,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _chain(spark: SparkSession, args: Namespace) -> None:
     """Build the cohort and then the features, resuming an earlier run."""
-    _print_all(run_chain(spark, args.export_dir, args.gem, args.out, args.stop_after_cohort, args.categories))
+    settings = args.categories, args.prefix_rules, args.drug_edits, args.real_words
+    _print_all(run_chain(spark, args.export_dir, args.gem, args.out, args.stop_after_cohort, *settings))
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
@@ -162,7 +164,7 @@ def _risks(spark: SparkSession, args: Namespace) -> None:
 
 def _study(spark: SparkSession, args: Namespace) -> None:
     """Choose the best-calibrated model and write its model card."""
-    _print_all(run_study(spark.read.parquet(args.features), args.out))
+    _print_all(run_study(spark.read.parquet(args.features), args.out, Matching.load(spark, args.features)))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -187,7 +189,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
         case "daily-labs":
             return labs.daily_summary_job(feed, args.out)
         case "medications":
-            return medications.medication_job(feed, data.stays, args.out)
+            return medications.medication_job(feed, data.stays, args.out, args.drug_edits, args.real_words)
         case "scoring":
             return scoring.scoring_job(feed, data, args.model, args.out)
         case _:
@@ -230,11 +232,10 @@ def build_parser() -> ArgumentParser:
     command("warehouse-cohort", _warehouse_cohort, "schema", "out")
 
     features = command("features", _features, "export-dir", "cohort", "gem", "out")
-    features.add_argument("--prefix-rules", help="CSV file of prefix and category, used instead of the code map")
-    features.add_argument("--drug-edits", type=int, default=0, help="also classify names misspelt by so many edits")
     chain = command("chain", _chain, "export-dir", "gem", "out")
     chain.add_argument("--stop-after-cohort", action="store_true", help="leave the features to a later run")
     for options in (features, chain):
+        options.add_argument("--prefix-rules", help="CSV file of prefix and category, used instead of the code map")
         flagged = options.add_mutually_exclusive_group()
         flagged.add_argument("--categories", nargs="+", default=COMORBIDITIES, help="comorbidities to flag")
         flagged.add_argument(
@@ -257,6 +258,7 @@ def build_parser() -> ArgumentParser:
     sql = command("sql", _sql, "data-dir")
     sql.add_argument("file", help="statements that each end a line with a semicolon; the last gives the result")
     sql.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="binds :NAME")
+    sql.add_argument("--rules", nargs="+", choices=list(RULE_FILES), default=[], help="load only these, in this order")
     sql.add_argument("--out", help="where to write the result")
 
     train = command("train", _train, "features", "model")
@@ -289,6 +291,10 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--interval", help="time between batches, such as '5 minutes'; else catch up and stop")
     stream.add_argument("--partitions", type=int, help="partitions of the stream's state; fixed by the first run")
 
+    for options in (features, chain, stream):
+        options.add_argument("--drug-edits", type=int, default=0, help="also classify names misspelt by so many edits")
+        options.add_argument("--real-words", nargs="+", default=[], help="words that only resemble a drug's keyword")
+
     rewrite = command("rewrite", _rewrite)
     rewrite.add_argument("tables", nargs="+", metavar="path", help="a table that a stream or a refresh keeps current")
     return parser
@@ -304,6 +310,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--add-category needs a name and at least one prefix")
     if args.run is _stream and args.name == "scoring" and not args.model:
         parser.error("stream scoring needs --model")
+    if args.run is _stream and args.name != "medications" and (args.drug_edits or args.real_words):
+        parser.error("--drug-edits and --real-words are for stream medications; scoring takes them from its model")
+    if args.run in (_features, _chain, _stream) and args.drug_edits < 0:
+        parser.error("--drug-edits cannot be negative")
     if args.run is _query and args.keep_in and "output_dir" not in inspect.signature(QUERIES[args.name]).parameters:
         parser.error(f"{args.name} saves nothing of its own, so --keep-in does not apply")
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -51,11 +51,14 @@ def run_chain(
     output_dir: str,
     stop_after_cohort: bool = False,
     categories: Sequence[str] | None = COMORBIDITIES,
+    prefix_rules_path: str | None = None,
+    drug_edits: int = 0,
+    real_words: Sequence[str] = (),
 ) -> DataFrame:
     """Save `cohort` and then `features` under `output_dir`, skipping what an earlier run has finished.
 
     Returns one row per stage: whether it was `built`, `reused` or `stopped`, and a summary of its table.
-    `categories` are the comorbidities to flag, as in `run_feature_job`.
+    The last four arguments are those of `run_feature_job`. A change to one, or to the rules, rebuilds the features.
     """
     cohort, features = f"{output_dir}/cohort", f"{output_dir}/features"
     cohort_report = _run_stage(
@@ -66,11 +69,12 @@ def run_chain(
     )
     feature_report = ("stopped", None, None, None, None, None)
     if not stop_after_cohort:
+        settings = categories, prefix_rules_path, drug_edits, real_words
         feature_report = _run_stage(
             spark,
-            [cohort, *feature_input_paths(spark, export_dir, crosswalk_path).values()],
+            [cohort, *feature_input_paths(spark, export_dir, crosswalk_path, prefix_rules_path).values()],
             features,
-            lambda: run_feature_job(spark, export_dir, cohort, crosswalk_path, features, categories),
-            categories,
+            lambda: run_feature_job(spark, export_dir, cohort, crosswalk_path, features, *settings),
+            settings,
         )
     return literal_table(spark, [("cohort", *cohort_report), ("features", *feature_report)], _REPORT_SCHEMA)

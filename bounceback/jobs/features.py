@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from bounceback.audits.features import most_missing
 from bounceback.concepts import COMORBIDITIES
-from bounceback.jobs.recovery import with_misspellings_understood, with_prefix_rules
 from bounceback.plans.comorbidities import listed_categories
 from bounceback.plans.diagnoses import report_unmapped
 from bounceback.plans.features import attach_blocks, code_summaries, other_blocks
 from bounceback.plans.labs import stay_results
+from bounceback.plans.matching import Matching
 from bounceback.session import run_concurrently
 from bounceback.sources.export import export_path, open_csv_tables
 from bounceback.sources.records import Records
@@ -40,10 +40,16 @@ def code_list_path(spark: SparkSession, crosswalk_path: str, table: str) -> str:
     return f"{plain}.gz" if files.exists(spark, f"{plain}.gz") else plain
 
 
-def feature_input_paths(spark: SparkSession, export_dir: str, crosswalk_path: str) -> dict[str, str]:
+def feature_input_paths(
+    spark: SparkSession, export_dir: str, crosswalk_path: str, prefix_rules_path: str | None = None
+) -> dict[str, str]:
     """Where each input table lies. The two category tables are CSV files, plain or gzip, beside the crosswalk."""
     paths = {table: export_path(export_dir, table) for table in FEATURE_INPUTS} | {"gem": crosswalk_path}
-    return paths | {table: code_list_path(spark, crosswalk_path, table) for table in ("code_map", "comorbidity_rules")}
+    paths |= {table: code_list_path(spark, crosswalk_path, table) for table in ("code_map", "comorbidity_rules")}
+    if prefix_rules_path:
+        del paths["code_map"]
+        paths["prefix_rules"] = prefix_rules_path
+    return paths
 
 
 def open_inputs(
@@ -74,6 +80,7 @@ def run_feature_job(
     categories: Sequence[str] | None = COMORBIDITIES,
     prefix_rules_path: str | None = None,
     drug_edits: int = 0,
+    real_words: Sequence[str] = (),
 ) -> DataFrame:
     """Attach all features to a saved cohort, save the table and return the saved rows.
 
@@ -81,23 +88,20 @@ def run_feature_job(
     missing columns. The inputs and `cohort` are left queryable by name.
 
     A CSV file of `prefix` and `category` at `prefix_rules_path` takes the place of the code map, and its categories
-    count among all. With `drug_edits`, drug names that misspell a class's keyword by that much are classified too.
+    count among all. With `drug_edits`, drug names that misspell a class's keyword by that much are classified too,
+    but not by their `real_words`. These three are saved with the table as its `Matching`.
     """
-    paths = feature_input_paths(spark, export_dir, crosswalk_path)
+    records = open_inputs(spark, feature_input_paths(spark, export_dir, crosswalk_path, prefix_rules_path))
+    matching = Matching(records.prefix_rules if prefix_rules_path else None, drug_edits, tuple(real_words))
+    known = records.comorbidity_rules.select("category")
     if prefix_rules_path:
-        del paths["code_map"]
-        records = open_inputs(spark, paths | {"prefix_rules": prefix_rules_path})
-        records = with_prefix_rules(records, records.prefix_rules)
-        known = records.prefix_rules.select("category").union(records.comorbidity_rules.select("category"))
-    else:
-        records = open_inputs(spark, paths)
-        known = records.comorbidity_rules
-    if drug_edits:
-        records = with_misspellings_understood(records, drug_edits)
+        known = known.union(records.prefix_rules.select("category"))
     categories = categories or listed_categories(known)
     cohort = spark.read.parquet(cohort_path)
     cohort.createOrReplaceTempView("cohort")
-    return save_features(cohort, records, output_path, categories)
+    features = save_features(cohort, matching.apply(records), output_path, categories)
+    matching.save(spark, output_path)
+    return features
 
 
 def save_features(cohort: DataFrame, records: Records, output_path: str, categories: Sequence[str]) -> DataFrame:

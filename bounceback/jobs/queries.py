@@ -8,13 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.concepts import COMORBIDITIES, LIVER_DISEASE
+from bounceback.concepts import COMORBIDITIES, LIVER_DISEASE, MAX_DRUG_EDITS
 from bounceback.jobs.admissions import AdmissionsStore, ingest_deliveries
 from bounceback.jobs.cohort import publish_cohort
 from bounceback.jobs.hindsight import audit_hindsight
 from bounceback.jobs.lab_cleaning import clean_results
 from bounceback.jobs.late_labs import LastValueStore, split_by_filing
-from bounceback.jobs.recovery import recover_misspelt_drugs, with_misspellings_understood, with_prefix_rules
+from bounceback.jobs.recovery import recover_misspelt_drugs
 from bounceback.jobs.refresh import CohortStore, FeatureStore
 from bounceback.jobs.scoring import run_scoring_job, run_training_job
 from bounceback.jobs.staging import write_sample_export
@@ -22,6 +22,7 @@ from bounceback.jobs.warehouse import Warehouse
 from bounceback.operators.stacking import stack
 from bounceback.plans.cohort import eligible_stays, summarize_cohort
 from bounceback.plans.features import attach_blocks, comorbidity_features, compare_features
+from bounceback.plans.matching import Matching
 from bounceback.plans.medications import summarize_medications
 from bounceback.plans.prefix_rules import rules_from_code_map
 from bounceback.plans.study_data import StudyData
@@ -135,7 +136,7 @@ def recovered_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         flags = comorbidity_features(stays, records, sorted([*COMORBIDITIES, *LIVER_DISEASE]))
         return attach_blocks(stays, [flags, summarize_medications(stays, records.prescriptions)])
 
-    recovered = with_prefix_rules(with_misspellings_understood(data), rules_from_code_map(data.code_map, LIVER_DISEASE))
+    recovered = Matching(rules_from_code_map(data.code_map, LIVER_DISEASE), MAX_DRUG_EDITS).apply(data)
     exact = features(data)
     changes = compare_features(exact, features(recovered), exact.columns)
     return changes.where(F.col("changed_columns") != "").select("hadm_id", "changed_columns")

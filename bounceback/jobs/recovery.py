@@ -1,14 +1,11 @@
-"""Winning back features that exact matching loses silently: misspelt drugs, and codes that no list holds."""
+"""Winning back the medication flags that exact matching loses silently to misspelt drug names."""
 
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from bounceback.concepts import DRUG_CLASSES, DRUG_KEYWORDS, MAX_DRUG_EDITS, DrugClass
-from bounceback.plans.features import translated_diagnoses
-from bounceback.plans.misspellings import find_misspellings, name_usage, ordered_names, recover_flags, spell_out
-from bounceback.plans.prefix_rules import code_map_from_rules
-from bounceback.sources.records import Records
+from bounceback.plans.misspellings import find_misspellings, name_usage, ordered_names, recover_flags
 from bounceback.storage.scratch import materialize
 from bounceback.storage.tables import save_table
 
@@ -30,17 +27,3 @@ def recover_misspelt_drugs(
     names = materialize(ordered_names(stays, prescriptions), "ordered-names")
     misspellings = save_table(find_misspellings(name_usage(names), keywords, max_edits, real_words), review_path)
     return recover_flags(names, misspellings, classes)
-
-
-def with_misspellings_understood(
-    records: Records, max_edits: int = MAX_DRUG_EDITS, real_words: Collection[str] = ()
-) -> Records:
-    """The records with misspelt drug names passed through `spell_out`, for any job that classifies drugs."""
-    drugs = records.prescriptions.select("drug").distinct()
-    misspellings = materialize(find_misspellings(drugs, DRUG_KEYWORDS, max_edits, real_words), "misspellings")
-    return records.replacing(prescriptions=spell_out(records.prescriptions, misspellings).drop("as_written"))
-
-
-def with_prefix_rules(records: Records, rules: DataFrame) -> Records:
-    """The records with the code map that `rules` imply for their billed codes, for any job that flags categories."""
-    return records.replacing(code_map=code_map_from_rules(translated_diagnoses(records), rules).drop("prefix"))

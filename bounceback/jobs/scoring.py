@@ -1,11 +1,13 @@
 """Training a deployable model on a saved modelling table, and scoring discharges with it."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.models.logistic import LogisticModel
 from bounceback.models.risk_model import RiskModel
+from bounceback.plans.matching import Matching
 from bounceback.storage.tables import save_table
 
 log = logging.getLogger(__name__)
@@ -18,8 +20,9 @@ def run_training_job(
     classifier: str = LogisticModel.name,
     calibration: str = "platt",
 ) -> None:
-    """Fit and calibrate a model, and save it with its encoding."""
-    RiskModel.fit(spark.read.parquet(features_path), classifier, calibration).save(spark, model_path)
+    """Fit and calibrate a model, and save it with its encoding and the `Matching` that the table was built by."""
+    model = RiskModel.fit(spark.read.parquet(features_path), classifier, calibration)
+    replace(model, matching=Matching.load(spark, features_path)).save(spark, model_path)
     log.info("%s: %s with calibration %s", model_path, classifier, calibration)
 
 

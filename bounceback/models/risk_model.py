@@ -13,6 +13,7 @@ from bounceback.models.classifier import Classifier, Untrained
 from bounceback.models.encoding import Encoding, TrainingSet
 from bounceback.models.logistic import LogisticModel
 from bounceback.models.trees import BoostedModel, ForestModel
+from bounceback.plans.matching import Matching
 from bounceback.plans.splits import TRAIN, in_split, with_split
 from bounceback.session import run_concurrently
 from bounceback.storage import files
@@ -39,10 +40,11 @@ def named_scores(classifier: Classifier, features: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A classifier and the calibration of its risks."""
+    """A classifier, the calibration of its risks, and the matching by which its features are built."""
 
     classifier: Classifier
     calibration: Calibration = Uncalibrated()
+    matching: Matching = Matching()
 
     @classmethod
     def fit(cls, features: DataFrame, classifier: str = LogisticModel.name, method: str = "platt") -> Self:
@@ -63,7 +65,8 @@ class RiskModel:
             classifier = CLASSIFIERS[name].load_parts(spark, f"{parts}/{name}", encoding, document["parameters"])
         else:
             classifier = Untrained(name, encoding)
-        return cls(classifier, CALIBRATIONS[document["calibration"]].load(spark, f"{parts}/calibration"))
+        calibration = CALIBRATIONS[document["calibration"]].load(spark, f"{parts}/calibration")
+        return cls(classifier, calibration, Matching.load(spark, parts))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write `model.json` and its parts. Parts go to a new folder first, so two models never mix."""
@@ -72,6 +75,7 @@ class RiskModel:
             partial(self.classifier.save_parts, spark, f"{path}/{parts}/{name}"),
             partial(self.classifier.encoding.save, f"{path}/{parts}"),
             partial(self.calibration.save, spark, f"{path}/{parts}/calibration"),
+            partial(self.matching.save, spark, f"{path}/{parts}"),
         ]
         parameters, *_ = run_concurrently(spark, writes)
         document = {

@@ -18,6 +18,7 @@ from bounceback.models.logistic import LogisticModel
 from bounceback.models.risk_model import CLASSIFIERS, RiskModel, fit_all_classifiers, named_scores
 from bounceback.operators.stacking import stack
 from bounceback.plans.features import LAB_VALUES, UTILIZATION, comorbidity_columns, drug_class_columns
+from bounceback.plans.matching import Matching
 from bounceback.plans.splits import N_FOLDS, TEST, TRAIN, in_split, with_split
 from bounceback.session import run_concurrently
 from bounceback.storage.scratch import materialize
@@ -119,10 +120,10 @@ class Comparison:
     best: RiskModel | None
 
 
-def compare_candidates(features: DataFrame, output_dir: str) -> Comparison:
+def compare_candidates(features: DataFrame, output_dir: str, matching: Matching = Matching()) -> Comparison:
     """Try every classifier with every calibration, and choose the lowest Brier score on the test patients.
 
-    Saves the risks behind all figures as `test_risks`, and the winner as `model`.
+    Saves the risks behind all figures as `test_risks`, and the winner, with the table's `matching`, as `model`.
     """
     spark, stays = features.sparkSession, with_split(features)
     classifiers = fit_all_classifiers(TrainingSet.prepare(in_split(stays, TRAIN)))
@@ -131,7 +132,7 @@ def compare_candidates(features: DataFrame, output_dir: str) -> Comparison:
     test_risks = apply_calibrations(in_split(scores, TEST).drop("split", "fold"), calibrations)
     figures = _figures(save_table(test_risks, f"{output_dir}/test_risks"), ["model_name", "method"])
     candidates = {
-        (classifier.name, calibration.method): RiskModel(classifier, calibration)
+        (classifier.name, calibration.method): RiskModel(classifier, calibration, matching)
         for classifier, calibration in product(classifiers, calibrations)
     }
     judged = [key for key in candidates if figures[key].brier is not None]

@@ -16,6 +16,7 @@ from bounceback.models.risk_model import RiskModel
 from bounceback.models.selection import compare_candidates
 from bounceback.operators.stacking import stack
 from bounceback.plans.demographics import name_subgroups
+from bounceback.plans.matching import Matching
 from bounceback.plans.splits import TEST, in_split, with_split
 from bounceback.session import run_concurrently
 from bounceback.storage.scratch import materialize
@@ -62,13 +63,13 @@ def _card_rows(section: str, table: DataFrame) -> DataFrame:
     )
 
 
-def run_study(features: DataFrame, output_dir: str) -> DataFrame:
+def run_study(features: DataFrame, output_dir: str, matching: Matching = Matching()) -> DataFrame:
     """Compare the candidates, save the best and audit it. Returns the model card, one figure per row.
 
     Each of `SECTIONS` is also saved as a table of its own under `card`. If no candidate could be judged, the
     card has only the first two. The winner is chosen on the test patients, so its figures are slightly kind.
     """
-    stays, comparison = with_split(features), compare_candidates(features, output_dir)
+    stays, comparison = with_split(features), compare_candidates(features, output_dir, matching)
     sections = {"data": lambda: _split_sizes(stays), "candidates": lambda: comparison.table}
     if comparison.best:
         sections |= _audit(comparison.best, in_split(stays, TEST))

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.concepts import DRUG_CLASSES, DRUG_KEYWORDS, MAX_DRUG_EDITS, DrugClass
@@ -16,6 +16,10 @@ from bounceback.storage.scratch import materialize_if_large
 from bounceback.storage.tables import literal_table
 
 
+def _words_of(name: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0))
+
+
 def ordered_names(stays: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """One row per stay and `drug` as written, null included, with its `n_orders`."""
     orders = join_selective(prescriptions.select("hadm_id", "drug"), stays.select("hadm_id"), ["hadm_id"], "left_semi")
@@ -40,8 +44,7 @@ def find_misspellings(
     although they resemble a keyword, as `inulin` and `hypokalemia` do.
     """
     name = F.lower("drug")
-    letter_runs = F.array_distinct(F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0))
-    words = materialize_if_large(drugs, "drug-names").withColumn("word", F.explode(letter_runs))
+    words = materialize_if_large(drugs, "drug-names").withColumn("word", F.explode(_words_of(name)))
     doubtful = words.where(~F.col("word").isin([word.lower() for word in real_words]))
     wanted = literal_table(drugs.sparkSession, [(word.lower(),) for word in keywords], "keyword string")
     return (
@@ -64,6 +67,24 @@ def spell_out(orders: DataFrame, misspellings: DataFrame) -> DataFrame:
     return joined.withColumns({"drug": spelt_out, "as_written": F.col("drug")}).select(*orders.columns, "as_written")
 
 
+def spelt_out_drug(
+    keywords: Collection[str] = DRUG_KEYWORDS, max_edits: int = MAX_DRUG_EDITS, real_words: Collection[str] = ()
+) -> Column:
+    """The `drug` as `spell_out` gives it, for a stream, whose names are not known in advance.
+
+    Each word is compared with each keyword, so this suits the few keywords of the drug classes, not a formulary.
+    """
+    name = F.lower("drug")
+    doubtful = F.array_except(_words_of(name), F.lit([word.lower() for word in real_words]).cast("array<string>"))
+
+    def note(keyword: str) -> Column:
+        is_near = F.exists(doubtful, lambda word: F.levenshtein(word, F.lit(keyword), max_edits) >= 0)
+        return F.when(~name.contains(keyword) & is_near, f"[{keyword}]")
+
+    notes = F.concat_ws("", *map(note, sorted({word.lower() for word in keywords})))
+    return F.concat("drug", F.rtrim(F.concat(F.lit(" "), notes)))
+
+
 def recover_flags(
     names: DataFrame, misspellings: DataFrame, classes: Mapping[str, DrugClass] = DRUG_CLASSES
 ) -> DataFrame:

@@ -1,21 +1,32 @@
 """Medication features that grow as orders arrive."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from bounceback.plans.medications import count_medications
+from bounceback.plans.misspellings import spelt_out_drug
 from bounceback.storage.keyed_table import KeyedTable
 from bounceback.storage.scratch import materialize
 from bounceback.storage.sizes import narrowed_for
 from bounceback.streaming.feeds import StreamJob, lookup_table, thin_copies
 
 
-def medication_job(orders: DataFrame, stays: DataFrame, path: str) -> StreamJob:
+def medication_job(
+    orders: DataFrame, stays: DataFrame, path: str, drug_edits: int = 0, real_words: Collection[str] = ()
+) -> StreamJob:
     """Keep each stay's number of drugs and class flags current.
 
     The names seen are state under their own keys, not one growing set per stay. They are counted where they lie,
     so only one row per stay goes on to meet the cohort, however many names the stay has.
+
+    `drug_edits` and `real_words` are those of `Matching`. Orders are classified once, so to change either, start a
+    new table.
     """
-    features = count_medications(thin_copies(orders.select("hadm_id", "drug")).dropDuplicates())
+    names = thin_copies(orders.select("hadm_id", "drug")).dropDuplicates()
+    if drug_edits:
+        names = names.withColumn("drug", spelt_out_drug(max_edits=drug_edits, real_words=real_words))
+    features = count_medications(names)
     table = KeyedTable(orders.sparkSession, path, dict(features.dtypes), ["hadm_id"])
     stays = lookup_table(stays.select("hadm_id"), "hadm_id")
 

@@ -71,12 +71,12 @@ def scoring_job(discharges: DataFrame, records: Records, model_path: str, path:
     """Store a `status` for every discharge and, if it is eligible, its calibrated risk under a saved model.
 
     `records` holds the stays' codes, results and orders, and all admissions as history. Features never look
-    ahead, so a stay is scored in the batch that brings it.
+    ahead, so a stay is scored in the batch that brings it. Names and codes are matched as they were in training.
     """
     spark = discharges.sparkSession
     model = RiskModel.load(spark, model_path)
     qualifying = lookup_table(qualifying_stays(records.diagnoses_icd), "hadm_id")
-    features = _FeatureSource(records, qualifying, model.classifier.encoding.comorbidities)
+    features = _FeatureSource(model.matching.apply(records), qualifying, model.classifier.encoding.comorbidities)
     table = KeyedTable(spark, path, _STORED, ["hadm_id"])
     status = first_match({"not_diabetic": ~F.col("qualifies"), "eligible": can_return()}).otherwise("excluded")
     is_eligible = F.col("status") == "eligible"
