@@ -78,14 +78,19 @@ def row_identity(docs: DataFrame) -> Mapping[str, Column]:
     }
 
 
+def row_hash(table: DataFrame) -> Column:
+    """A hash of all of a row's values but its maps and variants, which Spark does not hash."""
+    hashable = [name for name, kind in table.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*(table["`" + name.replace("`", "``") + "`"] for name in hashable))
+
+
 def first_per_group(table: DataFrame, keys: list[str], *order: Column) -> DataFrame:
     """One row of each group: the first in `order`, with ties settled by a hash of the whole row.
 
     Spark thins each group to one row per task before it shuffles, so a group of any size is safe.
     """
     rank = unused_name(table, "rank")
-    hashable = [field.name for field in table.schema if "map<" not in field.dataType.simpleString()]
-    content = F.xxhash64(*(table["`" + name.replace("`", "``") + "`"] for name in hashable))
+    content = row_hash(table)
     ranked = table.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order, content)))
     return ranked.where(F.col(rank) == 1).drop(rank)
 

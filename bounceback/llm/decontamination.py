@@ -38,9 +38,6 @@ _LEAKS = "array<struct<item_id: long, cosine: double, lcs_share: double, answer_
 _LEAK = pa.struct({"item_id": pa.int64(), **dict.fromkeys(("cosine", "lcs_share", "answer_share"), pa.float64())})
 _PASSAGES_PER_TASK = 4_096
 _COSINES_PER_STEP = 2**18
-# The largest cosine that chance gives grows with the logarithm of the items' passages. With fewer than this many,
-# the cut is lowered in step, which finds more at the same cost.
-_FEW_PASSAGES = 500
 
 
 @dataclass(frozen=True)
@@ -63,13 +60,12 @@ class _Index:
     """A block of items with the directions of their passages."""
 
     def __init__(self, block: pa.Table, space: LatentSpace, n_passages: int, rules: LeakRules, min_cosine: float):
-        self.space, self.rules = space, rules
+        self.space, self.rules, self.min_cosine = space, rules, min_cosine
         texts, answers = (Passages(block[name].combine_chunks(), word_classes()) for name in ("text", "answer"))
         rows = zip(block["item_id"].to_pylist(), texts.words_by_text(), answers.words_by_text(), strict=True)
         self.items = [Item(key, words, answer, space.idf, n_passages) for key, words, answer in rows if len(words)]
         self._lengths = np.array([item.length for item in self.items])
         self._directions, self._owners = space.directions(texts.terms), np.cumsum(changes(texts.owners)) - 1
-        self.min_cosine = min(min_cosine, min_cosine * math.sqrt(math.log(len(self._owners) or 1, _FEW_PASSAGES)))
         clues = [item.clues(rules, space.idf) for item in self.items]
         self._clues = ClueFilter(clues, rules)
 
@@ -158,7 +154,9 @@ def fit_space(texts: DataFrame, items: DataFrame, settings: IndexSettings) -> tu
     # The items weigh as much as the whole sample, so that the space has room for their rare words.
     sampled = min(total, settings.sample_passages)
     rows = own.withColumn("weight", F.lit(1.0)).union(sample.withColumn("weight", F.lit(n_own / max(sampled, n_own))))
-    rows = checkpoint_table(rows.repartition(math.ceil((sampled + n_own) / _PASSAGES_PER_TASK)), "weighted-passages")
+    # Rounding follows the order of a sum, so that order must not follow the corpus's layout.
+    rows = rows.repartition(math.ceil((sampled + n_own) / _PASSAGES_PER_TASK), "terms")
+    rows = checkpoint_table(rows.sortWithinPartitions("terms", "weight"), "weighted-passages")
     own_terms = own.select(F.explode("terms").alias("term")).where("term > 0").distinct().toArrow()[0].to_numpy()
     common = np.argsort(idf[1:], kind="stable")[: settings.common_terms] + 1
     return randomised_svd(rows, idf, np.union1d(common, own_terms), settings.rank).with_unit_terms(), total

@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 
 from bounceback.llm.arrays import GOLDEN, mix, offsets_of, ranges, slices_of
-from bounceback.llm.latent_space import PASSAGE_WORDS, STRIDE, terms_of
+from bounceback.llm.latent_space import PASSAGE_WORDS, terms_of
 
 # Common words are taken as found, up to this share of what a leak needs. Only speed depends on it.
 _TAKEN_AS_FOUND = 0.6
@@ -41,9 +41,9 @@ class LeakRules:
     stem_words: int = 12
     stem_share: float = 0.5
     # Fewer words in order prove nothing. A shorter item counts as a whole unbroken phrase, if that is all the text
-    # says or if the whole corpus would hold it by chance at most this often.
+    # says or if chance would form it at most this often per word of text, however large the corpus is.
     min_words: int = 6
-    chance_matches: float = 0.001
+    chance_rate: float = 1e-7
 
 
 def common_subsequence(masks: dict[int, int], length: int, words: list[int]) -> int:
@@ -80,7 +80,9 @@ class Item:
         answer, rarities = answer if len(answer) else words[self.question_length :], idf[terms_of(words)]
         self.answer = dict(zip(answer.tolist(), idf[terms_of(answer)].tolist(), strict=True))
         self.weights = dict(zip(words.tolist(), rarities.tolist(), strict=True)) | self.answer
-        self.chance_matches = n_passages * STRIDE * math.exp(-float((rarities + math.log(PASSAGE_WORDS)).sum()))
+        # Without the smoothing of the IDF, a word's frequency is the same in a corpus of any size.
+        holders = np.rint((n_passages + 2) * np.exp(-rarities.astype(np.float64)) - 1)
+        self.chance_rate = math.prod((holders / (max(n_passages, 1) * PASSAGE_WORDS)).tolist())
 
     @cached_property
     def masks(self) -> dict[int, int]:
@@ -97,7 +99,7 @@ class Item:
             return None
         share, answered = common / self.length, _weighted_share(self.answer, words)
         if self.length < rules.min_words:
-            is_telling = self.chance_matches <= rules.chance_matches or len(words) == self.length
+            is_telling = self.chance_rate <= rules.chance_rate or len(words) == self.length
             leaked = is_telling and self._shares_run(words, self.length)
         elif answered >= rules.answer_share:
             leaked = self._is_copied(words, common, rules) or self._is_paraphrased(words, common, rules)

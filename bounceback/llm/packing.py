@@ -12,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.llm.corpus import checkpoint_table, unused_name
+from bounceback.llm.corpus import checkpoint_table, row_hash, unused_name
 from bounceback.llm.tokens import SEQUENCE_LENGTH
+from bounceback.operators.ordered import count_of, ordered_groups
 from bounceback.operators.skew import shuffle_partitions
 
 _PLACEMENTS = "item long, bin long, offset long, group long, residual_size long"
+_PIECES_PER_LOT = 1_024
 
 
 def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -50,6 +52,14 @@ def bins_worth_merging(groups: int, fan_in: int) -> int:
     return 1 if groups <= 1 else fan_in + bins_worth_merging(math.ceil(groups / fan_in), fan_in)
 
 
+def _numbered(rows: DataFrame, total: int) -> DataFrame:
+    """Give each `row` a distinct `item` number that follows from its `content`, and not from where it was read."""
+    lots = max(1, math.ceil(total / _PIECES_PER_LOT))
+    in_lots = ordered_groups(rows.withColumn("lot", F.pmod("content", F.lit(lots))), ["lot"], ["content", "row"])
+    item = F.col("rank") * lots + F.col("lot")
+    return checkpoint_table(in_lots.fold(rank=count_of()).rows().select("row", item.alias("item"), "size"), "items")
+
+
 def _pack_round(items: DataFrame, groups: int, capacity: int, full_enough: int, residuals: int) -> DataFrame:
     """Place every item. A bin is named after its first item, whose row has a `residual_size` if the bin goes on."""
 
@@ -87,22 +97,24 @@ def pack_pieces(
 
     Every row is placed whole by its `length`, repeated rows each on their own, and keeps its other columns.
     A null length counts as 0; a length outside 0 to `capacity` is an error; an empty table gives an empty result.
-    Pieces of equal length are taken in the order of their partitions and rows, so which of them share a sequence
-    follows the input's layout. The first round's groups hold about `group_size` pieces. A bin is final once it is
+    Pieces are dealt and ordered by a hash of their values, so the same rows give the same sequences however they are
+    partitioned or sorted. The first round's groups hold about `group_size` pieces. A bin is final once it is
     `nearly_full`, or once its group has emptier ones for all that could still come (`bins_worth_merging`).
     """
     if fan_in < 2 or group_size < fan_in:
         raise ValueError("A merge needs at least two groups, and room for an item from each")
     key, size = unused_name(pieces, "key"), F.coalesce(F.col("length").cast("long"), F.lit(0))
+    content = unused_name(pieces, "content")
+    marks = {key: F.monotonically_increasing_id(), content: row_hash(pieces)}
     # The keys are saved before anything relies on them, so a task that runs again sees the same ones.
-    keyed = checkpoint_table(pieces.withColumn(key, F.monotonically_increasing_id()), "pieces")
+    keyed = checkpoint_table(pieces.withColumns(marks), "pieces")
     total, misfits = keyed.agg(F.count("*"), F.count_if(~size.between(0, capacity))).first()
     if misfits:
         raise ValueError(f"{misfits} pieces have a length outside 0 to {capacity}")
 
     groups = max(1, math.ceil(total / group_size))
-    dealt = F.pmod(F.xxhash64(key), F.lit(groups))
-    items = keyed.select(F.col(key).alias("item"), size.alias("size"), dealt.alias("group"))
+    numbered = _numbered(keyed.select(key, content, size).toDF("row", "content", "size"), total)
+    items = numbered.select("item", "size", F.pmod(F.xxhash64("item"), F.lit(groups)).alias("group"))
     rounds = []
     while True:
         worth_merging = bins_worth_merging(groups, fan_in)
@@ -114,8 +126,8 @@ def pack_pieces(
         items = residuals.select("item", F.col("residual_size").alias("size"), (F.col("group") % groups).alias("group"))
 
     place = unused_name(keyed, "place")
-    places = _resolve(rounds).select(F.col("item").alias(key), F.struct("bin", "offset").alias(place))
-    placed = keyed.join(places, key)
+    places = _resolve(rounds).join(numbered, "item").select("row", F.struct("bin", "offset")).toDF(key, place)
+    placed = keyed.drop(content).join(places, key)
     return placed.withColumns({"sequence_id": F.col(place)["bin"], "offset": F.col(place)["offset"]}).drop(key, place)
 
 

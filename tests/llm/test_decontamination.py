@@ -173,6 +173,29 @@ def test_a_short_item_counts_as_a_whole_phrase_unless_chance_explains_it(spark):
     assert leaked_items(found.where("size(leaks) > 0")) == {1: [7], 2: [7], 5: [8]}
 
 
+def test_a_short_item_is_found_however_often_the_corpus_is_repeated(spark):
+    texts = [f"{prose(0)} largest known moon {prose(1)}", *(f"{prose(n)} moon known largest" for n in range(2, 10))]
+    benchmark = items_table(spark, [(7, "largest known moon")])
+    texts += [prose(n) for n in range(10, 50)]
+    for copies in (1, 300):
+        found = find_leaks(documents(spark, enumerate(texts * copies)), benchmark).where("size(leaks) > 0")
+        assert leaked_items(found) == {copy * len(texts): [7] for copy in range(copies)}
+
+
+def test_the_size_of_the_blocks_changes_no_verdict(spark, monkeypatch):
+    items, cuts, search = [(n, prose(1_000 + n, PASSAGE_WORDS)) for n in range(4)], set(), decontamination._search
+    monkeypatch.setattr(decontamination, "_search", lambda *given: cuts.add(given[1].min_cosine) or search(*given))
+    # Made-up paraphrases, with a new word after each of the item's.
+    rows = [(n, " ".join(f"{word} {prose(k, 1)}" for k, word in enumerate(text.split()))) for n, text in items]
+    docs, benchmark = documents(spark, [*rows, (9, items[0][1])]), items_table(spark, items)
+    whole, in_blocks = (
+        leaked_items(find_leaks(docs, benchmark, settings=IndexSettings(min_cosine=0.95, block_characters=size)))
+        for size in (10_000, 150)
+    )
+    assert whole[9] == [0] and in_blocks == whole
+    assert cuts == {0.95}
+
+
 def test_a_question_stem_alone_is_clean(spark):
     stem, preamble = "which of the following is not", "read the text below and then pick the one answer that fits best"
     items = [(7, f"{stem} a prime number"), (8, f"{stem} a mammal"), (9, f"{preamble} why do comets grow tails")]

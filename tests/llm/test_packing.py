@@ -95,6 +95,15 @@ def test_finalising_bins_early_costs_no_sequence(spark, monkeypatch, fan_in):
     assert len(ruled) == len(checked_fills(pack_pieces(pieces, 500, group_size=60, fan_in=fan_in), 500))
 
 
+def test_the_same_pieces_give_the_same_sequences_in_any_layout(spark, either_size):
+    chance = random.Random(0)
+    rows = [(n, chance.randint(1, 30)) for n in range(1_200)] + [(None, 7)] * 100
+    forwards, backwards = (literal_table(spark, each, "doc_id long, length long") for each in (rows, rows[::-1]))
+    one, other = (pack_pieces(each, 100, group_size=500) for each in (forwards.coalesce(1), backwards.repartition(5)))
+    assert bag(one) == bag(other)
+    assert sum(checked_fills(one, 100)) == sum(length for _, length in rows)
+
+
 def test_bins_that_cannot_merge_all_stay(spark):
     assert checked_fills(pack_pieces(lengths_table(spark, [6] * 200), 10, group_size=20, fan_in=5), 10) == [6] * 200
 

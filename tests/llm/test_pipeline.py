@@ -5,9 +5,11 @@ import itertools
 import pytest
 
 import corpus_pipeline
+from bounceback.session import temporary_settings
 from bounceback.storage.scratch import materialize
 from bounceback.storage.tables import literal_table
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, with_clashing_columns
+from tests.support import AS_IF_LARGE
 
 ITEM = prose(5_000, 30)
 CLEAN = [(n, prose(n)) for n in range(100, 160)]
@@ -45,5 +47,11 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
     assert bag(corpus_pipeline.run(spark, folder), "doc_id", "token_ids") == bag(packed, "doc_id", "token_ids")
 
 
+def test_the_plans_for_small_and_large_tables_give_the_same_sequences(spark, folder):
+    as_small = bag(corpus_pipeline.run(spark, folder).drop("token_ids"))
+    with temporary_settings(spark, AS_IF_LARGE):
+        assert bag(corpus_pipeline.run(spark, folder).drop("token_ids")) == as_small
+
+
 def test_empty_tables_give_no_sequences(spark, empty, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, empty)).isEmpty()
