@@ -9,7 +9,6 @@ from bounceback.functions.logic import any_of
 from bounceback.jobs.cohort import COHORT_INPUTS
 from bounceback.jobs.features import FEATURE_INPUTS, code_list_path, feature_input_paths, open_inputs, save_features
 from bounceback.jobs.scoring import run_scoring_job, run_training_job
-from bounceback.operators.skew import full_width
 from bounceback.plans.cohort import build_cohort, in_timeline_order
 from bounceback.plans.comorbidities import extend_code_map, flag_names, flagged_categories, listed_categories
 from bounceback.plans.features import attach_blocks
@@ -19,7 +18,7 @@ from bounceback.sources.records import Records
 from bounceback.storage.scratch import materialize, scratch_folder
 from bounceback.storage.tables import save_table
 from bounceback.streaming.feeds import read_feed
-from bounceback.streaming.scoring import scoring_job
+from bounceback.streaming.scoring import scoring_job, stay_lookups
 
 
 def _open_records(
@@ -34,14 +33,22 @@ def _open_records(
     return records.replacing(code_map=materialize(extend_code_map(records.code_map, dictionary, added), "code-map"))
 
 
-def _score_as_stream(records: Records, model_path: str, output_path: str, batches: int) -> DataFrame:
-    """Send all admissions through the streaming scorer, out of time order, and save its final table."""
-    spark, files_per_batch = records.admissions.sparkSession, full_width(records.admissions)
+def _as_feed(admissions: DataFrame, batches: int) -> DataFrame:
+    """All admissions as a stream, out of time order, with one file per core in each batch."""
+    spark = admissions.sparkSession
+    files_per_batch = spark.sparkContext.defaultParallelism
+    folder = scratch_folder(spark, "feed", admissions.repartition(batches * files_per_batch, "hadm_id").write.parquet)
+    return read_feed(spark, "admissions", folder, files_per_batch)
+
+
+def _score_as_stream(
+    discharges: DataFrame, records: Records, lookups: Mapping[str, DataFrame], model_path: str, output_path: str
+) -> DataFrame:
+    """Send the discharges through the streaming scorer, and save its final table."""
+    spark = discharges.sparkSession
 
     def replay(folder: str) -> None:
-        records.admissions.repartition(batches * files_per_batch, "hadm_id").write.parquet(f"{folder}/feed")
-        discharges = read_feed(spark, "admissions", f"{folder}/feed", files_per_batch)
-        job = scoring_job(discharges, records, model_path, f"{folder}/risks")
+        job = scoring_job(discharges, records, model_path, f"{folder}/risks", lookups)
         save_table(job.catch_up(), output_path)
 
     scratch_folder(spark, "replay", replay)
@@ -77,12 +84,20 @@ def run_export_to_risks(
     cohort_path, features_path, model_path = (f"{output_dir}/{name}" for name in ("cohort", "features", "model"))
     cohort = save_table(in_timeline_order(build_cohort(records.admissions, records.diagnoses_icd)), cohort_path)
     features = save_features(cohort, records, features_path, categories)
-    run_training_job(spark, features_path, model_path)
+    # Training is a row of short jobs, which leave executors idle for what the stream needs besides the model.
+    _, discharges, lookups = run_concurrently(
+        spark,
+        [
+            lambda: run_training_job(spark, features_path, model_path),
+            lambda: _as_feed(records.admissions, batches),
+            lambda: stay_lookups(records),
+        ],
+    )
     batch, stream = run_concurrently(
         spark,
         [
             lambda: run_scoring_job(spark, model_path, features_path, f"{output_dir}/batch_risks"),
-            lambda: _score_as_stream(records, model_path, f"{output_dir}/stream_risks", batches),
+            lambda: _score_as_stream(discharges, records, lookups, model_path, f"{output_dir}/stream_risks"),
         ],
     )
     risks = [

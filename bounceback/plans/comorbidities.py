@@ -2,21 +2,24 @@
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from bounceback.concepts import COMORBIDITIES
-from bounceback.functions.logic import all_matches, any_of, named
+from bounceback.functions.logic import all_matches, any_of, first_match, named
 from bounceback.functions.numeric import zero_if_null
 from bounceback.operators.skew import join_code_list
 from bounceback.plans.diagnoses import count_unmapped
 from bounceback.plans.history import with_prior_stays
 from bounceback.storage.scratch import materialize
 
+_BITS_PER_WORD = 63
+
 
 def flag_name(category: str) -> str:
     """The column that flags a category."""
@@ -69,21 +72,30 @@ def summarize_codes(
     """Per stay with diagnoses: a flag per category, null unless it `has_codes` that map, and its `n_unmapped` rows.
 
     A flag is true if the category is present and the more severe one that `rules` names for it is not. Each
-    code is first told which categories it shows and which it overrides, so one aggregation settles both.
+    code is first told which categories it shows and which it overrides, so one aggregation settles both. They travel
+    as bits, so a diagnosis row costs little more for many categories than for one.
     """
     overrides = rules.select(*named(category=F.col("suppressed_by"), overrides=F.col("category")))
-    effects = code_map.join(overrides, "category", "left")
-    has_codes = F.count("icd10_code") > 0
+    names, roles = flag_names(categories), ("category", "overrides")
+    places = {category: divmod(number, _BITS_PER_WORD) for number, category in enumerate(names)}
+    masks = defaultdict(dict)
+    for role, (category, (word, bit)) in product(roles, places.items()):
+        masks[f"{role}{word}"][1 << bit] = F.col(role) == category
+    effects = code_map.join(overrides, "category", "left").select(
+        "icd10_code", *[first_match(bits).cast("long").alias(mask) for mask, bits in masks.items()]
+    )
 
-    def flag(category: str, name: str) -> Column:
-        present, overridden = (F.bool_or(F.col(c).eqNullSafe(category)) for c in ("category", "overrides"))
-        return F.when(has_codes, present & ~overridden).alias(name, metadata={"category": category})
+    def flag(category: str) -> Column:
+        word, bit = places[category]
+        present, overridden = (F.getbit(f"{role}{word}", F.lit(bit)).eqNullSafe(1) for role in roles)
+        return F.when(F.col("has_codes"), present & ~overridden).alias(names[category], metadata={"category": category})
 
-    flags = [flag(category, name) for category, name in flag_names(categories).items()]
+    totals = named(has_codes=F.bool_or(F.col("icd10_code").isNotNull()), n_unmapped=count_unmapped())
     return (
         join_code_list(translated.select("hadm_id", "icd10_code"), effects, ["icd10_code"], "left")
         .groupBy("hadm_id")
-        .agg(*flags, *named(has_codes=has_codes, n_unmapped=count_unmapped()))
+        .agg(*totals, *[F.bit_or(mask).alias(mask) for mask in masks])
+        .select("hadm_id", *map(flag, names), "has_codes", "n_unmapped")
     )
 
 

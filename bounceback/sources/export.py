@@ -37,6 +37,9 @@ _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    # A gzip file is parsed by one task, so a part must not grow with the table.
+    "maxRecordsPerFile": 500_000,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

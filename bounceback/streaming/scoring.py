@@ -1,14 +1,14 @@
 """Scoring discharges as they happen."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.logic import first_match
 from bounceback.models.risk_model import RiskModel
-from bounceback.operators.skew import join_skewed
+from bounceback.operators.bloom import join_selective
 from bounceback.operators.stacking import stack
 from bounceback.plans.cohort import STAY_COLUMNS, can_return, mark_qualifying, qualifying_stays
 from bounceback.plans.demographics import demographic_features
@@ -19,7 +19,7 @@ from bounceback.plans.medications import summarize_medications
 from bounceback.session import run_concurrently
 from bounceback.sources.records import Records
 from bounceback.storage.keyed_table import KeyedTable
-from bounceback.storage.scratch import materialize
+from bounceback.storage.scratch import materialize, materialize_if_large
 from bounceback.storage.sizes import narrowed_for
 from bounceback.streaming.feeds import StreamJob, lookup_table
 
@@ -33,57 +33,74 @@ _LOOKUP_KEYS = {
 }
 
 
+def _save_lookups(spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    def save(name: str) -> DataFrame:
+        return lookup_table(builders[name](), _LOOKUP_KEYS[name])
+
+    return dict(zip(builders, run_concurrently(spark, [partial(save, name) for name in builders]), strict=True))
+
+
+def stay_lookups(records: Records) -> dict[str, DataFrame]:
+    """The fixed tables of a `scoring_job` that serve any model, and so can be saved while one is being trained."""
+    qualifying = lookup_table(qualifying_stays(records.diagnoses_icd), "hadm_id")
+    stays = qualifying.select("hadm_id")
+    builders = {
+        "results": lambda: join_selective(stay_results(records.labevents), stays, ["hadm_id"], "left_semi"),
+        "admissions": lambda: records.admissions.select("subject_id", "hadm_id", "dischtime"),
+        "patients": lambda: records.patients.select("subject_id", "gender", "anchor_age"),
+    }
+    return {"qualifying": qualifying} | _save_lookups(qualifying.sparkSession, builders)
+
+
 class _FeatureSource:
     """The features of arriving stays. What needs no discharge is worked out once, not in every batch."""
 
-    def __init__(self, records: Records, qualifying: DataFrame, categories: Sequence[str]):
-        stays = qualifying.select("hadm_id").distinct()
+    def __init__(self, records: Records, lookups: Mapping[str, DataFrame], categories: Sequence[str]):
+        stays = lookups["qualifying"].select("hadm_id")
+        # A sort first samples its input, so summaries that are not saved would be computed twice.
         builders = {
-            "comorbidities": lambda: comorbidity_features(stays, records, categories),
-            "medications": lambda: summarize_medications(stays, records.prescriptions),
-            "results": lambda: join_skewed(stay_results(records.labevents), stays, ["hadm_id"], "left_semi"),
-            "admissions": lambda: records.admissions.select("subject_id", "hadm_id", "dischtime"),
-            "patients": lambda: records.patients.select("subject_id", "gender", "anchor_age"),
+            "comorbidities": lambda: materialize_if_large(comorbidity_features(stays, records, categories), "flags"),
+            "medications": lambda: materialize_if_large(summarize_medications(stays, records.prescriptions), "drugs"),
         }
-
-        def prepare(name: str) -> DataFrame:
-            return lookup_table(builders[name](), _LOOKUP_KEYS[name])
-
-        prepared = run_concurrently(qualifying.sparkSession, [partial(prepare, name) for name in builders])
-        self._tables = dict(zip(builders, prepared, strict=True))
+        self._tables = {**lookups, **_save_lookups(stays.sparkSession, builders)}
 
     def attach(self, stays: DataFrame) -> DataFrame:
         """The stays with the columns that `attach_features` would give them."""
-        rows = {name: narrowed_for(table, stays, [_LOOKUP_KEYS[name]]) for name, table in self._tables.items()}
-        # The history must hold the stays as they arrived, whatever the admissions table knows of them yet.
-        history = stack([rows["admissions"].join(stays, "hadm_id", "left_anti"), stays])
+
+        def rows(name: str) -> DataFrame:
+            return narrowed_for(self._tables[name], stays, [_LOOKUP_KEYS[name]])
+
         blocks = [
-            rows["comorbidities"],
-            last_values(stays, rows["results"]),
-            rows["medications"],
-            utilization_features(stays, history),
-            demographic_features(stays, rows["patients"]),
+            lambda: rows("comorbidities"),
+            lambda: last_values(stays, rows("results")),
+            lambda: rows("medications"),
+            # The history must hold the stays as they arrived, whatever the admissions table knows of them yet.
+            lambda: utilization_features(stays, stack([rows("admissions").join(stays, "hadm_id", "left_anti"), stays])),
+            lambda: demographic_features(stays, rows("patients")),
         ]
-        return attach_blocks(stays, blocks)
+        return attach_blocks(stays, run_concurrently(stays.sparkSession, blocks))
 
 
-def scoring_job(discharges: DataFrame, records: Records, model_path: str, path: str) -> StreamJob:
+def scoring_job(
+    discharges: DataFrame, records: Records, model_path: str, path: str, lookups: Mapping[str, DataFrame] | None = None
+) -> StreamJob:
     """Store a `status` for every discharge and, if it is eligible, its calibrated risk under a saved model.
 
     `records` holds the stays' codes, results and orders, and all admissions as history. Features never look
     ahead, so a stay is scored in the batch that brings it. Names and codes are matched as they were in training.
+    Pass `lookups` if the `stay_lookups` of these records are saved already.
     """
     spark = discharges.sparkSession
     model = RiskModel.load(spark, model_path)
-    qualifying = lookup_table(qualifying_stays(records.diagnoses_icd), "hadm_id")
-    features = _FeatureSource(model.matching.apply(records), qualifying, model.classifier.encoding.comorbidities)
+    lookups = lookups or stay_lookups(records)
+    features = _FeatureSource(model.matching.apply(records), lookups, model.classifier.encoding.comorbidities)
     table = KeyedTable(spark, path, _STORED, ["hadm_id"])
     status = first_match({"not_diabetic": ~F.col("qualifies"), "eligible": can_return()}).otherwise("excluded")
     is_eligible = F.col("status") == "eligible"
 
     def apply_batch(batch: DataFrame) -> None:
         arrived = materialize(batch.dropDuplicates(["hadm_id"]), "discharges")
-        marked = mark_qualifying(arrived, narrowed_for(qualifying, arrived, ["hadm_id"]))
+        marked = mark_qualifying(arrived, narrowed_for(lookups["qualifying"], arrived, ["hadm_id"]))
         stays = materialize(marked.select(*STAY_COLUMNS, status.alias("status")), "statuses")
         scored = model.score(features.attach(stays.where(is_eligible)))
         table.upsert(stack([scored.select(*_STORED), stays.where(~is_eligible)]))

@@ -4,10 +4,11 @@ import pytest
 
 from bounceback.cli import main
 from bounceback.models.risk_model import RiskModel
-from bounceback.plans.comorbidities import flag_names
+from bounceback.plans.comorbidities import flag_names, flagged_categories, summarize_codes
 from bounceback.sources.export import export_path
+from bounceback.storage.tables import literal_table
 from tests import hospital
-from tests.support import by_key
+from tests.support import by_key, physical_plan, source_table
 from tests.worked import CODE_LISTS, billed, rows_of, stay
 
 # Made-up codes, with the categories that a stay billed with them must get.
@@ -29,6 +30,18 @@ def test_categories_that_differ_only_in_case_or_signs_get_columns_of_their_own()
     assert all(name.isidentifier() and name.islower() for name in names.values())
 
 
+def test_many_categories_share_a_few_aggregates(spark):
+    categories = [f"C{n}" for n in range(70)]
+    code_map = source_table(spark, "code_map", [{"icd10_code": name, "category": name} for name in categories])
+    rules = source_table(spark, "comorbidity_rules", [{"category": "C1", "suppressed_by": "C69"}])
+    rows = [*enumerate(categories), (100, "C1"), (100, "C62"), (100, "C69"), (101, "unlisted"), (102, None)]
+    summary = summarize_codes(literal_table(spark, rows, "hadm_id int, icd10_code string"), code_map, rules, categories)
+    found = by_key(summary.withColumn("flagged", flagged_categories(categories)), "hadm_id", "flagged", "elix_c1")
+    alone = {n: ([name], n == 1) for n, name in enumerate(categories)}
+    assert found == alone | {100: (["C62", "C69"], False), 101: ([], False), 102: ([], None)}
+    assert physical_plan(summary).count("partial_") == 6
+
+
 def test_listed_and_added_categories_reach_the_model_and_both_scorers(spark, tmp_path):
     cases = {patient: CASES[patient % len(CASES)] for patient in range(1, 71)}
     returns = [stay(100 + n, 5, 6, n, icd_version=9, icd_code="25099") for n in cases if "LIVER" in cases[n][1]]

@@ -47,6 +47,13 @@ def test_extreme_numbers_and_times_survive_the_export(spark, tmp_path):
     assert_same_rows(read_csv(spark, f"{tmp_path}/labs.csv.gz", "labevents"), table)
 
 
+def test_one_task_cuts_a_long_table_into_parts_that_many_can_parse(spark, tmp_path):
+    write_csv(spark.range(1_200_000, numPartitions=1).toDF("subject_id"), f"{tmp_path}/patients.csv.gz")
+    found = read_csv(spark, f"{tmp_path}/patients.csv.gz", "patients", ["subject_id"])
+    assert len(found.inputFiles()) == 3
+    assert found.agg(F.count("*"), F.sum("subject_id")).first() == (1_200_000, sum(range(1_200_000)))
+
+
 def test_columns_bind_by_name_in_a_plain_windows_file(spark, tmp_path):
     (tmp_path / "gem.csv").write_bytes(b'flags,approximate,icd10cm,icd9cm\r\nx,0,"A""1",0389\r\n')
     assert read_csv(spark, f"{tmp_path}/gem.csv", "gem").collect() == [("0389", 'A"1', "0")]
