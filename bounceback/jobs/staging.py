@@ -9,14 +9,18 @@ from bounceback.functions.clinical import patient_digest
 from bounceback.functions.logic import named
 from bounceback.functions.numeric import zero_if_null
 from bounceback.operators.stacking import stack
-from bounceback.session import run_concurrently
+from bounceback.session import run_concurrently, temporary_settings
 from bounceback.sources.export import open_export, write_export
 from bounceback.sources.records import Records, parquet_path
 from bounceback.sources.schemas import CLUSTERINGS, HOSPITAL_TABLES, TABLES
+from bounceback.storage.sizes import bytes_per_scan_task
 from bounceback.storage.tables import save_table
 
 _ALL_COLUMNS = {table: list(TABLES[table]) for table in HOSPITAL_TABLES}
 
+# Rows take many times their gzip size in memory, and a task should sort its own without spilling them.
+_PACKED_BYTES_PER_TASK = 48 * 2**20
+
 _SAMPLE_COUNTS = {
     "n_admissions": "admissions",
     "n_diagnoses": "diagnoses_icd",
@@ -45,13 +49,16 @@ def control_totals(name: str, table: DataFrame) -> DataFrame:
 def stage_export(spark: SparkSession, export_dir: str, data_dir: str) -> DataFrame:
     """Load the export into typed Parquet tables, queryable by name, and return their `control_totals`.
 
-    A gzip file can only be read from its start, so one task parses it, and all share the casts and the write.
+    A gzip file can only be read from its start, so one task parses it, and all share the casts and the write. A table
+    that comes in enough even parts is not shuffled: each task casts and writes what it parses.
     Staging pays that price once; the staged tables split freely, and `Records.from_parquet` opens them. Lab results
     and diagnoses are clustered, so that jobs which want a few tests or codes skip the pages of all others.
     """
     export = open_export(spark, export_dir, _ALL_COLUMNS, spread=True)
     saves = {table: CLUSTERINGS[table].save if table in CLUSTERINGS else save_table for table in HOSPITAL_TABLES}
-    run_concurrently(spark, [partial(save, export[name], parquet_path(data_dir, name)) for name, save in saves.items()])
+    task_bytes = min(bytes_per_scan_task(spark), _PACKED_BYTES_PER_TASK)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(task_bytes)}):
+        run_concurrently(spark, [partial(saves[name], export[name], parquet_path(data_dir, name)) for name in saves])
     staged = Records.from_parquet(spark, data_dir)
     staged.register_views(HOSPITAL_TABLES)
     return stack(control_totals(table, staged[table]) for table in HOSPITAL_TABLES)

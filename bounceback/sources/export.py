@@ -83,13 +83,21 @@ def _read_fields(spark: SparkSession, parts: list[str], header: Header, table: s
     return reader.csv(parts).select(*[name for name in names if name in TABLES[table]])
 
 
+def _leaves_cores_idle(text: DataFrame) -> bool:
+    """Whether one file holds the whole table, or over twice a core's share of it."""
+    spark = text.sparkSession
+    sizes = run_concurrently(spark, [partial(files.total_bytes, spark, unquote(part)) for part in text.inputFiles()])
+    return len(sizes) == 1 or max(sizes) * spark.sparkContext.defaultParallelism > 2 * sum(sizes)
+
+
 def read_csv(
     spark: SparkSession, path: str, table: str, required: Collection[str] | None = None, spread: bool = False
 ) -> DataFrame:
     """Read a table's declared columns by header name, and ignore any others. Each part has its own layout.
 
     Fails if a part lacks a `required` column; by default all but the optional ones are. A file is parsed by one task.
-    With `spread`, the rows of a large table in few files are then dealt to all tasks, ahead of the casts.
+    With `spread`, the rows of a large table are then dealt to all tasks, ahead of the casts, unless its files keep
+    the cores busy as they are.
     """
     required = required or [name for name in TABLES[table] if name not in OPTIONAL_COLUMNS.get(table, ())]
     if not files.exists(spark, path):
@@ -101,7 +109,7 @@ def read_csv(
         if repeated := [name for name in TABLES[table] if names.count(name) > 1]:
             raise ExportError(f"Table {table} at {path} has more than one column {', '.join(repeated)}")
     text = stack(_read_fields(spark, parts, header, table) for header, parts in groups.items())
-    if spread and not is_small(text) and sum(map(len, groups.values())) < full_width(text):
+    if spread and not is_small(text) and _leaves_cores_idle(text):
         # A row's place in its file is the same on every attempt, and unlike round robin it needs no sort.
         text = text.repartition(full_width(text), F.monotonically_increasing_id())
     return text.select(*[_typed(table, name) for name in TABLES[table] if name in text.columns])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MOST_LISTED_KEYS = 500
@@ -13,6 +13,11 @@ def broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def bytes_per_scan_task(spark: SparkSession) -> int:
+    """The most that the session has one task read, unless a single file that cannot be split is larger."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def input_bytes(table: DataFrame) -> int:
     """The size of all files that the table is computed from. An input of unknown size counts as huge."""
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()

@@ -18,6 +18,7 @@ from bounceback.jobs.staging import stage_export, write_sample_export
 from bounceback.models.risk_model import RiskModel
 from bounceback.plans.cohort import build_cohort, eligible_stays
 from bounceback.plans.study_data import StudyData
+from bounceback.session import temporary_settings
 from bounceback.sources.deliveries import accepted_stays, parse_deliveries
 from bounceback.sources.export import ExportError, export_path, read_csv
 from bounceback.sources.schemas import HOSPITAL_TABLES, TABLES
@@ -165,6 +166,21 @@ def test_one_large_file_is_cast_and_written_by_many_tasks(spark, export_dir, awk
     assert "try_cast" in after_shuffle and "try_cast" not in before_shuffle
 
 
+@pytest.mark.parametrize(("first_size", "tasks", "is_shuffled"), [(100, "200", False), (20_000, "8", True)])
+def test_parts_are_shuffled_only_if_one_would_hold_up_the_others(
+    spark, tmp_path, as_if_large, monkeypatch, first_size, tasks, is_shuffled
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    sizes = [first_size] + [100] * 7
+    for number, size in enumerate(sizes):
+        lines = ["subject_id", *map(str, range(size))]
+        (tmp_path / f"part [{number}] 5%.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        patients = read_csv(spark, str(tmp_path), "patients", ["subject_id"], spread=True)
+        assert ("Exchange" in physical_plan(patients)) == is_shuffled
+    assert sorted(row.subject_id for row in patients.collect()) == sorted(n for size in sizes for n in range(size))
+
+
 def test_staging_keeps_every_row_and_value(spark, export_dir, awkward, awkward_dir, tmp_path):
     totals = stage_export(spark, export_dir, str(tmp_path))
     assert_same_rows(totals, run_sql(awkward_dir, spec_sql("stage_hospital_export")))
